@@ -44,11 +44,10 @@ def co_mention_distance(mentions: DataFrame, start: str | None = None) -> DataFr
     sets = _codes_per_title(mentions)
     codes = count_items(sets).withColumnRenamed("item", "node")
     if start is None:
-        origin = codes.orderBy(F.desc("n"), "node").limit(1)
-    else:
-        origin = codes.where(F.col("node") == start)
-    reached = shortest_hops(count_pairs(sets), origin)
-    return codes.join(reached, "node", "left").selectExpr("node AS atccode", "hops", "via")
+        start = codes.select(F.min_by("node", F.struct(-F.col("n"), "node"))).first()[0]
+    hops = F.when(F.col("node") == start, 0).otherwise(F.col("hops"))
+    placed = codes.join(shortest_hops(count_pairs(sets), start), "node", "left")
+    return placed.select("node", hops, "via").toDF("atccode", "hops", "via")
 
 
 def drug_communities(mentions: DataFrame) -> DataFrame:

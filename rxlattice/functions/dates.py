@@ -8,15 +8,18 @@ parsed once however many forms there are.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH_NAMES = (
-    "january|february|march|april|may|june|july|august|september|october|november|december"
-    "|jan|feb|mar|apr|jun|jul|aug|sep|oct|nov|dec"
-)
+_GROUP = re.compile(r"\(\?<([ymd])>")
+
+_MONTHS = (
+    "january february march april may june july august september october november december"
+).split()
+_MONTH_NUMBERS = {name[:3]: number for number, name in enumerate(_MONTHS, start=1)}
+_MONTH_NAMES = "|".join([*_MONTHS, *_MONTH_NUMBERS])
 
 # There is no year 0: it is matched but not captured, which makes the date unreadable.
 _YEAR = r"(?:0000|(?<y>\d{4}))"
@@ -31,13 +34,9 @@ _ORDINAL_DAY = rf"{_DAY}(?!\d)(?:st|nd|rd|th)?"
 _GAP = r"[\s,./-]*"
 
 # The month in which each season and quarter begins.
-_PERIOD_STARTS = {
-    "spring": 3, "summer": 6, "autumn": 9, "fall": 9, "winter": 12,
-    "q1": 1, "q2": 4, "q3": 7, "q4": 10,
-}
-_PERIOD = f"(?<m>{'|'.join(_PERIOD_STARTS)})"
-
-_PARTS_FORMAT = "yyyy-[M][MMM]-d"
+_SEASON_STARTS = {"spring": 3, "summer": 6, "autumn": 9, "fall": 9, "winter": 12}
+_QUARTER_STARTS = {"q1": 1, "q2": 4, "q3": 7, "q4": 10}
+_PERIOD = f"(?<m>{'|'.join([*_SEASON_STARTS, *_QUARTER_STARTS])})"
 
 
 def parse_date(text: Column, day_first: bool = False) -> Column:
@@ -47,7 +46,7 @@ def parse_date(text: Column, day_first: bool = False) -> Column:
     and ignores words and times around them. ``3/4/2019`` is 4 March, or 3 April with
     ``day_first``; the other order applies only where the month would exceed 12.
     """
-    return F.try_to_date(_rewrite_as_parts(text, [_standard_forms(day_first)]), _PARTS_FORMAT)
+    return _to_date(_rewrite_as_parts(text, [_standard_forms(day_first)]), _MONTH_NUMBERS)
 
 
 def free_text_date_parts(text: Column, day_first: bool = False) -> Column:
@@ -76,7 +75,7 @@ def free_text_date_parts(text: Column, day_first: bool = False) -> Column:
     ]
     year_only = [r"(?<y>(?:1[6-9]|20)\d{2})"]
     ranks = [_standard_forms(day_first), complete, without_day, year_only]
-    return F.split(F.lower(_rewrite_as_parts(text, ranks)), "-")
+    return F.split(_rewrite_as_parts(text, ranks), "-")
 
 
 def first_day_of(parts: Column, latest_year: int = 2068) -> Column:
@@ -85,15 +84,12 @@ def first_day_of(parts: Column, latest_year: int = 2068) -> Column:
     A two-digit year falls in the hundred years that end with ``latest_year``, so the answer
     does not depend on the day the job runs.
     """
-    written_year, month, day = parts[0], parts[1], parts[2]
+    written_year = parts[0]
     full_year = latest_year - F.pmod(latest_year - written_year.try_cast("int"), F.lit(100))
     year = F.when(F.length(written_year) == 2, full_year.cast("string")).otherwise(written_year)
-    starts = {"": 1, **_PERIOD_STARTS}
-    start_month = F.map_from_arrays(F.lit(list(starts)), F.lit([str(m) for m in starts.values()]))
-    filled = F.concat_ws(
-        "-", year, F.coalesce(start_month[month], month), F.when(day == "", "1").otherwise(day)
-    )
-    return F.try_to_date(filled, _PARTS_FORMAT)
+    month, day = (F.when(part == "", "1").otherwise(part) for part in (parts[1], parts[2]))
+    months = {**_MONTH_NUMBERS, **_SEASON_STARTS, **_QUARTER_STARTS}
+    return _to_date(F.concat_ws("-", year, month, day), months)
 
 
 def precision_of(parts: Column) -> Column:
@@ -102,8 +98,8 @@ def precision_of(parts: Column) -> Column:
     return (
         F.when(day != "", "day")
         .when(month == "", "year")
-        .when(month.startswith("q"), "quarter")
-        .when(month.isin(*_PERIOD_STARTS), "season")
+        .when(month.isin(*_QUARTER_STARTS), "quarter")
+        .when(month.isin(*_SEASON_STARTS), "season")
         .otherwise("month")
     )
 
@@ -133,14 +129,13 @@ def _numeric_forms(separator: str, year: str, day_first: bool) -> list[str]:
 
 def _rewrite_as_parts(text: Column, ranks: Sequence[Sequence[str]]) -> Column:
     """``y-m-d`` from the leftmost match in the first rank of forms that has one, else ``--``."""
-    groups: dict[str, list[str]] = {"y": [], "m": [], "d": []}
+    searches = "|".join(rf".*?(?<![a-z\d])(?:{'|'.join(forms)})(?!\d)" for forms in ranks)
+    groups = list(enumerate(_GROUP.findall(searches), start=1))
+    parts = "-".join("".join(f"${n}" for n, name in groups if name == part) for part in "ymd")
+    return F.lower(F.regexp_replace(text, f"(?is)^(?:{_GROUP.sub('(', searches)})?.*", parts))
 
-    def unique_group(found: re.Match) -> str:
-        names = groups[found[1]]
-        names.append(f"{found[1]}{len(names)}")
-        return f"(?<{names[-1]}>"
 
-    searches = "|".join(rf".*?(?<![a-z\d])(?:{'|'.join(forms)})(?!\d)" for forms in ranks)
-    pattern = re.sub(r"\(\?<([ymd])>", unique_group, f"(?is)^(?:{searches})?.*")
-    parts = "-".join("".join(f"${{{name}}}" for name in names) for names in groups.values())
-    return F.regexp_replace(text, pattern, parts)
+def _to_date(parts: Column, month_numbers: Mapping[str, int]) -> Column:
+    for name, number in month_numbers.items():
+        parts = F.replace(parts, F.lit(name), F.lit(str(number)))
+    return parts.try_cast("date")

@@ -1,26 +1,31 @@
-"""Communities of a weighted graph, found by greedily raising modularity.
+"""Communities of a weighted graph of drugs, found by greedily raising modularity.
 
 Two kinds of step alternate until neither helps. In one, every community merges with the
 neighbour that raises modularity most; in the other, every node moves to its best community.
 Changes made all at once can spoil each other, so a step that falls well short of what its changes
 promised is tried again with half of them. No step depends on chance or on partitioning.
+
+The state is one table of links in both directions, whose size the dictionary bounds. For each
+end, ``a`` and ``b``, a link carries the ``community`` and its ``volume``: the summed weight of
+all links that start in it.
 """
 
 from __future__ import annotations
 
-import itertools
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlattice.operators.components import connected_components
-from rxlattice.operators.joins import lookup
 from rxlattice.operators.traversal import both_directions
 from rxlattice.scratch import materialize
 
 # How far the modularity gained by a step may fall short of the sum of its changes' gains.
 _MAX_SHORTFALL = 0.05
 
+_ENDS = ("a", "b")
+
 
 def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """``(node, community)`` from undirected edges ``(a, b, weight)`` with whole-number weights.
@@ -28,102 +33,94 @@ def find_communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     A community is named after its smallest node, and never spans unconnected parts of the graph.
     Steps that promise less modularity than ``min_gain`` are not taken.
     """
-    links = materialize(both_directions(edges.select("a", "b", "weight")))
-    total = float(links.agg(F.sum("weight")).first()[0] or 1)
-    labels = materialize(
-        links.groupBy(F.col("a").alias("node"))
-        .agg(F.sum("weight").cast("double").alias("degree"))
-        .withColumn("community", F.col("node"))
-    )
-    current = _Partition(links, labels, total)
-    steps = [(_Partition.merges, _Partition.merged), (_Partition.moves, _Partition.moved)]
-    n_fruitless = 0
-    for propose, apply in itertools.cycle(steps):
-        better = _take_step(current, materialize(propose(current)), apply, min_gain)
-        current, n_fruitless = (better, 0) if better else (current, n_fruitless + 1)
-        if n_fruitless == len(steps):
-            break
-    names = current.labels.groupBy("community").agg(F.min("node").alias("name"))
-    return lookup(current.labels, names, "community").selectExpr("node", "name AS community")
-
-
-def _take_step(current: _Partition, changes: DataFrame, apply, min_gain: float) -> _Partition | None:
-    for halvings in itertools.count():
-        chosen = changes.where(F.pmod(F.xxhash64("a", "b"), F.lit(2**halvings)) == 0)
-        promised = chosen.agg(F.sum("gain")).first()[0] or 0.0
-        if promised < min_gain:
-            return None
-        candidate = _Partition(current.links, materialize(apply(current, chosen)), current.total)
+    links = both_directions(edges.select("a", "b", "weight"))
+    current = _Grouping(links.withColumns({f"community_{end}": F.col(end) for end in _ENDS}))
+    while better := (
+        _take_step(current, current.merges(), current.merged, min_gain)
+        or _take_step(current, current.moves(), current.moved, min_gain)
+    ):
+        current = better
+    members = current.links.select("a", "community_a").distinct()
+    smallest = F.min("a").over(Window.partitionBy("community_a"))
+    return members.select("a", smallest).toDF("node", "community")
+
+
+def _take_step(
+    current: _Grouping, changes: DataFrame, apply: Callable[[DataFrame], _Grouping], min_gain: float
+) -> _Grouping | None:
+    # Halves are drawn by a hash that changes from step to step, and always hold the best change.
+    lot = F.xxhash64(*_ENDS, F.lit(current.step))
+    changes = materialize(changes.withColumn("lot", lot))
+    promised, best_lot = changes.agg(F.sum("gain"), F.max_by("lot", F.struct("gain", "lot"))).first()
+    if best_lot is None or promised < min_gain:
+        return None
+    for bit in range(64):
+        candidate = apply(changes)
         gained = candidate.modularity - current.modularity
-        if gained >= max(promised - _MAX_SHORTFALL, min_gain / 10):
+        if gained >= max(promised - _MAX_SHORTFALL, promised / 10):
             return candidate
-
-
-class _Partition:
-    """Nodes ``labels`` with their degree and community, and the changes that would improve them.
-
-    ``ties`` holds the weight between each node and each community, called ``other``, that it has
-    a link into; ``total`` is the weight of all links in both directions.
-    """
-
-    def __init__(self, links: DataFrame, labels: DataFrame, total: float) -> None:
-        self.links, self.labels, self.total = links, labels, total
-        self.ties = materialize(
-            links.join(labels.selectExpr("node AS b", "community AS other"), "b")
-            .join(labels, F.col("a") == F.col("node"))
-            .groupBy("node", "degree", "community", "other")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        inside = F.sum(F.when(F.col("community") == F.col("other"), F.col("weight")).otherwise(0))
-        self.volumes = materialize(
-            self.ties.groupBy("community").agg(
-                F.sum("weight").cast("double").alias("volume"), inside.alias("inside")
-            )
-        )
-        surplus = F.col("inside") / total - (F.col("volume") / total) ** 2
-        self.modularity = self.volumes.agg(F.sum(surplus)).first()[0] or 0.0
+        changes = changes.where(F.getbit("lot", F.lit(bit)) == (best_lot >> bit) & 1)
+        promised = changes.agg(F.sum("gain")).first()[0]
+    return None
+
+
+class _Grouping:
+    """One assignment of nodes to communities, its modularity, and the ways to improve it."""
+
+    def __init__(self, links: DataFrame, step: int = 0) -> None:
+        self.step = step
+        volumes = {
+            f"volume_{end}": F.sum("weight").over(Window.partitionBy(f"community_{end}")) * 1.0
+            for end in _ENDS
+        }
+        self.links = materialize(links.withColumns(volumes))
+        total, inside, by_chance = self.links.selectExpr(
+            "sum(weight)", "sum(if(community_a = community_b, weight, 0))", "sum(weight * volume_a)"
+        ).first()
+        self.total = float(total or 1)
+        self.modularity = (inside - by_chance / total) / total if total else 0.0
 
     def merges(self) -> DataFrame:
         """``(a, b, gain)``: each community with the neighbour that it would best merge with."""
-        between = self.ties.where("community <> other").groupBy("community", "other")
-        pairs = self._with_volumes(between.agg(F.sum("weight").alias("weight")))
-        expected = F.col("volume") * F.col("other_volume") / self.total
-        gain = 2 * (F.col("weight") - expected) / self.total
-        a, b = F.least("community", "other"), F.greatest("community", "other")
+        ends = ["community_a", "community_b"]
+        by_chance = F.col("volume_a") * F.col("volume_b") / self.total
+        gains = (
+            self.links.where("community_a <> community_b")
+            .groupBy(*ends, "volume_a", "volume_b")
+            .agg((2 * (F.sum("weight") - by_chance) / self.total).alias("gain"))
+            .where("gain > 0")
+        )
+        a, b = F.least(*ends), F.greatest(*ends)
         # Ties go by a hash of the pair; by name, equal weights would chain everything together.
-        merge = F.struct(gain.alias("gain"), F.xxhash64(a, b), a.alias("a"), b.alias("b"))
-        best = pairs.where(gain > 0).groupBy("community").agg(F.max(merge).alias("best"))
-        return best.select("best.a", "best.b", "best.gain").distinct()
+        best = F.max(F.struct("gain", F.xxhash64(b, a), a.alias("a"), b.alias("b"))).alias("best")
+        return gains.groupBy("community_a").agg(best).select("best.a", "best.b", "best.gain").distinct()
 
-    def merged(self, merges: DataFrame) -> DataFrame:
-        """The labels after these merges."""
-        return self._relabel("community", connected_components(merges))
+    def merged(self, merges: DataFrame) -> _Grouping:
+        """The grouping after these merges."""
+        return self._relabelled("community_{}", connected_components(merges))
 
     def moves(self) -> DataFrame:
         """``(a, b, gain)``: each node that would be better off elsewhere, with that community."""
-        stays, degree = F.col("community") == F.col("other"), F.col("degree")
-        pull = F.col("weight") - degree * F.col("other_volume") / self.total
-        options = (
-            self._with_volumes(self.ties)
-            .groupBy("node", "degree", "volume")
-            .agg(
-                F.sum(F.when(stays, F.col("weight")).otherwise(0)).alias("inside"),
-                F.max(F.when(~stays, F.struct(pull.alias("pull"), "other"))).alias("best"),
-            )
-        )
-        hold = F.col("inside") - degree * (F.col("volume") - degree) / self.total
-        gain = 2 * (F.col("best.pull") - hold) / self.total
-        return options.where(gain > 0).select("node", "best.other", gain).toDF("a", "b", "gain")
-
-    def moved(self, moves: DataFrame) -> DataFrame:
-        """The labels after these moves."""
-        return self._relabel("node", moves.select("a", "b"))
-
-    def _with_volumes(self, df: DataFrame) -> DataFrame:
-        volumes = self.volumes.select("community", "volume")
-        return df.join(volumes, "community").join(volumes.toDF("other", "other_volume"), "other")
-
-    def _relabel(self, key: str, targets: DataFrame) -> DataFrame:
-        return self.labels.join(targets.toDF(key, "target"), key, "left").select(
-            "node", "degree", F.coalesce("target", "community").alias("community")
+        node = Window.partitionBy("a")
+        weight, stays = F.sum("weight"), F.col("community_a") == F.col("community_b")
+        degree, inside = F.sum(weight).over(node), F.sum(weight * stays.cast("int")).over(node)
+        by_chance = degree * (F.col("volume_b") - F.col("volume_a") + degree) / self.total
+        gains = (
+            self.links.groupBy("a", "community_a", "volume_a", "community_b", "volume_b")
+            .agg((2 * (weight - inside - by_chance) / self.total).alias("gain"))
+            .where(~stays & (F.col("gain") > 0))
         )
+        best = F.max(F.struct("gain", F.col("community_b").alias("b"))).alias("best")
+        return gains.groupBy("a").agg(best).select("a", "best.b", "best.gain")
+
+    def moved(self, moves: DataFrame) -> _Grouping:
+        """The grouping after these moves."""
+        return self._relabelled("{}", moves.select(*_ENDS))
+
+    def _relabelled(self, key_pattern: str, targets: DataFrame) -> _Grouping:
+        links = self.links
+        for end in _ENDS:
+            key, community = key_pattern.format(end), f"community_{end}"
+            links = links.join(targets.toDF(key, "target"), key, "left")
+            links = links.withColumn(community, F.coalesce("target", community)).drop("target")
+        return _Grouping(links, self.step + 1)

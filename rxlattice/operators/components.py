@@ -2,17 +2,27 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
 grows with the logarithm of a component's size, not with the length of its chains, and the
-number of links never grows.
+number of links never grows. After each pass every task also shortcuts the chains that lie within
+its own partition, which saves most of the passes.
 """
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.operators.joins import lookup
 from rxlattice.scratch import materialize
 
+# The number of Arrow batches, of 10,000 links by default, that a task shortcuts at a time.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` from undirected edges ``(a, b)``.
@@ -21,11 +31,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     they are their own component.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    links = materialize(links.distinct())
     while True:
-        links = materialize(_join_parents(_climb(links)))
-        if links.where("moved").isEmpty():
-            return links.select("node", F.col("parent").alias("component"))
+        links = materialize(_shortcut_within_partitions(links.distinct()))
+        if _only_stars(links):
+            return links.toDF("node", "component")
+        links = _join_parents(_climb(links))
+
+
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node that has a parent has just that one link."""
+    ends = links.selectExpr("stack(2, node, true, parent, false) AS (end, has_parent)")
+    roles = ends.groupBy("end").agg(F.some("has_parent").alias("has_parent"), F.count("*").alias("n"))
+    return roles.where("has_parent AND n > 1").isEmpty()
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -34,21 +51,30 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 
 def _climb(links: DataFrame) -> DataFrame:
     """Large star: point each link at its parent's lowest parent, if there is one."""
-    above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return lookup(links, above, "parent", "left").selectExpr(
-        "node", "coalesce(lowest, parent) AS parent", "lowest IS NOT NULL AS moved"
-    )
+    above = lookup(links, _lowest_parents(links).toDF("parent", "lowest"), "parent", "left")
+    return above.selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
 def _join_parents(links: DataFrame) -> DataFrame:
     """Small star: keep each node's lowest parent, and hang its other parents under that one."""
-    return (
-        lookup(links, _lowest_parents(links), "node")
-        .selectExpr(
-            "if(parent = lowest, node, parent) AS node",
-            "lowest AS parent",
-            "moved OR parent <> lowest AS moved",
-        )
-        .groupBy("node", "parent")
-        .agg(F.some("moved").alias("moved"))
-    )
+    with_lowest = lookup(links, _lowest_parents(links), "node")
+    return with_lowest.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
+
+
+def _shortcut_within_partitions(links: DataFrame) -> DataFrame:
+    def as_stars(table: pa.Table) -> pa.RecordBatch:
+        nodes = pc.unique(pa.chunked_array(table["node"].chunks + table["parent"].chunks)).sort()
+        a, b = (pc.index_in(column, nodes).to_numpy() for column in table.columns)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        below = np.flatnonzero(root != np.arange(len(nodes)))
+        return pa.record_batch({"node": nodes.take(below), "parent": nodes.take(root[below])})
+
+    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(itertools.islice(batches, _BATCHES_AT_ONCE)):
+            yield as_stars(pa.Table.from_batches(some))
+
+    return links.mapInArrow(shortcut, links.schema.toNullable())

@@ -22,7 +22,7 @@ SLICE = "_slice"
 def slice_in_order(df: DataFrame, order_by: Order, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``SLICE``, which never decreases along the order and holds one task's worth of rows.
 
-    The slices are checkpointed, since their borders come from a sample and could differ if a
+    The slices are materialized, since their borders come from a sample and could differ if a
     lost task were computed again.
     """
     ranged = df.repartitionByRange(*partition_by, *order_by)
@@ -100,8 +100,8 @@ def _number_runs(df: DataFrame, name: str, run: Column, partition_by: Sequence[s
     stamped = materialize(df.select("*", *stamps))
     through_run = F.sum(F.count("*")).over(Window.partitionBy(*partition_by).orderBy(SLICE))
     shifts = stamped.groupBy(*keys).agg((through_run - F.max("_serial")).alias("_shift"))
-    numbered = stamped.join(shifts, keys).withColumn(name, F.col("_serial") + F.col("_shift"))
-    return numbered.drop(SLICE, "_serial", "_shift")
+    shifted = stamped.join(materialize(shifts), keys)
+    return shifted.withColumn(name, F.expr("_serial + _shift")).drop(SLICE, "_serial", "_shift")
 
 
 def top_per_group(df: DataFrame, group: str | list[str], order_by: Order, k: int) -> DataFrame:

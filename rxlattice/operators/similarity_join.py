@@ -110,13 +110,13 @@ def _signatures(prefixes: DataFrame, share: Fraction) -> DataFrame:
     signed = prefixes.select(
         "*",
         F.explode(lengths).alias("length"),
-        (size - _at_least(share, size)).alias("may_skip"),
         F.lit(0).alias("skipped"),
         F.lit(0).cast("bigint").alias("signature"),
-    )
+    ).where(length <= size)
+    may_skip = size - F.greatest(_at_least(share, size), length)
     for taken in range(_SIGNATURE_WORDS[0][1]):
         takes_another = length > taken
-        choices = F.sequence(skipped, F.when(takes_another, F.col("may_skip")).otherwise(skipped))
+        choices = F.sequence(skipped, F.when(takes_another, may_skip).otherwise(skipped))
         word = F.when(takes_another, F.col("prefix")[skipped + taken])
         signed = signed.withColumn("skipped", F.explode(choices))
         signed = signed.withColumn("signature", F.xxhash64("signature", word))

@@ -1,15 +1,20 @@
-"""Distances and centrality in undirected graphs, given as edges ``(a, b)``."""
+"""Distances and centrality in undirected graphs, given as edges ``(a, b)``.
+
+These suit graphs of drugs and journals, where a node's degree is bounded by the number of drugs
+or journals however many publications there are.
+"""
 
 from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlattice.scratch import materialize
 
-_ITERATIONS_PER_CHECKPOINT = 5
+# Iterations are chained in one plan, which is cut after this many.
+_ITERATIONS_PER_PLAN = 5
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -18,33 +23,32 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))", *others)
 
 
-def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """``(node, hops, via)`` for every node that can be reached from the nodes in ``starts``.
+def shortest_hops(edges: DataFrame, start: str | int | None) -> DataFrame:
+    """``(node, hops, via)`` for every node with an edge that can be reached from ``start``.
 
-    ``via`` is the smallest neighbour that is one hop nearer. The search goes breadth first
-    until it finds no new node.
+    ``via`` is the smallest neighbour that is one hop nearer. Each link carries the hops that its
+    far end offers; a node takes its best offer and sends its own back over the same links, so a
+    step is one shuffle and no join. The search ends when a step reaches no new node.
     """
-    links = materialize(both_directions(edges.select("a", "b")).toDF("via", "node"))
-    nowhere = F.lit(None).cast(links.schema["via"].dataType)
-    reached = frontier = materialize(
-        starts.select("node", F.lit(0).alias("hops"), nowhere.alias("via"))
-    )
-    for hops in itertools.count(1):
-        frontier = materialize(
-            links.join(frontier.select(F.col("node").alias("via")), "via")
-            .groupBy("node")
-            .agg(F.lit(hops).alias("hops"), F.min("via").alias("via"))
-            .join(reached, "node", "left_anti")
-        )
-        if frontier.isEmpty():
-            return reached
-        reached = reached.union(frontier)
-        if hops % _ITERATIONS_PER_CHECKPOINT == 0:
-            reached = materialize(reached.hint("rebalance"))
+    best_offer = F.min("offer").over(Window.partitionBy("node"))
+    hops = F.when(F.col("node") == start, 0).otherwise(best_offer).alias("hops")
+    links = both_directions(edges).selectExpr("a AS node", "b AS via", "int(NULL) AS offer")
+    links = links.select("*", hops)
+    for reach in itertools.count(1):
+        links = links.selectExpr("via AS node", "node AS via", "hops + 1 AS offer").select("*", hops)
+        if reach % _ITERATIONS_PER_PLAN == 0:
+            links = materialize(links)
+            if links.where(F.col("hops") == reach).isEmpty():
+                break
+    nearer = F.when(F.col("offer") == F.col("hops"), F.col("via"))
+    return links.where("hops IS NOT NULL").groupBy("node", "hops").agg(F.min(nearer).alias("via"))
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """``(node, score)`` from edges with a positive ``weight``. The scores add up to 1."""
+    """``(node, score)`` from edges with a positive ``weight``. The scores add up to 1.
+
+    The links are partitioned once and stay where they are; only scores are shuffled.
+    """
     links = both_directions(materialize(edges.select("a", "b", "weight")))
     nodes = materialize(
         links.groupBy(F.col("a").alias("node"))
@@ -52,17 +56,22 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
         .withColumn("id", F.monotonically_increasing_id())
     )
     n_nodes = max(nodes.count(), 1)
-    transitions = materialize(
+    transitions = (
         links.join(nodes.toDF("a", "total", "id"), "a")
         .join(nodes.selectExpr("node AS b", "id AS target"), "b")
         .selectExpr("id", "target", "weight / total AS share")
+        .repartition("id")
+        .persist()
     )
-
     received = F.sum(F.col("score") * F.col("share"))
-    next_score = ((1 - damping) / n_nodes + damping * received).alias("score")
+    next_score = (1 - damping) / n_nodes + damping * received
     scores = nodes.select("id", F.lit(1 / n_nodes).alias("score"))
-    for iteration in range(1, iterations + 1):
-        scores = transitions.join(scores, "id").groupBy("target").agg(next_score).toDF("id", "score")
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+    try:
+        for iteration in range(1, iterations + 1):
+            passed_on = transitions.join(scores.hint("shuffle_hash"), "id")
+            scores = passed_on.groupBy("target").agg(next_score).toDF("id", "score")
+            if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+                scores = materialize(scores)
+    finally:
+        transitions.unpersist()
     return nodes.join(scores, "id").select("node", "score")

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from rxlattice import schemas
 from rxlattice.operators.cleaning import stack_publications
 from rxlattice.operators.dictionary import resolve_dictionary
-from rxlattice.operators.graph import build_graph, graph_edges
+from rxlattice.operators.graph import build_graph
 from rxlattice.operators.mentions import find_mentions
 from rxlattice.plans.ingest import read_cleaned
-from rxlattice.scratch import materialize
 from rxlattice.sources.csv_files import read_numbered_csv
-from rxlattice.sources.graph_json import read_graph, write_graph
+from rxlattice.sources.graph_json import write_graph
 
 
 def run_graph_job(
@@ -33,16 +32,10 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
 
 def mention_graph(dictionary: DataFrame, articles: DataFrame, trials: DataFrame) -> DataFrame:
     """The graph of cleaned articles and trials, each list in the order of its input."""
-    dictionary = materialize(dictionary)
     publications = stack_publications(_in_input_order(articles), _in_input_order(trials))
     return build_graph(find_mentions(publications, dictionary), dictionary, schemas.MERGE_ORDER)
 
 
-def read_edges(spark: SparkSession, graph_path: str) -> DataFrame:
-    """A stored graph as the table of mentions that the reports on journals and drugs take."""
-    return graph_edges(read_graph(spark, graph_path))
-
-
 def _in_input_order(publications: DataFrame) -> DataFrame:
     """Give rows that were numbered by line the sort key that merged rows have."""
     if not set(schemas.MERGE_ORDER) <= set(publications.columns):

@@ -32,8 +32,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint."""
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    """Compute ``df`` once and cut its lineage, by writing it to the shared folder as Parquet.
+
+    Unlike a checkpoint, a table can be read column by column and tells the planner its true
+    size, so that it is broadcast in a join exactly when it is small.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "step")
+    df.write.mode("append").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
