@@ -57,7 +57,8 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("client_id")))
     )
     months_since = (month_number("month") - month_number("cohort_month")).alias("months_since")
-    counts = active_months.groupBy("cohort_month", months_since).agg(F.count("*").alias("n_clients"))
+    cohorts = active_months.groupBy("cohort_month", months_since)
+    counts = cohorts.agg(F.count("*").alias("n_clients"))
     cohort_size = F.max("n_clients").over(Window.partitionBy("cohort_month"))
     return counts.withColumn("retention", F.col("n_clients") / cohort_size)
 

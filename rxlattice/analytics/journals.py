@@ -6,7 +6,7 @@ are compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlattice.functions.columns import counts_by_source, source_rank
@@ -83,7 +83,8 @@ def widest_drug_journal(
         .agg(F.count("*").alias("repeats"), F.min(place).alias("first_place"))
         .orderBy(F.desc("repeats"), "first_place")
         .limit(1)
-        .select("atccode", F.lit(n_journals).cast("bigint").alias("n_journals"), "journal", "repeats")
+        .withColumn("n_journals", F.lit(n_journals).cast("bigint"))
+        .select("atccode", "n_journals", "journal", "repeats")
     )
 
 
@@ -141,7 +142,7 @@ def similar_journals(mentions: DataFrame, k: int = 5, min_drugs: int = 5) -> Dat
     return nearest_sets(sets, k).withColumnsRenamed({"name": "journal", "other": "other_journal"})
 
 
-def _code_sets(mentions: DataFrame, *aggregates) -> DataFrame:
+def _code_sets(mentions: DataFrame, *aggregates: Column) -> DataFrame:
     links = mentions.select("journal", "atccode", "source").distinct()
     codes = F.sort_array(F.collect_set("atccode")).alias("items")
     return links.groupBy("journal").agg(codes, *aggregates)

@@ -85,7 +85,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_originals"))
     )
     n_repeats = F.expr("n_rows - n_dropped - coalesce(n_originals, 0)")
-    return counts.join(originals, keys, "left").withColumn("n_repeats", n_repeats).drop("n_originals")
+    report = counts.join(originals, keys, "left").withColumn("n_repeats", n_repeats)
+    return report.drop("n_originals")
 
 
 def conflicting_ids(publications: DataFrame) -> DataFrame:

@@ -122,7 +122,8 @@ def client_category_sales(
 
     A client who bought only other types has zeros, and a null ``client_id`` is one client.
     """
-    listed = lookup(lines.where(period.holds_date()), listing_counts(products, categories), "prop_id")
+    in_period = lines.where(period.holds_date())
+    listed = lookup(in_period, listing_counts(products, categories), "prop_id")
     return listed.groupBy("client_id").agg(*category_sums(categories))
 
 
@@ -159,23 +160,39 @@ def reconcile_reports(
 
 
 def category_rollup(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines, distinct clients and revenue by month and product type, with all subtotals."""
+    """Lines, distinct clients and revenue by month and product type, with all subtotals.
+
+    Clients are counted exactly, as the bits of 64-bit words that each cover 64 neighbouring ids.
+    """
     listings = products.groupBy(F.col("product_id").alias("prop_id"), "product_type").count()
-    per_client = (
-        lookup(lines.where("date IS NOT NULL"), listings, "prop_id")
-        .groupBy(F.trunc("date", "month").alias("month"), "product_type", "client_id")
-        .agg(F.sum("count").alias("n_lines"), F.sum(line_amount() * F.col("count")).alias("ventes"))
-    )
+    dated = lines.where("date IS NOT NULL").withColumn("month", F.trunc("date", "month"))
+    keys = ["month", "product_type"]
     level = F.lit(["month_type", "month", "type", "total"])[F.grouping_id().cast("int")]
+
+    sums = (
+        dated.groupBy("month", "prop_id")
+        .agg(F.count("*").alias("n"), F.sum(line_amount()).alias("amount"))
+        .join(listings, "prop_id")
+        .groupBy(keys)
+        .agg(F.expr("sum(n * count) AS n"), F.expr("sum(amount * count) AS amount"))
+        .cube(keys)
+        .agg(level.alias("level"), F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    )
+    clients = (
+        lookup(dated, listings, "prop_id")
+        .groupBy(*keys, F.shiftright("client_id", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(client_id & 63))) AS bits"))
+        .groupingSets([[*some, "word"] for some in (keys, keys[:1], keys[1:], [])], "word", *keys)
+        .agg(level.alias("level"), F.bit_count(F.bit_or("bits")).alias("n_clients"))
+    )
     return (
-        per_client.cube("month", "product_type")
+        sums.unionByName(clients, allowMissingColumns=True)
+        .groupBy("level", *keys)
         .agg(
-            level.alias("level"),
-            F.sum("n_lines").alias("n_lines"),
-            F.count_distinct("client_id").alias("n_clients"),
-            or_zero(F.sum("ventes")).cast("double").alias("ventes"),
+            F.sum("n").alias("n_lines"),
+            or_zero(F.sum("n_clients")).alias("n_clients"),
+            or_zero(F.sum("amount")).cast("double").alias("ventes"),
         )
-        .select("level", "month", "product_type", "n_lines", "n_clients", "ventes")
     )
 
 
@@ -188,7 +205,8 @@ def top_products(
     lines: DataFrame, products: DataFrame, period: DateRange = YEAR_2019, k: int = 10
 ) -> DataFrame:
     """The ``k`` products with the highest revenue under each type that they are listed as."""
-    revenue = sales_lines(lines, period).groupBy("prop_id").agg(or_zero(F.sum("vente")).alias("ventes"))
+    per_product = sales_lines(lines, period).groupBy("prop_id")
+    revenue = per_product.agg(or_zero(F.sum("vente")).alias("ventes"))
     typed = revenue.join(product_types(products), "prop_id")
     return top_per_group(typed, "product_type", [F.desc("ventes"), "prop_id"], k).select(
         "product_type", "rank", F.col("prop_id").alias("product_id"), F.col("ventes").cast("double")

@@ -87,7 +87,9 @@ def line_amount_quantiles(
     )
 
 
-def best_sellers(lines: DataFrame, min_share: float = 0.002, max_error: float = 0.0002) -> DataFrame:
+def best_sellers(
+    lines: DataFrame, min_share: float = 0.002, max_error: float = 0.0002
+) -> DataFrame:
     """The products on at least ``min_share`` of all lines, from one pass in bounded memory.
 
     ``n_lines`` is off by at most ``max_error`` of all lines. No such product is missed, and none

@@ -102,5 +102,11 @@ def regex_quote(text: Column) -> Column:
 
 def contains_whole_word(text: Column, phrase: Column) -> Column:
     """Whether ``phrase`` occurs anywhere with no letter or digit directly beside it."""
-    before, after = f"(?:^|[^{LETTER_OR_DIGIT}])", f"(?![{LETTER_OR_DIGIT}])"
-    return F.regexp_like(text, F.concat(F.lit(before), regex_quote(phrase), F.lit(after)))
+    # The first occurrence nearly always decides, and needs no pattern compiled for the row.
+    first = F.instr(text, phrase)
+    before = F.substring(text, first - 1, F.least(first - 1, F.lit(1)))
+    after = F.substring(text, first + F.length(phrase), 1)
+    first_is_free = ~F.concat(before, after).rlike(f"[{LETTER_OR_DIGIT}]")
+    free_start, free_end = F.lit(f"(?:^|[^{LETTER_OR_DIGIT}])"), F.lit(f"(?![{LETTER_OR_DIGIT}])")
+    any_is_free = F.regexp_like(text, F.concat(free_start, regex_quote(phrase), free_end))
+    return (first > 0) & (first_is_free | any_is_free)

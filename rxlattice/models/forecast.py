@@ -34,7 +34,9 @@ def forecast_daily_sales(lines: DataFrame, period: DateRange, history_years: int
     )
     first_sale = days.where(past.holds_date() & (F.col("ventes") != 0)).select(F.min("date"))
     history = days.where(F.col("date").between(first_sale.first()[0], past.last))
-    years = history.groupBy("year").agg(F.avg("ventes").alias("level"), F.count("*").alias("n_days"))
+    years = history.groupBy("year").agg(
+        F.avg("ventes").alias("level"), F.count("*").alias("n_days")
+    )
     level, growth = _level_and_growth(years)
 
     relative = history.join(years, "year").withColumn("ratio", F.try_divide("ventes", "level"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlattice.analytics.sales import DECORATION, FURNITURE
@@ -14,6 +14,7 @@ TYPES = (FURNITURE, DECORATION, OTHER)
 
 # Products are alike if their typical price and quantity share a band of this width in logarithms.
 _BAND_WIDTH = 0.2
+_NO_BAND = -999
 
 # The circles of like products that vote, from the widest to the narrowest. A circle starts with
 # this many votes, divided as in the circle around it.
@@ -33,6 +34,7 @@ def infer_product_types(lines: DataFrame, products: DataFrame) -> DataFrame:
     sold = sold.withColumn("vote", F.coalesce("known_type", F.lit("")))
     tallies = sold.groupBy(voter).count()
 
+    # The windows run over tallies per band, of which there are few however many products sell.
     shares = {kind: F.lit(1 / len(TYPES)) for kind in TYPES}
     for circle in _CIRCLES:
         votes = {}
@@ -51,8 +53,9 @@ def infer_product_types(lines: DataFrame, products: DataFrame) -> DataFrame:
 def _sales_bands(lines: DataFrame) -> DataFrame:
     """Each product's bands. One without any usable price or quantity gets a band of its own."""
 
-    def band(column: str, width: float):
-        return F.coalesce(F.floor(F.avg(F.log(F.abs(F.col(column).cast("double")))) / width), F.lit(-999))
+    def band(column: str, width: float) -> Column:
+        typical = F.avg(F.log(F.abs(F.col(column).cast("double"))))
+        return F.coalesce(F.floor(typical / width), F.lit(_NO_BAND))
 
     return (
         lines.where("prop_id IS NOT NULL")

@@ -72,8 +72,8 @@ def predict_journal_drugs(mentions: DataFrame, before: dt.date, k: int = 10) ->
     how much each is mentioned.
     """
     earlier = F.count_if(F.col("date") < before).alias("n")
-    links = materialize(mentions.groupBy("journal", "atccode").agg(earlier).toDF("user", "item", "n"))
-    links = links.where("n > 0")
+    counts = materialize(mentions.groupBy("journal", "atccode").agg(earlier))
+    links = counts.toDF("user", "item", "n").where("n > 0")
     fields = (
         F.struct(F.lit(weight).alias("weight"), F.substring("item", 1, length).alias("prefix"))
         for length, weight in _PREFIX_WEIGHTS.items()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from rxlattice.functions.money import or_zero
 from rxlattice.functions.text import words
-from rxlattice.operators.joins import lookup
 from rxlattice.operators.mentions import find_named_mentions
 from rxlattice.scratch import materialize
 
@@ -51,7 +50,7 @@ def classify_titles(publications: DataFrame, dictionary: DataFrame, before: dt.d
     )
     title_words = unseen.select(*keys, F.explode_outer("words").alias("word"))
     return (
-        lookup(title_words, model, "word", "left")
+        title_words.join(materialize(model), "word", "left")
         .groupBy(keys)
         .agg(F.array_max(F.array(*scores))["group"].alias("predicted_group"))
     )

@@ -8,13 +8,13 @@ per drug and journal, however many titles there are.
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.functions.text import words
 from rxlattice.operators.joins import lookup
-from rxlattice.operators.ordering import top_overall
 from rxlattice.scratch import materialize
 
 
@@ -35,16 +35,14 @@ def title_topics(
     title_words = F.explode(words(F.col("title"))).alias("word")
     by_journal = publications.select(F.lit("journal"), "journal", title_words)
     by_drug = mentions.select(F.lit("drug"), "atccode", title_words)
-    counts = materialize(
-        by_journal.union(by_drug).toDF("kind", "name", "word").groupBy("kind", "name", "word").count()
-    )
-    vocabulary = materialize(_telling_words(counts, vocabulary_size))
-    terms = [row.word for row in vocabulary.orderBy("rank").collect()]
+    uses = by_journal.union(by_drug).toDF("kind", "name", "word")
+    counts = materialize(uses.groupBy(uses.columns).count())
+    terms = _telling_words(counts, vocabulary_size)
     if not terms:
         nothing = F.lit(0).alias("topic"), F.lit("").alias("top_words"), F.lit(0.0).alias("share")
         return counts.select("kind", "name", *nothing).limit(0)
 
-    documents = materialize(_documents(counts, vocabulary, len(terms)))
+    documents = materialize(_documents(counts, terms))
     lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
     model = lda.fit(documents.where("has_words"))
     described = sorted(model.describeTopics(n_top_words).collect())
@@ -52,13 +50,13 @@ def title_topics(
 
     even = F.array_repeat(F.lit(1 / n_topics), n_topics)
     mix = F.when(F.col("has_words"), vector_to_array(F.col("topicDistribution"))).otherwise(even)
-    shares = model.transform(documents).select("kind", "name", F.posexplode(mix).alias("topic", "share"))
+    shares = model.transform(documents).select("*", F.posexplode(mix).alias("topic", "share"))
     top_words = F.lit(labels)[F.col("topic")].alias("top_words")
     return shares.select("kind", "name", "topic", top_words, "share")
 
 
-def _telling_words(counts: DataFrame, size: int) -> DataFrame:
-    """The commonest words among those that cluster in some documents, numbered in ``rank``.
+def _telling_words(counts: DataFrame, size: int) -> list[str]:
+    """The ``size`` commonest words among those that cluster in some documents.
 
     ``clustering`` compares how often two uses of a word fall in the same document with chance.
     It is about 1 for the stock phrases of titles, in whatever language.
@@ -73,18 +71,23 @@ def _telling_words(counts: DataFrame, size: int) -> DataFrame:
         .where("n >= 5")
         .withColumn("clustering", F.expr("try_divide(meetings, n * (n - 1))"))
     )
-    return top_overall(usage.where("clustering >= 2"), [F.desc("n"), "word"], size)
+    commonest = usage.where("clustering >= 2").orderBy(F.desc("n"), "word").take(size)
+    return [row.word for row in commonest]
 
 
-def _documents(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
+def _documents(counts: DataFrame, terms: list[str]) -> DataFrame:
     """One vector per document. Counts are damped, so that no one drug or journal rules the fit."""
-    entry = F.when(F.col("rank").isNotNull(), F.struct("rank", F.log1p("count")))
-    weights = (
-        counts.join(F.broadcast(vocabulary.select("word", "rank")), "word", "left")
+    damped = F.array_repeat("word", F.ceil(F.log1p("count")).cast("int"))
+    vocabulary = counts.sparkSession.range(1).select(
+        F.explode(F.split(F.lit(" ".join(terms)), " ")).alias("term")
+    )
+    bags = (
+        counts.join(F.broadcast(vocabulary), F.col("word") == F.col("term"), "left")
         .groupBy("kind", "name")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("weights"))
+        .agg(F.flatten(F.collect_list(F.when(F.col("term").isNotNull(), damped))).alias("bag"))
         .repartition(counts.sparkSession.sparkContext.defaultParallelism, "name")
+        .sortWithinPartitions("kind", "name")
     )
-    dense = F.expr(f"transform(sequence(1, {size}), rank -> coalesce(weights[rank], 0D))")
-    has_words = (F.size("weights") > 0).alias("has_words")
-    return weights.select("kind", "name", has_words, array_to_vector(dense).alias("features"))
+    vectorizer = CountVectorizerModel.from_vocabulary(terms, "bag", "features")
+    has_words = (F.size("bag") > 0).alias("has_words")
+    return vectorizer.transform(bags).select("kind", "name", has_words, "features")

@@ -51,7 +51,7 @@ def _take_step(
     # Halves are drawn by a hash that changes from step to step, and always hold the best change.
     lot = F.xxhash64(*_ENDS, F.lit(current.step))
     changes = materialize(changes.withColumn("lot", lot))
-    promised, best_lot = changes.agg(F.sum("gain"), F.max_by("lot", F.struct("gain", "lot"))).first()
+    promised, best_lot = changes.selectExpr("sum(gain)", "max_by(lot, (gain, lot))").first()
     if best_lot is None or promised < min_gain:
         return None
     for bit in range(64):
@@ -93,7 +93,8 @@ class _Grouping:
         a, b = F.least(*ends), F.greatest(*ends)
         # Ties go by a hash of the pair; by name, equal weights would chain everything together.
         best = F.max(F.struct("gain", F.xxhash64(b, a), a.alias("a"), b.alias("b"))).alias("best")
-        return gains.groupBy("community_a").agg(best).select("best.a", "best.b", "best.gain").distinct()
+        choices = gains.groupBy("community_a").agg(best)
+        return choices.select("best.a", "best.b", "best.gain").distinct()
 
     def merged(self, merges: DataFrame) -> _Grouping:
         """The grouping after these merges."""

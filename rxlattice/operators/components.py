@@ -41,8 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a parent has just that one link."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (end, has_parent)")
-    roles = ends.groupBy("end").agg(F.some("has_parent").alias("has_parent"), F.count("*").alias("n"))
-    return roles.where("has_parent AND n > 1").isEmpty()
+    nodes = ends.groupBy("end").agg(F.expr("some(has_parent) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlattice.functions.money import or_zero
-from rxlattice.operators.joins import lookup
 from rxlattice.operators.ordering import number_rows
 from rxlattice.schemas import ARTICLES, LINE_NO, PUBLICATION_FIELDS, SOURCES, TRIALS
 from rxlattice.scratch import materialize
@@ -39,6 +38,7 @@ def build_graph(
         .groupBy("atccode", (before - before % entries_per_part).alias("offset"))
         .agg(*(_ordered_list(source) for source in SOURCES))
     )
+    # One row per code: this window sorts the dictionary, which does not grow with the titles.
     place = F.row_number().over(Window.orderBy("drug_position")).cast("bigint")
     codes = dictionary.select("atccode", place.alias("drug_position"))
     return parts.join(codes, "atccode").select("atccode", "drug_position", "offset", *SOURCES)
@@ -75,6 +75,6 @@ def list_lengths(graph: DataFrame) -> DataFrame:
 def numbered_mentions(graph: DataFrame) -> DataFrame:
     """One row per list entry; ``mention_no`` runs through a code's articles, then its trials."""
     before = F.when(F.col("source") == TRIALS, F.col(f"n_{ARTICLES}")).otherwise(0)
-    return lookup(graph_edges(graph), list_lengths(graph), "atccode").select(
+    return graph_edges(graph).join(materialize(list_lengths(graph)), "atccode").select(
         "atccode", (before + F.col("position")).alias("mention_no"), "source", *PUBLICATION_FIELDS
     )

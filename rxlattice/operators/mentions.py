@@ -32,8 +32,9 @@ def find_named_mentions(publications: DataFrame, dictionary: DataFrame) -> DataF
 
 def find_whole_word_mentions(publications: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The mentions in which the name stands alone at least once, not inside a longer word."""
-    stands_alone = contains_whole_word(F.lower("title"), F.col("name"))
-    return find_named_mentions(publications, dictionary).where(stands_alone).drop("name")
+    title, names = F.lower("title"), search_names(dictionary)
+    found = join_contained(publications, title, names, "name", accept=contains_whole_word)
+    return found.drop("name")
 
 
 def find_misspelled_mentions(

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxlattice.operators.joins import lookup
 from rxlattice.scratch import materialize
@@ -33,8 +34,8 @@ def count_pairs(sets: DataFrame, max_listed: int = MAX_LISTED_ITEMS) -> DataFram
     size = F.size("items")
     pairs = (
         sets.where(size.between(2, max_listed))
-        .selectExpr("items", "weight", "posexplode(items) AS (place, a)")
-        .selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b", "bigint(weight) AS n")
+        .selectExpr("items", "bigint(weight) AS n", "posexplode(items) AS (place, a)")
+        .selectExpr("a", "explode(slice(items, place + 2, size(items))) AS b", "n")
     )
     large = sets.where(size > max_listed).select("items", "weight")
     if not large.isEmpty():
@@ -42,7 +43,7 @@ def count_pairs(sets: DataFrame, max_listed: int = MAX_LISTED_ITEMS) -> DataFram
     return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
-def _multiply_in_blocks(sets: DataFrame, schema) -> DataFrame:
+def _multiply_in_blocks(sets: DataFrame, schema: StructType) -> DataFrame:
     def multiply(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         members = block["items"].flatten()
         items = pc.unique(members).sort()

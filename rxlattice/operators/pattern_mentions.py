@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+import operator
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -22,6 +23,9 @@ _IGNORE_CASE = "(?iu)"
 # ASCII characters that stand only for themselves in an expression.
 _PLAIN = "[A-Za-z0-9 ,%/'_-]"
 
+# Plain text with nothing but wildcards, repeats and alternatives.
+_SIMPLE = f"(?:{_PLAIN}|[.+|])*"
+
 # Expressions become part of the plan, so they are fetched and tried this many at a time.
 PATTERNS_PER_PASS = 100
 
@@ -57,12 +61,13 @@ def _folded_title() -> Column:
 
 
 def _matches(pattern: str) -> Column:
-    """Run the expression, unless the title lacks the plain text that it must begin with."""
+    """Run the expression; a simple one only on titles that hold plain text which it needs."""
     matches = F.col("title").rlike(_IGNORE_CASE + pattern)
-    start = re.match(f"{_PLAIN}+(?![?*{{\\\\])", pattern)
-    if start and "|" not in pattern:
-        return F.col("_folded").contains(start[0].lower()) & matches
-    return matches
+    outside_groups = re.sub(rf"\({_SIMPLE}\)", ".", pattern)
+    if not re.fullmatch(_SIMPLE, outside_groups):
+        return matches
+    needed = (max(re.split("[.+]", choice), key=len) for choice in outside_groups.split("|"))
+    return reduce(operator.or_, (F.col("_folded").contains(t.lower()) for t in needed)) & matches
 
 
 def _valid_patterns(names: DataFrame) -> Iterator[tuple[str, str]]:

@@ -21,6 +21,7 @@ from rxlattice.scratch import materialize
 # Words per signature for sets up to each size, chosen to keep the combinations few. Larger sets
 # are signed with single words.
 _SIGNATURE_WORDS = ((29, 3), (54, 2))
+_LONGEST_SIGNATURE = max(length for _, length in _SIGNATURE_WORDS)
 
 # No more words than this get a frequency, which is broadcast; all others count as rare.
 _MAX_COMMON_WORDS = 1_000_000
@@ -65,9 +66,12 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
 
 def _by_side(df: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
     """The left and the right rows, their columns prefixed with ``left_`` and ``right_``."""
-    left = df.where("is_left").select(*(F.col(name).alias(f"left_{name}") for name in columns))
-    right = df.where("NOT is_left").select(*(F.col(name).alias(f"right_{name}") for name in columns))
-    return left, right
+
+    def prefixed(side: str) -> list[Column]:
+        return [F.col(name).alias(f"{side}_{name}") for name in columns]
+
+    left, right = df.where("is_left"), df.where("NOT is_left")
+    return left.select(prefixed("left")), right.select(prefixed("right"))
 
 
 def _at_least(share: Fraction, size: Column) -> Column:
@@ -89,12 +93,12 @@ def _rarest_words(sets: DataFrame, share: Fraction) -> DataFrame:
 
     rarity = F.struct(F.coalesce("count", F.lit(0)), "word")
     size = F.size("words")
-    length = size - _at_least(share, size) + _SIGNATURE_WORDS[0][1]
+    prefix = F.slice("words", 1, size - _at_least(share, size) + _LONGEST_SIGNATURE)
     return (
         members.join(F.broadcast(common), "word", "left")
         .groupBy("is_left", "set_no")
         .agg(F.sort_array(F.collect_list(rarity))["word"].alias("words"))
-        .select("is_left", "set_no", size.alias("size"), F.slice("words", 1, length).alias("prefix"))
+        .select("is_left", "set_no", size.alias("size"), prefix.alias("prefix"))
     )
 
 
@@ -114,7 +118,7 @@ def _signatures(prefixes: DataFrame, share: Fraction) -> DataFrame:
         F.lit(0).cast("bigint").alias("signature"),
     ).where(length <= size)
     may_skip = size - F.greatest(_at_least(share, size), length)
-    for taken in range(_SIGNATURE_WORDS[0][1]):
+    for taken in range(_LONGEST_SIGNATURE):
         takes_another = length > taken
         choices = F.sequence(skipped, F.when(takes_another, may_skip).otherwise(skipped))
         word = F.when(takes_another, F.col("prefix")[skipped + taken])

@@ -11,35 +11,27 @@ because no UTF-8 sequence occurs inside another.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.scratch import materialize
 
+# The stride for each width of gram. A term uses the first that it is long enough for.
+_STRIDES = {6: 3, 3: 2, 2: 1, 1: 1}
 
-class _Sampling(NamedTuple):
-    width: int
-    stride: int
-
-    @property
-    def shortest_term(self) -> int:
-        return self.width + self.stride - 1
-
-
-# A term uses the first sampling that it is long enough for.
-_SAMPLINGS = (_Sampling(6, 3), _Sampling(3, 2), _Sampling(2, 1), _Sampling(1, 1))
-
-# Up to this many terms are cheaper to search for directly than to sample every text for.
+# A width with no more terms than this is not worth sampling every text for. Its terms get the
+# empty gram, which each text has once, and are searched for directly.
 _DIRECT_SEARCH_TERMS = 16
-_DIRECT = _Sampling(0, 1)
 
 # The most index that is broadcast at once, and what an index row takes besides its term.
 MAX_INDEX_BYTES = 64 * 2**20
 _INDEX_ROW_BYTES = 96
 
+_WORK_COLUMNS = "_text _bytes _width _stride _at _sample _term_width _offset _gram".split()
+
 
 def join_contained(
     texts: DataFrame,
@@ -47,65 +39,73 @@ def join_contained(
     terms: DataFrame,
     term: str,
     max_index_bytes: int = MAX_INDEX_BYTES,
+    accept: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """One row for each row of ``texts`` and each row of ``terms`` whose term it contains.
 
     The comparison is literal and exact. A term that occurs twice still gives one row, and null
     or empty terms match nothing. The result has the columns of both sides; ``texts`` may be a
-    stream.
+    stream. ``accept`` is a further test on text and term, run only on pairs that match.
 
     The terms are measured first. If their index would exceed ``max_index_bytes``, it is
     broadcast one shard at a time, with one pass over the texts for each.
     """
-    length = F.octet_length(term)
-    tier = F.coalesce(*(F.when(length >= s.shortest_term, s.width) for s in _SAMPLINGS))
-    tiered = terms.where(length > 0).withColumn("_tier", tier)
-    sizes = tiered.groupBy("_tier").agg(F.count("*"), F.sum(length + _INDEX_ROW_BYTES)).collect()
-
-    by_width = {sampling.width: sampling for sampling in _SAMPLINGS}
-    chosen = {w: by_width[w] if n > _DIRECT_SEARCH_TERMS else _DIRECT for w, n, _ in sizes}
-    n_shards = math.ceil(sum(chosen[w].stride * size for w, _, size in sizes) / max_index_bytes)
-
-    samples = _sample_texts(texts, text, sorted(set(chosen.values())) or [_DIRECT])
-    index = _index_terms(tiered, term, [s for s in chosen.values() if s != _DIRECT])
-    columns = [*texts.columns, *terms.columns]
+    length = f"octet_length(`{term}`)"
+    fits = (f"WHEN {length} >= {w + stride - 1} THEN {w}" for w, stride in _STRIDES.items())
+    sized = terms.selectExpr("*", f"CASE {' '.join(fits)} END AS _term_width")
+    sized = sized.where(f"{length} > 0")
+    totals = F.expr("count(*)"), F.expr(f"sum({length} + {_INDEX_ROW_BYTES})")
+    per_width = sorted(sized.groupBy("_term_width").agg(*totals).collect())
+    sampled = {width: _STRIDES[width] for width, n, _ in per_width if n > _DIRECT_SEARCH_TERMS}
+    index_bytes = sum(_STRIDES[width] * n_bytes for width, _, n_bytes in per_width)
+
+    strides = {0: 1, **sampled}
+    samples, index = _sample_texts(texts, text, strides), _index_terms(sized, term, strides)
+    condition = _is_first_occurrence(term)
+    if accept:
+        condition &= accept(F.col("_text"), F.col(term))
+
+    def probe(part: DataFrame) -> DataFrame:
+        return samples.join(F.broadcast(part), condition).drop(*_WORK_COLUMNS)
+
+    n_shards = math.ceil(index_bytes / max_index_bytes)
     if n_shards <= 1:
-        return _probe(samples, index, term).select(columns)
-
+        return probe(index)
     shard = F.pmod(F.xxhash64(*terms.columns), F.lit(n_shards))
-    passes = (_probe(samples, index.where(shard == n), term).select(columns) for n in range(n_shards))
+    passes = (probe(index.where(shard == n)) for n in range(n_shards))
     return reduce(DataFrame.union, passes if texts.isStreaming else map(materialize, passes))
 
 
-def _sample_texts(texts: DataFrame, text: Column, samplings: list[_Sampling]) -> DataFrame:
-    choices = ", ".join(f"struct({s.width} AS _width, {s.stride} AS _stride)" for s in samplings)
+def _sample_texts(texts: DataFrame, text: Column, strides: dict[int, int]) -> DataFrame:
+    samplings = ", ".join(f"struct({width}, {stride})" for width, stride in strides.items())
     last_sample = "if(_width = 0, 1, greatest(length(_bytes) - _width + 1, 1))"
     return (
         texts.withColumn("_text", F.coalesce(text, F.lit("")))
-        .selectExpr("*", "cast(_text AS BINARY) AS _bytes")
-        .selectExpr("*", f"inline(array({choices}))")
+        .selectExpr("*", "binary(_text) AS _bytes")
+        .selectExpr("*", f"inline(array({samplings})) AS (_width, _stride)")
         .selectExpr("*", f"explode(sequence(1, {last_sample}, _stride)) AS _at")
         .selectExpr("*", "xxhash64(_width, substring(_bytes, _at, _width)) AS _sample")
     )
 
 
-def _index_terms(tiered: DataFrame, term: str, sampled: list[_Sampling]) -> DataFrame:
-    tier = F.col("_tier")
-    width = F.when(tier.isin([s.width for s in sampled]), tier).otherwise(_DIRECT.width)
-    stride = F.coalesce(*(F.when(tier == s.width, s.stride) for s in sampled), F.lit(1))
-    gram = F.substring(F.col(term).cast("binary"), F.col("_offset"), width)
-    offsets = tiered.withColumn("_offset", F.explode(F.sequence(F.lit(1), stride)))
-    return offsets.withColumn("_gram", F.xxhash64(width, gram))
+def _index_terms(sized: DataFrame, term: str, strides: dict[int, int]) -> DataFrame:
+    entries = ", ".join(f"{width}, {stride}" for width, stride in strides.items())
+    stride = f"map({entries})[_term_width]"
+    width = f"if({stride} IS NULL, 0, _term_width)"
+    offsets = sized.selectExpr("*", f"explode(sequence(1, coalesce({stride}, 1))) AS _offset")
+    gram = f"substring(binary(`{term}`), _offset, {width})"
+    return offsets.selectExpr("*", f"xxhash64({width}, {gram}) AS _gram")
 
 
-def _probe(samples: DataFrame, index: DataFrame, term: str) -> DataFrame:
-    # Only a term's first occurrence is accepted, which spares a shuffle to remove repeats.
-    confirmed = f"""
+def _is_first_occurrence(term: str) -> Column:
+    """Accepting only a term's first occurrence spares a shuffle to remove repeats."""
+    return F.expr(
+        f"""
         _sample = _gram AND if(
             _width = 0,
             contains(_text, `{term}`),
-            substring(_bytes, _at - _offset + 1, octet_length(`{term}`)) = cast(`{term}` AS BINARY)
+            substring(_bytes, _at - _offset + 1, octet_length(`{term}`)) = binary(`{term}`)
                 AND octet_length(substring_index(_text, `{term}`, 1)) = _at - _offset
         )
-    """
-    return samples.join(F.broadcast(index), F.expr(confirmed))
+        """
+    )

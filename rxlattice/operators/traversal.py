@@ -32,10 +32,11 @@ def shortest_hops(edges: DataFrame, start: str | int | None) -> DataFrame:
     """
     best_offer = F.min("offer").over(Window.partitionBy("node"))
     hops = F.when(F.col("node") == start, 0).otherwise(best_offer).alias("hops")
-    links = both_directions(edges).selectExpr("a AS node", "b AS via", "int(NULL) AS offer")
-    links = links.select("*", hops)
+    offers = both_directions(edges).selectExpr("a AS node", "b AS via", "int(NULL) AS offer")
+    links = offers.select("*", hops)
     for reach in itertools.count(1):
-        links = links.selectExpr("via AS node", "node AS via", "hops + 1 AS offer").select("*", hops)
+        offers = links.selectExpr("via AS node", "node AS via", "hops + 1 AS offer")
+        links = offers.select("*", hops)
         if reach % _ITERATIONS_PER_PLAN == 0:
             links = materialize(links)
             if links.where(F.col("hops") == reach).isEmpty():

@@ -1,4 +1,4 @@
-"""Queries that run the file jobs: each exports its tables as raw files and reads the result back."""
+"""Queries that run the file jobs on exports of the tables, and read back what was written."""
 
 from __future__ import annotations
 

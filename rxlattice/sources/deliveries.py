@@ -137,9 +137,9 @@ def load_report(files: DataFrame) -> DataFrame:
 
 
 def _distinct_headers(names: Sequence[str], reserved: Sequence[str]) -> Iterator[str]:
-    """Spark ignores case in column names, so a name that clashes gets a numbered suffix."""
+    """One-line names. Spark ignores their case, so one that clashes gets a numbered suffix."""
     taken = {"", *(name.casefold() for name in reserved)}
-    for name in names:
+    for name in (" ".join(name.splitlines()) for name in names):
         choices = itertools.chain([name], (f"{name}_{n}" for n in itertools.count(2)))
         header = next(choice for choice in choices if choice.casefold() not in taken)
         taken.add(header.casefold())

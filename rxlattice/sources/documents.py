@@ -49,7 +49,7 @@ def read_records(content: bytes | None, file_format: str | None) -> list[Record]
 
 
 def _csv_records(text: str) -> list[Record]:
-    rows = list(_csv_rows(text.removeprefix("﻿")))
+    rows = list(_csv_rows(text.removeprefix("\N{BYTE ORDER MARK}")))
     if not rows:
         raise ValueError("the file has no header")
     header = rows[0]
@@ -101,4 +101,4 @@ def _refuse_constant(name: str) -> None:
 
 def _encodable(text: str | None) -> str | None:
     """JSON may spell half a surrogate pair, which UTF-8 cannot hold."""
-    return text and _SURROGATE.sub("�", text)
+    return text and _SURROGATE.sub("\N{REPLACEMENT CHARACTER}", text)

@@ -22,7 +22,7 @@ from rxlattice.sources import outputs
 _LISTS = ", ".join(f"{source} ARRAY<STRUCT<{PUBLICATION}>>" for source in SOURCES)
 _OBJECT_SCHEMA = f"MAP<STRING, STRUCT<drug_position BIGINT, offset BIGINT, {_LISTS}>>"
 
-_NUMBERED_LINE = r'^\{"(?:[^"\\]|\\.)*+":\{"drug_position":\d+,"offset":\d+'
+_POSITION_KEY = '":{"drug_position":'
 _WHOLE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 
 
@@ -55,7 +55,7 @@ def read_graph(spark: SparkSession, path: str) -> DataFrame:
     lines = _texts(spark, [path])
     value = F.col("value")
     other_files = (
-        lines.where(~value.rlike(_NUMBERED_LINE))
+        lines.where(~value.contains(_POSITION_KEY))
         .groupBy("_metadata.file_path")
         .agg(F.every(value.rlike(_WHOLE_OBJECT)).alias("by_line"))
         .collect()
@@ -74,7 +74,9 @@ def read_graph(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, paths: list[str], whole_files: bool = False) -> DataFrame:
-    return spark.read.text(paths, wholetext=whole_files).where(F.col("value").rlike(r"\S"))
+    value = F.col("value")
+    not_blank = value.startswith("{") | value.rlike(r"\S")
+    return spark.read.text(paths, wholetext=whole_files).where(not_blank)
 
 
 def _parsed() -> Column:

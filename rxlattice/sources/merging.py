@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -96,7 +97,8 @@ def flatten_to_text(df: DataFrame) -> DataFrame:
         else:
             yield value.cast("string").alias(name)
 
-    return df.select([leaf for f in df.schema for leaf in leaves(named(f.name), f.name, f.dataType)])
+    columns = (leaves(named(field.name), field.name, field.dataType) for field in df.schema)
+    return df.select(*itertools.chain.from_iterable(columns))
 
 
 def _read(spark: SparkSession, source: Source, further_columns: bool) -> DataFrame:

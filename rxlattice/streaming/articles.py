@@ -34,12 +34,12 @@ def start_file_mentions(
     no_mentions = empty_table(spark, _FILE_MENTION)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_deliveries(batch).persist()
+        parsed, folder = parse_deliveries(batch).persist(), f"batch={batch_id}"
         try:
             mentions = find_mentions(clean_table(records_of(parsed)), dictionary)
-            write_parquet(mentions.select(no_mentions.columns), f"{output}/mentions/batch={batch_id}")
+            write_parquet(mentions.select(no_mentions.columns), f"{output}/mentions/{folder}")
             rejected = parsed.where("status <> 'ok'").select("file_no", "status", "reason")
-            write_parquet(batch.join(rejected, "file_no"), f"{output}/quarantine/batch={batch_id}")
+            write_parquet(batch.join(rejected, "file_no"), f"{output}/quarantine/{folder}")
         finally:
             parsed.unpersist()
 
@@ -51,7 +51,9 @@ def start_file_mentions(
     return StreamJob(start(files.writeStream.foreachBatch(process), output, every), read)
 
 
-def start_distinct_articles(articles: DataFrame, output: str, every: str | None = None) -> StreamJob:
+def start_distinct_articles(
+    articles: DataFrame, output: str, every: str | None = None
+) -> StreamJob:
     """Clean raw articles and append each to ``articles`` once, however often and late it comes.
 
     The state holds fingerprints, not articles.

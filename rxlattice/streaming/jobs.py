@@ -35,8 +35,8 @@ def read_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, in batches of bounded size."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(folder)
 
 
 def replay(table: DataFrame, folder: str, arrival: str, n_batches: int = 3) -> DataFrame:

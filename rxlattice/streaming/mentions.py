@@ -23,8 +23,9 @@ def mention_stream(articles: DataFrame, trials: DataFrame, dictionary: DataFrame
 def start_weekly_counts(mentions: DataFrame, output: str, every: str | None = None) -> StreamJob:
     """Keep each drug's dated mentions per week and source; weeks start on Monday."""
     week_start = F.date_sub("date", F.weekday("date")).alias("week_start")
-    counts = mentions.where("date IS NOT NULL").groupBy("atccode", week_start)
-    return jobs.keep_current(counts.agg(*counts_by_source()), ["atccode", "week_start"], output, every)
+    dated = mentions.where("date IS NOT NULL")
+    counts = dated.groupBy("atccode", week_start).agg(*counts_by_source())
+    return jobs.keep_current(counts, ["atccode", "week_start"], output, every)
 
 
 def start_first_mentions(mentions: DataFrame, output: str, every: str | None = None) -> StreamJob:

@@ -20,10 +20,36 @@ from rxlattice.schemas import PUBLICATION_FIELDS, TABLES
 STEMS = ("velo", "marti", "sono", "kepra", "dulo", "fexi")
 NAMES = [stem + ending for ending in ("zumab", "pitan", "dolex") for stem in STEMS]
 ODD_NAMES = ["QZ", "zumab", "ÉTOLINE", "KB.7", "ANO|UNO", "ORLA (TOPICAL)", "ORLA (DEPOT", "PADOL "]
-ODD_WORDS = ["kb-7", "orla topical", "velozumub", "tarozumab", "exsonopitan", 'a,"b"\nc', "so\\xc3nodolex"]
-JOURNALS = ["Acta", "ACTA.", " Acta\t", "Ärzte Blatt", "Care \\xe2\\x29", " NA ", "Zeta", "eta", "𝔸 Rev"]
+ODD_WORDS = [
+    "kb-7",
+    "orla topical",
+    "velozumub",
+    "tarozumab",
+    "exsonopitan",
+    'a,"b"\nc',
+    "so\\xc3nodolex",
+]
+JOURNALS = [
+    "Acta",
+    "ACTA.",
+    " Acta\t",
+    "Ärzte Blatt",
+    "Care \\xe2\\x29",
+    " NA ",
+    "Zeta",
+    "eta",
+    "𝔸 Rev",
+]
+PRODUCT_TYPES = ["MEUBLE", "DECO", "deco", "", None]
 MISSING = [None, "", "NA", "nan"]
-ODD_DATES = ["31/02/2019", "Spring 2019", "4/5/19", "0000-01-01", "x2019-01-01", "2019-13-01 2019-01-01"]
+ODD_DATES = [
+    "31/02/2019",
+    "Spring 2019",
+    "4/5/19",
+    "0000-01-01",
+    "x2019-01-01",
+    "2019-13-01 2019-01-01",
+]
 DATE_FORMATS = ["%d/%m/%Y", "%m/%d/%Y", "%Y-%m-%dT10:00", "%d %B %Y", "on %b %d, %Y", "%Y%m%d"]
 
 
@@ -40,8 +66,20 @@ class AwkwardTables(random.Random):
     def tables(self):
         names = [name.upper() for name in NAMES] + ODD_NAMES + [NAMES[1], None, "NA"]
         drugs = [(f"{'ABC'[n % 3]}0{n % 2}X{n}", name) for n, name in enumerate(names)]
-        drugs += [("007", "DULO"), (None, "FEXI"), ("NA", "FEXI"), ("B01X7", "KEPRA"), ("Z", "none")]
-        release = [("A00X0", "Velozumab"), ("B01X1", None), ("007", "x"), ("007", "MARTI"), ("N", "a,")]
+        drugs += [
+            ("007", "DULO"),
+            (None, "FEXI"),
+            ("NA", "FEXI"),
+            ("B01X7", "KEPRA"),
+            ("Z", "none"),
+        ]
+        release = [
+            ("A00X0", "Velozumab"),
+            ("B01X1", None),
+            ("007", "x"),
+            ("007", "MARTI"),
+            ("N", "a,"),
+        ]
         articles = self.publications(400)
         return {
             "drugs": self.numbered(drugs),
@@ -54,8 +92,7 @@ class AwkwardTables(random.Random):
             "pubmed_revisions": self.revisions(),
             "transaction_lines": self.lines(),
             "product_nomenclature": [
-                (self.mostly(self.hot(range(320))), self.choice(["MEUBLE", "DECO", "deco", "", None]))
-                for _ in range(400)
+                (self.mostly(self.hot(range(320))), self.choice(PRODUCT_TYPES)) for _ in range(400)
             ],
         }
 
@@ -66,7 +103,9 @@ class AwkwardTables(random.Random):
         return self.choice(others) if self.random() < 0.08 else value
 
     def day(self):
-        return dt.date(2018, 1, 1) + dt.timedelta(self.hot(range(400, 1000, 7)) - self.choice([0, 365]))
+        return dt.date(2018, 1, 1) + dt.timedelta(
+            self.hot(range(400, 1000, 7)) - self.choice([0, 365])
+        )
 
     def moment(self):
         return dt.datetime.combine(self.day(), dt.time(self.choice([0, 23])))
@@ -94,7 +133,11 @@ class AwkwardTables(random.Random):
         for n in range(24):
             records = [dict(zip(PUBLICATION_FIELDS, self.publication())) for _ in range(n % 7)]
             if n % 2:
-                extra = {"meta": {"issue": {"volume": n}, "open": True}, "Title": "x", "k": [1, "é"]}
+                extra = {
+                    "meta": {"issue": {"volume": n}, "open": True},
+                    "Title": "x",
+                    "k": [1, "é"],
+                }
                 yield "JSON", json.dumps([{**record, **extra} for record in records]).encode()
             else:
                 text = io.StringIO()

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from rxlattice.operators import cleaning
-from rxlattice.operators.cleaning import ARTICLE_SPEC, TRIAL_SPEC, CleaningSpec, clean_table
+from rxlattice.operators.cleaning import TRIAL_SPEC, CleaningSpec, clean_table
 from rxlattice.plans.ingest import CleaningReport, read_cleaned, run_cleaning_job
 from rxlattice.schemas import RAW_ARTICLE
 from tests.support import column, files_under, rows

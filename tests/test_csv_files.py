@@ -1,4 +1,4 @@
-"""CSV round trips, and what happens to outputs that already exist."""
+"""Writing and reading CSV, and what happens to outputs that already exist."""
 
 import datetime as dt
 import random
@@ -72,7 +72,10 @@ def test_a_folder_of_other_files_is_never_replaced(frame, tmp_path, overwrite):
 def test_write_modes_give_every_sample_article_once_and_unchanged(spark, data_root):
     folder = f"{data_root}/sf0.01"
     expected = [
-        ("keep" if received < dt.datetime(2020, 1, 1) else "overwrite", n, *(t or None for t in texts))
+        (
+            "keep" if received < dt.datetime(2020, 1, 1) else "overwrite", n, *(t or None
+            for t in texts)
+        )
         for n, *texts, received in read_table(spark, folder, "pubmed").collect()
     ]
     assert rows(csv_write_modes(spark, folder)) == sorted(expected)

@@ -24,7 +24,14 @@ STANDARD = {
     "1582-10-15": date(1582, 10, 15),
     "9999-12-31": date(9999, 12, 31),
 }
-IMPOSSIBLE = ["31/02/2020", "29/02/1900", "13/13/2019", "00/00/2017", "0000-01-01", "20191301 1/1/2019"]
+IMPOSSIBLE = [
+    "31/02/2020",
+    "29/02/1900",
+    "13/13/2019",
+    "00/00/2017",
+    "0000-01-01",
+    "20191301 1/1/2019",
+]
 NO_DATE = [None, "", "NA", "pending", "?", "123456789", "mayor"]
 
 FREE_TEXT = {

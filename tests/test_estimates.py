@@ -24,7 +24,8 @@ def assert_close(estimated, exact, n_keys):
 def test_drug_reach(spark, folder):
     exact = f"""
         SELECT atccode, period, count(DISTINCT (source, id)), count(DISTINCT journal)
-        FROM ({duckdb_sql("mentions")}), unnest([coalesce(year(date)::TEXT, 'undated'), 'all']) p(period)
+        FROM ({duckdb_sql("mentions")}),
+             unnest([coalesce(year(date)::TEXT, 'undated'), 'all']) p(period)
         GROUP BY ALL
     """
     estimated = rows(graph.approx_drug_reach(spark, folder))
@@ -44,11 +45,14 @@ def test_active_clients(spark, folder):
 
 def test_sketches_of_overlapping_loads_stay_small_and_merge(spark):
     first, second = (
-        sketches.daily_client_sketches(ids.selectExpr("DATE '2019-01-01' AS date", "id AS client_id"))
+        sketches.daily_client_sketches(
+            ids.selectExpr("DATE '2019-01-01' AS date", "id AS client_id")
+        )
         for ids in (spark.range(200_000), spark.range(100_000, 300_000))
     )
     assert len(first.first().clients) < 17_000
-    assert sketches.active_clients(first.union(second)).first()[1] == pytest.approx(300_000, rel=0.05)
+    merged = sketches.active_clients(first.union(second))
+    assert merged.first().n_clients == pytest.approx(300_000, rel=0.05)
 
 
 def test_quantiles_are_amounts_at_nearly_the_right_place(spark, folder):
@@ -63,7 +67,8 @@ def test_quantiles_are_amounts_at_nearly_the_right_place(spark, folder):
     estimated = rows(sales.approx_line_amount_quantiles(spark, folder))
     assert len(estimated) == 5 * len(amounts)
     for kind, percent, n_lines, amount in estimated:
-        first, last = bisect.bisect_left(amounts[kind], amount) + 1, bisect.bisect(amounts[kind], amount)
+        first = bisect.bisect_left(amounts[kind], amount) + 1
+        last = bisect.bisect_right(amounts[kind], amount)
         slack = n_lines / 200 + 1
         assert n_lines == len(amounts[kind]) and first <= last
         assert first - slack <= n_lines * percent / 100 <= last + slack
@@ -73,4 +78,5 @@ def test_best_sellers_among_more_products_than_counters(spark):
     product = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 1500 IN (1, 2, 4) THEN -2"
     product += " WHEN id % 1500 IN (5, 7) THEN -3 ELSE id END AS prop_id"
     lines = spark.range(600_000).selectExpr(product).union(spark.range(9).selectExpr("NULL"))
-    assert dict(rows(sketches.best_sellers(lines))) == pytest.approx({-1: 200_000, -2: 1200}, abs=120)
+    reported = dict(rows(sketches.best_sellers(lines)))
+    assert reported == pytest.approx({-1: 200_000, -2: 1200}, abs=120)

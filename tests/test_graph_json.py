@@ -58,7 +58,9 @@ def test_a_hot_drug_is_split_into_parts_that_read_back_in_order(spark, frame, tm
     write_graph(graph, str(tmp_path), compact=True)
     assert len(written_text(tmp_path).splitlines()) == 10
     read = read_graph(spark, str(tmp_path))
-    assert rows(numbered_mentions(read), "mention_no", "id") == [(n + 1, str(n)) for n in range(290)]
+    assert rows(numbered_mentions(read), "mention_no", "id") == [
+        (n + 1, str(n)) for n in range(290)
+    ]
     assert graph_edges(read, keep_empty_lists=True).count() == 290
 
 
@@ -113,7 +115,8 @@ def test_related_drugs_of_one_target(spark, stored):
     assert rows(graph_questions.related_drugs(spark, path, "A")) == [("A", "B", 1), ("A", "C", 1)]
     edges = graph_edges(read_graph(spark, path))
     assert rows(journals.related_drugs(edges, "A", exclude_trial_journals=True)) == [("A", "C", 1)]
-    assert rows(journals.related_drugs(edges, "D")) == rows(journals.related_drugs(edges, "?")) == []
+    assert rows(journals.related_drugs(edges, "D")) == []
+    assert rows(journals.related_drugs(edges, "?")) == []
     assert rows(journals.shared_journals(edges, "C", "A")) == [("C", "A", "Y")]
 
 

@@ -65,7 +65,17 @@ def test_a_code_has_its_last_name_and_its_first_place(frame):
 
 
 def test_patterns_agree_with_running_each_on_every_title(frame, match, caplog):
-    patterns = ["KB.7", "AAA|BBB", "AAA (TOPICAL)", "ÉTOL", "SILK", "COLOU?R", "AB{0}C", "^X", r"AB\Q\E?D"]
+    patterns = [
+        "KB.7",
+        "AAA|BBB",
+        "AAA (TOPICAL)",
+        "ÉTOL",
+        "SILK",
+        "COLOU?R",
+        "AB{0}C",
+        "^X",
+        r"AB\Q\E?D",
+    ]
     titles = ["kb-7", "bbb", "aaa topical", "aaa (topical)", "Métol", "ſİlK", "color", "xac", "ad"]
     pairs = frame("pattern STRING, title STRING", [(p, t) for p in patterns for t in titles])
     expected = rows(pairs.where("regexp_like(title, '(?iu)' || pattern)"))
@@ -81,8 +91,17 @@ def test_misspellings_are_exactly_one_edit_away(match):
     cuts = [(name[:n], name[n:]) for n in range(len(name) + 1)]
     edits = {head + "é" + tail for head, tail in cuts}
     edits |= {head + letter + tail[1:] for head, tail in cuts[:-1] for letter in ("", "𝔸")}
-    others = ["velozumab", "evlozumab", "velozum", "velozumax", "velozumal and velozumab", "shortix"]
-    found = match(mentions.find_misspelled_mentions, [*edits, *others], [name, "velozumax", "shortin"])
+    others = [
+        "velozumab",
+        "evlozumab",
+        "velozum",
+        "velozumax",
+        "velozumal and velozumab",
+        "shortix",
+    ]
+    found = match(
+        mentions.find_misspelled_mentions, [*edits, *others], [name, "velozumax", "shortin"]
+    )
     already_matched = {"é" + name, name + "é"}
     assert {title for code, title in found if code == name} == edits - already_matched
     assert not any(code == "shortin" for code, _ in found)

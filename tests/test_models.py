@@ -45,7 +45,9 @@ def assert_beats_popularity(suggested, events):
 
 def test_product_recommendations_beat_best_sellers(spark, sample):
     events = rows(purchases(sample.lines()), "client_id", "prop_id", "date")
-    assert_beats_popularity(rows(predictions.product_recommendations(spark, sample.data_dir)), events)
+    assert_beats_popularity(
+        rows(predictions.product_recommendations(spark, sample.data_dir)), events
+    )
 
 
 def test_predicted_journal_drugs_beat_the_most_mentioned(spark, sample):
@@ -67,13 +69,16 @@ def test_top_unseen_equals_ranking_every_item_for_every_user(frame):
         best = sorted(set(scores) - items, key=lambda item: (-scores[item], item))[:4]
         expected += [(user, rank, item, scores[item]) for rank, item in enumerate(best, start=1)]
     scored = frame("user INT, item INT, score DOUBLE", [(*key, s) for key, s in evidence.items()])
-    assert_same_rows(top_unseen(frame("user INT, item INT", history), scored, 4).collect(), expected)
+    assert_same_rows(
+        top_unseen(frame("user INT, item INT", history), scored, 4).collect(), expected
+    )
 
 
 def test_title_groups_are_predicted_for_later_titles(spark, sample):
     judged = predictions.title_group_classifier(spark, sample.data_dir).collect()
     assert all(row.predicted_group for row in judged)
-    assert np.mean([row.known_group == row.predicted_group for row in judged if row.known_group]) > 0.6
+    right = [row.known_group == row.predicted_group for row in judged if row.known_group]
+    assert np.mean(right) > 0.6
 
 
 def test_drug_names_do_not_inform_the_title_group(frame):
@@ -81,7 +86,10 @@ def test_drug_names_do_not_inform_the_title_group(frame):
     titles += [("cough", 2019), ("alpha beta", 2019)]
     publications = frame(
         "source STRING, line_no INT, title STRING, received_at TIMESTAMP_NTZ",
-        [("s", n, title, datetime(year, 1, 1)) for n, (title, year) in enumerate(titles[:3] * 9 + titles)],
+        [
+            ("s", n, title, datetime(year, 1, 1))
+            for n, (title, year) in enumerate(titles[:3] * 9 + titles)
+        ],
     )
     dictionary = frame(RESOLVED_DICTIONARY, [("A1", "ALPHA"), ("B1", "BETA")])
     judged = classify_titles(publications, dictionary, START_OF_2020).drop("source")
@@ -95,7 +103,9 @@ def test_topics_recover_planted_themes(frame):
         (f"D{n % 3}", f"J{n % 30}", "A study of " + " ".join(draw.sample(themes[n % 3], 3)))
         for n in range(900)
     ]
-    titles = frame("atccode STRING, journal STRING, title STRING", [*records, ("D9", "J99", "A study")])
+    titles = frame(
+        "atccode STRING, journal STRING, title STRING", [*records, ("D9", "J99", "A study")]
+    )
     shares = defaultdict(dict)
     for row in title_topics(titles, titles, n_topics=6, n_top_words=5).collect():
         shares[row.name][row.topic, row.top_words] = row.share

@@ -33,7 +33,9 @@ def test_totals_and_neighbours_equal_those_of_a_plain_window(skewed, keys):
     value, amount = F.col("value"), F.coalesce("value", F.lit(0))
     some_rows = slice_in_order(skewed, ["place"], keys).where(F.col(SLICE) != 2)
     result = over_slices(
-        some_rows, ["place"], keys, totals={"t": amount}, previous={"p": value}, following={"f": value}
+        some_rows, ["place"], keys, totals={"t": amount}, previous={"p": value}, following={
+            "f": value,
+        }
     )
     window = Window.partitionBy(*keys).orderBy("place")
     plain = [function.over(window) for function in (F.sum(amount), F.lag(value), F.lead(value))]

@@ -46,7 +46,7 @@ def test_top_products_are_limited_before_the_shuffle(plan):
     assert "row_number(), 10, Partial" in plan(sales.top_products_per_category)
 
 
-def test_a_hot_key_is_split_when_the_looked_up_table_is_too_large_to_broadcast(spark, configure, capsys):
+def test_a_hot_key_is_split_when_a_lookup_cannot_be_broadcast(spark, configure, capsys):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

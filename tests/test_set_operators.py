@@ -54,7 +54,9 @@ def test_giant_groups_are_counted_without_listing_their_pairs(spark, frame):
 @pytest.mark.parametrize("sets_per_tile", [1000, 16])
 def test_nearest_sets_are_exact_with_copies_and_ties(frame, sets_per_tile):
     draw = random.Random(3)
-    sets = {f"s{n}": sorted(draw.sample("abcdefghijklmnop", draw.randint(1, 14))) for n in range(80)}
+    sets = {
+        f"s{n}": sorted(draw.sample("abcdefghijklmnop", draw.randint(1, 14))) for n in range(80)
+    }
     sets |= {f"{letter}copy": ["a", "b", "c"] for letter in "ÄZaé𝔸\uffeexyz0123"} | {"alone": ["z"]}
     expected = []
     for name, items in sets.items():
@@ -72,11 +74,15 @@ def test_nearest_sets_are_exact_with_copies_and_ties(frame, sets_per_tile):
 def test_jaccard_join_finds_every_pair(frame, threshold):
     draw = random.Random(4)
     vocabulary = [f"w{n}" for n in range(150)]
-    originals = [draw.sample(vocabulary, size) for size in [*range(1, 16), 24, 29, 30, 36, 54, 55, 68]]
+    originals = [
+        draw.sample(vocabulary, size) for size in [*range(1, 16), 24, 29, 30, 36, 54, 55, 68]
+    ]
 
     def variants():
         for words in originals * 8:
-            dropped, added = (draw.randint(0, len(words) // 5 + 1) * draw.randint(0, 1) for _ in "ab")
+            dropped, added = (
+                draw.randint(0, len(words) // 5 + 1) * draw.randint(0, 1) for _ in "ab"
+            )
             yield list({*draw.sample(words, len(words) - dropped), *draw.sample(vocabulary, added)})
 
     left, right = list(enumerate(variants())), list(enumerate(variants()))

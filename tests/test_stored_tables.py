@@ -50,7 +50,9 @@ def test_upserts_and_deletes_survive_compaction(spark, frame, tmp_path):
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.replace(frame(PAIRS, [(1, "a")]))
-    failing = spark.range(1, numPartitions=1).selectExpr("id AS key", "raise_error('stop') AS value")
+    failing = spark.range(1, numPartitions=1).selectExpr(
+        "id AS key", "raise_error('stop') AS value"
+    )
     with pytest.raises(Exception, match="stop"):
         table.upsert(failing, label="load")
     assert rows(table.read()) == [(1, "a")] and not table.has("load")
@@ -59,9 +61,17 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, frame, tmp_path):
 
 
 def test_the_latest_revision_wins_in_any_order_and_any_number_of_times(frame, store):
-    later = [revision(1, 9, "a", change="delete"), revision(5, 9, "b", " new "), revision(6, 9, "c")]
+    later = [
+        revision(1, 9, "a", change="delete"),
+        revision(5, 9, "b", " new "),
+        revision(6, 9, "c"),
+    ]
     earlier = [revision(2, 8, "a", "back"), revision(4, 9, "b", change="delete")]
-    earlier += [revision(7, 1, "d", "added"), revision(8, 1, "NA", "x"), revision(9, 1, "c", "x", "?")]
+    earlier += [
+        revision(7, 1, "d", "added"),
+        revision(8, 1, "NA", "x"),
+        revision(9, 1, "c", "x", "?"),
+    ]
     for feed in (later, earlier, later + earlier + later):
         store.merge(frame(REVISIONS, feed))
     current = rows(store.current(), "id", "title", "revision_no")
@@ -77,7 +87,9 @@ def test_history_of_an_id_whose_revisions_span_many_tasks(frame):
         revision(n, 1 + n // 150, "a", title, "upsert" if title else "delete")
         for n, title in enumerate(titles)
     ]
-    history = version_history(frame(PUBLICATIONS, [article(1, "a", "start")]), frame(REVISIONS, feed * 2))
+    history = version_history(
+        frame(PUBLICATIONS, [article(1, "a", "start")]), frame(REVISIONS, feed * 2)
+    )
     second, third, fourth = (datetime(2020, 1, day) for day in (2, 3, 4))
     assert rows(history, "version_no", "title", "valid_from", "valid_to") == [
         (1, "start", None, second),
@@ -103,7 +115,8 @@ def test_refresh_equals_a_rebuild_and_can_be_repeated(spark, frame, store, tmp_p
     ]
     stored, files = edges.read(), files_under(edges.path)
     assert rows(stored) == rows(find_mentions(store.current(), dictionary), *stored.columns)
-    assert mention_store.refresh_revised_articles(edges, store.current(), feed, dictionary).isEmpty()
+    again = mention_store.refresh_revised_articles(edges, store.current(), feed, dictionary)
+    assert again.isEmpty()
     assert files_under(edges.path) == files
 
 

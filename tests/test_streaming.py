@@ -51,15 +51,25 @@ JOBS = {
     "stream_article_files": lambda a: articles.start_file_mentions(
         a.stream("pubmed_files"), a.dictionary(), a.output
     ),
-    "stream_distinct_articles": lambda a: articles.start_distinct_articles(a.stream("pubmed"), a.output),
+    "stream_distinct_articles": lambda a: articles.start_distinct_articles(
+        a.stream("pubmed"), a.output
+    ),
     "stream_article_revisions": lambda a: articles.start_revisions(
         a.stream("pubmed_revisions"), a.store(), a.output
     ),
-    "stream_weekly_drug_mentions": lambda a: mentions.start_weekly_counts(a.mention_stream(), a.output),
-    "stream_first_journal_mentions": lambda a: mentions.start_first_mentions(a.mention_stream(), a.output),
+    "stream_weekly_drug_mentions": lambda a: mentions.start_weekly_counts(
+        a.mention_stream(), a.output
+    ),
+    "stream_first_journal_mentions": lambda a: mentions.start_first_mentions(
+        a.mention_stream(), a.output
+    ),
     "stream_top_journals": lambda a: mentions.start_top_journals(a.mention_stream(), a.output),
-    "stream_trial_follow_up": lambda a: mentions.start_trial_follow_up(a.mention_stream(), a.output),
-    "stream_daily_sales": lambda a: sales.start_daily_sales(a.stream("transaction_lines"), a.output),
+    "stream_trial_follow_up": lambda a: mentions.start_trial_follow_up(
+        a.mention_stream(), a.output
+    ),
+    "stream_daily_sales": lambda a: sales.start_daily_sales(
+        a.stream("transaction_lines"), a.output
+    ),
     "stream_client_category_sales": lambda a: sales.start_client_category_sales(
         a.stream("transaction_lines"), a.products(), a.output
     ),
@@ -100,7 +110,8 @@ def test_job_resumes_without_losing_or_doubling_rows(resumed, tables, name):
 
 def test_unreadable_files_are_quarantined_once(spark, resumed, tables):
     output, _ = resumed["stream_article_files"].result()
-    rejected = f"SELECT file_no, status FROM ({duckdb_sql('file_load_report')}) WHERE status <> 'ok'"
+    report = duckdb_sql("file_load_report")
+    rejected = f"SELECT file_no, status FROM ({report}) WHERE status <> 'ok'"
     quarantined = rows(spark.read.parquet(f"{output}/quarantine"), "file_no", "status")
     assert quarantined == sorted(duckdb_on(tables).execute(rejected).fetchall())
 

@@ -116,5 +116,7 @@ def test_uuid5_agrees_with_python(check):
 
 
 def test_fingerprints_tell_nulls_and_field_borders_apart(frame):
-    values = frame("a STRING, b STRING", [("x", None), (None, "x"), ("x", ""), ("", "x"), ("x,", "")])
+    values = frame(
+        "a STRING, b STRING", [("x", None), (None, "x"), ("x", ""), ("", "x"), ("x,", "")]
+    )
     assert len({bytes(value) for value in column(values, fingerprint("a", "b"))}) == 5
