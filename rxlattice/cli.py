@@ -13,7 +13,7 @@ from rxlattice.analytics import sales
 from rxlattice.operators.cleaning import CleaningSpec
 from rxlattice.plans import graph_questions
 from rxlattice.plans.flow import FlowInputs, run_flow
-from rxlattice.plans.graph_job import run_graph_job
+from rxlattice.plans.graph_job import MATCHERS, run_graph_job
 from rxlattice.plans.ingest import run_cleaning_job, run_merge_job
 from rxlattice.queries.catalog import all_queries
 from rxlattice.session import build_session
@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _flow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn raw files into the mention graph."""
-    inputs = FlowInputs(args.drugs, args.trials, args.articles)
+    inputs = FlowInputs(args.drugs, args.trials, args.articles, matching=args.matching)
     run_flow(spark, inputs, args.output, write_stages=args.write_stages, overwrite=args.overwrite)
 
 
@@ -58,6 +58,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
         required_columns=args.required,
         rename=dict(args.rename),
         day_first=args.day_first,
+        free_text_dates=args.free_text_dates,
         fail_on_bad_dates=args.fail_on_bad_dates,
     )
     run_cleaning_job(spark, args.source, args.output, spec, overwrite=args.overwrite)
@@ -65,7 +66,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _graph(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the mention graph from the dictionary and cleaned publications."""
-    run_graph_job(spark, args.drugs, args.articles, args.trials, args.output)
+    run_graph_job(spark, args.drugs, args.articles, args.trials, args.output, args.matching)
 
 
 def _top_journal(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -132,14 +133,16 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--articles", **sources)
     flow.add_argument("--write-stages", action="store_true", help="write every stage, resumably")
     command("merge", _merge, needs_output=True).add_argument("--sources", **sources)
-    command("graph", _graph, "drugs", "articles", "trials", needs_output=True)
+    graph = command("graph", _graph, "drugs", "articles", "trials", needs_output=True)
+    for job in (flow, graph):
+        job.add_argument("--matching", choices=MATCHERS, default="literal")
 
     clean = command("clean", _clean, "source", needs_output=True)
     for columns in ("--text", "--dates", "--required"):
         clean.add_argument(columns, nargs="+", default=[], metavar="COLUMN")
     clean.add_argument("--rename", type=_pair, nargs="+", default=[], metavar="OLD=NEW")
-    clean.add_argument("--day-first", action="store_true")
-    clean.add_argument("--fail-on-bad-dates", action="store_true")
+    for switch in ("--day-first", "--free-text-dates", "--fail-on-bad-dates"):
+        clean.add_argument(switch, action="store_true")
 
     command("top-journal", _top_journal, "graph")
     command("widest-drug", _widest_drug, "graph")

@@ -69,7 +69,7 @@ def predict_journal_drugs(mentions: DataFrame, before: dt.date, k: int = 10) ->
 
     Journals keep to fields, and a drug's code tells its field. So a journal's interest in each
     class and group, learned from earlier mentions, is shared out among that field's drugs by
-    how much each is mentioned.
+    how much each is mentioned. A journal is scored only against the drugs of its own fields.
     """
     earlier = F.count_if(F.col("date") < before).alias("n")
     counts = materialize(mentions.groupBy("journal", "atccode").agg(earlier))
@@ -106,8 +106,8 @@ def top_unseen(history: DataFrame, evidence: DataFrame, k: int) -> DataFrame:
     list only if it is among the n + k most popular.
     """
     share = (F.count("*") / F.lit(max(history.count(), 1))).alias("share")
-    items = number_rows(history.groupBy("item").agg(share), "place", [F.desc("share"), "item"])
-    items = materialize(items)
+    shares = materialize(history.groupBy("item").agg(share))
+    items = number_rows(shares, "place", [F.desc("share"), "item"])
 
     # Places are listed in two steps, so that a user with a vast history makes no vast array.
     places = (
@@ -125,7 +125,7 @@ def top_unseen(history: DataFrame, evidence: DataFrame, k: int) -> DataFrame:
         .groupBy("user", "item")
         .agg(F.sum("score").alias("score"), F.some(F.isnull("score")).alias("seen"))
         .where("NOT seen")
-        .join(items, "item")
+        .join(shares, "item")
         .select("user", "item", (F.col("score") + F.col("share")).alias("score"))
     )
     best = top_per_group(candidates, "user", [F.desc("score"), "item"], k)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.functions.columns import all_of, named
-from rxlattice.functions.dates import parse_date
+from rxlattice.functions.dates import first_day_of, free_text_date_parts, parse_date
 from rxlattice.functions.identifiers import content_id
 from rxlattice.functions.text import clean_text, is_missing
 from rxlattice.schemas import ARTICLES, PROVENANCE, TRIALS
@@ -27,6 +28,7 @@ class CleaningSpec:
         id_column: gets a generated id where it is missing; ``None`` leaves ids alone.
         id_from: what ids are made from; by default every other column of the row's content.
         day_first: read ``3/4/2019`` as 3 April.
+        free_text_dates: also read ordinals, dotted forms, two-digit years and partial dates.
         fail_on_bad_dates: stop at an unreadable date on a kept row instead of making it null.
     """
 
@@ -37,6 +39,7 @@ class CleaningSpec:
     id_column: str | None = "id"
     id_from: Sequence[str] | None = None
     day_first: bool = False
+    free_text_dates: bool = False
     fail_on_bad_dates: bool = False
 
     def check(self, columns: Sequence[str]) -> None:
@@ -70,7 +73,9 @@ def clean_table(df: DataFrame, spec: CleaningSpec = ARTICLE_SPEC) -> DataFrame:
     spec.check(df.columns)
     df = clean_text_columns(df, spec.text_columns)
     df = drop_incomplete(df, spec.required_columns)
-    df = normalize_dates(df, spec.date_columns, spec.day_first, spec.fail_on_bad_dates)
+    df = normalize_dates(
+        df, spec.date_columns, spec.day_first, spec.free_text_dates, spec.fail_on_bad_dates
+    )
     if spec.id_column:
         df = fill_missing_ids(df, spec.id_column, spec.id_from)
     return rename_columns(df, spec.rename)
@@ -78,7 +83,7 @@ def clean_table(df: DataFrame, spec: CleaningSpec = ARTICLE_SPEC) -> DataFrame:
 
 def clean_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Strip the columns and delete their byte escapes; missing text becomes ``""``."""
-    return df.withColumns({name: clean_text(named(name)) for name in columns})
+    return df.withColumns({name: _cleaned_text(name) for name in columns})
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -87,19 +92,15 @@ def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def normalize_dates(
-    df: DataFrame, columns: Sequence[str], day_first: bool = False, fail: bool = False
+    df: DataFrame,
+    columns: Sequence[str],
+    day_first: bool = False,
+    free_text: bool = False,
+    fail: bool = False,
 ) -> DataFrame:
     """Turn text columns into dates. An unreadable one is null, or an error with ``fail``."""
-
-    def as_date(name: str) -> Column:
-        text = named(name)
-        date = parse_date(text, day_first)
-        if not fail:
-            return date
-        message = F.concat_ws(": ", F.lit(f"Unreadable date in column {name}"), text)
-        return F.coalesce(date, F.raise_error(message))
-
-    return df.withColumns({name: as_date(name) for name in columns})
+    dates = {name: _calendar_date(name, day_first, free_text, fail) for name in columns}
+    return df.withColumns(dates)
 
 
 def fill_missing_ids(
@@ -108,9 +109,7 @@ def fill_missing_ids(
     """Give rows without an id a UUID made from ``id_from``, taken in order of column name."""
     if id_from is None:
         id_from = [name for name in df.columns if name not in (id_column, *PROVENANCE)]
-    given = named(id_column).cast("string")
-    generated = content_id([named(name) for name in sorted(id_from)])
-    return df.withColumn(id_column, F.when(is_missing(given), generated).otherwise(given))
+    return df.withColumn(id_column, _filled_id(id_column, tuple(sorted(id_from))))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -124,3 +123,28 @@ def stack_publications(articles: DataFrame, trials: DataFrame) -> DataFrame:
     return articles.withColumn("source", F.lit(ARTICLES)).unionByName(
         trials.withColumn("source", F.lit(TRIALS))
     )
+
+
+# These expressions take hundreds of calls into the JVM to build, and streams need them per batch.
+@lru_cache
+def _cleaned_text(name: str) -> Column:
+    return clean_text(named(name))
+
+
+@lru_cache
+def _calendar_date(name: str, day_first: bool, free_text: bool, fail: bool) -> Column:
+    if free_text:
+        date = first_day_of(free_text_date_parts(named(name), day_first))
+    else:
+        date = parse_date(named(name), day_first)
+    if not fail:
+        return date
+    message = F.concat_ws(": ", F.lit(f"Unreadable date in column {name}"), named(name))
+    return F.coalesce(date, F.raise_error(message))
+
+
+@lru_cache
+def _filled_id(id_column: str, id_from: tuple[str, ...]) -> Column:
+    given = named(id_column).cast("string")
+    generated = content_id([named(name) for name in id_from])
+    return F.when(is_missing(given), generated).otherwise(given)

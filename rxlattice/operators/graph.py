@@ -20,6 +20,9 @@ from rxlattice.scratch import materialize
 
 ENTRIES_PER_PART = 1000
 
+# Lists of more parts than this are put in order by several tasks.
+_PARTS_PER_TASK = 20
+
 
 def build_graph(
     mentions: DataFrame,
@@ -28,9 +31,9 @@ def build_graph(
     entries_per_part: int = ENTRIES_PER_PART,
 ) -> DataFrame:
     """Nest mentions into lists ordered by ``order_by``. Codes without a mention are kept."""
-    # Sampling for the sort reads its input once more, which should not repeat the matching.
     edges = materialize(mentions.select("atccode", "source", *order_by, *PUBLICATION_FIELDS))
-    entries = number_rows(edges, "position", order_by, partition_by=["atccode", "source"])
+    longest_in_one_task = _PARTS_PER_TASK * entries_per_part
+    entries = number_rows(edges, "position", order_by, ["atccode", "source"], longest_in_one_task)
 
     before = F.coalesce("position", F.lit(1)) - 1
     parts = (

@@ -18,6 +18,9 @@ Order = Sequence[Column | str]
 
 SLICE = "_slice"
 
+# The largest group that one task may number on its own.
+MAX_WINDOW_ROWS = 20_000
+
 
 def slice_in_order(df: DataFrame, order_by: Order, partition_by: Sequence[str] = ()) -> DataFrame:
     """Add ``SLICE``, which never decreases along the order and holds one task's worth of rows.
@@ -79,9 +82,20 @@ def over_slices(
 
 
 def number_rows(
-    df: DataFrame, name: str, order_by: Order, partition_by: Sequence[str] = ()
+    df: DataFrame,
+    name: str,
+    order_by: Order,
+    partition_by: Sequence[str] = (),
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """Add ``name``, which counts each group's rows from 1. Group keys must not be null."""
+    """Add ``name``, which counts each group's rows from 1. Group keys must not be null.
+
+    The groups are measured first, and a plain window serves if none exceeds ``max_window_rows``.
+    ``df`` is read more than once and should be cheap to compute.
+    """
+    if df.groupBy(*partition_by).count().where(F.col("count") > max_window_rows).isEmpty():
+        window = Window.partitionBy(*partition_by).orderBy(*order_by)
+        return df.withColumn(name, F.row_number().over(window).cast("bigint"))
     order = [*partition_by, *order_by]
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     return _number_runs(ranged, name, F.spark_partition_id(), partition_by)

@@ -7,11 +7,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxlattice.operators.joins import lookup
+from rxlattice.operators.ordering import top_per_group
 from rxlattice.scratch import materialize
 
 # Sets up to this size have their pairs spelled out; larger ones go through a matrix product.
@@ -125,21 +126,19 @@ def _add_large_groups(
     Those largest groups therefore propose no pairs; they are only looked up for pairs that other
     groups proposed. A few giant groups thus cost time in proportion to their rows.
     """
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
-    ranked = materialize(
-        in_large.withColumn("deferred", F.row_number().over(largest_first) < min_groups)
-    )
+    largest_first = [F.desc("size"), "group"]
+    deferred = materialize(top_per_group(in_large, "item", largest_first, min_groups - 1))
+    proposing = in_large.join(deferred, ["item", "group"], "left_anti")
     proposed = materialize(
-        small_counts.union(_pairs_by_chunk(ranked.where("NOT deferred"), chunk_size))
+        small_counts.union(_pairs_by_chunk(proposing, chunk_size))
         .groupBy("a", "b")
         .agg(F.sum("n").alias("n"))
     )
 
     def shared_deferred_groups(side: str, other: str) -> DataFrame:
-        deferred = ranked.where("deferred").select(F.col("item").alias(side), "group")
-        holding_other = ranked.select(F.col("item").alias(other), "group")
-        shared = proposed.join(deferred, side).join(holding_other, [other, "group"], "left_semi")
-        return shared.select("a", "b", "group")
+        to_check = proposed.join(deferred.select(F.col("item").alias(side), "group"), side)
+        holding_other = in_large.select(F.col("item").alias(other), "group")
+        return to_check.join(holding_other, [other, "group"], "left_semi").select("a", "b", "group")
 
     looked_up = shared_deferred_groups("a", "b").union(shared_deferred_groups("b", "a")).distinct()
     counts = proposed.union(looked_up.select("a", "b", F.lit(1)))

@@ -28,13 +28,14 @@ STAGES = (CLEANED_TRIALS, MERGED_ARTICLES, CLEANED_ARTICLES, GRAPH)
 
 @dataclass(frozen=True)
 class FlowInputs:
-    """Where the raw files lie, and how publications are to be cleaned."""
+    """Where the raw files lie, how they are cleaned, and how names are matched to titles."""
 
     drugs: str
     trials: str
     articles: Sequence[Source]
     trial_spec: CleaningSpec = TRIAL_SPEC
     article_spec: CleaningSpec = ARTICLE_SPEC
+    matching: str = "literal"
 
 
 def run_flow(
@@ -72,7 +73,7 @@ def run_stages(
     yield CLEANED_TRIALS, clean(inputs.trials, trials, inputs.trial_spec, schemas.RAW_TRIAL)
     yield MERGED_ARTICLES, run_merge_job(spark, inputs.articles, merged, overwrite=overwrite)
     yield CLEANED_ARTICLES, clean(merged, articles, inputs.article_spec, schemas.MERGED_ARTICLE)
-    run_graph_job(spark, inputs.drugs, articles, trials, graph)
+    run_graph_job(spark, inputs.drugs, articles, trials, graph, inputs.matching)
     yield GRAPH, True
 
 
@@ -83,5 +84,6 @@ def _run_fused(spark: SparkSession, inputs: FlowInputs, path: str) -> None:
         read_dictionary(spark, inputs.drugs),
         clean_table(raw_articles, inputs.article_spec),
         clean_table(raw_trials, inputs.trial_spec),
+        inputs.matching,
     )
     write_graph(graph, path)

@@ -9,20 +9,31 @@ from rxlattice import schemas
 from rxlattice.operators.cleaning import stack_publications
 from rxlattice.operators.dictionary import resolve_dictionary
 from rxlattice.operators.graph import build_graph
-from rxlattice.operators.mentions import find_mentions
+from rxlattice.operators.mentions import find_mentions, find_whole_word_mentions
+from rxlattice.operators.pattern_mentions import find_pattern_mentions
 from rxlattice.plans.ingest import read_cleaned
 from rxlattice.sources.csv_files import read_numbered_csv
 from rxlattice.sources.graph_json import write_graph
 
+# The ways in which a name can be sought in a title.
+MATCHERS = {
+    "literal": find_mentions,
+    "whole_word": find_whole_word_mentions,
+    "regex": find_pattern_mentions,
+}
+
 
 def run_graph_job(
-    spark: SparkSession, drugs: str, articles: str, trials: str, destination: str
+    spark: SparkSession,
+    drugs: str,
+    articles: str,
+    trials: str,
+    destination: str,
+    matching: str = "literal",
 ) -> None:
     """Build the graph from three CSV locations and write it, replacing an older one."""
-    graph = mention_graph(
-        read_dictionary(spark, drugs), read_cleaned(spark, articles), read_cleaned(spark, trials)
-    )
-    write_graph(graph, destination)
+    cleaned = read_cleaned(spark, articles), read_cleaned(spark, trials)
+    write_graph(mention_graph(read_dictionary(spark, drugs), *cleaned, matching), destination)
 
 
 def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
@@ -30,10 +41,13 @@ def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
     return resolve_dictionary(read_numbered_csv(spark, path, schemas.DICTIONARY))
 
 
-def mention_graph(dictionary: DataFrame, articles: DataFrame, trials: DataFrame) -> DataFrame:
+def mention_graph(
+    dictionary: DataFrame, articles: DataFrame, trials: DataFrame, matching: str = "literal"
+) -> DataFrame:
     """The graph of cleaned articles and trials, each list in the order of its input."""
     publications = stack_publications(_in_input_order(articles), _in_input_order(trials))
-    return build_graph(find_mentions(publications, dictionary), dictionary, schemas.MERGE_ORDER)
+    mentions = MATCHERS[matching](publications, dictionary)
+    return build_graph(mentions, dictionary, schemas.MERGE_ORDER)
 
 
 def _in_input_order(publications: DataFrame) -> DataFrame:

@@ -44,6 +44,7 @@ def run_cleaning_job(
 
     ``schema`` and ``multiline`` describe the input, as for ``read_csv``.
     """
+    _check_is_no_input(destination, [source])
     if keeps_existing(spark, destination, overwrite):
         return None
     cleaned = clean_table(read_numbered_csv(spark, source, schema, multiline=multiline), spec)
@@ -67,6 +68,7 @@ def run_merge_job(
 
     Unreadable sources and files are logged and skipped, but a failed write fails the job.
     """
+    _check_is_no_input(destination, [source.path for source in sources])
     if keeps_existing(spark, destination, overwrite):
         return False
     return write_csv(merge_sources(spark, sources), destination, overwrite=True)
@@ -80,3 +82,9 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned publications, with calendar dates and ids as text."""
     return read_numbered_csv(spark, path, schemas.CLEANED_PUBLICATION)
+
+
+def _check_is_no_input(destination: str, inputs: Sequence[str]) -> None:
+    """Spark clears an output before it reads, so writing over an input would lose it."""
+    if destination.rstrip("/") in (path.rstrip("/") for path in inputs):
+        raise ValueError(f"{destination} cannot be both an input and the output")

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from rxlattice.operators.cleaning import clean_table, stack_publications
 from rxlattice.operators.dictionary import resolve_dictionary
 from rxlattice.operators.mentions import find_mentions
-from rxlattice.sources.tables import read_table
+from rxlattice.sources.tables import read_table, read_text_table
 
 START_OF_2020 = dt.date(2020, 1, 1)
 
+_TEXT_TABLES = ("pubmed", "clinical_trials")
+
 
 class Inputs:
     """The tables in ``data_dir``. Every method gives a new, unread DataFrame."""
@@ -23,7 +25,8 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        return read_table(self.spark, self.data_dir, name)
+        read = read_text_table if name in _TEXT_TABLES else read_table
+        return read(self.spark, self.data_dir, name)
 
     def dictionary(self) -> DataFrame:
         """The drug dictionary, one row per code."""

@@ -20,6 +20,12 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return storage.isFile(location) or exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of a single file; ``None`` for anything else."""
+    storage, location = _resolve(spark, path)
+    return storage.getFileStatus(location).getLen() if storage.isFile(location) else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     storage, location = _resolve(spark, folder)

@@ -30,7 +30,7 @@ def save_mode(spark: SparkSession, path: str) -> str:
     """
     if not filesystem.exists(spark, path):
         return "errorifexists"
-    if not filesystem.is_finished(spark, path):
+    if filesystem.file_size(spark, path) is None:
         names = filesystem.list_names(spark, path)
         foreign = [name for name in names if not name.startswith(_SPARK_FILE_PREFIXES)]
         if foreign:

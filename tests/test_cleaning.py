@@ -45,6 +45,23 @@ def test_ids_are_made_from_cleaned_content_and_given_ones_stay(frame):
     assert ids == [dated, dated, expected_id("nan", "Acta", "Café"), " 007"]
 
 
+def test_an_id_that_was_already_given_out_never_changes(frame):
+    title = (
+        "Comparison of pressure BETAMETHASONE release, phonophoresis and dry needling in treatment "
+        "of latent myofascial trigger point of upper trapezius ATROPINE muscle."
+    )
+    raw = [(1, "", title, "01/03/2020", "The journal of maternal-fetal & neonatal medicine")]
+    ids = column(clean_table(frame(RAW_ARTICLE, raw)), "id")
+    assert ids == ["1e5361a6-edbe-58a4-bf9a-6a4ad5ffe973"]
+
+
+def test_dates_can_be_read_from_free_text_and_day_first(frame):
+    raw = frame("seen STRING", [("3rd of May '19",), ("3/4/19",), ("Spring 2019",), ("soon",)])
+    spec = CleaningSpec(date_columns=["seen"], id_column=None, day_first=True, free_text_dates=True)
+    expected = [date(2019, 5, 3), date(2019, 4, 3), date(2019, 3, 1), None]
+    assert column(clean_table(raw, spec), "seen") == expected
+
+
 def test_ids_come_from_all_content_columns_by_default(frame):
     raw = frame("z STRING, id STRING, line_no BIGINT, `a.b` STRING", [("last", None, 9, "first")])
     assert column(cleaning.fill_missing_ids(raw), "id") == [expected_id("first", "last")]
@@ -87,6 +104,11 @@ def test_job_keeps_its_output_unless_told_to_overwrite(spark, raw_trials, tmp_pa
     assert run_cleaning_job(spark, raw_trials, output, keep_all, overwrite=True).n_rows == 5
 
 
+def test_job_refuses_to_write_over_its_input(spark, raw_trials):
+    with pytest.raises(ValueError, match="both an input and the output"):
+        run_cleaning_job(spark, raw_trials, raw_trials, TRIAL_SPEC, overwrite=True)
+
+
 def test_job_fails_on_an_unreadable_date_when_asked(spark, raw_trials, tmp_path):
     strict = dataclasses.replace(TRIAL_SPEC, fail_on_bad_dates=True)
     with pytest.raises(Exception, match="Unreadable date in column date: soon"):

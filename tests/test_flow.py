@@ -72,6 +72,21 @@ def test_command_line_builds_the_graph_and_answers_from_it(spark, inputs, tmp_pa
     assert rows(spark.read.parquet(f"{tmp_path}/top")) == [("Acta", 2, 2)]
 
 
+def test_single_stages_from_the_command_line_with_names_as_patterns(spark, inputs, tmp_path):
+    (tmp_path / "drugs.csv").write_text("atccode,drug\nK01,VELO.UMAB\n0042,ETOLAN|ZZ\nA07,(UNSEEN")
+    sources = [f"{source.file_format}={source.path}" for source in inputs.articles]
+    merged, articles, trials, graph = (f"{tmp_path}/{name}" for name in "matg")
+    cli.main(["merge", "--sources", *sources, "--output", merged])
+    cleanings = {"title": (merged, articles), "scientific_title": (inputs.trials, trials)}
+    for title, (raw, cleaned) in cleanings.items():
+        columns = ["--text", title, "journal", "--required", title, "journal", "--dates", "date"]
+        paths = ["--source", raw, "--output", cleaned]
+        cli.main(["clean", *paths, *columns, "--rename", "scientific_title=title"])
+    paths = ["--drugs", inputs.drugs, "--articles", articles, "--trials", trials]
+    cli.main(["graph", *paths, "--matching", "regex", "--output", graph])
+    assert graph_at(graph) == EXPECTED
+
+
 def test_a_failed_run_resumes_after_its_finished_stages(spark, inputs, tmp_path, caplog):
     output = f"{tmp_path}/out"
     (tmp_path / "broken.csv").write_text("line_no,id,title,date,journal\nnot a number,1,t,d,j\n")

@@ -50,13 +50,14 @@ def test_written_form(frame, tmp_path):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_a_hot_drug_is_split_into_parts_that_read_back_in_order(spark, frame, tmp_path):
+@pytest.mark.parametrize("size", [25, 5])
+def test_a_hot_drug_is_split_into_parts_that_read_back_in_order(spark, frame, tmp_path, size):
     lines = [("pubmed", n) for n in range(250)] + [("clinical_trials", n) for n in range(250, 290)]
     mentions = [("A", source, n * 2**40, str(n), "t", None, "J") for source, n in lines]
     random.Random(1).shuffle(mentions)
-    graph = build_graph(frame(MENTIONS, mentions), frame(CODES, [("A", 1)]), entries_per_part=25)
+    graph = build_graph(frame(MENTIONS, mentions), frame(CODES, [("A", 1)]), entries_per_part=size)
     write_graph(graph, str(tmp_path), compact=True)
-    assert len(written_text(tmp_path).splitlines()) == 10
+    assert len(written_text(tmp_path).splitlines()) == 250 / size
     read = read_graph(spark, str(tmp_path))
     assert rows(numbered_mentions(read), "mention_no", "id") == [
         (n + 1, str(n)) for n in range(290)

@@ -22,9 +22,10 @@ def skewed(frame):
 
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
-def test_numbers_equal_those_of_a_plain_window(skewed, keys):
+@pytest.mark.parametrize("max_window_rows", [100, 2000])
+def test_numbers_equal_those_of_a_plain_window(skewed, keys, max_window_rows):
     plain = F.row_number().over(Window.partitionBy(*keys).orderBy("place"))
-    numbered = number_rows(skewed, "n", ["place"], keys)
+    numbered = number_rows(skewed, "n", ["place"], keys, max_window_rows)
     assert rows(numbered, "place", "n") == rows(skewed, "place", plain)
 
 
