@@ -19,8 +19,9 @@ from rxlattice.analytics.sales import (
     listing_counts,
     sales_lines,
 )
+from rxlattice.functions.columns import or_zero
 from rxlattice.functions.dates import month_number
-from rxlattice.functions.money import line_amount, or_zero
+from rxlattice.functions.money import line_amount
 from rxlattice.operators.joins import lookup
 from rxlattice.operators.ordering import over_slices, slice_in_order
 from rxlattice.operators.pairs import frequent_pairs

@@ -14,7 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxlattice.functions.money import line_amount, or_zero
+from rxlattice.functions.columns import or_zero
+from rxlattice.functions.money import line_amount
 from rxlattice.operators.joins import lookup
 from rxlattice.operators.ordering import top_per_group
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxlattice.functions.columns import or_zero
 from rxlattice.functions.dates import month_number
-from rxlattice.functions.money import or_zero
 from rxlattice.operators.joins import lookup
 from rxlattice.schemas import ARTICLES, TRIALS
 from rxlattice.scratch import materialize

@@ -1,4 +1,4 @@
-"""The command line: ``python -m rxlattice COMMAND``, or the same file under ``spark-submit``."""
+"""The command line: ``python -m rxlattice COMMAND``, or ``__main__.py`` under ``spark-submit``."""
 
 from __future__ import annotations
 
@@ -57,6 +57,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
         date_columns=args.dates,
         required_columns=args.required,
         rename=dict(args.rename),
+        id_from=args.id_from,
         day_first=args.day_first,
         free_text_dates=args.free_text_dates,
         fail_on_bad_dates=args.fail_on_bad_dates,
@@ -141,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     for columns in ("--text", "--dates", "--required"):
         clean.add_argument(columns, nargs="+", default=[], metavar="COLUMN")
     clean.add_argument("--rename", type=_pair, nargs="+", default=[], metavar="OLD=NEW")
+    clean.add_argument("--id-from", nargs="+", metavar="COLUMN", help="default: all other columns")
     for switch in ("--day-first", "--free-text-dates", "--fail-on-bad-dates"):
         clean.add_argument(switch, action="store_true")
 

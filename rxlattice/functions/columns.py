@@ -1,4 +1,4 @@
-"""Small helpers for naming and comparing columns."""
+"""Small helpers on columns of any type."""
 
 from __future__ import annotations
 
@@ -22,6 +22,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def or_zero(number: Column | str) -> Column:
+    """The number, with null counting as 0."""
+    return F.coalesce(number, F.lit(0))
+
+
 def source_rank() -> Column:
     """A sort key for the ``source`` column that puts articles before trials."""
     return F.array_position(F.lit(list(SOURCES)), F.col("source"))

@@ -9,8 +9,3 @@ from pyspark.sql import functions as F
 def line_amount() -> Column:
     """Price times quantity of a transaction line; null if either is."""
     return F.col("prod_price") * F.col("prod_qty")
-
-
-def or_zero(amount: Column | str) -> Column:
-    """The amount, with null counting as 0."""
-    return F.coalesce(amount, F.lit(0))

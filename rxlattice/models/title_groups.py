@@ -8,7 +8,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxlattice.functions.money import or_zero
+from rxlattice.functions.columns import or_zero
 from rxlattice.functions.text import words
 from rxlattice.operators.mentions import find_named_mentions
 from rxlattice.scratch import materialize

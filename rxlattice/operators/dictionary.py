@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxlattice.functions.money import or_zero
+from rxlattice.functions.columns import or_zero
 from rxlattice.functions.text import is_missing, null_if_missing
 from rxlattice.operators.joins import lookup
 from rxlattice.operators.substring_join import join_contained

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlattice.functions.money import or_zero
+from rxlattice.functions.columns import or_zero
 from rxlattice.operators.ordering import number_rows
 from rxlattice.schemas import ARTICLES, LINE_NO, PUBLICATION_FIELDS, SOURCES, TRIALS
 from rxlattice.scratch import materialize

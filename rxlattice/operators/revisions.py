@@ -70,10 +70,19 @@ def version_history(articles: DataFrame, revisions: DataFrame) -> DataFrame:
     ``valid_from`` is null for a starting version and ``valid_to`` for one that still holds. A
     revision that changes nothing makes no version. One id may have any number of revisions.
     """
+    valid = materialize(valid_revisions(revisions).distinct())
+    revised_ids = valid.select("id", F.lit(True).alias("revised")).distinct()
+    starts = materialize(starting_states(articles).join(revised_ids, "id", "left"))
+    never_revised = starts.where("revised IS NULL").select("id", *CONTENT)
+    states = starts.where("revised").drop("revised").unionByName(valid)
+    return _versions(states).unionByName(
+        never_revised.withColumn("version_no", F.lit(1)), allowMissingColumns=True
+    )
+
+
+def _versions(states: DataFrame) -> DataFrame:
     content = F.when(~F.col("withdrawn"), F.struct(*CONTENT)).alias("content")
-    states = starting_states(articles).unionByName(valid_revisions(revisions).distinct())
     timeline = slice_in_order(states.select("id", *REVISION_ORDER, content), REVISION_ORDER, ["id"])
-
     compared = over_slices(timeline, REVISION_ORDER, ["id"], previous={"before": F.col("content")})
     changes = materialize(compared.where("NOT content <=> before").drop("before"))
     opens_version = F.col("content").isNotNull()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -28,7 +29,11 @@ STAGES = (CLEANED_TRIALS, MERGED_ARTICLES, CLEANED_ARTICLES, GRAPH)
 
 @dataclass(frozen=True)
 class FlowInputs:
-    """Where the raw files lie, how they are cleaned, and how names are matched to titles."""
+    """Where the raw files lie, how they are cleaned, and how names are matched to titles.
+
+    Turn ``multiline_trials`` off if no field of the trials holds a line break, so that Spark can
+    split a large file between tasks.
+    """
 
     drugs: str
     trials: str
@@ -36,6 +41,7 @@ class FlowInputs:
     trial_spec: CleaningSpec = TRIAL_SPEC
     article_spec: CleaningSpec = ARTICLE_SPEC
     matching: str = "literal"
+    multiline_trials: bool = True
 
 
 def run_flow(
@@ -65,20 +71,25 @@ def run_stages(
 ) -> Iterator[tuple[str, bool]]:
     """Write the stages one by one, giving after each its name and whether it had to run."""
     trials, merged, articles, graph = (f"{output}/{stage}" for stage in STAGES)
+    clean = partial(run_cleaning_job, spark, overwrite=overwrite)
 
-    def clean(source: str, target: str, spec: CleaningSpec, schema: str) -> bool:
-        report = run_cleaning_job(spark, source, target, spec, schema=schema, overwrite=overwrite)
-        return report is not None
+    trial_format = {"schema": schemas.RAW_TRIAL, "multiline": inputs.multiline_trials}
+    report = clean(inputs.trials, trials, inputs.trial_spec, **trial_format)
+    yield CLEANED_TRIALS, report is not None
 
-    yield CLEANED_TRIALS, clean(inputs.trials, trials, inputs.trial_spec, schemas.RAW_TRIAL)
     yield MERGED_ARTICLES, run_merge_job(spark, inputs.articles, merged, overwrite=overwrite)
-    yield CLEANED_ARTICLES, clean(merged, articles, inputs.article_spec, schemas.MERGED_ARTICLE)
+
+    report = clean(merged, articles, inputs.article_spec, schema=schemas.MERGED_ARTICLE)
+    yield CLEANED_ARTICLES, report is not None
+
     run_graph_job(spark, inputs.drugs, articles, trials, graph, inputs.matching)
     yield GRAPH, True
 
 
 def _run_fused(spark: SparkSession, inputs: FlowInputs, path: str) -> None:
-    raw_trials = read_numbered_csv(spark, inputs.trials, schemas.RAW_TRIAL)
+    raw_trials = read_numbered_csv(
+        spark, inputs.trials, schemas.RAW_TRIAL, multiline=inputs.multiline_trials
+    )
     raw_articles = merge_sources(spark, inputs.articles, further_columns=False)
     graph = mention_graph(
         read_dictionary(spark, inputs.drugs),

@@ -26,6 +26,9 @@ logger = logging.getLogger(__name__)
 # Ship the parser with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(documents)
 
+# Parsed files take many times their size in memory, so a task holds only a few of them.
+_FILES_AT_ONCE = 100
+
 # Further columns beyond this many, the rarest ones, share one column of JSON text.
 MAX_FURTHER_COLUMNS = 200
 OVERFLOW_COLUMN = "other_fields"
@@ -72,8 +75,10 @@ def parse_deliveries(
         outcome = {"file_no": pa.int64(), "file_key": text, "status": text, "reason": text}
         parsed_file = pa.struct({**outcome, "records": pa.list_(record)})
         for batch in batches:
-            parsed = list(map(parse_file, *batch.to_pydict().values()))
-            yield pa.RecordBatch.from_struct_array(pa.array(parsed, parsed_file))
+            for start in range(0, len(batch), _FILES_AT_ONCE):
+                some_files = batch.slice(start, _FILES_AT_ONCE).to_pydict()
+                parsed = list(map(parse_file, *some_files.values()))
+                yield pa.RecordBatch.from_struct_array(pa.array(parsed, parsed_file))
 
     return files.select("file_no", "file_key", "file_format", "content").mapInArrow(
         parse_batches,

@@ -47,19 +47,16 @@ class KeyedTable:
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or those right after the write labelled ``as_of``."""
         snapshot, change_sets = self._current(as_of)
-        if snapshot:
-            rows = self.spark.read.schema(self.schema).parquet(snapshot.folder)
-        else:
-            rows = empty_table(self.spark, self.schema)
+        if not snapshot and not change_sets:
+            return empty_table(self.spark, self.schema)
+        if not snapshot:
+            return self._surviving_changes(change_sets)
+        rows = self.spark.read.schema(self.schema).parquet(snapshot.folder)
         if not change_sets:
             return rows
-        changes = latest = self._read_changes(change_sets)
-        if len(change_sets) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            latest = changes.withColumn("_newest", newest).where("_version = _newest")
+        changes = self._read_changes(change_sets)
         same_key = all_of(rows[key].eqNullSafe(changes[key]) for key in self.keys)
-        untouched = rows.join(changes, same_key, "left_anti")
-        return untouched.union(latest.where("NOT _deleted").select(rows.columns))
+        return rows.join(changes, same_key, "left_anti").union(self._surviving_changes(change_sets))
 
     def changed_by(self, label: str) -> DataFrame:
         """The keys that the upsert with this label wrote or deleted."""
@@ -95,6 +92,14 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema}, _version BIGINT, _deleted BOOLEAN")
         return reader.parquet(*(version.folder for version in versions))
 
+    def _surviving_changes(self, versions: Sequence[_Version]) -> DataFrame:
+        """Each key's newest change, unless it is a delete. No version holds a key twice."""
+        changes = self._read_changes(versions)
+        if len(versions) > 1:
+            newest = F.max("_version").over(Window.partitionBy(*self.keys))
+            changes = changes.withColumn("_newest", newest).where("_version = _newest")
+        return changes.where("NOT _deleted").drop("_version", "_deleted", "_newest")
+
     def _versions(self) -> list[_Version]:
         """Every write that was begun, the newest first."""
         names = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))

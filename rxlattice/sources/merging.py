@@ -35,12 +35,15 @@ class Source:
             or ``deliveries`` for a Parquet table of delivered files.
         strict: reject a damaged CSV file as a whole, as is always done for JSON, instead of
             keeping what can be read. Each file must then fit in the memory of a task.
+        multiline: CSV fields may hold line breaks. If none does, turn this off so that Spark can
+            split a large file between tasks.
     """
 
     name: str
     path: str
     file_format: str
     strict: bool = False
+    multiline: bool = True
 
 
 def load_source(
@@ -106,7 +109,8 @@ def _read(spark: SparkSession, source: Source, further_columns: bool) -> DataFra
     if file_format == "parquet":
         return _by_line(spark.read.parquet(source.path))
     if file_format == "csv" and not source.strict:
-        return _by_line(read_csv(spark, source.path, schemas.RAW_ARTICLE))
+        lines = read_csv(spark, source.path, schemas.RAW_ARTICLE, multiline=source.multiline)
+        return _by_line(lines)
     if file_format in ("csv", "json"):
         files = deliveries.list_deliveries(spark, source.path, file_format)
     elif file_format == "deliveries":

@@ -38,8 +38,8 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table with this schema and no rows."""
-    fields = StructType.fromDDL(schema)
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields))
+    nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
+    return spark.range(1).select(*nulls).limit(0)
 
 
 def check_schema(df: DataFrame, schema: str) -> None:

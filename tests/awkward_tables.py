@@ -47,6 +47,9 @@ ODD_DATES = [
     "Spring 2019",
     "4/5/19",
     "0000-01-01",
+    "0019-03-04",
+    "10/10/1582",
+    "31 Dec 9999",
     "x2019-01-01",
     "2019-13-01 2019-01-01",
 ]

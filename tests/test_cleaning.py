@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 
+from rxlattice.analytics.quality import defective_rows
 from rxlattice.operators import cleaning
 from rxlattice.operators.cleaning import TRIAL_SPEC, CleaningSpec, clean_table
 from rxlattice.plans.ingest import CleaningReport, read_cleaned, run_cleaning_job
@@ -83,6 +84,14 @@ def test_an_absent_column_is_named_in_the_error(frame, role):
         clean_table(frame(RAW_ARTICLE, []), CleaningSpec(**{role: ["abstract"]}))
 
 
+def test_defective_rows_are_set_aside_raw_and_with_all_their_reasons(frame):
+    raw = [(1, "1", " ", "soon", "NA"), (2, "2", " t ", None, "J"), (3, None, "t", "1/1/2020", "J")]
+    assert rows(defective_rows(frame(RAW_ARTICLE, raw))) == [
+        (*raw[0], "no_title,no_journal,bad_date"),
+        (*raw[1], "bad_date"),
+    ]
+
+
 def test_job_cleans_a_file_and_reports_unreadable_dates(spark, raw_trials, tmp_path, caplog):
     output = str(tmp_path / "cleaned")
     assert run_cleaning_job(spark, raw_trials, output, TRIAL_SPEC) == CleaningReport(3, 1)

@@ -1,5 +1,8 @@
 """Reading dates from text."""
 
+import calendar
+import random
+import re
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -69,6 +72,43 @@ def test_anything_else_is_null(frame):
     assert parsed(frame, texts) == dict.fromkeys(texts)
 
 
+def date_by_trying_every_stretch(text):
+    months = {name.lower(): n for n, name in enumerate(calendar.month_name) if n}
+    months |= {name[:3]: n for name, n in months.items()}
+    name = f"(?P<m>{'|'.join(months)})"
+    y, m, d = r"(?P<y>\d{4})", r"(?P<m>\d\d?)", r"(?P<d>\d\d?)"
+    forms = [f"{y}-{m}-{d}", f"{m}/{d}/{y}", f"{d} {name} {y}", f"{name} {d}, {y}"]
+    forms.append(y + r"(?P<m>\d\d)(?P<d>\d\d)")
+    for start in range(len(text)):
+        for form in forms:
+            stretch = re.compile(rf"(?<![a-z\d]){form}(?!\d)", re.I | re.A).match(text, start)
+            if stretch:
+                year, month, day = (int(months.get(v.lower(), v)) for v in stretch.group(*"ymd"))
+                if "/" in form and month > 12:
+                    month, day = day, month
+                try:
+                    return date(year, month, day)
+                except ValueError:
+                    return None
+    return None
+
+
+def test_random_near_dates_agree_with_trying_every_stretch(frame):
+    draw = random.Random(1)
+
+    def near_date():
+        a, b = (draw.choice(["0", "1", "02", "12", "13", "29", "31", "007", "٣"]) for _ in "ab")
+        year = draw.choice(["2019", "2020", "1900", "0000", "0001", "19", "20190"])
+        month = draw.choice(["May", "feb", "SEPTEMBER", "Sept", "Marc", "june", "ſep"])
+        forms = [f"{year}-{a}-{b}", f"{a}/{b}/{year}", f"{a} {month} {year}", year + a + b]
+        return draw.choice([*forms, f"{month} {a}, {year}"]) + draw.choice(["", *" x-/é\n_"])
+
+    texts = {"".join(near_date() for _ in range(draw.randint(1, 3))) for _ in range(8000)}
+    expected = {text: date_by_trying_every_stretch(text) for text in texts}
+    assert sum(map(bool, expected.values())) > 500
+    assert parsed(frame, texts) == expected
+
+
 def test_day_first_changes_only_ambiguous_dates(frame):
     assert parsed(frame, STANDARD, day_first=True) == {**STANDARD, "02/01/2019": date(2019, 1, 2)}
 

@@ -80,6 +80,7 @@ def test_single_stages_from_the_command_line_with_names_as_patterns(spark, input
     cleanings = {"title": (merged, articles), "scientific_title": (inputs.trials, trials)}
     for title, (raw, cleaned) in cleanings.items():
         columns = ["--text", title, "journal", "--required", title, "journal", "--dates", "date"]
+        columns += ["--id-from", "date", "journal", title]
         paths = ["--source", raw, "--output", cleaned]
         cli.main(["clean", *paths, *columns, "--rename", "scientific_title=title"])
     paths = ["--drugs", inputs.drugs, "--articles", articles, "--trials", trials]

@@ -1,5 +1,6 @@
 """What the plans must look like to hold up at scale, and where intermediate data goes."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from rxlattice import scratch
 from rxlattice.operators.joins import lookup, lookup_from_stream
 from rxlattice.queries import cleaning, graph, mentions, sales
+from rxlattice.sources.tables import read_text_table
+from tests.awkward_tables import write_tables
 from tests.support import rows
 
 
@@ -68,6 +71,16 @@ def test_the_salted_lookup_equals_the_broadcast_one(spark):
     assert rows(salted) == rows(lookup_from_stream(facts, table, "key")) != []
 
 
+def test_only_a_small_single_file_is_spread_over_the_cores(spark, tmp_path):
+    titles = [random.Random(n).randbytes(500).hex() for n in range(2000)]
+    articles = [(n, None, title, None, None, None) for n, title in enumerate(titles)]
+    folder = write_tables(tmp_path, {"pubmed": articles, "clinical_trials": articles[:10]})
+    assert read_text_table(spark, folder, "clinical_trials").rdd.getNumPartitions() == 1
+    spread = read_text_table(spark, folder, "pubmed")
+    assert (spread.rdd.getNumPartitions() > 1) == (spark.sparkContext.defaultParallelism > 2)
+    assert rows(spread) == articles
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(scratch.shared_folder(spark).removeprefix("file:") in f for f in files)

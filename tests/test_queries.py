@@ -31,6 +31,8 @@ def results(request, spark, folders):
 
     def run(name, tables):
         df = QUERIES[name](spark, folders[tables])
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
         return df.columns, df.collect()
 
     cases = [
