@@ -32,6 +32,7 @@ _SHORT_OR_LONG_YEAR = r"(?:0000|'?(?<y>\d{4}|\d{2}(?!:)))"
 _LOOSE_MONTH_NAME = _MONTH_NAME.replace(_MONTH_NAMES, f"{_MONTH_NAMES}|sept")
 _ORDINAL_DAY = rf"{_DAY}(?!\d)(?:st|nd|rd|th)?"
 _GAP = r"[\s,./-]*"
+_OPTIONAL_TIME = r"(?:\d\d?:\d\d(?::\d\d)?\s+(?:[a-z]{1,5}\s+)?)?"
 
 # The month in which each season and quarter begins.
 _SEASON_STARTS = {"spring": 3, "summer": 6, "autumn": 9, "fall": 9, "winter": 12}
@@ -62,7 +63,8 @@ def free_text_date_parts(text: Column, day_first: bool = False) -> Column:
         *_numeric_forms(r"\. ?", _SHORT_OR_LONG_YEAR, day_first=True),
         *_numeric_forms("[/-]", _SHORT_OR_LONG_YEAR, day_first),
         rf"{_ORDINAL_DAY}{_GAP}(?:of\s+)?{_LOOSE_MONTH_NAME}{_GAP}{_SHORT_OR_LONG_YEAR}",
-        rf"{_LOOSE_MONTH_NAME}{_GAP}(?:the\s+)?{_ORDINAL_DAY}{_GAP}{_SHORT_OR_LONG_YEAR}",
+        rf"{_LOOSE_MONTH_NAME}{_GAP}(?:the\s+)?{_ORDINAL_DAY}{_GAP}"
+        f"{_OPTIONAL_TIME}{_SHORT_OR_LONG_YEAR}",
     ]
     without_day = [
         rf"{_LOOSE_MONTH_NAME}{_GAP}(?:of\s+)?{_YEAR}",

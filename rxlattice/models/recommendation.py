@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlattice.analytics.clients import purchases
+from rxlattice.analytics.trends import CODE_LEVELS
 from rxlattice.operators.joins import lookup
 from rxlattice.operators.ordering import number_rows, top_per_group
 from rxlattice.operators.pairs import MAX_LISTED_ITEMS, count_pairs
@@ -17,9 +18,8 @@ from rxlattice.scratch import materialize
 # A product's basket partners are counted as if it had this many more, unknown ones.
 _PARTNER_SMOOTHING = 10
 
-# How much a journal's next mention follows the class and the group of its earlier ones, by the
-# length of the code's prefix. The rest follows what is mentioned overall.
-_PREFIX_WEIGHTS = {3: 0.6, 1: 0.2}
+# How many times more a journal follows its own drug classes than what is mentioned overall.
+_CLASS_WEIGHT = 4
 
 # A journal's own mentions are weighed against this many that follow the overall shares.
 _JOURNAL_SMOOTHING = 3
@@ -67,32 +67,24 @@ def _basket_portions(bought: DataFrame) -> DataFrame:
 def predict_journal_drugs(mentions: DataFrame, before: dt.date, k: int = 10) -> DataFrame:
     """For each journal, the ``k`` drugs that it is most likely to mention for the first time.
 
-    Journals keep to fields, and a drug's code tells its field. So a journal's interest in each
-    class and group, learned from earlier mentions, is shared out among that field's drugs by
-    how much each is mentioned. A journal is scored only against the drugs of its own fields.
+    Journals keep to a few classes of drugs. So a journal's interest in each class, learned from
+    earlier mentions, is shared out among the drugs of that class by how much each is mentioned.
     """
     earlier = F.count_if(F.col("date") < before).alias("n")
     counts = materialize(mentions.groupBy("journal", "atccode").agg(earlier))
-    links = counts.toDF("user", "item", "n").where("n > 0")
-    fields = (
-        F.struct(F.lit(weight).alias("weight"), F.substring("item", 1, length).alias("prefix"))
-        for length, weight in _PREFIX_WEIGHTS.items()
+    drug_class = F.substring("item", 1, CODE_LEVELS["class"])
+    links = counts.toDF("user", "item", "n").where("n > 0").withColumn("class", drug_class)
+
+    def shares(within: str, of: str, smoothing: int = 0) -> DataFrame:
+        total = F.sum(F.sum("n")).over(Window.partitionBy(within)) + smoothing
+        return links.groupBy(within, of).agg((F.sum("n") / total).alias(f"{of}_share"))
+
+    # Few rows go into this join and many come out, so Spark would give it too few tasks.
+    n_tasks = mentions.sparkSession.sparkContext.defaultParallelism
+    interests = shares("user", "class", _JOURNAL_SMOOTHING).repartition(n_tasks, "class", "user")
+    evidence = interests.join(materialize(shares("class", "item")), "class").selectExpr(
+        "user", "item", f"{_CLASS_WEIGHT} * class_share * item_share AS score"
     )
-    by_field = links.withColumn("field", F.explode(F.array(*fields)))
-
-    def mentions_per(name: str, df: DataFrame, *keys: str) -> DataFrame:
-        return df.groupBy(*keys).agg(F.sum("n").alias(name))
-
-    interests = mentions_per("n_interest", by_field, "user", "field").join(
-        mentions_per("n_user", links, "user"), "user"
-    )
-    shares = mentions_per("n_item", by_field, "field", "item").join(
-        mentions_per("n_field", by_field, "field"), "field"
-    )
-    interest = F.col("n_interest") / (F.col("n_user") + _JOURNAL_SMOOTHING)
-    weight = F.col("field.weight") / (1 - sum(_PREFIX_WEIGHTS.values()))
-    score = weight * interest * F.col("n_item") / F.col("n_field")
-    evidence = lookup(interests, shares, "field").select("user", "item", score.alias("score"))
     history = links.select("user", "item")
     return top_unseen(history, evidence, k).toDF("journal", "rank", "atccode", "score")
 

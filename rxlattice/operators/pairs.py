@@ -102,7 +102,8 @@ def frequent_pairs(
         .agg(F.sort_array(F.collect_set("item")).alias("items"))
         .select("items", F.lit(1).alias("weight"))
     )
-    pairs, item_counts = count_pairs(small_sets), count_items(small_sets)
+    # With unlimited items the matrices would be huge and nearly empty, so none are used.
+    pairs, item_counts = count_pairs(small_sets, max_listed=max_gathered), count_items(small_sets)
 
     n_large = large_groups.count()
     if n_large:

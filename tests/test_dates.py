@@ -41,6 +41,7 @@ FREE_TEXT = {
     "3rd of February 2020": (date(2020, 2, 3), "day"),
     "March the 21st, 2019": (date(2019, 3, 21), "day"),
     "Sept. 5 2019": (date(2019, 9, 5), "day"),
+    "Tue Apr 23 10:00:00 CEST 2019": (date(2019, 4, 23), "day"),
     "1  May 2019": (date(2019, 5, 1), "day"),
     "04.01.2017": (date(2017, 1, 4), "day"),
     "2019/04/23": (date(2019, 4, 23), "day"),
