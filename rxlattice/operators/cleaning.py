@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +82,7 @@ def clean_table(df: DataFrame, spec: CleaningSpec = ARTICLE_SPEC) -> DataFrame:
 
 def clean_text_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Strip the columns and delete their byte escapes; missing text becomes ``""``."""
-    return df.withColumns({name: _cleaned_text(name) for name in columns})
+    return df.withColumns({name: clean_text(named(name)) for name in columns})
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -99,8 +98,19 @@ def normalize_dates(
     fail: bool = False,
 ) -> DataFrame:
     """Turn text columns into dates. An unreadable one is null, or an error with ``fail``."""
-    dates = {name: _calendar_date(name, day_first, free_text, fail) for name in columns}
-    return df.withColumns(dates)
+
+    def as_date(name: str) -> Column:
+        text = named(name)
+        if free_text:
+            date = first_day_of(free_text_date_parts(text, day_first))
+        else:
+            date = parse_date(text, day_first)
+        if not fail:
+            return date
+        message = F.concat_ws(": ", F.lit(f"Unreadable date in column {name}"), text)
+        return F.coalesce(date, F.raise_error(message))
+
+    return df.withColumns({name: as_date(name) for name in columns})
 
 
 def fill_missing_ids(
@@ -109,7 +119,9 @@ def fill_missing_ids(
     """Give rows without an id a UUID made from ``id_from``, taken in order of column name."""
     if id_from is None:
         id_from = [name for name in df.columns if name not in (id_column, *PROVENANCE)]
-    return df.withColumn(id_column, _filled_id(id_column, tuple(sorted(id_from))))
+    given = named(id_column).cast("string")
+    generated = content_id([named(name) for name in sorted(id_from)])
+    return df.withColumn(id_column, F.when(is_missing(given), generated).otherwise(given))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -123,28 +135,3 @@ def stack_publications(articles: DataFrame, trials: DataFrame) -> DataFrame:
     return articles.withColumn("source", F.lit(ARTICLES)).unionByName(
         trials.withColumn("source", F.lit(TRIALS))
     )
-
-
-# These expressions take hundreds of calls into the JVM to build, and streams need them per batch.
-@lru_cache
-def _cleaned_text(name: str) -> Column:
-    return clean_text(named(name))
-
-
-@lru_cache
-def _calendar_date(name: str, day_first: bool, free_text: bool, fail: bool) -> Column:
-    if free_text:
-        date = first_day_of(free_text_date_parts(named(name), day_first))
-    else:
-        date = parse_date(named(name), day_first)
-    if not fail:
-        return date
-    message = F.concat_ws(": ", F.lit(f"Unreadable date in column {name}"), named(name))
-    return F.coalesce(date, F.raise_error(message))
-
-
-@lru_cache
-def _filled_id(id_column: str, id_from: tuple[str, ...]) -> Column:
-    given = named(id_column).cast("string")
-    generated = content_id([named(name) for name in id_from])
-    return F.when(is_missing(given), generated).otherwise(given)

@@ -141,6 +141,13 @@ def load_report(files: DataFrame) -> DataFrame:
     )
 
 
+def check_readable(files: DataFrame) -> None:
+    """Raise ``ValueError`` if any of the files would be rejected."""
+    rejected = parse_deliveries(files, fields=()).where("status <> 'ok'").first()
+    if rejected:
+        raise ValueError(f"Cannot read {rejected.file_key}: {rejected.reason}")
+
+
 def _distinct_headers(names: Sequence[str], reserved: Sequence[str]) -> Iterator[str]:
     """One-line names. Spark ignores their case, so one that clashes gets a numbered suffix."""
     taken = {"", *(name.casefold() for name in reserved)}

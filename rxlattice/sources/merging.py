@@ -51,12 +51,12 @@ def load_source(
 ) -> DataFrame:
     """A source's records as a flat table of text, in the order ``origin_no``, ``record_no``.
 
-    ``origin_no`` is the number of the line or of the file. A source that is absent or of an
-    unknown format raises, or with ``skip_errors`` is logged and gives no rows. Without
+    ``origin_no`` is the number of the line or of the file. An absent path, an unknown format or
+    a rejected file raises, or with ``skip_errors`` is logged and gives no rows. Without
     ``further_columns``, no time is spent on finding columns beyond those of an article.
     """
     try:
-        records = _read(spark, source, further_columns)
+        records = _read(spark, source, skip_errors, further_columns)
     except (AnalysisException, ValueError) as error:
         if not skip_errors:
             raise
@@ -104,7 +104,9 @@ def flatten_to_text(df: DataFrame) -> DataFrame:
     return df.select(*itertools.chain.from_iterable(columns))
 
 
-def _read(spark: SparkSession, source: Source, further_columns: bool) -> DataFrame:
+def _read(
+    spark: SparkSession, source: Source, skip_errors: bool, further_columns: bool
+) -> DataFrame:
     file_format = source.file_format.lower()
     if file_format == "parquet":
         return _by_line(spark.read.parquet(source.path))
@@ -117,6 +119,8 @@ def _read(spark: SparkSession, source: Source, further_columns: bool) -> DataFra
         files = spark.read.schema(schemas.TABLES["pubmed_files"]).parquet(source.path)
     else:
         raise ValueError(f"no reader for the format {source.file_format!r}")
+    if not skip_errors:
+        deliveries.check_readable(files)
     scan = deliveries.scan_all_columns if further_columns else deliveries.scan_articles
     return scan(files).withColumnRenamed("file_no", "origin_no")
 

@@ -1,6 +1,8 @@
 """Helpers for comparing results."""
 
+import hashlib
 import math
+import uuid
 from pathlib import Path
 
 import duckdb
@@ -43,6 +45,11 @@ def _same_value(a, b):
     return a == b
 
 
+def expected_id(*values):
+    """The id that a row with these cleaned values should be given."""
+    return str(uuid.uuid5(uuid.NAMESPACE_DNS, hashlib.md5(",".join(values).encode()).hexdigest()))
+
+
 def duckdb_on(data_dir):
     """An in-process DuckDB connection with a view for each input table."""
     connection = duckdb.connect()

@@ -1,8 +1,6 @@
 """Cleaning by specification, and the job around it. The raw records are made up."""
 
 import dataclasses
-import hashlib
-import uuid
 from datetime import date
 
 import pytest
@@ -12,7 +10,7 @@ from rxlattice.operators import cleaning
 from rxlattice.operators.cleaning import TRIAL_SPEC, CleaningSpec, clean_table
 from rxlattice.plans.ingest import CleaningReport, read_cleaned, run_cleaning_job
 from rxlattice.schemas import RAW_ARTICLE
-from tests.support import column, files_under, rows
+from tests.support import column, expected_id, files_under, rows
 
 RAW_TRIALS = r'''id,scientific_title,date,journal
 007," Splints, ""soft"" or \xc3\xb1 hard ",1 January 2020,Hôpital™
@@ -24,10 +22,6 @@ lines\",soon,Acta
 	'''
 
 
-def expected_id(*values):
-    return str(uuid.uuid5(uuid.NAMESPACE_DNS, hashlib.md5(",".join(values).encode()).hexdigest()))
-
-
 @pytest.fixture
 def raw_trials(tmp_path):
     (tmp_path / "trials.csv").write_text(RAW_TRIALS, encoding="utf-8")

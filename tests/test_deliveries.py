@@ -79,6 +79,15 @@ def test_a_bad_source_raises_or_is_skipped(spark, tmp_path, caplog, file_format,
     assert "Skipping source lost" in caplog.text
 
 
+def test_a_damaged_file_raises_or_is_skipped(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"id": 1},]')
+    (tmp_path / "b.json").write_text('[{"id": 2}]')
+    source = Source("folder", str(tmp_path), "json")
+    with pytest.raises(ValueError, match="a.json"):
+        load_source(spark, source)
+    assert rows(load_source(spark, source, skip_errors=True), "origin_no", "id") == [(2, "2")]
+
+
 def test_merge_appends_uneven_sources_in_order(spark, frame, tmp_path):
     texts = {
         "z.csv": "title,id,lang\nfirst,NA,en\nsecond,007\n\t",

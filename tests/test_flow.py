@@ -10,8 +10,7 @@ from rxlattice import cli
 from rxlattice.plans import flow
 from rxlattice.plans.flow import FlowInputs, run_flow
 from rxlattice.sources.merging import Source
-from tests.support import files_under, rows, written_text
-from tests.test_cleaning import expected_id
+from tests.support import expected_id, files_under, rows, written_text
 
 RAW_FILES = {
     "drugs.csv": "atccode,drug\nK01,OLDNAME\n0042,ETOLAN\nA07,UNSEEN\nK01,VELOZUMAB",
