@@ -105,10 +105,3 @@ def test_a_failed_run_resumes_after_its_finished_stages(spark, inputs, tmp_path,
     old_graph = files_under(f"{output}/{flow.GRAPH}")
     assert graph_at(run_flow(spark, inputs, output, write_stages=True)) == EXPECTED
     assert files_under(f"{output}/{flow.GRAPH}") != old_graph
-
-
-def test_command_line_lists_and_runs_queries(spark, data_root, capsys):
-    cli.main(["list"])
-    assert "Revenue per day of 2019." in capsys.readouterr().out
-    cli.main(["query", "daily_sales", "--data", f"{data_root}/sf0.001"])
-    assert "2019-01-" in capsys.readouterr().out

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from rxlattice.analytics.network import co_mention_distance
 from rxlattice.operators.communities import find_communities
 from rxlattice.operators.components import connected_components
 from rxlattice.operators.traversal import pagerank, shortest_hops
@@ -41,6 +42,13 @@ def test_hops_have_no_limit_and_go_via_the_smallest_neighbour(frame):
     assert rows(shortest_hops(frame(EDGES, edges), 0)) == expected
 
 
+def test_distance_from_a_chosen_drug_without_partners(frame):
+    mentions = [("A", "pubmed", 1), ("B", "pubmed", 1), ("C", "clinical_trials", 1)]
+    table = frame("atccode STRING, source STRING, line_no BIGINT", mentions)
+    expected = [("A", None, None), ("B", None, None), ("C", 0, None)]
+    assert rows(co_mention_distance(table, start="C")) == expected
+
+
 def test_pagerank_agrees_with_the_matrix_form(frame):
     edges = [(0, 1, 3), (1, 2, 1), (1, 3, 7), (4, 5, 2)]
     weights = np.zeros((6, 6))

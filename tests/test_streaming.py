@@ -4,15 +4,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from rxlattice.operators.joins import lookup_from_stream
+from rxlattice.operators.substring_join import join_contained
 from rxlattice.plans.article_store import ArticleStore
 from rxlattice.queries import duckdb_sql
 from rxlattice.queries.inputs import Inputs
 from rxlattice.schemas import TABLES
 from rxlattice.streaming import articles, mentions, sales
-from rxlattice.streaming.jobs import read_stream, replay
+from rxlattice.streaming.jobs import keep_current, read_stream, replay
 from tests.awkward_tables import AwkwardTables, write_tables
-from tests.support import assert_same_rows, duckdb_on, rows
+from tests.support import assert_same_rows, column, duckdb_on, rows
 
 
 class Arrivals(Inputs):
@@ -26,7 +29,9 @@ class Arrivals(Inputs):
         for name in TABLES:
             table = pq.read_table(f"{self.data_dir}/{name}.parquet")
             (self.folder / name).mkdir(exist_ok=True)
-            pq.write_table(table[half::2], self.folder / name / f"{half}.parquet")
+            unfinished = self.folder / name / "_arriving"
+            pq.write_table(table[half::2], unfinished)
+            unfinished.rename(unfinished.with_name(f"{half}.parquet"))
 
     def forget_last_batch(self):
         """Leave the checkpoint as a crash would: the batch is stored, but not marked as done."""
@@ -122,3 +127,29 @@ def test_a_replayed_table_comes_in_several_batches(spark, tables, tmp_path):
     job.finish()
     sizes = [progress["numInputRows"] for progress in job.query.recentProgress]
     assert len(sizes) == 3 and sum(sizes) == lines.count()
+
+
+def test_a_job_with_an_interval_keeps_its_result_current(spark, tables, tmp_path):
+    arrivals = Arrivals(spark, tables, tmp_path)
+    arrivals.deliver(0)
+    lines = arrivals.stream("transaction_lines")
+    job = sales.start_daily_sales(lines, arrivals.output, every="100 milliseconds")
+    try:
+        job.query.processAllAvailable()
+        halfway = sum(column(job.read(), "n_lines"))
+        arrivals.deliver(1)
+        job.query.processAllAvailable()
+    finally:
+        job.query.stop()
+    n_dated = arrivals.lines().dropna(subset="date").count()
+    assert 0 < halfway < sum(column(job.read(), "n_lines")) == n_dated
+
+
+def test_a_stream_can_be_joined_to_terms_and_tables_too_large_to_broadcast(spark, frame, tmp_path):
+    texts = frame("key BIGINT, text STRING", [(n % 2, f"a{n}b") for n in range(30)])
+    terms = frame("term STRING", [(f"a{n}b",) for n in range(25)])
+    stream = replay(texts, f"{tmp_path}/in", "text", n_batches=1)
+    odd = lookup_from_stream(stream, frame("key BIGINT", [(1,)]), "key", max_broadcast_rows=0)
+    found = join_contained(odd, F.col("text"), terms, "term", max_index_bytes=3000)
+    job = keep_current(found.groupBy("term").count(), ["term"], f"{tmp_path}/out")
+    assert rows(job.finish()) == sorted((f"a{n}b", 1) for n in range(1, 25, 2))
