@@ -37,12 +37,13 @@ LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
 
 def is_missing(text: Column) -> Column:
     """True for null and for any of ``MISSING_TOKENS``; never null itself."""
-    return F.coalesce(text, F.lit("")).isin(*MISSING_TOKENS)
+    # Unlike isin, this generates little code, so that cleaning stays small enough to be compiled.
+    return F.array_contains(F.lit(list(MISSING_TOKENS)), F.coalesce(text, F.lit("")))
 
 
 def null_if_missing(text: Column) -> Column:
     """The text unchanged, or null where it is missing."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~is_missing(text), text)
 
 
 def scrub_escapes(text: Column) -> Column:

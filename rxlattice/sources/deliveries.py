@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from rxlattice.functions.text import null_if_missing
+from rxlattice.functions.text import MISSING_TOKENS, null_if_missing
 from rxlattice.operators.ordering import number_rows
 from rxlattice.schemas import PROVENANCE, PUBLICATION_FIELDS
 from rxlattice.scratch import materialize
@@ -50,10 +52,15 @@ def parse_deliveries(
 
     Gives one row per file: ``file_no``, ``file_key``, ``status`` (``ok``, ``missing``,
     ``bad_encoding``, ``unknown_format`` or ``malformed``), the ``reason`` for a rejection, and
-    ``records``. A record holds the ``values`` of ``fields`` and, with ``keep_others``, its
-    ``others`` as names and values, nested JSON keys joined by dots.
+    ``records``. A record holds ``fields``, null where missing, and with ``keep_others`` its
+    ``others`` as names and unchanged values, nested JSON keys joined by dots.
     """
-    fields = tuple(fields)
+    wanted = "".join(f"`{name}` STRING, " for name in fields)
+    schema = StructType.fromDDL(
+        "file_no BIGINT, file_key STRING, status STRING, reason STRING, "
+        f"records ARRAY<STRUCT<{wanted}others ARRAY<STRUCT<name STRING, value STRING>>>>"
+    )
+    parsed_file = pa.struct(to_arrow_schema(schema))
 
     def parse_file(number: int, key: str, file_format: str | None, content: bytes | None) -> tuple:
         try:
@@ -64,38 +71,25 @@ def parse_deliveries(
         return number, key, "ok", None, [pick_fields(record) for record in records]
 
     def pick_fields(record: documents.Record) -> tuple:
-        first_by_name = dict(reversed(record))
+        values = map(dict(reversed(record)).get, fields)
         others = [pair for pair in record if pair[0] not in fields] if keep_others else []
-        return [first_by_name.get(name) for name in fields], others
+        return *(None if value in MISSING_TOKENS else value for value in values), others
 
     def parse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = pa.string()
-        pair = pa.struct({"name": text, "value": text})
-        record = pa.struct({"values": pa.list_(text), "others": pa.list_(pair)})
-        outcome = {"file_no": pa.int64(), "file_key": text, "status": text, "reason": text}
-        parsed_file = pa.struct({**outcome, "records": pa.list_(record)})
         for batch in batches:
             for start in range(0, len(batch), _FILES_AT_ONCE):
                 some_files = batch.slice(start, _FILES_AT_ONCE).to_pydict()
                 parsed = list(map(parse_file, *some_files.values()))
                 yield pa.RecordBatch.from_struct_array(pa.array(parsed, parsed_file))
 
-    return files.select("file_no", "file_key", "file_format", "content").mapInArrow(
-        parse_batches,
-        "file_no BIGINT, file_key STRING, status STRING, reason STRING, records ARRAY<STRUCT<"
-        "values: ARRAY<STRING>, others: ARRAY<STRUCT<name: STRING, value: STRING>>>>",
-    )
+    needed = files.select("file_no", "file_key", "file_format", "content")
+    return needed.mapInArrow(parse_batches, schema)
 
 
-def records_of(parsed: DataFrame, fields: Sequence[str] = PUBLICATION_FIELDS) -> DataFrame:
-    """One row per parsed record: ``file_no``, ``record_no`` from 1, ``fields`` and ``others``."""
-    values = F.col("record.values")
-    return parsed.select("file_no", F.posexplode("records").alias("place", "record")).select(
-        "file_no",
-        (F.col("place") + 1).cast("bigint").alias("record_no"),
-        *(null_if_missing(values[place]).alias(name) for place, name in enumerate(fields)),
-        "record.others",
-    )
+def records_of(parsed: DataFrame) -> DataFrame:
+    """One row per parsed record, with its ``file_no`` and its ``record_no`` from 1."""
+    records = parsed.selectExpr("file_no", "posexplode(records) AS (place, record)")
+    return records.selectExpr("file_no", "place + 1L AS record_no", "record.*")
 
 
 def of_format(files: DataFrame, file_format: str) -> DataFrame:
@@ -110,7 +104,7 @@ def scan_articles(files: DataFrame) -> DataFrame:
 
 def scan_values(files: DataFrame) -> DataFrame:
     """One row per non-null value of every record, under its dotted ``column_name``."""
-    records = records_of(parse_deliveries(files, fields=(), keep_others=True), fields=())
+    records = records_of(parse_deliveries(files, fields=(), keep_others=True))
     values = records.select("file_no", "record_no", F.inline("others"))
     return values.where("value IS NOT NULL").withColumnRenamed("name", "column_name")
 
@@ -125,7 +119,7 @@ def scan_all_columns(files: DataFrame, max_columns: int = MAX_FURTHER_COLUMNS) -
     keys, values = F.col("others.name"), F.col("others.value")
     headers = _distinct_headers(names, [*records.columns, *PROVENANCE, OVERFLOW_COLUMN])
     further = [
-        F.get(values, F.array_position(keys, name).cast("int") - 1).alias(header)
+        null_if_missing(F.get(values, F.array_position(keys, name).cast("int") - 1)).alias(header)
         for name, header in zip(names, headers)
     ]
     if len(commonest) > max_columns:

@@ -56,16 +56,12 @@ def load_source(
     ``further_columns``, no time is spent on finding columns beyond those of an article.
     """
     try:
-        records = _read(spark, source, skip_errors, further_columns)
+        return _read(spark, source, skip_errors, further_columns)
     except (AnalysisException, ValueError) as error:
         if not skip_errors:
             raise
         logger.error("Skipping source %s (%s): %s", source.name, source.path, error)
         return empty_table(spark, schemas.MERGED_ARTICLE).drop("origin", "origin_rank")
-    content = [name for name in records.columns if name not in schemas.PROVENANCE]
-    return records.select(
-        "origin_no", "record_no", *(null_if_missing(named(name)).alias(name) for name in content)
-    )
 
 
 def merge_sources(
@@ -127,6 +123,10 @@ def _read(
 
 def _by_line(scan: DataFrame) -> DataFrame:
     rows = scan if schemas.LINE_NO in scan.columns else number_file_rows(scan, schemas.LINE_NO)
-    return flatten_to_text(rows).withColumns(
-        {"origin_no": F.col(schemas.LINE_NO).cast("bigint"), "record_no": F.lit(1).cast("bigint")}
+    texts = flatten_to_text(rows)
+    content = (name for name in texts.columns if name not in schemas.PROVENANCE)
+    return texts.select(
+        F.col(schemas.LINE_NO).cast("bigint").alias("origin_no"),
+        F.lit(1).cast("bigint").alias("record_no"),
+        *(null_if_missing(named(name)).alias(name) for name in content),
     )

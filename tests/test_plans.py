@@ -1,15 +1,20 @@
 """What the plans must look like to hold up at scale, and where intermediate data goes."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from rxlattice import scratch
+from rxlattice.operators.cleaning import clean_table
 from rxlattice.operators.joins import lookup, lookup_from_stream
+from rxlattice.operators.mentions import find_mentions
 from rxlattice.queries import cleaning, graph, mentions, sales
-from rxlattice.sources.tables import read_text_table
+from rxlattice.queries.inputs import Inputs
+from rxlattice.sources.merging import Source, merge_sources
+from rxlattice.sources.tables import read_text_table, table_path
 from tests.awkward_tables import write_tables
 from tests.support import rows
 
@@ -36,6 +41,17 @@ def test_matching_is_a_hash_join_that_shuffles_only_the_dictionary(plan):
     assert not any(node in text for node in ("NestedLoop", "Cartesian", "Python", "Arrow"))
 
 
+def test_fused_stages_stay_small_enough_for_the_jvm_to_compile(spark, data_root, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    folder = f"{data_root}/sf0.001"
+    formats = {"pubmed": "parquet", "pubmed_files": "deliveries"}
+    sources = [Source(name, table_path(folder, name), kind) for name, kind in formats.items()]
+    articles = clean_table(merge_sources(spark, sources, further_columns=False))
+    find_mentions(articles, Inputs(spark, folder).dictionary()).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_reports_read_only_the_columns_they_need(plan):
     assert "ReadSchema: struct<title:string,journal:string>" in plan(graph.top_journal)
 
