@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxlattice.scratch import materialize
 
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 10 * 2**20
 
 
 def lookup(
@@ -22,6 +23,24 @@ def lookup(
     return rows.join(per_key.hint("rebalance"), on, how)
 
 
+def lookup_stored(
+    rows: DataFrame,
+    stored: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    row_bytes: Column | int = 64,
+) -> DataFrame:
+    """Like :func:`lookup`, for a materialized table whose rows take about ``row_bytes`` each.
+
+    The table is measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, which spares wide
+    ``rows`` a shuffle; beyond that, or if the session forbids broadcasts, both sides are shuffled.
+    """
+    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if forbidden or (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) > MAX_BROADCAST_BYTES:
+        return rows.join(stored.hint("merge"), on, how)
+    return rows.join(F.broadcast(stored), on, how)
+
+
 def lookup_from_stream(
     stream: DataFrame,
     per_key: DataFrame,

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxlattice.session import configured
 from rxlattice.sources import filesystem
 
+Store = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Nothing reads the shuffle files behind a stored table again, so they need not fill local disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -26,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared one, which lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = _unused_folder(spark, purpose)
     filesystem.make_temporary_folder(spark, folder)
     return folder
 
@@ -37,7 +45,27 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table can be read column by column and tells the planner its true
     size, so that it is broadcast in a join exactly when it is small.
     """
-    spark = df.sparkSession
-    folder = scratch_folder(spark, "step")
-    df.write.mode("append").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+    return _store(df, scratch_folder(df.sparkSession, "step"))
+
+
+@contextmanager
+def working_tables() -> Iterator[Store]:
+    """Give a function like :func:`materialize`, whose tables are removed after the block."""
+    with ExitStack() as removals:
+
+        def store(df: DataFrame) -> DataFrame:
+            folder = _unused_folder(df.sparkSession, "step")
+            removals.callback(filesystem.make_temporary_folder(df.sparkSession, folder))
+            return _store(df, folder)
+
+        yield store
+
+
+def _unused_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def _store(df: DataFrame, folder: str) -> DataFrame:
+    with configured(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.mode("append").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

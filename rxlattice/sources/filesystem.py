@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 # Spark writes this file last, so its presence marks an output folder as complete.
@@ -34,13 +36,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
+    """Create a folder that must not exist yet, and have it removed when the application ends.
+
+    Returns a function that removes this new folder sooner.
+    """
     storage, location = _resolve(spark, folder)
     if storage.exists(location):
         raise FileExistsError(folder)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
+    return lambda: storage.delete(location, True)
 
 
 def _resolve(spark: SparkSession, path: str):
