@@ -20,19 +20,24 @@ from pyspark.sql import functions as F
 from rxlattice.operators.joins import lookup
 from rxlattice.scratch import materialize
 
-# The number of Arrow batches, of 10,000 links by default, that a task shortcuts at a time.
+# How many links a task shortcuts at a time, and how many Arrow batches that is by default.
+_LINKS_AT_ONCE = 1_000_000
 _BATCHES_AT_ONCE = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """``(node, component)`` from undirected edges ``(a, b)``.
 
     A component is named after its smallest node. That node and nodes without edges get no row:
-    they are their own component.
+    they are their own component. Given ``n_edges``, tasks are filled with as many links as they
+    can shortcut at once, which saves passes.
     """
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
     while True:
-        links = materialize(_shortcut_within_partitions(links.distinct()))
+        links = links.distinct()
+        if n_edges is not None:
+            links = links.coalesce(n_edges // _LINKS_AT_ONCE + 1)
+        links = materialize(_shortcut_within_partitions(links))
         if _only_stars(links):
             return links.toDF("node", "component")
         links = _join_parents(_climb(links))
