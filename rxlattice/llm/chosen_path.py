@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from rxlattice.llm.arrays import borders, lists_as_rows, unite
 from rxlattice.llm.frames import expand
 from rxlattice.llm.shingles import N_TOKENS
-from rxlattice.operators.joins import lookup_stored
 from rxlattice.scratch import Store
 
 _N_BRANCHES = 2
@@ -31,8 +30,6 @@ _PLANNED_DEPTH = 3
 # Signatures may agree by this many standard deviations less than the threshold suggests.
 _TOLERANCE = 4.5
 
-_SIGNATURE_BYTES = 64 + 2 * N_TOKENS
-
 
 def n_trees_for(recall: float) -> int:
     """How many independent trees find a pair at the threshold with this probability."""
@@ -56,22 +53,24 @@ def candidate_links(
     trees = F.explode(F.sequence(F.lit(1), F.lit(n_trees_for(recall))))
     leader = F.min_by("set", F.xxhash64("node", "set")).alias("leader")
 
-    members, links = sets.withColumn("node", trees), []
+    members, leaves, links = sets.withColumn("node", trees), [], []
     while True:
         children = store(_branch(members, n_places))
         tallies = children.groupBy("node").agg(F.count("*").alias("size"), leader)
-        nodes = store(tallies.where("size > 1"))
-        small, large = nodes.where(f"size <= {leaf_rows}"), nodes.where(f"size > {leaf_rows}")
-        links.append(_compare_exhaustively(_members_of(small, children, sets), min_agreement))
+        placed = store(children.join(store(tallies.where("size > 1")), "node"))
+        leaves.append(placed.where(f"size <= {leaf_rows}"))
+        large = placed.where(f"size > {leaf_rows}")
         if large.isEmpty():
-            return store(reduce(DataFrame.union, links))
-        crowds = _members_of(large, children, sets)
+            break
+        crowds = large.join(sets, "set")
         leaders = store(sets.toDF("leader", "leading").join(large, "leader", "semi"))
         agreement = F.expr("size(filter(signature, (token, place) -> token = leading[place]))")
-        crowds = lookup_stored(crowds, leaders, "leader", row_bytes=_SIGNATURE_BYTES)
+        crowds = crowds.join(leaders, "leader")
         crowds = store(crowds.withColumn("close", agreement >= min_agreement).drop("leading"))
         links.append(crowds.where("close").selectExpr("set AS a", "leader AS b"))
         members = crowds.where("NOT close")
+    small = reduce(DataFrame.union, leaves).join(sets, "set")
+    return reduce(DataFrame.union, links, _compare_exhaustively(small, min_agreement))
 
 
 def _branch(members: DataFrame, n_places: int) -> DataFrame:
@@ -82,11 +81,6 @@ def _branch(members: DataFrame, n_places: int) -> DataFrame:
     return branches.select(F.xxhash64("node", "branch", *tokens).alias("node"), "set")
 
 
-def _members_of(nodes: DataFrame, children: DataFrame, sets: DataFrame) -> DataFrame:
-    placed = lookup_stored(children, nodes, "node")
-    return lookup_stored(placed, sets, "set", row_bytes=_SIGNATURE_BYTES)
-
-
 def _compare_exhaustively(members: DataFrame, min_agreement: int) -> DataFrame:
     leaves = members.groupBy("node").agg(F.collect_list(F.struct("set", "signature"))).drop("node")
     return expand(leaves, partial(_link_leaves, min_agreement), "a BIGINT, b BIGINT", 2**24)

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from rxlattice.functions.columns import named
 from rxlattice.llm.arrays import run_starts
-from rxlattice.operators.joins import lookup_stored
 
 # A function from Arrow arrays, one for each input column, to the output columns by name.
 Compute = Callable[..., Mapping[str, object]]
@@ -38,29 +37,19 @@ def unused_name(*tables: DataFrame) -> str:
 
 
 def attach(
-    docs: DataFrame,
-    stored: DataFrame,
-    key: Mapping[str, Column] | None = None,
-    row_bytes: Column | int = 64,
+    docs: DataFrame, stored: DataFrame, key: Mapping[str, Column] | None = None, how: str = "left"
 ) -> DataFrame:
     """Add the other columns of a materialized table that has at most one row for each key.
 
     ``key`` maps the table's key columns to their values in ``docs`` and defaults to ``KEY``.
-    Documents that the table lacks get nulls.
+    Those values are computed before the join, so texts are shuffled only if they are used later.
     """
     key, box = key or dict(zip(KEY, document_key())), unused_name(docs, stored)
-    boxed = stored.select(F.struct("*", F.lit(row_bytes).alias("_bytes")).alias(box))
-    same_key = [F.col(box)[name] == value for name, value in key.items()]
-    joined = lookup_stored(docs, boxed, same_key, "left", F.col(box)["_bytes"])
+    own = {f"{box}{name}": value for name, value in key.items()}
+    same_key = [F.col(box)[name] == F.col(own_name) for name, own_name in zip(key, own)]
+    joined = docs.withColumns(own).join(stored.select(F.struct("*").alias(box)), same_key, how)
     added = {name: F.col(box)[name] for name in stored.columns if name not in key}
-    return joined.withColumns(added).drop(box)
-
-
-def select_documents(docs: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """The documents whose ``KEY`` is in a materialized table."""
-    box = unused_name(docs)
-    same_key = [F.col(box)[name] == value for name, value in zip(KEY, document_key())]
-    return lookup_stored(docs, stored_keys.select(F.struct(*KEY).alias(box)), same_key, "semi")
+    return joined.withColumns(added).drop(box, *own)
 
 
 def annotate(

@@ -22,7 +22,6 @@ from rxlattice.llm.arrays import as_lists, borders
 from rxlattice.llm.frames import KEY, annotate, attach, chunks, document_key, expand
 from rxlattice.llm.gru import END, Trainer, Weights, initial_weights, log_likelihoods
 from rxlattice.llm.words import Words
-from rxlattice.operators.joins import lookup_stored
 from rxlattice.scratch import materialize, working_tables
 
 _OTHER_WORD, _FIRST_WORD = END + 1, END + 2
@@ -107,7 +106,7 @@ def score_documents(
     with working_tables() as store:
         scored = store(_score_in_tasks(docs, model, n_broadcast_words))
         rare = scored.select("row", F.explode("rare").alias("word"))
-        rare = lookup_stored(rare, model.counts, "word", row_bytes=48 + F.octet_length("word"))
+        rare = rare.join(model.counts, "word")
         units = F.round(F.log10(F.col("count") + 1) / _SCORE_UNIT).cast("bigint")
         sums = F.count("*").alias("n_rare"), (F.sum(units) * _SCORE_UNIT).alias("rare_logs")
         joined = scored.drop("rare").join(rare.groupBy("row").agg(*sums), "row", "left").fillna(0)

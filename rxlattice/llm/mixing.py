@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from rxlattice.llm.frames import attach, unused_name
 from rxlattice.llm.words import WORD_PATTERN
-from rxlattice.operators.joins import lookup_stored
 from rxlattice.operators.ordering import number_rows
 from rxlattice.scratch import Store, materialize, working_tables
 
@@ -64,7 +63,7 @@ def plan_mix(
         rule = F.struct("epochs", F.coalesce("threshold", F.lit(0)).alias("threshold"))
         plans = targets.join(thresholds, "key", "left")
         plans = materialize(plans.select("key", "source_size", "target", rule.alias("n_copies")))
-    planned = attach(docs, plans, {"key": _source_key()}, _source_bytes())
+    planned = attach(docs, plans, {"key": _source_key()})
     n_copies = F.col("n_copies.epochs") + (draw < F.col("n_copies.threshold")).cast("int")
     return planned.withColumns({"size": size, "n_copies": n_copies.cast("int")})
 
@@ -84,10 +83,6 @@ def _source_key() -> Column:
     return F.expr("coalesce(concat('+', source), '')").alias("key")
 
 
-def _source_bytes() -> Column:
-    return 96 + F.octet_length("key")
-
-
 def _targets(sources: DataFrame, share: float, max_epochs: int) -> Column:
     """Raise the size per unit of weight until the sources that are not full absorb the rest."""
     limit, level = F.col("source_size") * max_epochs, 0.0
@@ -107,7 +102,7 @@ def _thresholds(draws: DataFrame, budgets: DataFrame, store: Store) -> DataFrame
     through = F.sum("size").over(Window.partitionBy("key").orderBy("bucket"))
     found = []
     for shift in reversed(range(0, _HASH_BITS, _BUCKET_BITS)):
-        inside = lookup_stored(draws, ranges, "key", row_bytes=_source_bytes())
+        inside = draws.join(ranges, "key")
         histogram = (
             inside.where("draw BETWEEN low AND high")
             .groupBy("key", "budget", F.shiftright("draw", shift).alias("bucket"))

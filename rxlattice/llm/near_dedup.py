@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import rows_as_lists, unite
 from rxlattice.llm.chosen_path import candidate_links
-from rxlattice.llm.frames import KEY, annotate, attach, document_key, expand, select_documents
+from rxlattice.llm.frames import KEY, annotate, attach, document_key, expand
 from rxlattice.llm.shingles import fingerprints, overlaps, shingle_sets, signatures
 from rxlattice.operators.components import connected_components
-from rxlattice.operators.joins import lookup_stored
 from rxlattice.operators.ordering import top_per_group
 from rxlattice.scratch import Store, materialize, working_tables
 
@@ -61,10 +60,11 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`group_near_duplicates` keeps, unchanged, and a repeated row once."""
     kept = _components(docs, similarity).where("kept")
-    single, repeated = select_documents(docs, kept.where("n_rows = 1")), kept.where("n_rows > 1")
+    single, repeated = (kept.where(f"n_rows {test} 1").select(*KEY) for test in "=>")
+    rows = attach(docs, single, how="inner")
     if repeated.isEmpty():
-        return single
-    return single.union(select_documents(docs, repeated).dropDuplicates(["doc_id", "text"]))
+        return rows
+    return rows.union(attach(docs, repeated, how="inner").dropDuplicates(["doc_id", "text"]))
 
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -76,18 +76,18 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         links = candidate_links(
             sets, similarity.threshold, similarity.recall, similarity.leaf_rows, store
         )
-        stars = connected_components(links).toDF("set", "cluster")
+        stars = _connect(links, store).toDF("set", "cluster")
         clusters = stars.union(stars.select("cluster", "cluster").distinct())
         suspects = store(clusters.join(sets.select("set", *KEY), "set"))
-        texts = lookup_stored(docs.select(*document_key(), "text"), suspects, KEY)
+        texts = docs.select(*document_key(), "text").join(suspects, KEY)
         confirmed = _confirm(store(texts.drop(*KEY).distinct()), similarity, store)
 
-        placed = _with_component(sets, confirmed)
+        placed = store(_with_component(sets.drop("signature"), confirmed))
         first = F.min(F.struct(*KEY, "doc_id")).alias("first")
         firsts = store(placed.groupBy("component").agg(first))
-        by_set = store(lookup_stored(placed, firsts, "component").select("fingerprint", "first"))
+        by_set = placed.join(firsts, "component").select("fingerprint", "first")
         documents = rows.groupBy(*KEY, "doc_id", "fingerprint", "n_shingles").count()
-        documents = lookup_stored(documents, by_set, "fingerprint", "left")
+        documents = documents.join(by_set, "fingerprint", "left")
         return materialize(
             documents.selectExpr(
                 *KEY,
@@ -113,8 +113,13 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return annotate(keyed, sketch, schema, "text").drop("text")
 
 
+def _connect(links: DataFrame, store: Store) -> DataFrame:
+    links = store(links)
+    return connected_components(links, links.count())
+
+
 def _with_component(sets: DataFrame, components: DataFrame) -> DataFrame:
-    joined = lookup_stored(sets, components.toDF("set", "component"), "set", "left")
+    joined = sets.join(components.toDF("set", "component"), "set", "left")
     return joined.withColumn("component", F.coalesce("component", "set"))
 
 
@@ -128,7 +133,7 @@ def _confirm(texts: DataFrame, similarity: Similarity, store: Store) -> DataFram
     blocks = _in_blocks(texts, similarity, store)
     partners = F.expr("if(block = 0, sequence(0, n_blocks - 1), array(block))")
     tiles = blocks.withColumn("tile", F.explode(partners))
-    components = connected_components(store(_link_tiles(tiles, similarity)))
+    components = _connect(_link_tiles(tiles, similarity), store)
 
     unmet = blocks.where("block > 0")
     if unmet.isEmpty():
@@ -136,19 +141,19 @@ def _confirm(texts: DataFrame, similarity: Similarity, store: Store) -> DataFram
     placed = _with_component(unmet, components)
     sizes = placed.groupBy("cluster", "component").count()
     largest = store(sizes.groupBy("cluster").agg(F.max_by("component", "count").alias("component")))
-    strays = lookup_stored(placed, largest.drop("cluster"), "component", "anti")
+    strays = placed.join(largest.drop("cluster"), "component", "anti")
     strays = _in_blocks(store(strays.select(*texts.columns)), similarity, store)
     if strays.isEmpty():
         return components
 
     def meeting(own: DataFrame, others: DataFrame, tile: str) -> DataFrame:
         partners = store(others.selectExpr("cluster", "block AS partner").distinct())
-        met = lookup_stored(own, partners, "cluster")
+        met = own.join(partners, "cluster")
         return met.selectExpr("set", "cluster", "text", f"{tile} AS tile")
 
     tiles = meeting(strays, unmet, "array(block, partner)")
     tiles = tiles.union(meeting(unmet, strays, "array(partner, block)"))
-    return connected_components(store(_link_tiles(tiles, similarity)).union(components))
+    return _connect(_link_tiles(tiles, similarity).union(components), store)
 
 
 def _in_blocks(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -156,7 +161,7 @@ def _in_blocks(texts: DataFrame, similarity: Similarity, store: Store) -> DataFr
     by_rows = F.count("*") / similarity.block_rows
     by_bytes = F.sum(F.least(F.octet_length("text") / similarity.block_bytes, F.lit(0.5)))
     n_blocks = F.ceil(F.greatest(by_rows, by_bytes)).alias("n_blocks")
-    sized = lookup_stored(texts, store(texts.groupBy("cluster").agg(n_blocks)), "cluster")
+    sized = texts.join(store(texts.groupBy("cluster").agg(n_blocks)), "cluster")
     return sized.withColumn("block", F.pmod(F.xxhash64("set"), F.col("n_blocks")))
 
 

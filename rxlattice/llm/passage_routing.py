@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from rxlattice.llm.arrays import enumerate_groups, run_starts
 from rxlattice.llm.frames import expand
 from rxlattice.llm.words import Words, sequence_hashes
-from rxlattice.operators.joins import lookup_stored
 from rxlattice.scratch import Store, working_tables
 
 _RUNS = "text STRING, id BIGINT, digest BIGINT, start BIGINT, owner BIGINT"
-_ROUTE_BYTES = 32
 
 
 def route_passages(passages: DataFrame, window: int, anchor_words: int, store: Store) -> DataFrame:
@@ -44,12 +42,11 @@ def route_passages(passages: DataFrame, window: int, anchor_words: int, store: S
         tallies = anchors.groupBy("anchor").agg(F.min("id").alias("owner"), F.count("*").alias("n"))
         owners = keep(tallies.where("n > 1").drop("n"))
         routes = keep(
-            lookup_stored(anchors, owners, "anchor")
+            anchors.join(owners, "anchor")
             .groupBy("passage")
             .agg(F.collect_set(F.struct("anchor", "owner")).alias("routes"))
         )
-        route_bytes = _ROUTE_BYTES * (1 + F.size("routes"))
-        routed = lookup_stored(passages, routes, "passage", row_bytes=route_bytes).drop("passage")
+        routed = passages.join(routes, "passage").drop("passage")
         return store(expand(routed, partial(_cut_runs, window, anchor_words), _RUNS))
 
 

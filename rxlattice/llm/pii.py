@@ -24,7 +24,6 @@ _MENTIONS = (
     "mentions ARRAY<STRUCT<start INT, end INT, kind STRING, instance STRING,"
     " patterns ARRAY<STRING>>>"
 )
-_SPAN_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -88,7 +87,7 @@ def _with_spans(
         edges = store(mentions.selectExpr("instance", "explode(patterns) AS pattern").distinct())
         accepted = _bootstrap(edges, instances, settings, store)
         spans = materialize(_spans_by_document(mentions, accepted).toDF(*KEY, name))
-    marked = attach(docs, spans, row_bytes=_SPAN_BYTES * (1 + F.size(name)))
+    marked = attach(docs, spans)
     return marked.withColumn(name, F.coalesce(name, F.array()))
 
 

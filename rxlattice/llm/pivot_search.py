@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import enumerate_groups, lists_as_rows, rows_as_lists
 from rxlattice.llm.frames import annotate, per_group
-from rxlattice.operators.joins import lookup, lookup_stored
+from rxlattice.operators.joins import lookup
 from rxlattice.operators.ordering import number_rows, top_per_group
 from rxlattice.scratch import materialize, working_tables
 
@@ -113,7 +113,7 @@ def search(
     n_blocks = located.count() // block_rows + 1
 
     by_pivot = located.select("*", F.posexplode("distances").alias("pivot", "distance"))
-    reach = lookup_stored(by_pivot.drop("distances"), index.cells, "pivot").withColumns(
+    reach = by_pivot.drop("distances").join(index.cells, "pivot").withColumns(
         {
             "gap": F.expr("greatest(nearest - distance, distance - farthest, 0)"),
             "block": F.pmod(F.xxhash64("query"), n_blocks),

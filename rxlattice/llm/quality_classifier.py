@@ -21,7 +21,6 @@ from rxlattice.llm.frames import annotate, attach
 from rxlattice.llm.labels import sample_features, verdicts
 from rxlattice.llm.text_statistics import N_RATIOS, measure
 from rxlattice.llm.words import Words
-from rxlattice.operators.joins import lookup_stored
 from rxlattice.scratch import Store, materialize, working_tables
 
 _N_STATISTICS = N_RATIOS + 1

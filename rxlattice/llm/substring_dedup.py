@@ -28,13 +28,11 @@ from rxlattice.llm.frames import KEY, annotate, attach, chunks, document_key, pe
 from rxlattice.llm.passage_routing import route_passages
 from rxlattice.llm.suffix_automaton import Automaton, build_automaton, matching_statistics
 from rxlattice.llm.words import Words
-from rxlattice.operators.joins import lookup_stored
 from rxlattice.scratch import Store, materialize, working_tables
 
 # A repeated span of words, without a text, or a passage that is still undecided, with its text.
 _OUTCOME = "text STRING, id BIGINT, digest BIGINT, start BIGINT, end BIGINT"
 _RUN_COLUMNS = ["text", "id", "digest", "start"]
-_SPAN_BYTES = 32
 _MAX_BROADCAST_OWNERS = 4096
 
 
@@ -71,7 +69,7 @@ def remove_repeated_passages(
         spans = _repeated_spans(docs, min_words, sharding, store)
         listed = F.collect_set(F.struct("start", "end")).alias("removed")
         by_document = materialize(spans.groupBy(*KEY).agg(listed))
-    marked = attach(docs, by_document, row_bytes=_SPAN_BYTES * (2 + F.size("removed")))
+    marked = attach(docs, by_document)
     added = "n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start BIGINT, end BIGINT>>"
     return annotate(marked, _cut_out, f"text STRING, {added}", "text", "removed")
 
@@ -139,7 +137,7 @@ def _match_by_shuffle(
     n_bytes = runs.agg(_bytes("id = owner")).first()[0] or 0
     runs = runs.withColumn("shard", _shard(n_bytes, sharding))
     n_parts = F.ceil(_bytes() / sharding.stream_bytes).alias("n_parts")
-    runs = lookup_stored(runs, store(runs.groupBy("shard").agg(n_parts)), "shard")
+    runs = runs.join(store(runs.groupBy("shard").agg(n_parts)), "shard")
     parts = "if(id = owner, sequence(0, n_parts - 1), array(pmod(xxhash64(id, start), n_parts)))"
     dealt = runs.withColumn("part", F.explode(F.expr(parts))).distinct().groupBy("shard", "part")
     return per_group(dealt, partial(_match_shard, min_words, sharding), _OUTCOME)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import string
 
 import numpy as np
-import pyarrow as pa
 
 from rxlattice.llm.arrays import covered, mix
 from rxlattice.llm.words import Words, sequence_hashes
