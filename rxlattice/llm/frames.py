@@ -36,6 +36,11 @@ def unused_name(*tables: DataFrame) -> str:
     return "_" * (1 + max(len(name) for table in tables for name in table.columns))
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a side of a join whose size follows the corpus, so that it is never broadcast."""
+    return table.hint("merge")
+
+
 def attach(
     docs: DataFrame, stored: DataFrame, key: Mapping[str, Column] | None = None, how: str = "left"
 ) -> DataFrame:
@@ -44,7 +49,9 @@ def attach(
     ``key`` maps the table's key columns to their values in ``docs`` and defaults to ``KEY``.
     Those values are computed before the join, so texts are shuffled only if they are used later.
     """
-    key, box = key or dict(zip(KEY, document_key())), unused_name(docs, stored)
+    if key is None:
+        key, stored = dict(zip(KEY, document_key())), growing(stored)
+    box = unused_name(docs, stored)
     own = {f"{box}{name}": value for name, value in key.items()}
     same_key = [F.col(box)[name] == F.col(own_name) for name, own_name in zip(key, own)]
     joined = docs.withColumns(own).join(stored.select(F.struct("*").alias(box)), same_key, how)

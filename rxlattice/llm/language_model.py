@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import as_lists, borders
-from rxlattice.llm.frames import KEY, annotate, attach, chunks, document_key, expand
+from rxlattice.llm.frames import KEY, annotate, attach, chunks, document_key, expand, growing
 from rxlattice.llm.gru import END, Trainer, Weights, initial_weights, log_likelihoods
 from rxlattice.llm.words import Words
 from rxlattice.scratch import materialize, working_tables
@@ -106,10 +106,10 @@ def score_documents(
     with working_tables() as store:
         scored = store(_score_in_tasks(docs, model, n_broadcast_words))
         rare = scored.select("row", F.explode("rare").alias("word"))
-        rare = rare.join(model.counts, "word")
+        rare = rare.join(growing(model.counts), "word")
         units = F.round(F.log10(F.col("count") + 1) / _SCORE_UNIT).cast("bigint")
         sums = F.count("*").alias("n_rare"), (F.sum(units) * _SCORE_UNIT).alias("rare_logs")
-        joined = scored.drop("rare").join(rare.groupBy("row").agg(*sums), "row", "left").fillna(0)
+        joined = scored.join(growing(rare.groupBy("row").agg(*sums)), "row", "left").fillna(0)
 
         n_slots = model.n_words + model.n_distinct_words + 1
         in_network = model.network_words["count"].to_numpy() + 1

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import enumerate_groups, run_starts
-from rxlattice.llm.frames import expand
+from rxlattice.llm.frames import expand, growing
 from rxlattice.llm.words import Words, sequence_hashes
+from rxlattice.operators.joins import lookup
 from rxlattice.scratch import Store, working_tables
 
 _RUNS = "text STRING, id BIGINT, digest BIGINT, start BIGINT, owner BIGINT"
@@ -40,13 +41,12 @@ def route_passages(passages: DataFrame, window: int, anchor_words: int, store: S
             )
         )
         tallies = anchors.groupBy("anchor").agg(F.min("id").alias("owner"), F.count("*").alias("n"))
-        owners = keep(tallies.where("n > 1").drop("n"))
         routes = keep(
-            anchors.join(owners, "anchor")
+            lookup(anchors, growing(tallies.where("n > 1")), "anchor")
             .groupBy("passage")
             .agg(F.collect_set(F.struct("anchor", "owner")).alias("routes"))
         )
-        routed = passages.join(routes, "passage").drop("passage")
+        routed = passages.join(growing(routes), "passage").drop("passage")
         return store(expand(routed, partial(_cut_runs, window, anchor_words), _RUNS))
 
 
