@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -11,12 +12,40 @@ from pyspark.sql import functions as F
 
 from rxlattice.schemas import SOURCES
 
+# The widest table that Spark's CSV reader takes, less some room for columns of our own.
+MAX_COLUMNS = 20_000
+
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def columns_by_name(
+    names: Sequence[str],
+    keys: str,
+    values: str,
+    reserved: Sequence[str] = (),
+    clean: Callable[[Column], Column] = lambda value: F.nullif(value, F.lit("")),
+) -> list[Column]:
+    """One column for each name, looked up in the parallel array columns ``keys`` and ``values``.
+
+    Spark ignores the case of names, so one that clashes gets a numbered suffix. Raises
+    ``OverflowError`` for more than ``MAX_COLUMNS`` names, rather than leaving any out.
+    """
+    if len(names) > MAX_COLUMNS:
+        raise OverflowError(f"The files use more than {MAX_COLUMNS} different column names")
+    taken, columns = {"", *(name.casefold() for name in reserved)}, []
+    for name in names:
+        one_line = " ".join(name.splitlines())
+        choices = itertools.chain([one_line], (f"{one_line}_{n}" for n in itertools.count(2)))
+        header = next(choice for choice in choices if choice.casefold() not in taken)
+        taken.add(header.casefold())
+        place = F.array_position(keys, name).cast("int") - 1
+        columns.append(clean(F.get(values, place)).alias(header))
+    return columns
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds, and everywhere if there is none."""
     return reduce(operator.and_, conditions, F.lit(True))

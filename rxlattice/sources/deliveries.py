@@ -6,7 +6,6 @@ the bytes in ``content``. Files are parsed in the tasks that scan them, so nothi
 
 from __future__ import annotations
 
-import itertools
 import logging
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rxlattice.functions.columns import MAX_COLUMNS, columns_by_name
 from rxlattice.functions.text import MISSING_TOKENS, null_if_missing
 from rxlattice.operators.ordering import number_rows
 from rxlattice.schemas import PROVENANCE, PUBLICATION_FIELDS
@@ -31,10 +31,6 @@ cloudpickle.register_pickle_by_value(documents)
 # Parsed files take many times their size in memory, so a task holds only a few of them.
 _FILES_AT_ONCE = 100
 
-# Further columns beyond this many, the rarest ones, share one column of JSON text.
-MAX_FURTHER_COLUMNS = 200
-OVERFLOW_COLUMN = "other_fields"
-
 
 def list_deliveries(spark: SparkSession, path: str, file_format: str) -> DataFrame:
     """The files at a path, folder or pattern as a table of deliveries, in order of name."""
@@ -109,22 +105,13 @@ def scan_values(files: DataFrame) -> DataFrame:
     return values.where("value IS NOT NULL").withColumnRenamed("name", "column_name")
 
 
-def scan_all_columns(files: DataFrame, max_columns: int = MAX_FURTHER_COLUMNS) -> DataFrame:
+def scan_all_columns(files: DataFrame) -> DataFrame:
     """Like :func:`scan_articles`, with a column for every further name that any file uses."""
     records = materialize(records_of(parse_deliveries(files, keep_others=True)))
-    usage = records.select(F.explode("others.name").alias("name")).groupBy("name").count()
-    commonest = usage.orderBy(F.desc("count"), "name").take(max_columns + 1)
-    names = sorted(row["name"] for row in commonest[:max_columns])
-
-    keys, values = F.col("others.name"), F.col("others.value")
-    headers = _distinct_headers(names, [*records.columns, *PROVENANCE, OVERFLOW_COLUMN])
-    further = [
-        null_if_missing(F.get(values, F.array_position(keys, name).cast("int") - 1)).alias(header)
-        for name, header in zip(names, headers)
-    ]
-    if len(commonest) > max_columns:
-        rest = F.filter("others", lambda other: ~other["name"].isin(names))
-        further.append(F.when(F.size(rest) > 0, F.to_json(rest)).alias(OVERFLOW_COLUMN))
+    used = records.select(F.explode("others.name")).distinct()
+    names = sorted(name for name, in used.take(MAX_COLUMNS + 1))
+    reserved = [*records.columns, *PROVENANCE]
+    further = columns_by_name(names, "others.name", "others.value", reserved, null_if_missing)
     return records.select("file_no", "record_no", *PUBLICATION_FIELDS, *further)
 
 
@@ -140,13 +127,3 @@ def check_readable(files: DataFrame) -> None:
     rejected = parse_deliveries(files, fields=()).where("status <> 'ok'").first()
     if rejected:
         raise ValueError(f"Cannot read {rejected.file_key}: {rejected.reason}")
-
-
-def _distinct_headers(names: Sequence[str], reserved: Sequence[str]) -> Iterator[str]:
-    """One-line names. Spark ignores their case, so one that clashes gets a numbered suffix."""
-    taken = {"", *(name.casefold() for name in reserved)}
-    for name in (" ".join(name.splitlines()) for name in names):
-        choices = itertools.chain([name], (f"{name}_{n}" for n in itertools.count(2)))
-        header = next(choice for choice in choices if choice.casefold() not in taken)
-        taken.add(header.casefold())
-        yield header

@@ -31,6 +31,10 @@ class UnreadableFile(Exception):
         self.status = status
 
 
+class _Token(str):
+    """JSON text that is kept as written. As a number it could lose digits or become infinite."""
+
+
 def read_records(content: bytes | None, file_format: str | None) -> list[Record]:
     """The records of a CSV or JSON file, each a list of column names and text values."""
     if content is None:
@@ -49,7 +53,7 @@ def read_records(content: bytes | None, file_format: str | None) -> list[Record]
 
 
 def _csv_records(text: str) -> list[Record]:
-    rows = list(_csv_rows(text.removeprefix("\N{BYTE ORDER MARK}")))
+    rows = list(csv_rows(text.removeprefix("\N{BYTE ORDER MARK}")))
     if not rows:
         raise ValueError("the file has no header")
     header = rows[0]
@@ -58,7 +62,8 @@ def _csv_records(text: str) -> list[Record]:
     return [list(zip(header, row)) for row in rows[1:]]
 
 
-def _csv_rows(text: str) -> Iterator[list[str]]:
+def csv_rows(text: str) -> Iterator[list[str]]:
+    """The rows of a CSV text, without its blank lines."""
     text, n_hidden = _LONE_RETURN.subn(_HIDDEN_RETURN, text)
     # The added blank line ends up inside a record only if a quote was left open.
     lines = [*_LINE.findall(text), "\n"]
@@ -74,28 +79,45 @@ def _csv_rows(text: str) -> Iterator[list[str]]:
 
 
 def _json_records(text: str) -> list[Record]:
-    document = json.loads(text, parse_constant=_refuse_constant)
+    document = json.loads(text, parse_int=_Token, parse_float=_Token, parse_constant=_refuse)
     if not isinstance(document, list) or not all(isinstance(item, dict) for item in document):
         raise ValueError("the document is not an array of objects")
-    records = [list(_leaves(item, "")) for item in document]
+    records = [list(_leaves(item)) for item in document]
     if _SURROGATE_ESCAPE.search(text):
         return [[(_encodable(name), _encodable(value)) for name, value in r] for r in records]
     return records
 
 
-def _leaves(node: dict, prefix: str) -> Iterator[tuple[str, str | None]]:
-    for key, value in node.items():
+def _leaves(record: dict) -> Iterator[tuple[str, str | None]]:
+    pending = list(reversed(record.items()))
+    while pending:
+        name, value = pending.pop()
         if value is None or isinstance(value, str):
-            yield prefix + key, value
+            yield name, value
         elif isinstance(value, dict):
-            yield from _leaves(value, f"{prefix}{key}.")
+            pending += ((f"{name}.{key}", inner) for key, inner in reversed(value.items()))
+        else:
+            yield name, "".join(_json_text(value))
+
+
+def _json_text(value: object) -> Iterator[str]:
+    pending = [value]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, dict):
+            members = [[key, _Token(":"), inner] for key, inner in value.items()]
         elif isinstance(value, list):
-            yield prefix + key, json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+            members = [[inner] for inner in value]
         else:
-            yield prefix + key, str(value).lower()
+            yield value if isinstance(value, _Token) else json.dumps(value, ensure_ascii=False)
+            continue
+        opening, closing = "{}" if isinstance(value, dict) else "[]"
+        parts = [part for member in members for part in (_Token(","), *member)]
+        pending += _Token(closing), *reversed(parts[1:])
+        yield opening
 
 
-def _refuse_constant(name: str) -> None:
+def _refuse(name: str) -> None:
     raise ValueError(f"{name} is not a JSON value")
 
 
