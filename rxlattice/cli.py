@@ -6,11 +6,12 @@ import argparse
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlattice.analytics import sales
-from rxlattice.operators.cleaning import CleaningSpec
+from rxlattice.operators.cleaning import ARTICLE_SPEC, TRIAL_SPEC, CleaningSpec
 from rxlattice.plans import graph_questions
 from rxlattice.plans.flow import FlowInputs, run_flow
 from rxlattice.plans.graph_job import MATCHERS, run_graph_job
@@ -20,6 +21,12 @@ from rxlattice.session import build_session
 from rxlattice.sources.merging import Source
 from rxlattice.sources.outputs import write_parquet
 
+_DATE_OPTIONS = {
+    "day_first": "read 3/4/2019 as 3 April",
+    "free_text_dates": "also read ordinals, dotted forms, two-digit years and partial dates",
+    "fail_on_bad_dates": "stop at an unreadable date instead of leaving it empty",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A resulting table is written to ``--output``, or else its start is shown."""
@@ -41,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _flow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn raw files into the mention graph."""
-    inputs = FlowInputs(args.drugs, args.trials, args.articles, matching=args.matching)
+    specs = (replace(spec, **_date_options(args)) for spec in (TRIAL_SPEC, ARTICLE_SPEC))
+    inputs = FlowInputs(args.drugs, args.trials, args.articles, *specs, args.matching)
     run_flow(spark, inputs, args.output, write_stages=args.write_stages, overwrite=args.overwrite)
 
 
@@ -58,9 +66,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
         required_columns=args.required,
         rename=dict(args.rename),
         id_from=args.id_from,
-        day_first=args.day_first,
-        free_text_dates=args.free_text_dates,
-        fail_on_bad_dates=args.fail_on_bad_dates,
+        **_date_options(args),
     )
     run_cleaning_job(spark, args.source, args.output, spec, overwrite=args.overwrite)
 
@@ -102,6 +108,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data)
 
 
+def _date_options(args: argparse.Namespace) -> dict[str, bool]:
+    return {name: getattr(args, name) for name in _DATE_OPTIONS}
+
+
 def _pair(text: str) -> tuple[str, str]:
     left, equals, right = text.partition("=")
     if not equals:
@@ -143,8 +153,9 @@ def _parser() -> argparse.ArgumentParser:
         clean.add_argument(columns, nargs="+", default=[], metavar="COLUMN")
     clean.add_argument("--rename", type=_pair, nargs="+", default=[], metavar="OLD=NEW")
     clean.add_argument("--id-from", nargs="+", metavar="COLUMN", help="default: all other columns")
-    for switch in ("--day-first", "--free-text-dates", "--fail-on-bad-dates"):
-        clean.add_argument(switch, action="store_true")
+    for job in (flow, clean):
+        for name, effect in _DATE_OPTIONS.items():
+            job.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=effect)
 
     command("top-journal", _top_journal, "graph")
     command("widest-drug", _widest_drug, "graph")

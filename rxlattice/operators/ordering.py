@@ -98,20 +98,9 @@ def number_rows(
         return df.withColumn(name, F.row_number().over(window).cast("bigint"))
     order = [*partition_by, *order_by]
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return _number_runs(ranged, name, F.spark_partition_id(), partition_by)
-
-
-def number_file_rows(scan: DataFrame, name: str) -> DataFrame:
-    """Add ``name``, which counts the rows of a file scan from 1, files taken in order of name."""
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    return _number_runs(scan, name, block, ())
-
-
-def _number_runs(df: DataFrame, name: str, run: Column, partition_by: Sequence[str]) -> DataFrame:
-    """Number rows that already lie in order within runs, each run within one partition."""
     keys = [*partition_by, SLICE]
-    stamps = run.alias(SLICE), F.monotonically_increasing_id().alias("_serial")
-    stamped = materialize(df.select("*", *stamps))
+    stamps = F.spark_partition_id().alias(SLICE), F.monotonically_increasing_id().alias("_serial")
+    stamped = materialize(ranged.select("*", *stamps))
     through_run = F.sum(F.count("*")).over(Window.partitionBy(*partition_by).orderBy(SLICE))
     shifts = stamped.groupBy(*keys).agg((through_run - F.max("_serial")).alias("_shift"))
     shifted = stamped.join(materialize(shifts), keys)

@@ -16,6 +16,7 @@ from rxlattice.plans.ingest import run_cleaning_job, run_merge_job
 from rxlattice.sources.csv_files import read_numbered_csv
 from rxlattice.sources.graph_json import write_graph
 from rxlattice.sources.merging import Source, merge_sources
+from rxlattice.sources.outputs import check_is_no_input
 
 logger = logging.getLogger(__name__)
 
@@ -29,11 +30,7 @@ STAGES = (CLEANED_TRIALS, MERGED_ARTICLES, CLEANED_ARTICLES, GRAPH)
 
 @dataclass(frozen=True)
 class FlowInputs:
-    """Where the raw files lie, how they are cleaned, and how names are matched to titles.
-
-    Turn ``multiline_trials`` off if no field of the trials holds a line break, so that Spark can
-    split a large file between tasks.
-    """
+    """Where the raw files lie, how they are cleaned, and how names are matched to titles."""
 
     drugs: str
     trials: str
@@ -41,7 +38,10 @@ class FlowInputs:
     trial_spec: CleaningSpec = TRIAL_SPEC
     article_spec: CleaningSpec = ARTICLE_SPEC
     matching: str = "literal"
-    multiline_trials: bool = True
+
+    def paths(self) -> list[str]:
+        """Every location that the flow reads."""
+        return [self.drugs, self.trials, *(source.path for source in self.articles)]
 
 
 def run_flow(
@@ -73,8 +73,10 @@ def run_stages(
     trials, merged, articles, graph = (f"{output}/{stage}" for stage in STAGES)
     clean = partial(run_cleaning_job, spark, overwrite=overwrite)
 
-    trial_format = {"schema": schemas.RAW_TRIAL, "multiline": inputs.multiline_trials}
-    report = clean(inputs.trials, trials, inputs.trial_spec, **trial_format)
+    for destination in (trials, merged, articles, graph):
+        check_is_no_input(spark, destination, inputs.paths())
+
+    report = clean(inputs.trials, trials, inputs.trial_spec, schema=schemas.RAW_TRIAL)
     yield CLEANED_TRIALS, report is not None
 
     yield MERGED_ARTICLES, run_merge_job(spark, inputs.articles, merged, overwrite=overwrite)
@@ -87,9 +89,8 @@ def run_stages(
 
 
 def _run_fused(spark: SparkSession, inputs: FlowInputs, path: str) -> None:
-    raw_trials = read_numbered_csv(
-        spark, inputs.trials, schemas.RAW_TRIAL, multiline=inputs.multiline_trials
-    )
+    check_is_no_input(spark, path, inputs.paths())
+    raw_trials = read_numbered_csv(spark, inputs.trials, schemas.RAW_TRIAL)
     raw_articles = merge_sources(spark, inputs.articles, further_columns=False)
     graph = mention_graph(
         read_dictionary(spark, inputs.drugs),

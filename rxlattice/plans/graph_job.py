@@ -14,6 +14,7 @@ from rxlattice.operators.pattern_mentions import find_pattern_mentions
 from rxlattice.plans.ingest import read_cleaned
 from rxlattice.sources.csv_files import read_numbered_csv
 from rxlattice.sources.graph_json import write_graph
+from rxlattice.sources.outputs import check_is_no_input
 
 # The ways in which a name can be sought in a title.
 MATCHERS = {
@@ -31,7 +32,11 @@ def run_graph_job(
     destination: str,
     matching: str = "literal",
 ) -> None:
-    """Build the graph from three CSV locations and write it, replacing an older one."""
+    """Build the graph from three CSV locations and write it, replacing an older one.
+
+    A destination that is an input, or holds anything but a graph, is refused.
+    """
+    check_is_no_input(spark, destination, [drugs, articles, trials])
     cleaned = read_cleaned(spark, articles), read_cleaned(spark, trials)
     write_graph(mention_graph(read_dictionary(spark, drugs), *cleaned, matching), destination)
 

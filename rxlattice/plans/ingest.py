@@ -17,7 +17,7 @@ from rxlattice.functions.columns import named
 from rxlattice.operators.cleaning import CleaningSpec, clean_table
 from rxlattice.sources.csv_files import read_csv, read_numbered_csv, write_csv
 from rxlattice.sources.merging import Source, merge_sources
-from rxlattice.sources.outputs import keeps_existing
+from rxlattice.sources.outputs import check_is_no_input, keeps_existing
 
 logger = logging.getLogger(__name__)
 
@@ -37,17 +37,16 @@ def run_cleaning_job(
     spec: CleaningSpec,
     *,
     schema: str | None = None,
-    multiline: bool = True,
     overwrite: bool = False,
 ) -> CleaningReport | None:
     """Clean the CSV at ``source`` by ``spec``. Gives ``None`` if an existing output was kept.
 
-    ``schema`` and ``multiline`` describe the input, as for ``read_csv``.
+    ``schema`` declares the types of the input's columns; the others are text.
     """
-    _check_is_no_input(destination, [source])
+    check_is_no_input(spark, destination, [source])
     if keeps_existing(spark, destination, overwrite):
         return None
-    cleaned = clean_table(read_numbered_csv(spark, source, schema, multiline=multiline), spec)
+    cleaned = clean_table(read_numbered_csv(spark, source, schema), spec)
 
     dates = [named(spec.rename.get(name, name)) for name in spec.date_columns]
     unreadable = sum((F.count_if(date.isNull()) for date in dates), F.lit(0))
@@ -68,7 +67,7 @@ def run_merge_job(
 
     Unreadable sources and files are logged and skipped, but a failed write fails the job.
     """
-    _check_is_no_input(destination, [source.path for source in sources])
+    check_is_no_input(spark, destination, [source.path for source in sources])
     if keeps_existing(spark, destination, overwrite):
         return False
     return write_csv(merge_sources(spark, sources), destination, overwrite=True)
@@ -82,9 +81,3 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame:
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned publications, with calendar dates and ids as text."""
     return read_numbered_csv(spark, path, schemas.CLEANED_PUBLICATION)
-
-
-def _check_is_no_input(destination: str, inputs: Sequence[str]) -> None:
-    """Spark clears an output before it reads, so writing over an input would lose it."""
-    if destination.rstrip("/") in (path.rstrip("/") for path in inputs):
-        raise ValueError(f"{destination} cannot be both an input and the output")

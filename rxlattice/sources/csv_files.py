@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxlattice.functions.columns import all_of, named
-from rxlattice.operators.ordering import number_file_rows
 from rxlattice.schemas import LINE_NO, MERGE_ORDER
-from rxlattice.sources import outputs
+from rxlattice.sources import filesystem, outputs
+from rxlattice.sources.checked_csv import read_checked_csv
 
 # RFC 4180: a quote is escaped by doubling it; backslashes, NUL and padding are ordinary data.
 _DIALECT = {
@@ -21,21 +21,18 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with line breaks inside quotes is read by one task, so written files are kept small.
+# Each written file is read back by one task, so they are kept small.
 RECORDS_PER_FILE = 500_000
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, *, multiline: bool = True
-) -> DataFrame:
-    """Read CSV with a header, without guessing types.
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read what :func:`write_csv` wrote, without guessing types.
 
     Columns are matched to the declared ``schema`` by name, in any order; the others stay text,
     so ``007`` is never taken for a number. All files must have the same header. Blank lines are
-    skipped. Turn ``multiline`` off if no field holds a line break: Spark can then split large
-    files between tasks.
+    skipped.
     """
-    options = {**_DIALECT, "multiLine": multiline}
+    options = {**_DIALECT, "multiLine": True}
     header = spark.read.options(**options).csv(path).schema
     # Spark can compare each file's header with this one only if it made up none of the names.
     unnamed = any(name == f"_c{place}" for place, name in enumerate(header.names))
@@ -46,26 +43,33 @@ def read_csv(
     blank_line = all_of(
         [*(other.isNull() for other in others), F.btrim(first, F.lit(" \t")).eqNullSafe("")]
     )
+    return _with_types(rows.where(~blank_line), schema)
+
+
+def read_numbered_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read CSV from anywhere, adding ``line_no`` if the files do not record their own order.
+
+    A finished output that has its order is read as such. Everything else is checked first, and a
+    damaged file raises ``ValueError``; see :func:`read_checked_csv`.
+    """
+    if filesystem.exists(spark, f"{path}/{filesystem.SUCCESS_MARKER}"):
+        rows = read_csv(spark, path, schema)
+        if LINE_NO in rows.columns or set(MERGE_ORDER) <= set(rows.columns):
+            return rows
+    return _with_types(read_checked_csv(spark, path), schema)
+
+
+def _with_types(texts: DataFrame, schema: str | None) -> DataFrame:
     declared = StructType.fromDDL(schema) if schema else []
-    return rows.where(~blank_line).withColumns(
+    return texts.withColumns(
         {
             field.name: named(field.name).cast(field.dataType)
             for field in declared
-            if field.name in header.names and field.dataType != header[field.name].dataType
+            if field.name in texts.columns and field.dataType != texts.schema[field.name].dataType
         }
     )
 
 
-def read_numbered_csv(
-    spark: SparkSession, path: str, schema: str | None = None, *, multiline: bool = True
-) -> DataFrame:
-    """Like :func:`read_csv`, adding ``line_no`` if the files do not record their own order."""
-    rows = read_csv(spark, path, schema, multiline=multiline)
-    if LINE_NO in rows.columns or set(MERGE_ORDER) <= set(rows.columns):
-        return rows
-    return number_file_rows(rows, LINE_NO)
-
-
 def write_csv(df: DataFrame, path: str, *, overwrite: bool = False) -> bool:
     """Write a folder of UTF-8 CSV files with a header, and tell whether it was written.
 

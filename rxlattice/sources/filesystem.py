@@ -1,8 +1,12 @@
-"""File listings on any storage that Spark can reach, such as ``hdfs://`` or ``s3a://``."""
+"""Listings and small files on any storage that Spark can reach, such as ``hdfs://``."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+import os
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +40,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str, max_bytes: int = 2**30) -> str:
+    """The text of a small file, or the beginning of a large one."""
+    storage, location = _resolve(spark, path)
+    with closing(storage.open(location)) as stream:
+        return bytes(stream.readNBytes(max_bytes)).decode("utf-8", "replace")
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file, which appears whole or not at all."""
+    storage, location = _resolve(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    with closing(storage.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if storage.exists(location) or not storage.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def real_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """A path and whatever it matches as a pattern, as full URIs with local links followed."""
+    storage, location = _resolve(spark, pattern)
+    matches = (entry.getPath() for entry in storage.globStatus(location) or [])
+    for path in itertools.chain([storage.makeQualified(location)], matches):
+        uri = path.toUri()
+        yield f"file:{os.path.realpath(uri.getPath())}" if uri.getScheme() == "file" else str(path)
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> Callable[[], object]:
     """Create a folder that must not exist yet, and have it removed when the application ends.
 

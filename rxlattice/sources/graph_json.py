@@ -9,7 +9,7 @@ An entry holds ``id``, ``title``, ``date`` and ``journal``.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +17,19 @@ from pyspark.sql import functions as F
 from rxlattice.operators.graph import build_graph, graph_edges
 from rxlattice.schemas import PUBLICATION, SOURCES
 from rxlattice.scratch import materialize
-from rxlattice.sources import outputs
+from rxlattice.sources import filesystem, outputs
 
 _LISTS = ", ".join(f"{source} ARRAY<STRUCT<{PUBLICATION}>>" for source in SOURCES)
 _OBJECT_SCHEMA = f"MAP<STRING, STRUCT<drug_position BIGINT, offset BIGINT, {_LISTS}>>"
 
-_POSITION_KEY = '":{"drug_position":'
+# How a file of ours begins, and how any graph does.
+_CODE = r'\s*"(?:[^"\\]|\\.)*"\s*:\s*\{\s*'
+_OWN_START = re.compile(rf'\{{{_CODE}"drug_position":')
+_ANY_START = re.compile(
+    rf'\s*\{{(?:{_CODE}\}}\s*,?)*(?:{_CODE}"(?:drug_position|{"|".join(SOURCES)})"|\s*\}}\s*\Z)'
+)
+_START_BYTES = 2**16
+
 _WHOLE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 
 
@@ -32,10 +39,13 @@ def write_graph(
     """Write a graph as JSON Lines, non-ASCII text unescaped, and tell whether it was written.
 
     ``compact`` leaves out empty lists and null dates; otherwise every key is always present.
+    Only a graph is ever replaced: anything else at ``path`` raises ``FileExistsError``.
     """
     spark = graph.sparkSession
     if outputs.keeps_existing(spark, path, overwrite):
         return False
+    if (start := _beginning(spark, path)) and not _ANY_START.match(start):
+        raise FileExistsError(f"{path} holds something other than a graph")
     if compact:
         graph = graph.withColumns({name: F.when(F.size(name) > 0, F.col(name)) for name in SOURCES})
     keyed = F.create_map("atccode", F.struct("drug_position", "offset", *SOURCES))
@@ -52,31 +62,38 @@ def read_graph(spark: SparkSession, path: str) -> DataFrame:
     accepted too, as JSON Lines or as indented documents of one per file: their codes and entries
     are numbered in order of file name and place in the file. Damaged JSON is an error.
     """
-    lines = _texts(spark, [path])
-    value = F.col("value")
-    other_files = (
-        lines.where(~value.contains(_POSITION_KEY))
-        .groupBy("_metadata.file_path")
-        .agg(F.every(value.rlike(_WHOLE_OBJECT)).alias("by_line"))
-        .collect()
+    lines = _texts(spark, path)
+    is_output = filesystem.exists(spark, f"{path}/{filesystem.SUCCESS_MARKER}")
+    if is_output and _OWN_START.match(_beginning(spark, path)):
+        parts = lines.select(F.explode(_parsed()).alias("atccode", "part"))
+        return parts.select("atccode", "part.*")
+
+    documents = materialize(
+        lines.where(~F.col("value").rlike(_WHOLE_OBJECT))
+        .select("_metadata.file_path", "_metadata.file_size")
+        .distinct()
     )
-    if not other_files:
-        return lines.select(F.explode(_parsed()).alias("atccode", "part")).select(
-            "atccode", "part.*"
-        )
-
-    documents = [file["file_path"] for file in other_files if not file["by_line"]]
-    objects = _with_place(lines.where(~F.col("_metadata.file_path").isin(documents)))
-    if documents:
-        whole = _texts(spark, [unquote(uri) for uri in documents], whole_files=True)
-        objects = objects.union(_with_place(whole))
+    in_document = F.col("text_place.file_path") == F.col("file_path")
+    objects = _with_place(lines).join(documents, in_document, "left_anti")
+    if largest := documents.agg(F.max("file_size")).first()[0]:
+        whole = _texts(spark, path, whole_files=True).where(F.col("_metadata.file_size") <= largest)
+        objects = objects.union(_with_place(whole).join(documents, in_document, "left_semi"))
     return _renumber(objects)
 
 
-def _texts(spark: SparkSession, paths: list[str], whole_files: bool = False) -> DataFrame:
+def _beginning(spark: SparkSession, path: str) -> str:
+    """How a file begins, or the first part file of a folder that has any content."""
+    if filesystem.file_size(spark, path) is not None:
+        return filesystem.read_text(spark, path, _START_BYTES)
+    parts = (name for name in filesystem.list_names(spark, path) if name.startswith("part-"))
+    starts = (filesystem.read_text(spark, f"{path}/{name}", _START_BYTES) for name in parts)
+    return next(filter(None, starts), "")
+
+
+def _texts(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     value = F.col("value")
     not_blank = value.startswith("{") | value.rlike(r"\S")
-    return spark.read.text(paths, wholetext=whole_files).where(not_blank)
+    return spark.read.text(path, wholetext=whole_files).where(not_blank)
 
 
 def _parsed() -> Column:

@@ -16,9 +16,10 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from rxlattice import schemas
 from rxlattice.functions.columns import named
 from rxlattice.functions.text import null_if_missing
-from rxlattice.operators.ordering import number_file_rows
+from rxlattice.operators.ordering import number_rows
+from rxlattice.scratch import materialize
 from rxlattice.sources import deliveries
-from rxlattice.sources.csv_files import read_csv
+from rxlattice.sources.checked_csv import read_checked_csv
 from rxlattice.sources.tables import empty_table
 
 logger = logging.getLogger(__name__)
@@ -33,17 +34,11 @@ class Source:
         path: a file, folder or pattern on any storage that Spark can reach.
         file_format: in any case, ``csv``, ``json`` (one array of objects per file), ``parquet``,
             or ``deliveries`` for a Parquet table of delivered files.
-        strict: reject a damaged CSV file as a whole, as is always done for JSON, instead of
-            keeping what can be read. Each file must then fit in the memory of a task.
-        multiline: CSV fields may hold line breaks. If none does, turn this off so that Spark can
-            split a large file between tasks.
     """
 
     name: str
     path: str
     file_format: str
-    strict: bool = False
-    multiline: bool = True
 
 
 def load_source(
@@ -105,11 +100,11 @@ def _read(
 ) -> DataFrame:
     file_format = source.file_format.lower()
     if file_format == "parquet":
-        return _by_line(spark.read.parquet(source.path))
-    if file_format == "csv" and not source.strict:
-        lines = read_csv(spark, source.path, schemas.RAW_ARTICLE, multiline=source.multiline)
-        return _by_line(lines)
-    if file_format in ("csv", "json"):
+        return _read_parquet(spark, source.path)
+    if file_format == "csv":
+        expected = schemas.PUBLICATION_FIELDS
+        return _by_line(read_checked_csv(spark, source.path, expected, skip_errors=skip_errors))
+    if file_format == "json":
         files = deliveries.list_deliveries(spark, source.path, file_format)
     elif file_format == "deliveries":
         files = spark.read.schema(schemas.TABLES["pubmed_files"]).parquet(source.path)
@@ -121,12 +116,25 @@ def _read(
     return scan(files).withColumnRenamed("file_no", "origin_no")
 
 
-def _by_line(scan: DataFrame) -> DataFrame:
-    rows = scan if schemas.LINE_NO in scan.columns else number_file_rows(scan, schemas.LINE_NO)
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    scan = spark.read.parquet(path)
+    if schemas.LINE_NO in scan.columns:
+        return _by_line(scan)
+    place = {"origin": F.col("_metadata.file_path"), "record_no": F.col("_metadata.row_index") + 1}
+    rows = scan.withColumns(place).drop("origin_no")
+    files = number_rows(materialize(rows.select("origin").distinct()), "origin_no", ["origin"])
+    return _as_records(rows.join(files, "origin"), F.col("origin_no"), F.col("record_no"))
+
+
+def _by_line(rows: DataFrame) -> DataFrame:
+    return _as_records(rows, F.col(schemas.LINE_NO), F.lit(1))
+
+
+def _as_records(rows: DataFrame, origin_no: Column, record_no: Column) -> DataFrame:
     texts = flatten_to_text(rows)
     content = (name for name in texts.columns if name not in schemas.PROVENANCE)
     return texts.select(
-        F.col(schemas.LINE_NO).cast("bigint").alias("origin_no"),
-        F.lit(1).cast("bigint").alias("record_no"),
+        origin_no.cast("bigint").alias("origin_no"),
+        record_no.cast("bigint").alias("record_no"),
         *(null_if_missing(named(name)).alias(name) for name in content),
     )

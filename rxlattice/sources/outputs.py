@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,16 @@ def keeps_existing(spark: SparkSession, path: str, overwrite: bool) -> bool:
     return keep
 
 
+def check_is_no_input(spark: SparkSession, destination: str, inputs: Iterable[str]) -> None:
+    """Raise ``ValueError`` if an output would replace an input, or a file of an input folder."""
+    target = next(filesystem.real_paths(spark, destination))
+    is_file = filesystem.file_size(spark, destination) is not None
+    for pattern in inputs:
+        for path in filesystem.real_paths(spark, pattern):
+            if f"{path}/".startswith(f"{target}/") or (is_file and target.startswith(f"{path}/")):
+                raise ValueError(f"{destination} cannot be both an input and the output")
+
+
 def save_mode(spark: SparkSession, path: str) -> str:
     """The save mode for writing an output afresh, over a finished or half-written one.
 

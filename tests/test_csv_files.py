@@ -6,7 +6,9 @@ import random
 import pytest
 
 from rxlattice.queries.files import csv_write_modes
+from rxlattice.sources.checked_csv import read_checked_csv
 from rxlattice.sources.csv_files import read_csv, read_numbered_csv, write_csv
+from rxlattice.sources.documents import UnreadableFile, read_records
 from rxlattice.sources.tables import read_table
 from tests.support import rows, written_text
 
@@ -44,10 +46,30 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, configu
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     for name, numbers in {"a": range(1, 50), "b": range(50, 1500), "c": range(1500, 1600)}.items():
         (tmp_path / f"{name}.csv").write_text("n\n" + "\n".join(map(str, numbers)))
-    numbered = read_numbered_csv(spark, str(tmp_path), "n BIGINT", multiline=False)
+    numbered = read_numbered_csv(spark, str(tmp_path), "n BIGINT")
     assert rows(numbered) == [(n, n) for n in range(1, 1600)]
 
 
+def test_split_files_are_read_and_judged_like_whole_ones(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"})
+    draw, expected, n_rejected = random.Random(2), [], 0
+    fields = ["", "é", '5" disk', '"x"y', '"a,""\r\n,b"', '"\n\n"', '"' + "long\n" * 150 + '"']
+    for number in range(12):
+        lines = [",".join(draw.choices(fields, [9] * 6 + [1], k=2)) for _ in range(25)]
+        # Some files are damaged on purpose.
+        ending = {3: '1,"open' + "\nx" * 400, 5: '1,"\n",3', 7: "\udcff"}.get(number, " ")
+        text = "\r\n".join(["\ufeff" + "\n" * 40 * number, "a,b", *lines, ending])
+        content = text.encode("utf-8", "surrogateescape")
+        (tmp_path / f"{number:02}.csv").write_bytes(content)
+        try:
+            expected += [[text or None for _, text in row] for row in read_records(content, "csv")]
+        except UnreadableFile:
+            n_rejected += 1
+    table = read_checked_csv(spark, str(tmp_path), skip_errors=True)
+    assert rows(table) == [(n, *values) for n, values in enumerate(expected, start=1)]
+    assert n_rejected == 3 and table.rdd.getNumPartitions() > 24
+
+
 def test_a_finished_output_is_kept_with_a_warning(spark, frame, tmp_path, caplog):
     assert write_csv(frame("a STRING", [("old",)]), str(tmp_path))
     assert not write_csv(frame("a STRING", [("new",)]), str(tmp_path))

@@ -1,8 +1,12 @@
 """Parsing and merging delivered files. The damaged files are made up for these tests."""
 
+import json
+
 import pytest
 from pyspark.errors import AnalysisException
 
+from rxlattice import cli
+from rxlattice.functions.columns import MAX_COLUMNS
 from rxlattice.plans.ingest import read_merged, run_merge_job
 from rxlattice.sources import deliveries
 from rxlattice.sources.documents import UnreadableFile, read_records
@@ -60,14 +64,45 @@ def test_rejections(content, file_format, status):
     assert rejection.value.status == status
 
 
-def test_rare_further_columns_share_one_column(frame):
-    content = b'[{"id": 1, "a": "1", "b": "2"}, {"id": 2, "a": "3", "c": "4"}, {"id": 3}]'
-    wide = deliveries.scan_all_columns(frame(FILES, [(1, "k", "json", content)]), max_columns=1)
-    assert rows(wide, "id", "a", "other_fields") == [
-        ("1", "1", '[{"name":"b","value":"2"}]'),
-        ("2", "3", '[{"name":"c","value":"4"}]'),
-        ("3", None, None),
-    ]
+def test_numbers_keep_their_text_and_deep_nesting_is_flattened():
+    digits, arrays = "9" * 4400, "[" * 1100 + '1e999,true,{"a":null,"b":{}}' + "]" * 1100
+    objects = '{"k":' * 1100 + "0.10" + "}" * 1100
+    content = f'[{{"id": {digits}, "list": {arrays}, "k": {objects}}}]'
+    [record] = read_records(content.encode(), "json")
+    assert record == [("id", digits), ("list", arrays), (".".join("k" * 1101), "0.10")]
+
+
+def test_every_further_key_becomes_a_column(frame):
+    further = {f"key{n:03}": str(n) for n in range(250)}
+    content = json.dumps([further]).encode()
+    [row] = deliveries.scan_all_columns(frame(FILES, [(1, "k", "json", content)])).collect()
+    assert dict(list(row.asDict().items())[6:]) == further
+
+
+def test_more_columns_than_spark_can_hold_fail_the_merge(spark, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps([{n: 1 for n in range(MAX_COLUMNS + 1)}]))
+    with pytest.raises(OverflowError, match="column names"):
+        run_merge_job(spark, [Source("a", f"{tmp_path}/a.json", "json")], f"{tmp_path}/merged")
+
+
+def test_damaged_csv_files_are_logged_and_the_others_merged_by_name(spark, tmp_path, caplog):
+    header = b"id,title,date,journal\n"
+    damaged = {
+        "open.csv": (header + b'1,a,d,j\n2,"b,d,j\n3,c,d,j\n', "ends inside quotes"),
+        "wide.csv": (header + b"1,Aspirin, pain,1/1/2020,J\n", "more than the header's 4"),
+        "latin.csv": (header + b"1,caf\xe9,d,j\n", "can't decode"),
+        "json.csv": (b'[{"id": 1, "title": "t"},\n{"id": 2, "title": "t"}]', "names none"),
+    }
+    sound = {"a.csv": b'id,title\r\n1,"x\r\ny"\r\n', "b.csv": b"title,lang,id\nz,en,2"}
+    (tmp_path / "in").mkdir()
+    for name, content in (sound | {name: each[0] for name, each in damaged.items()}).items():
+        (tmp_path / "in" / name).write_bytes(content)
+
+    cli.main(["merge", "--sources", f"csv={tmp_path}/in", "--output", f"{tmp_path}/merged"])
+    merged = rows(read_merged(spark, f"{tmp_path}/merged"), "origin_no", "id", "title", "lang")
+    assert merged == [(1, "1", "x\r\ny", None), (2, "2", "z", "en")]
+    for name, (_, reason) in damaged.items():
+        assert any(name in message and reason in message for message in caplog.messages)
 
 
 @pytest.mark.parametrize("file_format, error", [("csv", AnalysisException), ("xml", ValueError)])
@@ -100,7 +135,7 @@ def test_merge_appends_uneven_sources_in_order(spark, frame, tmp_path):
     nested = frame("id INT, meta STRUCT<pages: INT, tags: ARRAY<INT>>", [(5, (7, [1, 2]))])
     nested.write.parquet(str(tmp_path / "n.parquet"))
     sources = [
-        Source(name, str(tmp_path / name), name.split(".")[1].upper(), strict=name == "ragged.csv")
+        Source(name, str(tmp_path / name), name.split(".")[1].upper())
         for name in [*texts, "absent.json", "n.parquet"]
     ]
 

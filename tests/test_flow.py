@@ -9,6 +9,7 @@ import pytest
 from rxlattice import cli
 from rxlattice.plans import flow
 from rxlattice.plans.flow import FlowInputs, run_flow
+from rxlattice.plans.graph_job import run_graph_job
 from rxlattice.sources.merging import Source
 from tests.support import expected_id, files_under, rows, written_text
 
@@ -87,6 +88,31 @@ def test_single_stages_from_the_command_line_with_names_as_patterns(spark, input
     assert graph_at(graph) == EXPECTED
 
 
+def test_date_options_reach_the_flow_and_a_damaged_source_is_skipped(spark, inputs, tmp_path):
+    (tmp_path / "damaged.csv").write_text('id,title,date,journal\n7,Etolan,1/1/2020,J\n8,"Etolan')
+    sources = [f"csv={tmp_path}/damaged.csv", f"csv={inputs.articles[0].path}"]
+    files = ["--drugs", inputs.drugs, "--trials", inputs.trials, "--articles", *sources]
+    cli.main(["flow", *files, "--day-first", "--output", f"{tmp_path}/out"])
+    _, articles, _ = graph_at(f"{tmp_path}/out/{flow.GRAPH}")[1]
+    assert [date for _, _, date, _ in articles] == ["2019-01-02", "2018-01-01"]
+
+
+@pytest.mark.parametrize("destination", ["drugs.csv", "sub/../drugs.csv/", "link", "."])
+def test_the_graph_is_never_written_over_an_input(spark, inputs, tmp_path, destination):
+    (tmp_path / "link").symlink_to(inputs.trials)
+    before, paths = files_under(tmp_path), (f"{tmp_path}/dr*.csv", inputs.trials, inputs.trials)
+    with pytest.raises(ValueError, match="both an input and the output"):
+        run_graph_job(spark, *paths, f"file://{tmp_path}/{destination}")
+    assert files_under(tmp_path) == before
+
+
+@pytest.mark.parametrize("write_stages", [False, True])
+def test_the_flow_refuses_an_input_inside_its_output(spark, inputs, tmp_path, write_stages):
+    inside = dataclasses.replace(inputs, drugs=f"{tmp_path}/{flow.GRAPH}/part-0.csv")
+    with pytest.raises(ValueError, match="both an input and the output"):
+        run_flow(spark, inside, str(tmp_path), write_stages=write_stages)
+
+
 def test_a_failed_run_resumes_after_its_finished_stages(spark, inputs, tmp_path, caplog):
     output = f"{tmp_path}/out"
     (tmp_path / "broken.csv").write_text("line_no,id,title,date,journal\nnot a number,1,t,d,j\n")
