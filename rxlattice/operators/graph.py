@@ -8,13 +8,15 @@ have no other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlattice.functions.columns import or_zero
-from rxlattice.operators.ordering import number_rows
+from rxlattice.operators.joins import lookup_stored
 from rxlattice.schemas import ARTICLES, LINE_NO, PUBLICATION_FIELDS, SOURCES, TRIALS
 from rxlattice.scratch import materialize
 
@@ -23,6 +25,8 @@ ENTRIES_PER_PART = 1000
 # Lists of more parts than this are put in order by several tasks.
 _PARTS_PER_TASK = 20
 
+_LIST = ["atccode", "source"]
+
 
 def build_graph(
     mentions: DataFrame,
@@ -30,27 +34,73 @@ def build_graph(
     order_by: Sequence[str] = (LINE_NO,),
     entries_per_part: int = ENTRIES_PER_PART,
 ) -> DataFrame:
-    """Nest mentions into lists ordered by ``order_by``. Codes without a mention are kept."""
-    edges = materialize(mentions.select("atccode", "source", *order_by, *PUBLICATION_FIELDS))
-    longest_in_one_task = _PARTS_PER_TASK * entries_per_part
-    entries = number_rows(edges, "position", order_by, ["atccode", "source"], longest_in_one_task)
+    """Nest mentions into lists ordered by ``order_by``. Codes without a mention are kept.
 
-    before = F.coalesce("position", F.lit(1)) - 1
+    Entries are shuffled once: by their code, or in a long list by ranges of their order.
+    """
+    item = F.struct(*order_by).alias("place"), F.struct(*PUBLICATION_FIELDS).alias("entry")
+    edges = materialize(mentions.select(*_LIST, F.struct(*item).alias("item")))
+    # At most two rows per code, and the dictionary does not grow with the titles.
+    list_name = F.concat_ws(":", "source", "atccode")
+    sizes = edges.groupBy(list_name).count()
+    long_lists = sizes.where(F.col("count") > _PARTS_PER_TASK * entries_per_part).collect()
+
+    later_parts = None
+    if long_lists:
+        is_long = list_name.isin([name for name, _ in long_lists])
+        pieces = _cut_long_lists(edges.where(is_long), entries_per_part)
+        openings = pieces.where("offset = 0").select(*_LIST, F.explode("items"))
+        edges = edges.where(~is_long).union(openings)
+        lists = (f"if(source = '{name}', items.entry, array()) AS {name}" for name in SOURCES)
+        later_parts = pieces.where("offset > 0").selectExpr("atccode", "offset", *lists)
+
+    before = F.row_number().over(Window.partitionBy(*_LIST).orderBy("item.place")) - 1
     parts = (
-        entries.unionByName(dictionary.select("atccode"), allowMissingColumns=True)
-        .groupBy("atccode", (before - before % entries_per_part).alias("offset"))
+        edges.unionByName(dictionary.select("atccode"), allowMissingColumns=True)
+        .repartition("atccode")
+        .withColumn("offset", F.floor(before / entries_per_part) * entries_per_part)
+        .groupBy("atccode", "offset")
         .agg(*(_ordered_list(source) for source in SOURCES))
     )
-    # One row per code: this window sorts the dictionary, which does not grow with the titles.
+    if later_parts is not None:
+        parts = parts.union(later_parts)
     place = F.row_number().over(Window.orderBy("drug_position")).cast("bigint")
-    codes = dictionary.select("atccode", place.alias("drug_position"))
-    return parts.join(codes, "atccode").select("atccode", "drug_position", "offset", *SOURCES)
+    codes = materialize(dictionary.select("atccode", place.alias("drug_position")))
+    placed = lookup_stored(parts, codes, "atccode")
+    return placed.select("atccode", "drug_position", "offset", *SOURCES)
 
 
 def _ordered_list(source: str) -> Column:
-    entry = F.struct("position", F.struct(*PUBLICATION_FIELDS).alias("entry"))
-    entries = F.collect_list(F.when(F.col("source") == source, entry))
-    return F.sort_array(entries)["entry"].alias(source)
+    items = F.collect_list(F.when(F.col("source") == source, F.col("item")))
+    return F.sort_array(items)["entry"].alias(source)
+
+
+def _cut_long_lists(edges: DataFrame, size: int) -> DataFrame:
+    """``(atccode, source, offset, items)``, cut within sorted slices and placed by their counts."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_before = 0
+        for batch in batches:
+            opens = np.arange(len(batch)) % size == 0
+            for key in (batch[name].to_numpy(False) for name in _LIST):
+                opens[1:] |= key[1:] != key[:-1]
+            starts = np.flatnonzero(opens)
+            items = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["item"])
+            pieces = batch.drop_columns("item").take(starts).append_column("items", items)
+            yield pieces.append_column("serial", pa.array(starts + n_before))
+            n_before += len(batch)
+
+    order = [*_LIST, "item.place"]
+    sliced = edges.repartitionByRange(*order).sortWithinPartitions(*order)
+    sliced = sliced.select(*_LIST, F.spark_partition_id().alias("slice"), "item")
+    layout = sliced.selectExpr(*_LIST, "slice", "array(item) AS items", "0L AS serial").schema
+    pieces = materialize(sliced.mapInArrow(cut, layout.toNullable()))
+
+    n_items = F.sum(F.size("items"))
+    earlier = F.sum(n_items).over(Window.partitionBy(*_LIST).orderBy("slice")) - n_items
+    shifts = pieces.groupBy(*_LIST, "slice").agg((earlier - F.min("serial")).alias("shift"))
+    shifted = lookup_stored(pieces, materialize(shifts), [*_LIST, "slice"])
+    return shifted.selectExpr(*_LIST, "serial + shift AS offset", "items")
 
 
 def graph_edges(graph: DataFrame, keep_empty_lists: bool = False) -> DataFrame:
