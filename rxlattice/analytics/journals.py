@@ -6,7 +6,9 @@ are compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rxlattice.functions.columns import counts_by_source, source_rank
@@ -60,22 +62,28 @@ def top_journal(mentions: DataFrame) -> DataFrame:
 
 
 def widest_drug_journal(
-    mentions: DataFrame, codes: DataFrame, list_order: str = "line_no"
+    mentions: DataFrame,
+    codes: DataFrame,
+    list_order: str = "line_no",
+    mentions_of: Callable[[Row], DataFrame] | None = None,
 ) -> DataFrame:
     """For the drug found in the most journals, the journal of its most repeated mention.
 
     A mention repeats only if id, title, date and journal all do, so this need not be the drug's
     commonest journal. Ties go to the drug with the smaller ``drug_position`` in ``codes``, and
     to the mention that comes first: articles before trials, then by ``list_order``.
+    ``mentions_of`` may give a cheaper way to the mentions of one row of ``codes``.
     """
     widest = (
         mentions.groupBy("atccode")
         .agg(F.count_distinct("journal").alias("n_journals"))
-        .join(codes.select("atccode", "drug_position"), "atccode")
+        .join(codes, "atccode")
         .orderBy(F.desc("n_journals"), "drug_position")
         .first()
     )
     code, n_journals = (widest.atccode, widest.n_journals) if widest else (None, 0)
+    if widest and mentions_of:
+        mentions = mentions_of(widest)
     place = F.struct(source_rank(), list_order)
     return (
         mentions.where(F.col("atccode") == code)

@@ -28,7 +28,7 @@ from rxlattice.functions.text import (
 )
 from rxlattice.operators.cleaning import clean_text_columns, fill_missing_ids, normalize_dates
 from rxlattice.operators.components import connected_components
-from rxlattice.operators.joins import lookup
+from rxlattice.operators.joins import join_salted, lookup
 from rxlattice.operators.similarity_join import jaccard_join
 from rxlattice.schemas import ARTICLES, PUBLICATION_FIELDS, TRIALS
 from rxlattice.scratch import materialize
@@ -231,15 +231,15 @@ def identity_groups(publications: DataFrame) -> DataFrame:
     )
     edges = lookup(dated, shared_titles, "title").selectExpr("node AS a", "hub AS b")
 
-    grouped = rows.join(connected_components(edges), "node", "left").select(
-        "source", "line_no", F.coalesce("component", "node").alias("group")
-    )
+    placed = join_salted(rows.drop("title"), connected_components(edges), "node", "left")
+    group = F.coalesce("component", "node").alias("group")
+    grouped = materialize(placed.select("source", "line_no", group))
     groups = (
         grouped.groupBy("group")
         .agg(F.min("line_no").alias("first_line"), F.count("*").alias("size"))
         .where("size > 1")
     )
-    return lookup(grouped, groups, "group", "left").selectExpr(
+    return join_salted(grouped, groups, "group", "left").selectExpr(
         "source",
         "line_no",
         "coalesce(first_line, line_no) AS group_line_no",

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from rxlattice.functions.columns import or_zero
 from rxlattice.functions.text import words
-from rxlattice.operators.mentions import find_named_mentions
+from rxlattice.operators.joins import join_salted
+from rxlattice.operators.mentions import with_named_mentions
 from rxlattice.scratch import materialize
 
 # Each word is treated as if also seen this often, spread over the groups by their sizes.
@@ -50,7 +51,7 @@ def classify_titles(publications: DataFrame, dictionary: DataFrame, before: dt.d
     )
     title_words = unseen.select(*keys, F.explode_outer("words").alias("word"))
     return (
-        title_words.join(materialize(model), "word", "left")
+        join_salted(title_words, materialize(model), "word", "left")
         .groupBy(keys)
         .agg(F.array_max(F.array(*scores))["group"].alias("predicted_group"))
     )
@@ -58,21 +59,19 @@ def classify_titles(publications: DataFrame, dictionary: DataFrame, before: dt.d
 
 def _labelled_titles(publications: DataFrame, dictionary: DataFrame, before: dt.date) -> DataFrame:
     group = F.substring("atccode", 1, 1)
-    by_length = F.collect_set(F.struct(F.length("name"), "name"))
-    matches = (
-        find_named_mentions(publications, dictionary)
-        .groupBy("source", "line_no")
+    by_length = F.collect_set(F.when(F.isnotnull("name"), F.struct(F.length("name"), "name")))
+    titles = (
+        with_named_mentions(publications, dictionary)
+        .groupBy("source", "line_no", "title", "received_at")
         .agg(
             F.when(F.min(group) == F.max(group), F.min(group)).alias("known_group"),
             F.sort_array(by_length, asc=False)["name"].alias("names"),
         )
     )
     blanked = F.aggregate(
-        F.coalesce("names", F.array()),
-        F.lower("title"),
-        lambda title, name: F.replace(title, name, F.lit(" ")),
+        "names", F.lower("title"), lambda title, name: F.replace(title, name, F.lit(" "))
     )
     trains = F.col("known_group").isNotNull() & (F.to_date("received_at") < before)
-    return publications.join(matches, ["source", "line_no"], "left").select(
+    return titles.select(
         "source", "line_no", "known_group", words(blanked).alias("words"), trains.alias("trains")
     )

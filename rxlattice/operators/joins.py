@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from rxlattice.scratch import materialize
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 10 * 2**20
 
+_MIN_HOT_ROWS = 1000
+
 
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | list[str] | Column, how: str = "inner"
@@ -41,6 +45,37 @@ def lookup_stored(
     return rows.join(F.broadcast(stored), on, how)
 
 
+def join_salted(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join on ``key`` that spreads hot keys itself, in any session.
+
+    Keys that hold over half of a task's fair share are found by a count, so each side is read
+    twice. Their rows are dealt out to several tasks and their partners copied to each. An inner
+    join does so for the hot keys of both sides. The key must have the same type on both.
+    """
+    sides, salts = [rows, others], []
+    hot_keys = [_hot_keys(side, key) for side in (sides if how == "inner" else sides[:1])]
+    for own, (hashes, n_salts) in enumerate(hot_keys):
+        if hashes:
+            salt, is_hot = f"_salt_{own}", F.xxhash64(key).isin(hashes)
+            dealt = F.when(is_hot, F.pmod(F.hash("*"), n_salts)).otherwise(0)
+            copies = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+            sides[own] = sides[own].select("*", dealt.alias(salt))
+            sides[1 - own] = sides[1 - own].withColumn(salt, F.explode(copies))
+            salts.append(salt)
+    return sides[0].join(sides[1], [key, *salts], how).drop(*salts)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> tuple[list[int], int]:
+    """The hashes of the hot keys, of which there are at most two per task, and how many salts."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+    largest = counts.where(F.col("count") >= _MIN_HOT_ROWS).orderBy(F.desc("count"))
+    counts = dict(largest.take(2 * n_tasks + 1))
+    fair_share = counts.pop(None, 1) / n_tasks
+    hot = [key_hash for key_hash, count in counts.items() if count > fair_share / 2]
+    return hot, math.ceil(4 * max(counts.values(), default=0) / fair_share)
+
+
 def lookup_from_stream(
     stream: DataFrame,
     per_key: DataFrame,

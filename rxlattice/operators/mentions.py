@@ -7,7 +7,7 @@ that all reports on the graph read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rxlattice.functions.text import LETTER, contains_whole_word, words
@@ -22,12 +22,20 @@ def find_mentions(publications: DataFrame, dictionary: DataFrame) -> DataFrame:
 
     The name is literal text and may lie inside a longer word. Works on streams too.
     """
-    return find_named_mentions(publications, dictionary).drop("name")
+    names = search_names(dictionary)
+    return join_contained(publications, F.lower("title"), names, "name").drop("name")
 
 
-def find_named_mentions(publications: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Like :func:`find_mentions`, with the lower-cased ``name`` that was found."""
-    return join_contained(publications, F.lower("title"), search_names(dictionary), "name")
+def find_mentions_of(publications: DataFrame, entry: Row) -> DataFrame:
+    """Like :func:`find_mentions` for a single row of the dictionary, which needs no index."""
+    found = publications.where(F.lower("title").contains(F.lower(F.lit(entry.drug))))
+    return found.withColumn("atccode", F.lit(entry.atccode))
+
+
+def with_named_mentions(publications: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Every publication once with a null code, and its mentions with the lower-cased ``name``."""
+    names = search_names(dictionary)
+    return join_contained(publications, F.lower("title"), names, "name", with_bare_rows=True)
 
 
 def find_whole_word_mentions(publications: DataFrame, dictionary: DataFrame) -> DataFrame:

@@ -40,12 +40,14 @@ def join_contained(
     term: str,
     max_index_bytes: int = MAX_INDEX_BYTES,
     accept: Callable[[Column, Column], Column] | None = None,
+    with_bare_rows: bool = False,
 ) -> DataFrame:
     """One row for each row of ``texts`` and each row of ``terms`` whose term it contains.
 
     The comparison is literal and exact. A term that occurs twice still gives one row, and null
     or empty terms match nothing. The result has the columns of both sides; ``texts`` may be a
     stream. ``accept`` is a further test on text and term, run only on pairs that match.
+    ``with_bare_rows`` also gives every text once with a null term, in the same pass.
 
     The terms are measured first. If their index would exceed ``max_index_bytes``, it is
     broadcast one shard at a time, with one pass over the texts for each.
@@ -64,6 +66,11 @@ def join_contained(
     condition = _is_first_occurrence(term)
     if accept:
         condition &= accept(F.col("_text"), F.col(term))
+    if with_bare_rows:
+        empty_gram = texts.sparkSession.range(1).selectExpr("xxhash64(0, X'') AS _gram")
+        index = index.unionByName(empty_gram, allowMissingColumns=True)
+        condition |= F.isnull(term)
+    condition = F.expr("_sample = _gram") & condition
 
     def probe(part: DataFrame) -> DataFrame:
         return samples.join(F.broadcast(part), condition).drop(*_WORK_COLUMNS)
@@ -101,7 +108,7 @@ def _is_first_occurrence(term: str) -> Column:
     """Accepting only a term's first occurrence spares a shuffle to remove repeats."""
     return F.expr(
         f"""
-        _sample = _gram AND if(
+        if(
             _width = 0,
             contains(_text, `{term}`),
             substring(_bytes, _at - _offset + 1, octet_length(`{term}`)) = binary(`{term}`)

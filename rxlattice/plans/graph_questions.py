@@ -17,7 +17,7 @@ def top_journal(spark: SparkSession, graph_path: str) -> DataFrame:
 def widest_drug_journal(spark: SparkSession, graph_path: str) -> DataFrame:
     """The journal of the most repeated mention of the drug that is found in the most journals."""
     graph = read_graph(spark, graph_path)
-    codes = graph.where("offset = 0")
+    codes = graph.where("offset = 0").select("atccode", "drug_position")
     return journals.widest_drug_journal(graph_edges(graph), codes, list_order="position")
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlattice.analytics import journals, network, sketches, trends
+from rxlattice.operators.mentions import find_mentions_of
 from rxlattice.queries.inputs import Inputs
 from rxlattice.schemas import ARTICLES
 from rxlattice.scratch import materialize, scratch_folder
@@ -31,7 +34,8 @@ def top_journal(spark: SparkSession, data_dir: str) -> DataFrame:
 def widest_drug_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journal of the most repeated mention of the drug that is found in the most journals."""
     inputs = Inputs(spark, data_dir)
-    return journals.widest_drug_journal(inputs.mentions(), inputs.dictionary())
+    of_one = partial(find_mentions_of, inputs.publications())
+    return journals.widest_drug_journal(inputs.mentions(), inputs.dictionary(), mentions_of=of_one)
 
 
 def shared_journals(spark: SparkSession, data_dir: str) -> DataFrame:
