@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxlattice.operators.joins import lookup
+from rxlattice.operators.joins import lookup, lookup_stored
 from rxlattice.operators.ordering import top_per_group
 from rxlattice.scratch import materialize
 
@@ -92,8 +92,15 @@ def frequent_pairs(
     """``(a, b, n, lift)`` for the pairs of items that at least ``min_groups`` groups hold.
 
     ``members`` has the non-null columns ``group`` and ``item``, and may repeat rows. The counts
-    are exact, and neither the number of items nor the size of a group is limited.
+    are exact, and neither the number of items nor the size of a group is limited. Items are
+    counted first, since one in fewer than ``min_groups`` groups can be in no such pair.
     """
+    members = materialize(members.select("group", "item").distinct())
+    n_groups = members.select("group").distinct().count()
+    counts = members.groupBy("item").agg(F.count("*").alias("n"))
+    item_counts = materialize(counts.where(F.col("n") >= min_groups))
+    members = materialize(lookup_stored(members, item_counts, "item", "left_semi"))
+
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     large_groups = materialize(sizes.where(F.col("size") > max_gathered))
     small_sets = materialize(
@@ -103,17 +110,12 @@ def frequent_pairs(
         .select("items", F.lit(1).alias("weight"))
     )
     # With unlimited items the matrices would be huge and nearly empty, so none are used.
-    pairs, item_counts = count_pairs(small_sets, max_listed=max_gathered), count_items(small_sets)
-
-    n_large = large_groups.count()
-    if n_large:
-        in_large = materialize(members.join(large_groups, "group").distinct())
+    pairs = count_pairs(small_sets, max_listed=max_gathered)
+    if not large_groups.isEmpty():
+        in_large = materialize(members.join(large_groups, "group"))
         pairs = _add_large_groups(pairs, in_large, min_groups, max_gathered)
-        singles = in_large.select(F.array("item").alias("items"), F.lit(1).alias("weight"))
-        item_counts = count_items(small_sets.union(singles))
 
-    n_groups = float(small_sets.count() + n_large)
-    lift = F.col("n") * n_groups / (F.col("n_a").cast("double") * F.col("n_b"))
+    lift = F.col("n") * float(n_groups) / (F.col("n_a").cast("double") * F.col("n_b"))
     frequent = with_item_counts(pairs.where(F.col("n") >= min_groups), item_counts)
     return frequent.select("a", "b", "n", lift.alias("lift"))
 

@@ -1,4 +1,4 @@
-"""Exact join of word sets that are nearly the same, by Jaccard similarity.
+"""Join of word sets that are nearly the same, by Jaccard similarity.
 
 Words are ordered from rare to common. Two sets that reach the threshold can each miss only a few
 of the other's words, so their first shared words lie within a short prefix of both. A set is
@@ -6,22 +6,31 @@ signed with every combination of a few prefix words, and only sets with a common
 compared. Combinations stay selective where single words do not, as in titles written from
 templates. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), and
 Wang et al., "Local Similarity Search for Unstructured Text" (2016).
+
+That is exact, but long sets have too many combinations. They are signed with MinHash bands
+instead, which miss a pair at the threshold once in 100,000 times. All candidates are verified.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.functions.identifiers import fingerprint
+from rxlattice.operators.joins import join_salted
 from rxlattice.scratch import materialize
 
-# Words per signature for sets up to each size, chosen to keep the combinations few. Larger sets
-# are signed with single words.
+# Words per signature for left sets up to each size, chosen to keep the combinations few.
 _SIGNATURE_WORDS = ((29, 3), (54, 2))
 _LONGEST_SIGNATURE = max(length for _, length in _SIGNATURE_WORDS)
+_LARGEST_SHORT_SET = max(size for size, _ in _SIGNATURE_WORDS)
+
+# How often a pair at the threshold shares a given band, and how often it shares none.
+_BAND_CHANCE = 0.2
+_MISS_CHANCE = 1e-5
 
 # No more words than this get a frequency, which is broadcast; all others count as rare.
 _MAX_COMMON_WORDS = 1_000_000
@@ -47,20 +56,19 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         .distinct()
         .withColumn("set_no", F.monotonically_increasing_id())
     )
-    prefixes = materialize(_rarest_words(sets, share))
+    candidates = _short_candidates(sets, share).union(_long_candidates(sets, share))
 
     n_shared = F.size(F.array_intersect("left_words", "right_words"))
     similarity = n_shared / (F.size("left_words") + F.size("right_words") - n_shared)
     left_sets, right_sets = _by_side(sets, "set_no", "set", "words")
-    similar = (
-        _candidates(prefixes, share)
-        .join(left_sets, "left_set_no")
+    similar = materialize(
+        candidates.join(left_sets, "left_set_no")
         .join(right_sets, "right_set_no")
         .select("left_set", "right_set", similarity.alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
     left_rows, right_rows = _by_side(rows, "set", "id")
-    linked = similar.join(left_rows, "left_set").join(right_rows, "right_set")
+    linked = join_salted(join_salted(left_rows, similar, "left_set"), right_rows, "right_set")
     return linked.select("left_id", "right_id", "similarity")
 
 
@@ -81,7 +89,7 @@ def _at_least(share: Fraction, size: Column) -> Column:
 
 def _signature_length(left_size: Column, share: Fraction) -> Column:
     by_size = (F.when(left_size <= size, length) for size, length in _SIGNATURE_WORDS)
-    return F.least(F.coalesce(*by_size, F.lit(1)), _at_least(share, left_size))
+    return F.least(F.coalesce(*by_size), _at_least(share, left_size))
 
 
 def _rarest_words(sets: DataFrame, share: Fraction) -> DataFrame:
@@ -108,7 +116,7 @@ def _signatures(prefixes: DataFrame, share: Fraction) -> DataFrame:
     # The left set's size decides the length, so a right set signs for every size it could match.
     largest_partner = F.floor(size.cast("bigint") * share.denominator / share.numerator).cast("int")
     left_sizes = F.when(F.col("is_left"), F.array(size)).otherwise(
-        F.sequence(_at_least(share, size), largest_partner)
+        F.sequence(_at_least(share, size), F.least(largest_partner, F.lit(_LARGEST_SHORT_SET)))
     )
     lengths = F.array_distinct(F.transform(left_sizes, lambda n: _signature_length(n, share)))
     signed = prefixes.select(
@@ -127,8 +135,10 @@ def _signatures(prefixes: DataFrame, share: Fraction) -> DataFrame:
     return signed
 
 
-def _candidates(prefixes: DataFrame, share: Fraction) -> DataFrame:
-    """Pairs of sets that share a signature and have enough words left to reach the threshold."""
+def _short_candidates(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Pairs with a short left set that share a signature and can still reach the threshold."""
+    largest = F.when(F.col("is_left"), _LARGEST_SHORT_SET).otherwise(_LARGEST_SHORT_SET // share)
+    prefixes = materialize(_rarest_words(sets.where(F.size("words") <= largest), share))
     # The smaller set of a pair may skip fewer words. Lanes keep two signatures from meeting
     # when both skipped more than that; those are the ones made of the commonest words.
     size = F.col("size")
@@ -138,9 +148,31 @@ def _candidates(prefixes: DataFrame, share: Fraction) -> DataFrame:
     )
     signed = _signatures(prefixes, share).withColumn("lane", F.explode(lanes))
     keyed = signed.withColumn("key", F.xxhash64("signature", "lane"))
-    left, right = _by_side(keyed, "key", "set_no", "size", "skipped")
 
     most_shared = F.expr("least(left_size - left_skipped, right_size - right_skipped)")
     needed = _at_least(share / (1 + share), F.col("left_size") + F.col("right_size"))
-    met = left.join(right, (F.col("left_key") == F.col("right_key")) & (most_shared >= needed))
+    met = _meetings(keyed, "size", "skipped").where(most_shared >= needed)
     return met.select("left_set_no", "right_set_no").distinct()
+
+
+def _long_candidates(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Pairs with a long left set that agree on all the minimum hashes of some band."""
+    agreement = min(float(share), 0.9)
+    n_hashes = math.ceil(math.log(_BAND_CHANCE) / math.log(agreement)) - 1 or 1
+    n_bands = math.ceil(math.log(_MISS_CHANCE) / math.log1p(-(agreement**n_hashes)))
+    minima = (f"array_min(transform(words, w -> xxhash64(w, band, {n})))" for n in range(n_hashes))
+
+    size = _LARGEST_SHORT_SET + 1
+    smallest = F.when(F.col("is_left"), size).otherwise(math.ceil(size * share))
+    keyed = materialize(
+        sets.where(F.size("words") >= smallest)
+        .selectExpr("*", f"explode(sequence(1, {n_bands})) AS band")
+        .selectExpr("is_left", "set_no", f"xxhash64({', '.join(minima)}) AS key")
+    )
+    return _meetings(keyed).select("left_set_no", "right_set_no").distinct()
+
+
+def _meetings(keyed: DataFrame, *columns: str) -> DataFrame:
+    """The left and right sets that have a ``key`` in common."""
+    left, right = _by_side(keyed, "key", "set_no", *columns)
+    return join_salted(left, right.withColumnRenamed("right_key", "left_key"), "left_key")

@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
+from rxlattice.operators import similarity_join
 from rxlattice.operators.nearest_sets import nearest_sets
 from rxlattice.operators.pairs import count_pairs, frequent_pairs
 from rxlattice.operators.similarity_join import jaccard_join
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, column, rows
 
 
 def jaccard(a, b):
@@ -51,6 +53,30 @@ def test_giant_groups_are_counted_without_listing_their_pairs(spark, frame):
     assert rows(frequent_pairs(members, 3), "a", "b", "n") == [(5, 77, 3)]
 
 
+def test_rare_items_are_never_paired_but_their_groups_count(spark, frame, monkeypatch):
+    paired = []
+
+    def recording(sets, **options):
+        paired.extend(column(sets, "items"))
+        return count_pairs(sets, **options)
+
+    monkeypatch.setattr("rxlattice.operators.pairs.count_pairs", recording)
+    sold_once = spark.range(25_600).selectExpr("id % 100 AS group", "id AS item")
+    regulars = frame("group BIGINT, item BIGINT", [(n, -item) for n in range(4) for item in (1, 2)])
+    assert rows(frequent_pairs(sold_once.union(regulars), 3)) == [(-2, -1, 4, 25.0)]
+    assert paired == [[-2, -1]] * 4
+
+
+@pytest.mark.parametrize("n", [250, 1000])
+def test_candidates_among_long_sets_grow_only_with_the_matches(frame, n):
+    draw, vocabulary = random.Random(5), [f"w{n}" for n in range(2000)]
+    sets = [draw.sample(vocabulary, 60) for _ in range(n)]
+    sides = [(left, i, words[left:]) for left in (False, True) for i, words in enumerate(sets)]
+    table = frame("is_left BOOLEAN, set_no INT, words ARRAY<STRING>", sides)
+    candidates = similarity_join._long_candidates(table, Fraction(4, 5))
+    assert rows(candidates) == [(i, i) for i in range(n)]
+
+
 @pytest.mark.parametrize("sets_per_tile", [1000, 16])
 def test_nearest_sets_are_exact_with_copies_and_ties(frame, sets_per_tile):
     draw = random.Random(3)
