@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rxlattice.analytics.sales import DateRange, revenue_every_day
+from rxlattice.analytics.sales import DateRange
+from rxlattice.functions.columns import or_zero
+from rxlattice.functions.money import line_amount
 from rxlattice.scratch import materialize
 
 _YEAR_DAYS = 365
@@ -19,48 +22,59 @@ _FACTOR_SMOOTHING = 10
 _GROWTH_LIMITS = (0.8, 1.25)
 
 
-def forecast_daily_sales(lines: DataFrame, period: DateRange, history_years: int = 3) -> DataFrame:
-    """Each day of ``period`` with its actual ``ventes`` and a ``forecast`` from earlier sales."""
-    start = period.first
-    past = DateRange(start - dt.timedelta(history_years * _YEAR_DAYS), start - dt.timedelta(1))
-    days = materialize(
-        revenue_every_day(lines, DateRange(past.first, period.last)).select(
+def forecast_daily_sales(
+    lines: DataFrame, period: DateRange, yearly_decay: float = 0.5
+) -> DataFrame:
+    """Each day of ``period`` with its actual ``ventes`` and a ``forecast`` from earlier sales.
+
+    All days from the first to the last earlier sale count. Years are counted back from that last
+    sale, and each weighs ``yearly_decay`` times as much as the next.
+    """
+    by_day = lines.where(F.col("date") <= period.last).groupBy("date")
+    sold = materialize(by_day.agg(F.sum(line_amount()).alias("ventes")))
+    earlier = sold.where((F.col("date") < period.first) & (F.col("ventes") != 0))
+    eve = period.first - dt.timedelta(1)
+    past = DateRange(*(day or eve for day in earlier.agg(F.min("date"), F.max("date")).first()))
+
+    def days_of(span: DateRange) -> DataFrame:
+        return span.calendar(lines.sparkSession).join(sold, "date", "left").select(
             "date",
-            F.col("ventes").cast("double"),
+            or_zero("ventes").cast("double").alias("ventes"),
             F.dayofweek("date").alias("weekday"),
             F.month("date").alias("month"),
-            F.floor(F.datediff("date", F.lit(start)) / _YEAR_DAYS).alias("year"),
+            F.ceil(F.datediff("date", F.lit(past.last)) / _YEAR_DAYS).alias("year"),
         )
-    )
-    first_sale = days.where(past.holds_date() & (F.col("ventes") != 0)).select(F.min("date"))
-    history = days.where(F.col("date").between(first_sale.first()[0], past.last))
+
+    history, future = days_of(past), days_of(period)
     years = history.groupBy("year").agg(
-        F.avg("ventes").alias("level"), F.count("*").alias("n_days")
+        F.avg("ventes").alias("level"), F.count_if(F.col("ventes") != 0).alias("n_days")
     )
-    level, growth = _level_and_growth(years)
+    level, growth = _level_and_growth(years.collect(), yearly_decay)
 
     relative = history.join(years, "year").withColumn("ratio", F.try_divide("ventes", "level"))
-    future = days.where(period.holds_date())
+    weight = F.pow(F.lit(yearly_decay), -F.col("year")) * F.col("n_days") / _YEAR_DAYS
+    seen, expected = F.sum(weight * F.col("ratio")), F.sum(weight)
+    factor = (seen + _FACTOR_SMOOTHING) / (expected + _FACTOR_SMOOTHING)
     for season in ("weekday", "month"):
-        factors = relative.groupBy(season).agg(_factor().alias(f"{season}_factor"))
+        factors = relative.groupBy(season).agg(factor.alias(f"{season}_factor"))
         future = future.join(factors, season, "left").fillna(1.0, [f"{season}_factor"])
 
-    trend = level * F.pow(F.lit(growth), F.col("year") + 1)
+    trend = level * F.pow(F.lit(growth), F.col("year"))
     forecast = trend * F.col("weekday_factor") * F.col("month_factor")
     return future.select("date", "ventes", forecast.alias("forecast"))
 
 
-def _level_and_growth(years: DataFrame) -> tuple[float, float]:
-    """The last year's mean day, and its ratio to the year before if that one is nearly whole."""
-    by_year = {row.year: row for row in years.collect()}
-    last, before = by_year.get(-1), by_year.get(-2)
-    if last is None:
-        return 0.0, 1.0
-    if before is None or before.level <= 0 or before.n_days < 0.9 * _YEAR_DAYS:
-        return last.level, 1.0
+def _level_and_growth(years: list[Row], decay: float) -> tuple[float, float]:
+    """The mean day as of the last year, and the ratio between consecutive years of business."""
+    weights = {row.year: row.n_days * decay**-row.year for row in years}
+    trading = {year: level for year, level, n in years if level > 0 and n > 0.7 * _YEAR_DAYS}
+    ratios = {year: trading[year] / trading[year - 1] for year in trading if year - 1 in trading}
     lowest, highest = _GROWTH_LIMITS
-    return last.level, min(max(last.level / before.level, lowest), highest)
+    growth = min(max(_mean(ratios, weights, default=1.0), lowest), highest)
+    levels = {row.year: row.level * growth**-row.year for row in years}
+    return _mean(levels, weights, default=0.0), growth
 
 
-def _factor() -> Column:
-    return (F.sum("ratio") + _FACTOR_SMOOTHING) / (F.count("ratio") + _FACTOR_SMOOTHING)
+def _mean(values: dict[int, float], weights: dict[int, float], default: float) -> float:
+    total = math.fsum(weights[year] for year in values)
+    return math.fsum(weights[year] * values[year] for year in values) / total if total else default

@@ -9,59 +9,71 @@ from pyspark.sql import functions as F
 
 from rxlattice.analytics.clients import purchases
 from rxlattice.analytics.trends import CODE_LEVELS
-from rxlattice.operators.joins import lookup
+from rxlattice.operators.joins import join_salted, lookup
 from rxlattice.operators.ordering import number_rows, top_per_group
-from rxlattice.operators.pairs import MAX_LISTED_ITEMS, count_pairs
-from rxlattice.operators.traversal import both_directions
-from rxlattice.scratch import materialize
+from rxlattice.scratch import materialize, working_tables
 
-# A product's basket partners are counted as if it had this many more, unknown ones.
-_PARTNER_SMOOTHING = 10
+# How much a client follows their own product groups, against what sells overall.
+_GROUP_WEIGHT = 0.5
 
 # How many times more a journal follows its own drug classes than what is mentioned overall.
 _CLASS_WEIGHT = 4
 
-# A journal's own mentions are weighed against this many that follow the overall shares.
-_JOURNAL_SMOOTHING = 3
+# A client's or journal's own history is weighed against this many events that show no preference.
+_SMOOTHING = 3
 
 _RANKS_PER_ROW = 1000
 
 
-def recommend_products(
-    lines: DataFrame, before: dt.date, k: int = 10, min_confidence: float = 0.02
-) -> DataFrame:
+def recommend_products(lines: DataFrame, before: dt.date, k: int = 10) -> DataFrame:
     """For each client, ``k`` products that they have not bought, learned from earlier purchases.
 
-    The model is a set of association rules: a product leads to another if that one makes up at
-    least ``min_confidence`` of its basket partners. A product's ``score`` is its mean confidence
-    from the client's products, plus its share of all purchases.
+    Products fall into the groups of :func:`product_groups`. A product's ``score`` is its group's
+    share of the client's products times its own share within the group, plus its share of all
+    purchases. Every purchase counts, and no pairs of products are listed.
     """
-    bought = purchases(lines).where(F.col("date") < before)
-    history = materialize(bought.selectExpr("client_id AS user", "prop_id AS item").distinct())
-    together = both_directions(materialize(count_pairs(_basket_portions(bought))))
-    partners = together.groupBy("a").agg(F.sum("n").alias("n_partners"))
-    confidence = F.col("n") / (F.col("n_partners") + _PARTNER_SMOOTHING)
-    rules = lookup(together, partners, "a").where(confidence >= min_confidence)
-
-    sizes = history.groupBy("user").count()
-    evidence = (
-        lookup(lookup(history, sizes, "user"), rules, F.col("item") == F.col("a"))
-        .select("user", "b", confidence / F.col("count"))
-        .toDF("user", "item", "score")
-    )
-    return top_unseen(history, evidence, k).toDF("client_id", "rank", "prop_id", "score")
-
-
-def _basket_portions(bought: DataFrame) -> DataFrame:
-    """Baskets as sets. A bulk order says little about each pair in it, so it counts as several."""
-    n_portions = F.ceil(F.count("*") / MAX_LISTED_ITEMS).alias("n_portions")
-    bulk = materialize(bought.groupBy("basket").agg(n_portions).where("n_portions > 1"))
-    return materialize(
-        bought.join(bulk, "basket", "left")
-        .groupBy("basket", F.pmod(F.xxhash64("basket", "prop_id"), "n_portions"))
-        .agg(F.sort_array(F.collect_set("prop_id")).alias("items"))
-        .select("items", F.lit(1).alias("weight"))
+    bought = purchases(lines).where(F.col("date") < before).withColumnRenamed("prop_id", "item")
+    groups = product_groups(bought.select(F.xxhash64("basket").alias("basket"), "item"))
+    pairs = bought.selectExpr("client_id AS user", "item").distinct()
+    grouped = join_salted(pairs, groups, "item", "left")
+    history = materialize(grouped.withColumn("group", F.coalesce("group", "item")))
+
+    buyers = materialize(history.groupBy("group", "item").count())
+    totals = buyers.groupBy("group").agg(F.sum("count").alias("total"))
+    ranked = number_rows(buyers, "place", [F.desc("count"), "item"], ["group"])
+    sizes = history.groupBy("user").agg((F.count("*") + _SMOOTHING).alias("size"))
+    seen = history.groupBy("user", "group").agg(F.count("*").alias("n_seen"))
+    interests, members = lookup(seen, sizes, "user"), lookup(ranked, totals, "group")
+    evidence = _leading_items(interests, members, k, "group").selectExpr(
+        "user", "item", f"{_GROUP_WEIGHT} * (n_seen / size) * (count / total) AS score"
     )
+    best = top_unseen(history.drop("group"), evidence, k)
+    return best.toDF("client_id", "rank", "prop_id", "score")
+
+
+def product_groups(contents: DataFrame, iterations: int = 6) -> DataFrame:
+    """``(item, group)`` by propagating labels along the edges ``(basket, item)``.
+
+    In each step every basket takes the group of one of its items, drawn so that baskets agree
+    where they can. Each item then joins the group that most exceeds chance among its baskets.
+    An item that never shares a basket gets no row.
+    """
+    with working_tables() as store:
+        mixed = contents.groupBy("basket").agg(F.expr("min(item) < max(item) AS mixed"))
+        edges = store(lookup(contents.distinct(), mixed.where("mixed"), "basket", "left_semi"))
+        n_edges = max(edges.count(), 1)
+        degrees = edges.groupBy("item").agg(F.count("*").alias("degree"))
+        items = store(degrees.withColumn("group", F.col("item")))
+        for step in range(iterations):
+            draw = F.xxhash64(F.lit(step), "group")
+            baskets = edges.join(items, "item").groupBy("basket")
+            chosen = baskets.agg(F.min_by("group", draw).alias("group"))
+            votes = lookup(edges, chosen, "basket").groupBy("item", "group").count()
+            shares = items.groupBy("group").agg((F.sum("degree") / n_edges).alias("share"))
+            weighed = lookup(votes, shares, "group").join(items.drop("group"), "item")
+            best = F.max_by("group", F.struct(F.expr("count - degree * share"), draw))
+            items = store(weighed.groupBy("item", "degree").agg(best.alias("group")))
+        return materialize(items.drop("degree"))
 
 
 def predict_journal_drugs(mentions: DataFrame, before: dt.date, k: int = 10) -> DataFrame:
@@ -81,7 +93,7 @@ def predict_journal_drugs(mentions: DataFrame, before: dt.date, k: int = 10) ->
 
     # Few rows go into this join and many come out, so Spark would give it too few tasks.
     n_tasks = mentions.sparkSession.sparkContext.defaultParallelism
-    interests = shares("user", "class", _JOURNAL_SMOOTHING).repartition(n_tasks, "class", "user")
+    interests = shares("user", "class", _SMOOTHING).repartition(n_tasks, "class", "user")
     evidence = interests.join(materialize(shares("class", "item")), "class").selectExpr(
         "user", "item", f"{_CLASS_WEIGHT} * class_share * item_share AS score"
     )
@@ -101,24 +113,31 @@ def top_unseen(history: DataFrame, evidence: DataFrame, k: int) -> DataFrame:
     shares = materialize(history.groupBy("item").agg(share))
     items = number_rows(shares, "place", [F.desc("share"), "item"])
 
-    # Places are listed in two steps, so that a user with a vast history makes no vast array.
-    places = (
-        history.groupBy("user")
-        .agg((F.count("*") + k).alias("depth"))
-        .selectExpr("*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW})) AS first")
-        .repartition("user", "first")
-        .selectExpr("user", f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, depth)))")
-        .toDF("user", "place")
-    )
-    popular = places.join(items, "place").select("user", "item", F.lit(0.0).alias("score"))
-    candidates = (
+    seen = history.groupBy("user").agg(F.count("*").alias("n_seen"))
+    popular = _leading_items(seen, items, k).select("user", "item", F.lit(0.0).alias("score"))
+    candidates = materialize(
         evidence.unionByName(popular)
         .unionByName(history, allowMissingColumns=True)
         .groupBy("user", "item")
         .agg(F.sum("score").alias("score"), F.some(F.isnull("score")).alias("seen"))
         .where("NOT seen")
-        .join(shares, "item")
-        .select("user", "item", (F.col("score") + F.col("share")).alias("score"))
     )
-    best = top_per_group(candidates, "user", [F.desc("score"), "item"], k)
+    scored = join_salted(candidates, shares, "item").withColumn("score", F.expr("score + share"))
+    best = top_per_group(scored, "user", [F.desc("score"), "item"], k)
     return best.select("user", "rank", "item", "score")
+
+
+def _leading_items(seen: DataFrame, ranked: DataFrame, k: int, *within: str) -> DataFrame:
+    """Join each user to the items whose ``place`` is at most their ``n_seen`` plus ``k``."""
+    # Places are listed in two steps, so that a user with a vast history makes no vast array.
+    last = f"least(first + {_RANKS_PER_ROW - 1}, n_seen + {k})"
+    places = (
+        seen.selectExpr("*", f"explode(sequence(1L, n_seen + {k}, {_RANKS_PER_ROW})) AS first")
+        .repartition("user", *within, "first")
+        .selectExpr("*", f"explode(sequence(first, {last})) AS place")
+    )
+    places, ranked = (
+        materialize(table.withColumn("place", F.struct(*within, "place")).drop(*within))
+        for table in (places, ranked)
+    )
+    return join_salted(places, ranked, "place")

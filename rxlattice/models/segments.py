@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 FEATURES = {"log_meuble": "ventes_meuble", "log_deco": "ventes_deco"}
 
 # Starting centres are chosen on a grid of this spacing. The logarithm of any amount is below 90,
@@ -41,6 +45,8 @@ def segment_clients(
         if moved.shape == centres.shape and np.allclose(moved, centres, rtol=0, atol=1e-6):
             break
         centres = moved
+    else:
+        logger.warning("The segments had not settled after %d iterations", max_iterations)
     return clients.withColumn("segment", _nearest(centres)["segment"])
 
 

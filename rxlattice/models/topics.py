@@ -2,61 +2,70 @@
 
 A single title is too short to show which words belong together, so the titles of each drug and
 of each journal are pooled into one document of word counts. The model is then fitted on one row
-per drug and journal, however many titles there are.
+per drug and journal, however many titles there are. Every word is hashed into that row, the stock
+words of titles with a small weight.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.functions.text import words
 from rxlattice.operators.joins import lookup
-from rxlattice.scratch import materialize
+from rxlattice.scratch import materialize, scratch_folder
+
+# What a word weighs if it is spread over the documents as evenly as chance would have it.
+_STOCK_WEIGHT = 0.01
+
+# A word is judged as if this many further pairs of its uses had met only by chance.
+_PAIR_SMOOTHING = 20
 
 
 def title_topics(
     publications: DataFrame,
     mentions: DataFrame,
     n_topics: int = 12,
-    vocabulary_size: int = 2000,
+    n_buckets: int = 2**15,
     n_top_words: int = 8,
     iterations: int = 12,
     seed: int = 0,
 ) -> DataFrame:
     """``(kind, name, topic, top_words, share)``: the mix of themes of each drug and journal.
 
-    The shares of a drug or journal add up to 1. They are even for one whose titles hold no
-    telling word, and there are no rows if no title does.
+    The shares of a drug or journal add up to 1; one whose titles hold no word has no rows.
     """
     title_words = F.explode(words(F.col("title"))).alias("word")
     by_journal = publications.select(F.lit("journal"), "journal", title_words)
     by_drug = mentions.select(F.lit("drug"), "atccode", title_words)
     uses = by_journal.union(by_drug).toDF("kind", "name", "word")
     counts = materialize(uses.groupBy(uses.columns).count())
-    terms = _telling_words(counts, vocabulary_size)
-    if not terms:
+    if counts.isEmpty():
         nothing = F.lit(0).alias("topic"), F.lit("").alias("top_words"), F.lit(0.0).alias("share")
-        return counts.select("kind", "name", *nothing).limit(0)
+        return counts.select("kind", "name", *nothing)
 
-    documents = materialize(_documents(counts, terms))
+    # Counts are damped, so that no one drug or journal rules the fit.
+    value = (F.log1p("count") * F.col("weight")).alias("value")
+    bucket = F.pmod(F.hash("word"), n_buckets).alias("bucket")
+    weighted = lookup(counts, _word_weights(counts), "word")
+    cells = materialize(weighted.select("kind", "name", "word", bucket, value))
+
+    documents = _documents(cells, n_buckets)
     lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = lda.fit(documents.where("has_words"))
-    described = sorted(model.describeTopics(n_top_words).collect())
-    labels = [", ".join(terms[index] for index in topic.termIndices) for topic in described]
+    model = lda.fit(documents)
+    topics = [topic.termIndices for topic in sorted(model.describeTopics(n_top_words).collect())]
 
-    even = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    mix = F.when(F.col("has_words"), vector_to_array(F.col("topicDistribution"))).otherwise(even)
+    mix = vector_to_array(F.col("topicDistribution"))
     shares = model.transform(documents).select("*", F.posexplode(mix).alias("topic", "share"))
-    top_words = F.lit(labels)[F.col("topic")].alias("top_words")
+    top_words = F.lit(_labels(topics, cells))[F.col("topic")].alias("top_words")
     return shares.select("kind", "name", "topic", top_words, "share")
 
 
-def _telling_words(counts: DataFrame, size: int) -> list[str]:
-    """The ``size`` commonest words among those that cluster in some documents.
+def _word_weights(counts: DataFrame) -> DataFrame:
+    """``(word, weight)``: up to 1 for a word that clusters in some documents.
 
     ``clustering`` compares how often two uses of a word fall in the same document with chance.
     It is about 1 for the stock phrases of titles, in whatever language.
@@ -64,30 +73,34 @@ def _telling_words(counts: DataFrame, size: int) -> list[str]:
     lengths = counts.groupBy("kind", "name").agg(F.sum("count").alias("length"))
     shares = lengths.withColumn("share", F.col("length") / counts.select(F.sum("count")).scalar())
     n = F.col("count").cast("double")
-    usage = (
-        lookup(counts, shares, ["kind", "name"])
-        .groupBy("word")
-        .agg(F.sum(n).alias("n"), F.sum(n * (n - 1) / F.col("share")).alias("meetings"))
-        .where("n >= 5")
-        .withColumn("clustering", F.expr("try_divide(meetings, n * (n - 1))"))
-    )
-    commonest = usage.where("clustering >= 2").orderBy(F.desc("n"), "word").take(size)
-    return [row.word for row in commonest]
+    meetings, pairs = F.sum(n * (n - 1) / F.col("share")), F.sum(n) * (F.sum(n) - 1)
+    clustering = (meetings + _PAIR_SMOOTHING) / (pairs + _PAIR_SMOOTHING)
+    weight = F.least(F.greatest(clustering - 1.5, F.lit(_STOCK_WEIGHT)), F.lit(1.0))
+    return lookup(counts, shares, ["kind", "name"]).groupBy("word").agg(weight.alias("weight"))
 
 
-def _documents(counts: DataFrame, terms: list[str]) -> DataFrame:
-    """One vector per document. Counts are damped, so that no one drug or journal rules the fit."""
-    damped = F.array_repeat("word", F.ceil(F.log1p("count")).cast("int"))
-    vocabulary = counts.sparkSession.range(1).select(
-        F.explode(F.split(F.lit(" ".join(terms)), " ")).alias("term")
-    )
-    bags = (
-        counts.join(F.broadcast(vocabulary), F.col("word") == F.col("term"), "left")
+def _documents(cells: DataFrame, n_buckets: int) -> DataFrame:
+    """One sparse vector per document, written in the layout in which Spark stores vectors."""
+    spark = cells.sparkSession
+    entries = F.sort_array(F.collect_list(F.struct("bucket", "value"))).alias("entries")
+    vector = f"struct(0Y type, {n_buckets} size, entries.bucket indices, entries.value values)"
+    documents = (
+        cells.groupBy("kind", "name", "bucket")
+        .agg(F.sum("value").alias("value"))
+        .repartition(spark.sparkContext.defaultParallelism, "name")
         .groupBy("kind", "name")
-        .agg(F.flatten(F.collect_list(F.when(F.col("term").isNotNull(), damped))).alias("bag"))
-        .repartition(counts.sparkSession.sparkContext.defaultParallelism, "name")
+        .agg(entries)
         .sortWithinPartitions("kind", "name")
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, "bag", "features")
-    has_words = (F.size("bag") > 0).alias("has_words")
-    return vectorizer.transform(bags).select("kind", "name", has_words, "features")
+    folder = scratch_folder(spark, "vectors")
+    documents.selectExpr("kind", "name", f"{vector} AS features").write.parquet(folder, "append")
+    schema = documents.select("kind", "name").schema.add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(folder)
+
+
+def _labels(topics: list[list[int]], cells: DataFrame) -> list[str]:
+    """Spell out the leading buckets of each topic, by the word that weighs most in each."""
+    leading = cells.where(F.col("bucket").isin([bucket for topic in topics for bucket in topic]))
+    totals = leading.groupBy("bucket", "word").agg(F.sum("value").alias("total"))
+    named = dict(totals.groupBy("bucket").agg(F.max(F.struct("total", "word"))["word"]).collect())
+    return [", ".join(named[bucket] for bucket in topic if bucket in named) for topic in topics]

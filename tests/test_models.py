@@ -1,5 +1,6 @@
 """Models against held-out data and simple baselines, and on degenerate input."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -12,13 +13,13 @@ from rxlattice.analytics.clients import purchases
 from rxlattice.analytics.sales import DateRange, daily_sales
 from rxlattice.models.forecast import forecast_daily_sales
 from rxlattice.models.product_types import infer_product_types
-from rxlattice.models.recommendation import top_unseen
+from rxlattice.models.recommendation import recommend_products, top_unseen
 from rxlattice.models.segments import segment_clients
 from rxlattice.models.title_groups import classify_titles
 from rxlattice.models.topics import title_topics
 from rxlattice.queries import predictions
 from rxlattice.queries.inputs import START_OF_2020, Inputs
-from tests.support import RESOLVED_DICTIONARY, assert_same_rows, rows
+from tests.support import RESOLVED_DICTIONARY, assert_same_rows, column, rows
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,18 @@ def test_product_recommendations_beat_best_sellers(spark, sample):
     )
 
 
+def test_every_purchase_of_a_bulk_basket_informs_the_recommendations(frame):
+    baskets = {0: range(100), **{client: [client] for client in range(1, 100)}}
+    lines = frame(
+        "date DATE, client_id INT, prop_id INT, prod_qty INT, received_at INT",
+        [(date(2019, 1, 1), client, item, 1, 0) for client in baskets for item in baskets[client]]
+        + [(date(2019, 1, 1), 100 + n, -1 - n // 2, 1, 0) for n in range(300)],
+    )
+    suggested = rows(recommend_products(lines, START_OF_2020, k=99), "client_id", "prop_id")
+    expected = {(client, item) for client in range(1, 100) for item in range(1, 100)}
+    assert expected - set(suggested) == {(client, client) for client in range(1, 100)}
+
+
 def test_predicted_journal_drugs_beat_the_most_mentioned(spark, sample):
     events = rows(sample.mentions().select("journal", "atccode", "date").dropna())
     suggested = rows(predictions.drug_journal_link_prediction(spark, sample.data_dir))
@@ -117,6 +130,15 @@ def test_topics_recover_planted_themes(frame):
         assert set(top_words.split(", ")) <= set(themes[int(name[1:]) % 3])
 
 
+def test_a_theme_of_words_beyond_the_commonest_thousands_is_found(frame):
+    endings = ["".join(letters) for letters in itertools.product("abcdefghijklm", repeat=3)]
+    common, rare = " ".join(endings), " ".join(f"rare{ending}" for ending in endings[:30])
+    records = [*(("C", f"C{n}", common) for n in range(4)), ("R", "R1", rare), ("R", "R2", rare)]
+    titles = frame("atccode STRING, journal STRING, title STRING", records * 3)
+    themes = title_topics(titles, titles, n_topics=4).where("name = 'R1'").orderBy(F.desc("share"))
+    assert set(themes.first().top_words.split(", ")) <= set(rare.split())
+
+
 def test_segments_are_tight_and_settled(spark, sample):
     clients = np.array(rows(predictions.client_segments(spark, sample.data_dir)))
     points, segment = clients[:, 1:3], clients[:, 3].astype(int)
@@ -147,6 +169,19 @@ def test_forecast_beats_the_mean_without_seeing_the_future(sample):
     assert [row[2] for row in rows(blind)] == pytest.approx(forecast, rel=1e-12)
 
 
+@pytest.mark.parametrize("year", [2016, 2018, 2019])
+def test_steady_sales_of_any_earlier_year_are_carried_forward(spark, year):
+    lines = DateRange.year(year).calendar(spark).selectExpr("date", "2.50 prod_price", "4 prod_qty")
+    forecast = column(forecast_daily_sales(lines, DateRange.year(2020)), "forecast")
+    assert forecast == pytest.approx([10.0] * 366)
+
+
+def test_segments_that_have_not_settled_are_reported(frame, caplog):
+    report = frame("client_id INT, ventes_meuble DOUBLE, ventes_deco DOUBLE", [(1, 1.0, 2.0)])
+    segment_clients(report, max_iterations=0)
+    assert "had not settled" in caplog.text
+
+
 def test_product_types_are_inferred_without_the_id_or_the_own_type(sample):
     lines, products = sample.lines(), sample.products()
     inferred = rows(infer_product_types(lines, products))
