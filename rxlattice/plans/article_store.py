@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxlattice import schemas
 from rxlattice.operators import revisions as rules
+from rxlattice.scratch import materialize
 from rxlattice.sources.keyed_table import KeyedTable
 
 _STATE = f"{schemas.PUBLICATION}, revised_at TIMESTAMP_NTZ, revision_no BIGINT, withdrawn BOOLEAN"
@@ -17,11 +18,12 @@ class ArticleStore:
     """One row per article id, with the revision that last decided it.
 
     A withdrawn article stays as a marker, so that an older correction arriving later cannot
-    bring it back. The order and repetition of merges therefore make no difference.
+    bring it back. The order and repetition of merges therefore make no difference. Ids are hashed
+    into ``n_buckets`` buckets, of which a merge reads and compacts only those that it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.states = KeyedTable(spark, f"{path}/articles", _STATE, ["id"])
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int = 16) -> None:
+        self.states = KeyedTable(spark, f"{path}/articles", _STATE, ["id"], n_buckets=n_buckets)
         self.quarantine = KeyedTable(spark, f"{path}/quarantine", _REJECTED, ["revision_no"])
 
     def initialize(self, articles: DataFrame) -> None:
@@ -32,8 +34,8 @@ class ArticleStore:
         """Apply the raw revisions that are later than what is stored; quarantine invalid ones."""
         self.quarantine.upsert(rules.invalid_revisions(revisions))
         order = F.struct(*rules.REVISION_ORDER)
-        stored = self.states.read().where("revision_no IS NOT NULL")
-        offered = rules.latest_states(rules.valid_revisions(revisions))
+        offered = materialize(rules.latest_states(rules.valid_revisions(revisions)))
+        stored = self.states.read_around(offered).where("revision_no IS NOT NULL")
         compared = offered.join(stored.select("id", order.alias("stored")), "id", "left")
         self.states.upsert(compared.where(F.col("stored").isNull() | (order > F.col("stored"))))
 

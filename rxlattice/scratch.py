@@ -9,7 +9,7 @@ from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlattice.session import configured
+from rxlattice.session import defaults
 from rxlattice.sources import filesystem
 
 Store = Callable[[DataFrame], DataFrame]
@@ -66,6 +66,6 @@ def _unused_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def _store(df: DataFrame, folder: str) -> DataFrame:
-    with configured(df.sparkSession, _RELEASE_SHUFFLES):
+    with defaults(df.sparkSession, _RELEASE_SHUFFLES):
         df.write.mode("append").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,15 +1,18 @@
 """Upserts and deletes on plain Parquet, for results that are kept current.
 
-Each write adds a numbered folder, holding either a snapshot of the table or only changed rows,
-and counts once Spark has marked that folder complete. So a write costs as much as its changes,
-and one that stops halfway leaves the table as it was. No folder is ever altered or removed.
+Each write adds a folder, holding either a snapshot or only changed rows, split into buckets by a
+hash of the key. It counts once its numbered entry is in ``log``; that entry names the folders
+which then make up each bucket. So a write costs as much as its changes, one that stops halfway
+leaves the table as it was, and past writes are never listed. No folder is ever altered or removed.
 A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,21 +24,25 @@ from rxlattice.functions.columns import all_of
 from rxlattice.sources import filesystem
 from rxlattice.sources.tables import empty_table
 
-_FOLDER_NAME = re.compile(r"(\d+)\.(snapshot|changes)(?:\.([\w-]+))?")
+_LABEL = re.compile(r"[\w-]+")
 
 
 class _Version(NamedTuple):
+    """A log entry: the folders that one write added, and those of every bucket after it."""
+
     number: int
-    is_snapshot: bool
     label: str | None
-    folder: str
+    written: list[str]
+    snapshots: list[str | None]
+    changes: list[list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per value of ``keys``; null is a key value like any other.
 
-    A new snapshot is written after ``max_change_sets`` upserts, so that reading stays cheap.
+    A bucket gets a new snapshot after ``max_change_sets`` upserts have touched it, so that reading
+    stays cheap. ``n_buckets`` counts only when the table is first written.
     """
 
     spark: SparkSession
@@ -43,33 +50,31 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     max_change_sets: int = 32
+    n_buckets: int = 1
 
     def read(self, as_of: str | None = None) -> DataFrame:
         """The current rows, or those right after the write labelled ``as_of``."""
-        snapshot, change_sets = self._current(as_of)
-        if not snapshot and not change_sets:
-            return empty_table(self.spark, self.schema)
-        if not snapshot:
-            return self._surviving_changes(change_sets)
-        rows = self.spark.read.schema(self.schema).parquet(snapshot.folder)
-        if not change_sets:
-            return rows
-        changes = self._read_changes(change_sets)
-        same_key = all_of(rows[key].eqNullSafe(changes[key]) for key in self.keys)
-        return rows.join(changes, same_key, "left_anti").union(self._surviving_changes(change_sets))
+        version = self._latest() if as_of is None else self._labelled(as_of)
+        return self._read_buckets(version, range(len(version.changes)))
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of only those buckets in which the keys of ``wanted`` lie."""
+        version = self._latest()
+        buckets = wanted.select(self._bucket(version)).distinct().collect()
+        return self._read_buckets(version, [bucket for bucket, in buckets])
 
     def changed_by(self, label: str) -> DataFrame:
         """The keys that the upsert with this label wrote or deleted."""
-        return self._read_changes([self._labelled(label)]).select(*self.keys)
+        return self._scan(self._labelled(label).written).select(*self.keys)
 
     def has(self, label: str) -> bool:
         """Whether a write with this label was completed."""
-        return any(v.label == label and self._is_complete(v) for v in self._versions())
+        return self._find(label) is not None
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        _, folder = self._next_folder("snapshot", label)
-        rows.select(self._columns()).write.parquet(folder)
+        version = self._latest()
+        self._write_snapshot(version, rows, range(len(version.changes)), label)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, delete_where: Column | None = None
@@ -78,62 +83,102 @@ class KeyedTable:
 
         Callers whose changes must count only once give a ``label`` and ask :meth:`has` first.
         """
-        number, folder = self._next_folder("changes", label)
+        version = self._latest()
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        marks = F.lit(number).cast("bigint").alias("_version"), deleted.alias("_deleted")
-        rows.select(*self._columns(), *marks).write.parquet(folder)
-        if len(self._current()[1]) >= self.max_change_sets:
-            self.replace(self.read())
-
-    def _columns(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-
-    def _read_changes(self, versions: Sequence[_Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _version BIGINT, _deleted BOOLEAN")
-        return reader.parquet(*(version.folder for version in versions))
-
-    def _surviving_changes(self, versions: Sequence[_Version]) -> DataFrame:
-        """Each key's newest change, unless it is a delete. No version holds a key twice."""
-        changes = self._read_changes(versions)
-        if len(versions) > 1:
-            newest = F.max("_version").over(Window.partitionBy(*self.keys))
-            changes = changes.withColumn("_newest", newest).where("_version = _newest")
-        return changes.where("NOT _deleted").drop("_version", "_deleted", "_newest")
-
-    def _versions(self) -> list[_Version]:
-        """Every write that was begun, the newest first."""
-        names = map(_FOLDER_NAME.fullmatch, filesystem.list_names(self.spark, self.path))
-        versions = (
-            _Version(int(name[1]), name[2] == "snapshot", name[3], f"{self.path}/{name[0]}")
-            for name in names
-            if name
-        )
-        return sorted(versions, reverse=True)
-
-    def _is_complete(self, version: _Version) -> bool:
-        return filesystem.is_finished(self.spark, version.folder)
+        number = F.lit(version.number + 1).cast("bigint")
+        marked = rows.select(*self._columns(), number.alias("_version"), deleted.alias("_deleted"))
+        written = self._write(version, marked, "changes")
+        for bucket, folder in written.items():
+            version.changes[bucket].append(folder)
+        version = self._commit(version, written, label)
+        if full := [n for n in written if len(version.changes[n]) >= self.max_change_sets]:
+            self._write_snapshot(version, self._read_buckets(version, full), full, None)
+
+    def _columns(self, names: Sequence[str] | None = None) -> list[Column]:
+        fields = StructType.fromDDL(self.schema)
+        return [F.col(name).cast(fields[name].dataType) for name in names or fields.names]
+
+    def _bucket(self, version: _Version) -> Column:
+        return F.pmod(F.xxhash64(*self._columns(self.keys)), len(version.changes))
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = f"{self.schema}, _version BIGINT, _deleted BOOLEAN"
+        if not folders:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _read_buckets(self, version: _Version, buckets: Sequence[int]) -> DataFrame:
+        """The snapshots' rows and each key's newest change. No write holds a key twice."""
+        rows = self._scan([version.snapshots[n] for n in buckets if version.snapshots[n]])
+        if folders := [folder for n in buckets for folder in version.changes[n]]:
+            changes = newest = self._scan(folders)
+            if any(len(version.changes[n]) > 1 for n in buckets):
+                last = F.max("_version").over(Window.partitionBy(*self.keys))
+                newest = changes.withColumn("_last", last).where("_version = _last").drop("_last")
+            same_key = all_of(rows[key].eqNullSafe(changes[key]) for key in self.keys)
+            rows = rows.join(changes, same_key, "left_anti").union(newest.where("NOT _deleted"))
+        return rows.drop("_version", "_deleted")
+
+    def _write_snapshot(
+        self, version: _Version, rows: DataFrame, buckets: Iterable[int], label: str | None
+    ) -> None:
+        written = self._write(version, rows.select(self._columns()), "snapshot")
+        for bucket in buckets:
+            version.snapshots[bucket], version.changes[bucket] = written.get(bucket), []
+        self._commit(version, written, label)
+
+    def _write(self, version: _Version, rows: DataFrame, kind: str) -> dict[int, str]:
+        """Write the rows for the next version, and give the folder of each bucket that has any."""
+        folder = f"{version.number + 1:08d}-{uuid.uuid4().hex[:8]}.{kind}"
+        rows = rows.withColumn("key_bucket", self._bucket(version))
+        if len(version.changes) > 1:
+            rows = rows.hint("rebalance", "key_bucket")
+        rows.write.partitionBy("key_bucket").parquet(f"{self.path}/{folder}")
+        names = filesystem.list_names(self.spark, f"{self.path}/{folder}")
+        return {int(name.split("=")[1]): f"{folder}/{name}" for name in names if "=" in name}
+
+    def _commit(self, version: _Version, written: dict[int, str], label: str | None) -> _Version:
+        number = version.number + 1
+        version = version._replace(number=number, label=label, written=list(written.values()))
+        if label is not None and str(number) not in self._attempts(label):
+            filesystem.publish_text(self.spark, f"{self.path}/labels/{label}/{number}", "")
+        filesystem.publish_text(self.spark, self._entry_path(number), json.dumps(version._asdict()))
+        return version
+
+    def _entry_path(self, number: int) -> str:
+        return f"{self.path}/log/{number:08d}.json"
+
+    def _is_logged(self, number: int) -> bool:
+        return filesystem.exists(self.spark, self._entry_path(number))
+
+    def _version(self, number: int) -> _Version:
+        if number == 0:
+            no_changes = [[] for _ in range(self.n_buckets)]
+            return _Version(0, None, [], [None] * self.n_buckets, no_changes)
+        return _Version(**json.loads(filesystem.read_text(self.spark, self._entry_path(number))))
+
+    def _latest(self) -> _Version:
+        """Entries are numbered without gaps, so the last is found by doubling and halving."""
+        number, step = 0, 1
+        while self._is_logged(number + step):
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step * self._is_logged(number + step)
+        return self._version(number)
+
+    def _attempts(self, label: str) -> list[str]:
+        """The numbers under which a write with this label was about to be logged."""
+        if not _LABEL.fullmatch(label):
+            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
+        names = filesystem.list_names(self.spark, f"{self.path}/labels/{label}")
+        return list(filter(str.isdigit, names))
+
+    def _find(self, label: str) -> _Version | None:
+        numbers = sorted(map(int, self._attempts(label)), reverse=True)
+        versions = map(self._version, filter(self._is_logged, numbers))
+        return next((version for version in versions if version.label == label), None)
 
     def _labelled(self, label: str) -> _Version:
-        for version in self._versions():
-            if version.label == label and self._is_complete(version):
-                return version
+        if version := self._find(label):
+            return version
         raise KeyError(f"{self.path} has no completed write labelled {label!r}")
-
-    def _current(self, as_of: str | None = None) -> tuple[_Version | None, list[_Version]]:
-        """The latest snapshot, if any, and the change sets after it."""
-        versions = self._versions()
-        if as_of is not None:
-            versions = versions[versions.index(self._labelled(as_of)) :]
-        change_sets = []
-        for version in filter(self._is_complete, versions):
-            if version.is_snapshot:
-                return version, change_sets
-            change_sets.append(version)
-        return None, change_sets
-
-    def _next_folder(self, kind: str, label: str | None) -> tuple[int, str]:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        name = f"{number:08d}.{kind}" + ("" if label is None else f".{label}")
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-        return number, f"{self.path}/{name}"

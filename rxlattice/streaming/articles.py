@@ -48,7 +48,7 @@ def start_file_mentions(
             return no_mentions
         return spark.read.schema(_FILE_MENTION).parquet(f"{output}/mentions").drop("batch")
 
-    return StreamJob(start(files.writeStream.foreachBatch(process), output, every), read)
+    return StreamJob(start(spark, files.writeStream.foreachBatch(process), output, every), read)
 
 
 def start_distinct_articles(
@@ -70,7 +70,8 @@ def start_distinct_articles(
         .dropDuplicates(["content"])
         .select(*schemas.PUBLICATION_FIELDS)
     )
-    query = start(distinct.writeStream.format("parquet").option("path", folder), output, every)
+    writer = distinct.writeStream.format("parquet").option("path", folder)
+    query = start(spark, writer, output, every)
     return StreamJob(query, lambda: spark.read.schema(schemas.PUBLICATION).parquet(folder))
 
 
@@ -79,4 +80,4 @@ def start_revisions(
 ) -> StreamJob:
     """Merge each batch of raw revisions into the stored articles."""
     writer = revisions.writeStream.foreachBatch(lambda batch, _: store.merge(batch))
-    return StreamJob(start(writer, output, every), store.current)
+    return StreamJob(start(revisions.sparkSession, writer, output, every), store.current)

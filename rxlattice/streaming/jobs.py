@@ -8,6 +8,7 @@ however late they come; state is keyed like the result and grows only with it.
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,8 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rxlattice.session import defaults
 from rxlattice.sources.keyed_table import KeyedTable
 
+# State lives in RocksDB instead of the executors' heap, unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -51,10 +62,14 @@ def replay(table: DataFrame, folder: str, arrival: str, n_batches: int = 3) -> D
     return read_stream(spark, folder, schema, max(math.ceil(n_files / n_batches), 1))
 
 
-def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None
+) -> StreamingQuery:
     """Run a batch ``every`` interval such as ``"1 minute"``, or else catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    with _STARTING, defaults(spark, _STATE_ON_DISK):
+        return writer.start()
 
 
 def batch_label(batch_id: int) -> str:
@@ -83,7 +98,7 @@ def keep_current(
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: upsert_batch(table, batch, batch_id)
     )
-    return StreamJob(start(writer, output, every), table.read)
+    return StreamJob(start(table.spark, writer, output, every), table.read)
 
 
 def nullable_ddl(df: DataFrame) -> str:

@@ -57,7 +57,7 @@ def start_top_journals(
 
     sizes = mentions.groupBy("journal").agg(F.size(F.collect_set("atccode")).alias("n_drugs"))
     writer = sizes.writeStream.outputMode("update").foreachBatch(publish)
-    return StreamJob(jobs.start(writer, output, every), board.read)
+    return StreamJob(jobs.start(board.spark, writer, output, every), board.read)
 
 
 def start_trial_follow_up(
@@ -89,4 +89,4 @@ def start_trial_follow_up(
         follow_up.upsert(windows.where("affected AND n_trials > 0"), label)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(update)
-    return StreamJob(jobs.start(writer, output, every), follow_up.read)
+    return StreamJob(jobs.start(spark, writer, output, every), follow_up.read)

@@ -10,6 +10,7 @@ from rxlattice.operators.revisions import version_history
 from rxlattice.plans import mention_store
 from rxlattice.plans.article_store import ArticleStore
 from rxlattice.schemas import TABLES
+from rxlattice.sources import filesystem
 from rxlattice.sources.keyed_table import KeyedTable
 from tests.support import PUBLICATIONS, RESOLVED_DICTIONARY, files_under, rows
 
@@ -47,6 +48,34 @@ def test_upserts_and_deletes_survive_compaction(spark, frame, tmp_path):
     assert rows(table.read(as_of="first")) == [(1, "a"), (2, "b"), (3, "e"), (None, "d")]
 
 
+def test_small_changes_read_and_compact_only_their_bucket(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_change_sets=2, n_buckets=8)
+    table.replace(frame(PAIRS, [(key, "old") for key in range(400)]))
+    files = set(table.read().inputFiles())
+    for value in ("newer", "newest"):
+        table.upsert(frame(PAIRS, [(7, value)]))
+    assert len(files) == 8 and len(files - set(table.read().inputFiles())) == 1
+
+    reopened = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    nearby = rows(reopened.read_around(frame("key BIGINT", [(7,)])))
+    assert (7, "newest") in nearby and len(nearby) < 100 and reopened.read().count() == 400
+
+
+def test_past_writes_are_not_listed(spark, frame, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    for number in range(7):
+        table.replace(frame(PAIRS, [(number, "a")]), label=f"load-{number}")
+        assert rows(table.read()) == [(number, "a")]
+
+    def short_listing(spark, folder, list_names=filesystem.list_names):
+        assert len(names := list_names(spark, folder)) <= 2
+        return names
+
+    monkeypatch.setattr(filesystem, "list_names", short_listing)
+    table.upsert(frame(PAIRS, [(6, "b")]), label="last")
+    assert table.has("load-0") and rows(table.read()) == [(6, "b")]
+
+
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, frame, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.replace(frame(PAIRS, [(1, "a")]))

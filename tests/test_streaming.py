@@ -98,6 +98,8 @@ def resumed(spark, tables, tmp_path_factory):
         job = start(arrivals)
         result = job.finish().collect()
         assert [progress["batchId"] for progress in job.query.recentProgress] == [0, 1]
+        states = job.query.lastProgress["stateOperators"]
+        assert all("rocksdbGetCount" in state["customMetrics"] for state in states)
         return arrivals.output, result
 
     with ThreadPoolExecutor(5, initializer=spark.builder.getOrCreate) as pool:
