@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxlattice.schemas import TABLES
-from rxlattice.sources import filesystem
-
-# Spark gives a task no less than 4 MB of a file, but far less text is worth a task of its own.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_TEXT_BYTES_PER_TASK = 2**19
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,18 +19,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, numbered by its first column.
-
-    A single file that Spark would leave to a few of the cores is spread over more of them.
-    Larger tables are never shuffled for this.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    size = filesystem.file_size(spark, table_path(data_dir, name)) or 0
-    n_splits, n_tasks = size // _SMALLEST_SPLIT_BYTES + 1, min(size // _TEXT_BYTES_PER_TASK, cores)
-    return table.repartition(n_tasks, table.columns[0]) if n_tasks > 2 * n_splits else table
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table with this schema and no rows."""
     nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))

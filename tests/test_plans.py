@@ -1,6 +1,5 @@
 """What the plans must look like to hold up at scale, and where intermediate data goes."""
 
-import random
 import re
 from types import SimpleNamespace
 
@@ -9,13 +8,13 @@ from pyspark.sql import functions as F
 
 from rxlattice import scratch
 from rxlattice.operators.cleaning import clean_table
-from rxlattice.operators.joins import lookup, lookup_from_stream
+from rxlattice.operators.joins import lookup, lookup_from_stream, lookup_stored
 from rxlattice.operators.mentions import find_mentions
 from rxlattice.queries import cleaning, graph, mentions, sales
 from rxlattice.queries.inputs import Inputs
+from rxlattice.sources import filesystem
 from rxlattice.sources.merging import Source, merge_sources
-from rxlattice.sources.tables import read_text_table, table_path
-from tests.awkward_tables import write_tables
+from rxlattice.sources.tables import table_path
 from tests.support import rows
 
 
@@ -87,14 +86,19 @@ def test_the_salted_lookup_equals_the_broadcast_one(spark):
     assert rows(salted) == rows(lookup_from_stream(facts, table, "key")) != []
 
 
-def test_only_a_small_single_file_is_spread_over_the_cores(spark, tmp_path):
-    titles = [random.Random(n).randbytes(500).hex() for n in range(2000)]
-    articles = [(n, None, title, None, None, None) for n, title in enumerate(titles)]
-    folder = write_tables(tmp_path, {"pubmed": articles, "clinical_trials": articles[:10]})
-    assert read_text_table(spark, folder, "clinical_trials").rdd.getNumPartitions() == 1
-    spread = read_text_table(spark, folder, "pubmed")
-    assert (spread.rdd.getNumPartitions() > 1) == (spark.sparkContext.defaultParallelism > 2)
-    assert rows(spread) == articles
+def test_working_tables_are_removed_after_their_block(spark):
+    with scratch.working_tables() as store:
+        passing = store(spark.range(3))
+        lasting = scratch.materialize(passing)
+    assert not any(filesystem.exists(spark, path) for path in passing.inputFiles())
+    assert rows(lasting) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("row_bytes, join", [(64, "BroadcastHashJoin"), (2**20, "SortMergeJoin")])
+def test_a_stored_table_is_broadcast_only_if_it_measures_small(spark, capsys, row_bytes, join):
+    stored = scratch.materialize(spark.range(100))
+    lookup_stored(spark.range(10), stored, "id", row_bytes=row_bytes).explain()
+    assert join in capsys.readouterr().out
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
