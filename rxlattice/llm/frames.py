@@ -59,6 +59,15 @@ def attach(
     return joined.withColumns(added).drop(box, *own)
 
 
+def sample(df: DataFrame, n_rows: int, max_rows: int, *identity: str) -> DataFrame:
+    """Of ``n_rows`` rows, at most ``max_rows``: those with the lowest hash of ``identity``.
+
+    Rows are thinned out first. A bare limit would gather ``max_rows`` from every partition.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*identity), 11) / 2.0**53
+    return df.where(draw * n_rows < 2 * max_rows).orderBy(draw).limit(max_rows)
+
+
 def annotate(
     df: DataFrame,
     compute: Compute,

@@ -15,10 +15,7 @@ def verdicts(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.min("good").alias("good"))
 
 
-def sample_features(
-    labelled: DataFrame, n_features: int, max_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``features`` and ``good`` of the ``max_rows`` rows with the lowest hash of ``doc_id``."""
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(max_rows)
-    features, good = sample.select("features", "good").toArrow().columns
+def feature_matrix(sampled: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``features`` and ``good`` of a sample of bounded size, as arrays."""
+    features, good = sampled.select("features", "good").toArrow().columns
     return lists_as_rows(features.combine_chunks(), n_features), good.to_numpy()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import enumerate_groups, lists_as_rows, rows_as_lists
-from rxlattice.llm.frames import annotate, per_group
+from rxlattice.llm.frames import annotate, per_group, sample
 from rxlattice.operators.joins import lookup
 from rxlattice.operators.ordering import number_rows, top_per_group
 from rxlattice.scratch import materialize, working_tables
@@ -69,8 +69,8 @@ def build_index(
     squared = F.expr("aggregate(vector, 0D, (total, x) -> total + x * x)")
     extent = usable.agg(F.count("*"), F.max(F.size("vector")), F.max(squared)).first()
     n_rows, width, squared_length = (value or 0 for value in extent)
-    sample = usable.orderBy(F.xxhash64("vec_id", "vector")).limit(sample_rows).toArrow()["vector"]
-    points = _lengthened(lists_as_rows(sample.combine_chunks(), width), squared_length)
+    sampled = sample(usable, n_rows, sample_rows, "vec_id", "vector").toArrow()["vector"]
+    points = _lengthened(lists_as_rows(sampled.combine_chunks(), width), squared_length)
     pivots = _fit_pivots(points, n_pivots or min(n_rows // _ROWS_PER_PIVOT + 4, _MAX_PIVOTS))
 
     def locate(lists: pa.Array) -> dict:
@@ -112,23 +112,22 @@ def search(
     located = materialize(located.withColumn("query", F.monotonically_increasing_id()))
     n_blocks = located.count() // block_rows + 1
 
-    by_pivot = located.select("*", F.posexplode("distances").alias("pivot", "distance"))
-    reach = by_pivot.drop("distances").join(index.cells, "pivot").withColumns(
-        {
-            "gap": F.expr("greatest(nearest - distance, distance - farthest, 0)"),
-            "block": F.pmod(F.xxhash64("query"), n_blocks),
-        }
-    )
-    home = materialize(top_per_group(reach, "query", ["distance", "gap", *_CELL], 1))
+    gap = F.expr("greatest(nearest - distance, distance - farthest, 0)")
+    located = located.withColumn("block", F.pmod(F.xxhash64("query"), n_blocks))
+    nearest = "int(array_position(distances, array_min(distances))) - 1 AS pivot"
+    near = located.selectExpr("*", nearest, "array_min(distances) AS distance")
+    home = materialize(top_per_group(near.join(index.cells, "pivot"), "query", [gap, "cell"], 1))
     first_hits = materialize(_visit(index, home.withColumn("floor", F.lit(-np.inf)), k))
 
     floors = first_hits.groupBy("query").agg(F.expr(f"if(count(*) = {k}, min(score), NULL) floor"))
-    visited = home.select("query", F.struct(*_CELL).alias("home")).join(floors, "query", "left")
-    bound = _best_possible(F.col("own") + index.squared_length, F.col("gap"))
     further = (
-        lookup(reach, visited.fillna(-np.inf, "floor"), "query")
+        home.join(floors, "query", "left")
+        .fillna(-np.inf, "floor")
+        .select(*located.columns, "floor", F.struct(*_CELL).alias("home"))
+        .selectExpr("*", "posexplode(distances) AS (pivot, distance)")
+        .join(index.cells, "pivot")
         .where(F.struct(*_CELL) != F.col("home"))
-        .where(bound >= F.col("floor"))
+        .where(_best_possible(F.col("own") + index.squared_length, gap) >= F.col("floor"))
     )
     hits = first_hits.union(_visit(index, further, k))
     best = top_per_group(hits, "query", [F.desc("score"), "vec_id"], k)

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import rows_as_lists
-from rxlattice.llm.frames import annotate, attach
-from rxlattice.llm.labels import sample_features, verdicts
+from rxlattice.llm.frames import annotate, attach, sample
+from rxlattice.llm.labels import feature_matrix, verdicts
 from rxlattice.llm.text_statistics import N_RATIOS, measure
 from rxlattice.llm.words import Words
 from rxlattice.scratch import Store, materialize, working_tables
@@ -123,10 +123,12 @@ def _training_sample(docs: DataFrame, known: DataFrame, max_rows: int) -> tuple[
     def describe(texts: pa.Array) -> dict:
         return {"features": rows_as_lists(_features(Words(texts)))}
 
-    chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_rows))
+    chosen = F.broadcast(sample(known, known.count(), max_rows, "doc_id"))
     labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
     described = annotate(labelled, describe, "features ARRAY<FLOAT>", "text")
-    return sample_features(described.drop("text"), _N_FEATURES, max_rows)
+    # An id may stand on any number of rows, so the bound is applied again.
+    bounded = described.drop("text").orderBy("doc_id", "features").limit(max_rows)
+    return feature_matrix(bounded, _N_FEATURES)
 
 
 def _fit_evidence(features: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:

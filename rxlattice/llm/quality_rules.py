@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import lists_as_rows, rows_as_lists
-from rxlattice.llm.frames import annotate
+from rxlattice.llm.frames import annotate, sample
 from rxlattice.llm.isolation_forest import IsolationForest
-from rxlattice.llm.labels import sample_features, verdicts
+from rxlattice.llm.labels import feature_matrix, verdicts
 from rxlattice.llm.text_statistics import COUNTS, N_RATIOS, measure
 from rxlattice.llm.words import Words
 from rxlattice.operators.joins import lookup
@@ -58,7 +58,9 @@ def fit_quality_rules(
     passed = described.where(~_fails_fixed_rules()).select("doc_id", "features")
     with working_tables() as store:
         labelled = store(lookup(passed, verdicts(labels, label), "doc_id"))
-        normal, _ = sample_features(labelled.where("good"), N_RATIOS, n_trees * tree_rows)
+        good = labelled.where("good")
+        sampled = sample(good, good.count(), n_trees * tree_rows, "doc_id", "features")
+        normal, _ = feature_matrix(sampled, N_RATIOS)
         if len(normal) < 2:
             return QualityRules()
         forest = IsolationForest.grow(normal, n_trees, tree_rows, seed)
