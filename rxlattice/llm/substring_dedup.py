@@ -33,7 +33,7 @@ from rxlattice.scratch import Store, materialize, working_tables
 # A repeated span of words, without a text, or a passage that is still undecided, with its text.
 _OUTCOME = "text STRING, id BIGINT, digest BIGINT, start BIGINT, end BIGINT"
 _RUN_COLUMNS = ["text", "id", "digest", "start"]
-_MAX_BROADCAST_OWNERS = 4096
+_MAX_POPULAR_OWNERS = 16_384
 
 
 @dataclass(frozen=True)
@@ -100,9 +100,10 @@ def _repeated_spans(docs: DataFrame, min_words: int, sharding: Sharding, store:
 def _popular_owners(runs: DataFrame, max_bytes: int) -> tuple[Column, int]:
     """A test for the owners that are most read for their size, and the size of their text."""
     loads = runs.groupBy("owner").agg(_bytes("id = owner").alias("own"), _bytes().alias("all"))
-    ranked = loads.where("all > own").orderBy(F.expr("own / all"), "owner")
+    least = loads.select(F.sum("all") / _MAX_POPULAR_OWNERS).scalar()
+    heavy = loads.where(F.col("all") > F.greatest("own", least)).collect()
     owners, n_bytes = [], 0
-    for owner, own, _ in ranked.take(_MAX_BROADCAST_OWNERS):
+    for owner, own, _ in sorted(heavy, key=lambda load: (load.own / load["all"], load.owner)):
         if n_bytes + own <= max_bytes:
             owners.append(f"{owner}L")
             n_bytes += own
@@ -137,7 +138,8 @@ def _match_by_shuffle(
     n_bytes = runs.agg(_bytes("id = owner")).first()[0] or 0
     runs = runs.withColumn("shard", _shard(n_bytes, sharding))
     n_parts = F.ceil(_bytes() / sharding.stream_bytes).alias("n_parts")
-    runs = runs.join(store(runs.groupBy("shard").agg(n_parts)), "shard")
+    busy = store(runs.groupBy("shard").agg(n_parts).where("n_parts > 1"))
+    runs = runs.join(busy, "shard", "left").fillna(1, "n_parts")
     parts = "if(id = owner, sequence(0, n_parts - 1), array(pmod(xxhash64(id, start), n_parts)))"
     dealt = runs.withColumn("part", F.explode(F.expr(parts))).distinct().groupBy("shard", "part")
     return per_group(dealt, partial(_match_shard, min_words, sharding), _OUTCOME)
