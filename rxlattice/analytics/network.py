@@ -12,9 +12,13 @@ from rxlattice.operators.pairs import count_items, count_pairs, distinct_sets, w
 from rxlattice.operators.traversal import pagerank, shortest_hops
 
 
-def co_mentions(mentions: DataFrame, n_publications: int) -> DataFrame:
-    """The pairs of codes that titles name together; ``lift`` is 1 for what chance would give."""
+def co_mentions(mentions: DataFrame) -> DataFrame:
+    """The pairs of codes that titles name together; ``lift`` is 1 for what chance would give.
+
+    Besides the mentions, the input holds every publication once with a null code.
+    """
     sets = _codes_per_title(mentions)
+    n_publications = sets.agg(F.sum("weight")).first()[0] or 0
     lift = F.col("n") * float(n_publications) / (F.col("n_a").cast("double") * F.col("n_b"))
     pairs = with_item_counts(count_pairs(sets), count_items(sets))
     return pairs.select("a", "b", "n", lift).toDF("atccode_a", "atccode_b", "n_together", "lift")

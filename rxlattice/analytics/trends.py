@@ -19,13 +19,17 @@ from rxlattice.scratch import materialize
 CODE_LEVELS = {"code": None, "class": 3, "group": 1, "all": 0}
 
 
-def monthly_trend(mentions: DataFrame, publications: DataFrame) -> DataFrame:
-    """Each drug's mentions per month, over the trailing year, and per publication of the month."""
-    totals = publications.groupBy(_month()).agg(F.count("*").alias("n_publications"))
+def monthly_trend(mentions: DataFrame) -> DataFrame:
+    """Each drug's mentions per month, over the trailing year, and per publication of the month.
+
+    Besides the mentions, the input holds every publication once with a null code.
+    """
+    monthly = _monthly_mentions(mentions)
+    totals = monthly.where("atccode IS NULL").selectExpr("month", "n_mentions AS n_publications")
     return (
-        _monthly_mentions(mentions)
+        monthly.where("atccode IS NOT NULL")
         .withColumn("n_trailing_year", _mentions_in_months(-11, 0))
-        .join(materialize(totals), "month")
+        .join(totals, "month")
         .withColumn("share", F.col("n_mentions") / F.col("n_publications"))
         .select("atccode", "month", "n_mentions", "n_trailing_year", "share")
     )

@@ -26,7 +26,6 @@ _PAIR_SMOOTHING = 20
 
 
 def title_topics(
-    publications: DataFrame,
     mentions: DataFrame,
     n_topics: int = 12,
     n_buckets: int = 2**15,
@@ -36,13 +35,12 @@ def title_topics(
 ) -> DataFrame:
     """``(kind, name, topic, top_words, share)``: the mix of themes of each drug and journal.
 
-    The shares of a drug or journal add up to 1; one whose titles hold no word has no rows.
+    Besides the mentions, the input holds every publication once with a null code. The shares of a
+    drug or journal add up to 1; one whose titles hold no word has no rows.
     """
-    title_words = F.explode(words(F.col("title"))).alias("word")
-    by_journal = publications.select(F.lit("journal"), "journal", title_words)
-    by_drug = mentions.select(F.lit("drug"), "atccode", title_words)
-    uses = by_journal.union(by_drug).toDF("kind", "name", "word")
-    counts = materialize(uses.groupBy(uses.columns).count())
+    kind, name = F.expr("if(atccode IS NULL, 'journal', 'drug')"), F.coalesce("atccode", "journal")
+    uses = mentions.select(kind, name, F.explode(words(F.col("title"))))
+    counts = materialize(uses.toDF("kind", "name", "word").groupBy("kind", "name", "word").count())
     if counts.isEmpty():
         nothing = F.lit(0).alias("topic"), F.lit("").alias("top_words"), F.lit(0.0).alias("share")
         return counts.select("kind", "name", *nothing)

@@ -69,8 +69,7 @@ def similar_journals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_drug_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's mentions by month, with a trailing year and its share of all publications."""
-    inputs = Inputs(spark, data_dir)
-    return trends.monthly_trend(inputs.mentions(), inputs.publications())
+    return trends.monthly_trend(Inputs(spark, data_dir).publications_and_mentions())
 
 
 def drug_mention_surges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +89,7 @@ def trial_to_article_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of drugs named in the same title, and how far that exceeds chance."""
-    inputs = Inputs(spark, data_dir)
-    return network.co_mentions(inputs.mentions(), inputs.publications().count())
+    return network.co_mentions(Inputs(spark, data_dir).publications_and_mentions())
 
 
 def drug_co_mention_families(spark: SparkSession, data_dir: str) -> DataFrame:

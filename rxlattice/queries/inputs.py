@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxlattice.operators.cleaning import clean_table, stack_publications
 from rxlattice.operators.dictionary import resolve_dictionary
-from rxlattice.operators.mentions import find_mentions
+from rxlattice.operators.mentions import find_mentions, with_named_mentions
 from rxlattice.sources.tables import read_table
 
 START_OF_2020 = dt.date(2020, 1, 1)
@@ -45,6 +45,10 @@ class Inputs:
         """One row per cleaned publication and drug that its title names."""
         return find_mentions(self.publications(), self.dictionary())
 
+    def publications_and_mentions(self) -> DataFrame:
+        """The mentions and, from the same pass, every publication once with a null code."""
+        return with_named_mentions(self.publications(), self.dictionary())
+
     def lines(self) -> DataFrame:
         """The transaction lines."""
         return self.table("transaction_lines")

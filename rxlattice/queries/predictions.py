@@ -22,8 +22,7 @@ def drug_journal_link_prediction(spark: SparkSession, data_dir: str) -> DataFram
 
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research themes in titles, and each drug's and journal's mix of them."""
-    inputs = Inputs(spark, data_dir)
-    return topics.title_topics(inputs.publications(), inputs.mentions())
+    return topics.title_topics(Inputs(spark, data_dir).publications_and_mentions())
 
 
 def client_segments(spark: SparkSession, data_dir: str) -> DataFrame:

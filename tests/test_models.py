@@ -109,6 +109,10 @@ def test_drug_names_do_not_inform_the_title_group(frame):
     assert rows(judged) == [(30, "B", "A"), (31, None, "B"), (32, None, "A")]
 
 
+def with_publications(mentions):
+    return mentions.unionByName(mentions.drop("atccode"), allowMissingColumns=True)
+
+
 def test_topics_recover_planted_themes(frame):
     draw = random.Random(2)
     themes = [[prefix + letter for letter in "abcdefghij"] for prefix in ("heart", "skin", "lung")]
@@ -120,7 +124,7 @@ def test_topics_recover_planted_themes(frame):
         "atccode STRING, journal STRING, title STRING", [*records, ("D9", "J99", "A study")]
     )
     shares = defaultdict(dict)
-    for row in title_topics(titles, titles, n_topics=6, n_top_words=5).collect():
+    for row in title_topics(with_publications(titles), n_topics=6, n_top_words=5).collect():
         shares[row.name][row.topic, row.top_words] = row.share
 
     assert len(shares) == 35
@@ -135,8 +139,8 @@ def test_a_theme_of_words_beyond_the_commonest_thousands_is_found(frame):
     common, rare = " ".join(endings), " ".join(f"rare{ending}" for ending in endings[:30])
     records = [*(("C", f"C{n}", common) for n in range(4)), ("R", "R1", rare), ("R", "R2", rare)]
     titles = frame("atccode STRING, journal STRING, title STRING", records * 3)
-    themes = title_topics(titles, titles, n_topics=4).where("name = 'R1'").orderBy(F.desc("share"))
-    assert set(themes.first().top_words.split(", ")) <= set(rare.split())
+    themes = title_topics(with_publications(titles), n_topics=4).where("name = 'R1'")
+    assert set(themes.orderBy(F.desc("share")).first().top_words.split(", ")) <= set(rare.split())
 
 
 def test_segments_are_tight_and_settled(spark, sample):

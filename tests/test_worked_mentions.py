@@ -22,11 +22,11 @@ def trial(codes, day=None, journal="J"):
 
 @pytest.fixture
 def mentions(frame):
-    """The mentions of publications, which are numbered from 1."""
+    """The mentions of publications, which are numbered from 1. A dash is a null code."""
     return lambda *publications: frame(
         MENTIONS,
         [
-            (code, source, line_no, "id", "title", day, journal)
+            (code.strip("-") or None, source, line_no, "id", "title", day, journal)
             for line_no, (codes, source, day, journal) in enumerate(publications, 1)
             for code in codes.split()
         ],
@@ -57,10 +57,10 @@ def test_top_drugs_per_journal(mentions):
     ]
 
 
-def test_monthly_trend(frame, mentions):
+def test_monthly_trend(mentions):
     days = [JAN, date(2019, 1, 31), DEC, NEXT_JAN, None]
-    publications = frame("date DATE", zip([*days, JAN, JAN, FEB]))
-    assert rows(trends.monthly_trend(mentions(*(article("A", d) for d in days)), publications)) == [
+    found = mentions(*(article("- A", d) for d in days), *[trial("-", JAN)] * 2, trial("-", FEB))
+    assert rows(trends.monthly_trend(found)) == [
         ("A", JAN, 2, 2, 0.5),
         ("A", DEC, 1, 3, 1.0),
         ("A", NEXT_JAN, 1, 2, 1.0),
@@ -113,8 +113,8 @@ def test_trial_to_article_lag(mentions):
 
 
 def test_co_mentions(mentions):
-    found = mentions(article("a B"), article("a B C"), trial("a"), trial("a"))
-    assert rows(network.co_mentions(found, n_publications=10)) == [
+    found = mentions(article("a B"), article("a B C"), *[trial("- a")] * 2, *[trial("-")] * 6)
+    assert rows(network.co_mentions(found)) == [
         ("B", "C", 1, 5.0),
         ("B", "a", 2, 2.5),
         ("C", "a", 1, 2.5),
