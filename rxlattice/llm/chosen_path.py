@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import borders, lists_as_rows, unite
-from rxlattice.llm.frames import expand
+from rxlattice.llm.frames import expand, growing
 from rxlattice.llm.shingles import N_TOKENS
+from rxlattice.operators.joins import lookup
 from rxlattice.scratch import Store
 
 _N_BRANCHES = 2
@@ -49,7 +50,7 @@ def candidate_links(
     spread = math.sqrt(threshold * (1 - threshold) * N_TOKENS)
     min_agreement = math.floor(threshold * N_TOKENS - _TOLERANCE * spread)
     n_places = max(int(math.log(0.5) / math.log(min(threshold, 0.95))), 1)
-    sets = sets.select("set", "signature")
+    sets = growing(sets.select("set", "signature"))
     trees = F.explode(F.sequence(F.lit(1), F.lit(n_trees_for(recall))))
     leader = F.min_by("set", F.xxhash64("node", "set")).alias("leader")
 
@@ -57,15 +58,13 @@ def candidate_links(
     while True:
         children = store(_branch(members, n_places))
         tallies = children.groupBy("node").agg(F.count("*").alias("size"), leader)
-        placed = store(children.join(store(tallies.where("size > 1")), "node"))
+        placed = store(lookup(children, growing(tallies.where("size > 1")), "node"))
         leaves.append(placed.where(f"size <= {leaf_rows}"))
         large = placed.where(f"size > {leaf_rows}")
         if large.isEmpty():
             break
-        crowds = large.join(sets, "set")
-        leaders = store(sets.toDF("leader", "leading").join(large, "leader", "semi"))
+        crowds = large.join(sets.toDF("leader", "leading"), "leader").join(sets, "set")
         agreement = F.expr("size(filter(signature, (token, place) -> token = leading[place]))")
-        crowds = crowds.join(leaders, "leader")
         crowds = store(crowds.withColumn("close", agreement >= min_agreement).drop("leading"))
         links.append(crowds.where("close").selectExpr("set AS a", "leader AS b"))
         members = crowds.where("NOT close")

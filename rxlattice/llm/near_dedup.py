@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import rows_as_lists, unite
 from rxlattice.llm.chosen_path import candidate_links
-from rxlattice.llm.frames import KEY, annotate, attach, document_key, expand
+from rxlattice.llm.frames import KEY, annotate, attach, document_key, expand, growing
 from rxlattice.llm.shingles import fingerprints, overlaps, shingle_sets, signatures
 from rxlattice.operators.components import connected_components
+from rxlattice.operators.joins import lookup
 from rxlattice.operators.ordering import top_per_group
 from rxlattice.scratch import Store, materialize, working_tables
 
@@ -78,16 +79,18 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
         stars = _connect(links, store).toDF("set", "cluster")
         clusters = stars.union(stars.select("cluster", "cluster").distinct())
-        suspects = store(clusters.join(sets.select("set", *KEY), "set"))
-        texts = docs.select(*document_key(), "text").join(suspects, KEY)
-        confirmed = _confirm(store(texts.drop(*KEY).distinct()), similarity, store)
-
-        placed = store(_with_component(sets.drop("signature"), confirmed))
-        first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-        firsts = store(placed.groupBy("component").agg(first))
-        by_set = placed.join(firsts, "component").select("fingerprint", "first")
+        suspects = store(clusters.join(growing(sets.drop("signature")), "set"))
+        texts = docs.select(*document_key(), "text").join(growing(suspects), KEY)
+        texts = store(texts.select("set", "cluster", "text").distinct())
+
+        placed = _with_component(suspects, _confirm(texts, similarity, store))
+        identity = F.struct(*KEY, "doc_id")
+        firsts = placed.groupBy("component").agg(F.min(identity).alias("first"))
+        linked = lookup(placed, growing(firsts), "component").select("set", "first")
+        by_set = sets.join(growing(linked), "set", "left")
+        by_set = by_set.select("fingerprint", F.coalesce("first", identity).alias("first"))
         documents = rows.groupBy(*KEY, "doc_id", "fingerprint", "n_shingles").count()
-        documents = documents.join(by_set, "fingerprint", "left")
+        documents = documents.join(growing(by_set), "fingerprint", "left")
         return materialize(
             documents.selectExpr(
                 *KEY,
@@ -119,7 +122,7 @@ def _connect(links: DataFrame, store: Store) -> DataFrame:
 
 
 def _with_component(sets: DataFrame, components: DataFrame) -> DataFrame:
-    joined = sets.join(components.toDF("set", "component"), "set", "left")
+    joined = sets.join(growing(components.toDF("set", "component")), "set", "left")
     return joined.withColumn("component", F.coalesce("component", "set"))
 
 
@@ -130,7 +133,7 @@ def _confirm(texts: DataFrame, similarity: Similarity, store: Store) -> DataFram
     time. Any link that is still missing has an end outside the cluster's largest component, so
     only those strays have to meet every block.
     """
-    blocks = _in_blocks(texts, similarity, store)
+    blocks = _in_blocks(texts, similarity)
     partners = F.expr("if(block = 0, sequence(0, n_blocks - 1), array(block))")
     tiles = blocks.withColumn("tile", F.explode(partners))
     components = _connect(_link_tiles(tiles, similarity), store)
@@ -140,15 +143,15 @@ def _confirm(texts: DataFrame, similarity: Similarity, store: Store) -> DataFram
         return components
     placed = _with_component(unmet, components)
     sizes = placed.groupBy("cluster", "component").count()
-    largest = store(sizes.groupBy("cluster").agg(F.max_by("component", "count").alias("component")))
-    strays = placed.join(largest.drop("cluster"), "component", "anti")
-    strays = _in_blocks(store(strays.select(*texts.columns)), similarity, store)
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("count", "component")).alias("largest"))
+    strays = lookup(placed, largest.select("largest.component"), "component", "anti")
+    strays = store(strays.select(*texts.columns))
     if strays.isEmpty():
         return components
+    strays = _in_blocks(strays, similarity)
 
     def meeting(own: DataFrame, others: DataFrame, tile: str) -> DataFrame:
-        partners = store(others.selectExpr("cluster", "block AS partner").distinct())
-        met = own.join(partners, "cluster")
+        met = lookup(own, others.selectExpr("cluster", "block AS partner").distinct(), "cluster")
         return met.selectExpr("set", "cluster", "text", f"{tile} AS tile")
 
     tiles = meeting(strays, unmet, "array(block, partner)")
@@ -156,12 +159,13 @@ def _confirm(texts: DataFrame, similarity: Similarity, store: Store) -> DataFram
     return _connect(_link_tiles(tiles, similarity).union(components), store)
 
 
-def _in_blocks(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+def _in_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add ``n_blocks`` for each cluster, and deal its sets out to a ``block``."""
     by_rows = F.count("*") / similarity.block_rows
     by_bytes = F.sum(F.least(F.octet_length("text") / similarity.block_bytes, F.lit(0.5)))
     n_blocks = F.ceil(F.greatest(by_rows, by_bytes)).alias("n_blocks")
-    sized = texts.join(store(texts.groupBy("cluster").agg(n_blocks)), "cluster")
+    crowds = materialize(texts.groupBy("cluster").agg(n_blocks).where("n_blocks > 1"))
+    sized = texts.join(crowds, "cluster", "left").fillna(1, "n_blocks")
     return sized.withColumn("block", F.pmod(F.xxhash64("set"), F.col("n_blocks")))
 
 
