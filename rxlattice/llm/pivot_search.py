@@ -111,13 +111,15 @@ def search(
     located = annotate(usable, locate, "distances ARRAY<DOUBLE>, own DOUBLE", "vector")
     located = materialize(located.withColumn("query", F.monotonically_increasing_id()))
     n_blocks = located.count() // block_rows + 1
+    located = located.withColumn("block", F.pmod(F.xxhash64("query"), n_blocks))
 
     gap = F.expr("greatest(nearest - distance, distance - farthest, 0)")
-    located = located.withColumn("block", F.pmod(F.xxhash64("query"), n_blocks))
-    nearest = "int(array_position(distances, array_min(distances))) - 1 AS pivot"
-    near = located.selectExpr("*", nearest, "array_min(distances) AS distance")
-    home = materialize(top_per_group(near.join(index.cells, "pivot"), "query", [gap, "cell"], 1))
-    first_hits = materialize(_visit(index, home.withColumn("floor", F.lit(-np.inf)), k))
+    own_pivot = "int(array_position(distances, array_min(distances))) - 1 AS pivot"
+    near = located.selectExpr("*", own_pivot, "array_min(distances) AS distance")
+    around = near.join(index.cells, "pivot", "left")
+    home = materialize(top_per_group(around, "query", [gap, "cell"], 1))
+    first_visits = home.where("cell IS NOT NULL").withColumn("floor", F.lit(-np.inf))
+    first_hits = materialize(_visit(index, first_visits, k))
 
     floors = first_hits.groupBy("query").agg(F.expr(f"if(count(*) = {k}, min(score), NULL) floor"))
     further = (

@@ -1,3 +1,4 @@
+import dataclasses
 import math
 
 import numpy as np
@@ -44,6 +45,13 @@ def test_distant_cells_are_not_visited(frame, monkeypatch, without_broadcasts):
     assert sum(n_visits) < 0.25 * 40 * index.cells.count()
 
 
+def test_a_query_whose_nearest_pivot_has_no_vectors_is_answered(frame):
+    vectors = frame(VECTORS, [(0, [1.0]), (1, [5.0]), (2, [-5.0])])
+    index = build_index(vectors)
+    index = dataclasses.replace(index, pivots=np.vstack([index.pivots, [1.0, 0.0]]))
+    assert rows(search(index, vectors.where("vec_id = 0"), 2)) == [(0, 1, 1, 5.0), (0, 2, 2, -5.0)]
+
+
 def test_odd_vectors(frame):
     usable = [(0, [1.0, 2.0]), (1, [3.0]), (1, [3.0]), (2, []), (3, [-1.0, 0.0, 9.0])]
     unusable = [(None, [1.0]), (4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf])]
