@@ -2,7 +2,7 @@
 
 Spark's CSV reader salvages what it can from a damaged file, and gives a file to a single task if
 fields may hold line breaks. Here files are scanned as lines, so Spark splits them into blocks.
-One pass surveys the blocks, from which each file is judged and its records are counted; a second
+One pass summarizes the blocks, from which each file is judged and its records are counted; a second
 reads the records. They are neither shuffled nor copied.
 """
 
@@ -53,8 +53,8 @@ def read_checked_csv(
         "_metadata.file_block_length < _metadata.file_size AS is_split",
     )
     quoted = _blocks_starting_in_quotes(lines.where("is_split"))
-    surveys = _per_block(lines, partial(csv_blocks.survey, quoted), csv_blocks.SURVEY)
-    plans = materialize(_per_file(surveys, partial(csv_blocks.judge, expected), csv_blocks.PLAN))
+    summaries = _per_block(lines, partial(csv_blocks.summarize, quoted), csv_blocks.SUMMARY)
+    plans = materialize(_per_file(summaries, partial(csv_blocks.judge, expected), csv_blocks.PLAN))
 
     headers = list(_accepted_headers(plans, skip_errors))
     plans, names, numbering = plans.where("reason IS NULL"), set().union(*headers), []

@@ -19,7 +19,7 @@ from rxlattice.sources.documents import csv_rows
 
 _PLACE = "block BIGINT, file STRING, start BIGINT"
 ENDINGS = f"{_PLACE}, ends_in_quotes ARRAY<BOOLEAN>"
-SURVEY = (
+SUMMARY = (
     f"{_PLACE}, reason STRING, head STRING, tail STRING,"
     " first_row ARRAY<STRING>, n_rows BIGINT, n_fields INT"
 )
@@ -65,7 +65,7 @@ def starting_in_quotes(file_endings: list[dict]) -> list[dict]:
     return [] if state else found
 
 
-def survey(quoted: Collection[int], block: int, lines: Iterable[list[bytes]]) -> Iterator[dict]:
+def summarize(quoted: Collection[int], block: int, lines: Iterable[list[bytes]]) -> Iterator[dict]:
     """The summary of a block from which its file is judged."""
     reader = _BlockReader(block in quoted)
     summary = {"reason": None, "first_row": None, "n_rows": 0, "n_fields": 0}
@@ -80,12 +80,12 @@ def survey(quoted: Collection[int], block: int, lines: Iterable[list[bytes]]) ->
     yield {name: [value] for name, value in summary.items()}
 
 
-def judge(expected: Collection[str], surveys: list[dict]) -> list[dict]:
+def judge(expected: Collection[str], summaries: list[dict]) -> list[dict]:
     """How to read each block of a file, or a single row with the reason for rejecting it."""
     try:
-        return list(_plans(expected, surveys))
+        return list(_plans(expected, summaries))
     except ValueError as error:
-        return [surveys[0] | {"reason": str(error)}]
+        return [summaries[0] | {"reason": str(error)}]
 
 
 def rows(quoted: Collection[int], block: int, lines: Iterable[list[bytes]]) -> Iterator[dict]:
@@ -96,9 +96,9 @@ def rows(quoted: Collection[int], block: int, lines: Iterable[list[bytes]]) -> I
         n_before += len(some)
 
 
-def _plans(expected: Collection[str], surveys: list[dict]) -> Iterator[dict]:
+def _plans(expected: Collection[str], summaries: list[dict]) -> Iterator[dict]:
     header, unfinished = None, ""
-    for block, following in zip(surveys, [*surveys[1:], None]):
+    for block, following in zip(summaries, [*summaries[1:], None]):
         if block["reason"]:
             raise ValueError(block["reason"])
         joined, unfinished = None, unfinished + block["head"]
