@@ -26,6 +26,7 @@ from rxlattice.scratch import Store, materialize, working_tables
 _N_STATISTICS = N_RATIOS + 1
 _WORD_BUCKETS = 256
 _N_FEATURES = _N_STATISTICS + _WORD_BUCKETS
+_FITTING_BLOCK_ROWS = 2048
 
 # A prior is worth at least one document, and at most so many that sites no longer differ.
 _STRENGTH_RANGE = (1.0, 1e6)
@@ -137,13 +138,16 @@ def _fit_evidence(features: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, f
         return np.zeros(_N_FEATURES), 0.0
     mean, scale = features.mean(axis=0, dtype=float), np.ones(_N_FEATURES)
     scale[:_N_STATISTICS] = np.maximum(features[:, :_N_STATISTICS].std(axis=0), 0.01)
-    design = np.column_stack([(features - mean) / scale, np.ones(len(good))])
     ridge = np.diag([1.0] * _N_FEATURES + [1e-6])
     coefficients = np.zeros(_N_FEATURES + 1)
     for _ in range(100):
-        chance = (1 + np.tanh(design @ coefficients / 2)) / 2
-        curvature = (design.T * chance * (1 - chance)) @ design + ridge
-        step = np.linalg.solve(curvature, design.T @ (good - chance) - ridge @ coefficients)
+        curvature, slope = ridge.copy(), -ridge @ coefficients
+        for rows in np.array_split(np.arange(len(good)), len(good) // _FITTING_BLOCK_ROWS + 1):
+            design = np.column_stack([(features[rows] - mean) / scale, np.ones(len(rows))])
+            chance = (1 + np.tanh(design @ coefficients / 2)) / 2
+            curvature += (design.T * (chance * (1 - chance))) @ design
+            slope += design.T @ (good[rows] - chance)
+        step = np.linalg.solve(curvature, slope)
         coefficients += step / max(np.abs(step).max() / 2, 1)
         if np.abs(step).max() < 1e-6:
             break
