@@ -32,13 +32,14 @@ _NO_NORMALIZATION = b"\x1a\x06" b"\x12\x00" b"\x18\x00" b"\x20\x00"
 _ENCODING_CHUNK_BYTES = 2**22
 
 
-def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, with_decoded: bool = False) -> DataFrame:
     """Add ``ids`` and ``offsets``, given the content of a model file. Nothing is shuffled.
 
     The ids are those of the sentencepiece library, without begin and end ids. Piece i stands for
     the UTF-8 bytes of ``text`` from ``offsets[i]`` to ``offsets[i + 1]``; where one character
     gives several pieces, the last one covers it. Null and empty texts have no ids. The package's
-    rules for long texts, repeated rows, other columns and empty tables apply.
+    rules for long texts, repeated rows, other columns and empty tables apply. ``with_decoded``
+    also does the work of :func:`decode_pieces`, in the same Python process.
 
     Raises:
         ValueError: unless the model falls back to bytes, has no user-defined symbols, and has
@@ -46,7 +47,14 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """
     _Encoder(model)
     tokenizer, added = _Tokenizer(model), "ids ARRAY<INT>, offsets ARRAY<INT>"
-    return annotate(docs, tokenizer.encode, added, "text", chunk_bytes=_ENCODING_CHUNK_BYTES)
+    if with_decoded:
+        added += ", decoded STRING"
+
+    def encode(texts: pa.Array) -> dict:
+        pieces = tokenizer.encode(texts)
+        return pieces | tokenizer.decode(pieces["ids"]) if with_decoded else pieces
+
+    return annotate(docs, encode, added, "text", chunk_bytes=_ENCODING_CHUNK_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:

@@ -13,7 +13,7 @@ from rxlattice.llm.html_text import extract_text
 from rxlattice.llm.language_model import score_documents, train_language_model
 from rxlattice.llm.mixing import cyclic_weights, plan_mix
 from rxlattice.llm.near_dedup import Similarity, group_near_duplicates
-from rxlattice.llm.piece_encoding import decode_pieces, encode_pieces
+from rxlattice.llm.piece_encoding import encode_pieces
 from rxlattice.llm.pii import find_personal_data
 from rxlattice.llm.pivot_search import build_index, search
 from rxlattice.llm.quality_classifier import classify_quality, fit_quality_classifier
@@ -100,17 +100,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, digests of its piece ids and of their text, and the bytes that they span."""
-    model = read_piece_model()
-    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), model).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_pieces(docs, read_piece_model(), with_decoded=True).selectExpr(
         "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.expr("bigint(element_at(offsets, -1) - offsets[0]) AS n_bytes_spanned"),
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "bigint(element_at(offsets, -1) - offsets[0]) AS n_bytes_spanned",
     )
-    digest = F.sha2("decoded", 256).alias("decoded_sha256")
-    decoded = decode_pieces(encoded, model)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", digest, "n_bytes_spanned")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
