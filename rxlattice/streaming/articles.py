@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rxlattice import schemas
 from rxlattice.functions.identifiers import fingerprint
@@ -19,9 +22,6 @@ from rxlattice.streaming.jobs import StreamJob, start
 
 _FILE_MENTION = f"file_no BIGINT, record_no BIGINT, atccode STRING, {schemas.PUBLICATION}"
 
-# Copies of one article are first thinned out in this many separate groups.
-_COPY_GROUPS = 64
-
 
 def start_file_mentions(
     files: DataFrame, dictionary: DataFrame, output: str, every: str | None = None
@@ -56,20 +56,18 @@ def start_distinct_articles(
 ) -> StreamJob:
     """Clean raw articles and append each to ``articles`` once, however often and late it comes.
 
-    The state holds fingerprints, not articles.
+    The state holds one fingerprint per article. Each task thins out its own copies first, so an
+    article that is delivered very often does not flood the task that holds its fingerprint.
     """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["content"]), batch["content"]))
+
     spark, folder = articles.sparkSession, f"{output}/articles"
-    keys = {
-        "content": fingerprint(*schemas.PUBLICATION_FIELDS),
-        "copy_group": F.pmod(F.xxhash64("line_no"), F.lit(_COPY_GROUPS)),
-    }
-    distinct = (
-        clean_table(articles)
-        .withColumns(keys)
-        .dropDuplicates(["content", "copy_group"])
-        .dropDuplicates(["content"])
-        .select(*schemas.PUBLICATION_FIELDS)
-    )
+    fields = schemas.PUBLICATION_FIELDS
+    keyed = clean_table(articles).select(*fields, fingerprint(*fields).alias("content"))
+    distinct = keyed.mapInArrow(thin_out, keyed.schema).dropDuplicates(["content"]).drop("content")
     writer = distinct.writeStream.format("parquet").option("path", folder)
     query = start(spark, writer, output, every)
     return StreamJob(query, lambda: spark.read.schema(schemas.PUBLICATION).parquet(folder))
