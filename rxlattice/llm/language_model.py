@@ -77,7 +77,7 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     counts = materialize(by_chunk.groupBy("word").agg(F.sum("count").alias("count")))
     n_words, n_distinct = counts.agg(F.sum("count"), F.count("*")).fillna(0).first()
     n_documents = docs.count()
-    words = _most_frequent(counts, settings.n_tokens - _FIRST_WORD)
+    words = _most_frequent(counts, n_words, settings.n_tokens - _FIRST_WORD)
     frequent = words["count"].to_numpy()
     token_counts = np.append([n_documents, n_words - frequent.sum()], frequent) + 1
     weights = initial_weights(token_counts, settings.hidden_size, settings.seed)
@@ -127,10 +127,13 @@ def score_documents(
         return attach(docs, materialize(joined.groupBy(*KEY).agg(*once)))
 
 
-def _most_frequent(counts: DataFrame, n: int, max_word_bytes: int = 64) -> pa.Table:
-    """Up to ``n`` rows of bounded size. Longer words are treated like rare ones."""
-    short = counts.where(F.octet_length("word") <= max_word_bytes)
-    return short.orderBy(F.desc("count"), "word").limit(n).toArrow().combine_chunks()
+def _most_frequent(counts: DataFrame, n_words: int, n: int) -> pa.Table:
+    """Up to ``n`` of the commonest words, leaving long ones to be treated like rare ones.
+
+    Only words with a least share of all ``n_words`` are sorted, which bounds their number.
+    """
+    common = counts.where((32.0 * n * F.col("count") >= n_words) & (F.octet_length("word") <= 64))
+    return common.orderBy(F.desc("count"), "word").limit(n).toArrow().combine_chunks()
 
 
 def _tokens(words: Words, places: pa.Array) -> np.ndarray:
@@ -169,7 +172,9 @@ def _train_and_average(
 def _score_in_tasks(docs: DataFrame, model: LanguageModel, n_broadcast_words: int) -> DataFrame:
     """Per row, the network's score, the sums over frequent words, and the list of ``rare`` ones."""
     weights, n_network_words = model.weights, len(model.network_words)
-    frequent = _most_frequent(model.counts, max(n_broadcast_words, n_network_words))
+    # Both lists are in the same order, so the longer one begins with the network's words.
+    frequent = _most_frequent(model.counts, model.n_words, n_broadcast_words)
+    frequent = max(frequent, model.network_words, key=len)
     logs = np.append(np.log10(frequent["count"].to_numpy() + 1), 0)
     shared = docs.sparkSession.sparkContext.broadcast((frequent["word"], logs))
 
