@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxlattice.llm.labels import good_and_harmless
 from rxlattice.llm.mixing import cyclic_weights, mix_sources
 from rxlattice.llm.near_dedup import Similarity, drop_near_duplicates
 from rxlattice.llm.piece_encoding import encode_pieces
@@ -19,12 +20,13 @@ from rxlattice.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and empty texts.
+    """Drop what the quality classifier rejects: junk, toxic, null and empty texts.
 
     Repeated rows stay or go together, and every column is left as it is.
     """
     packed = docs.select("doc_id", "text", *SITE_LEVELS, F.struct("*").alias("document"))
-    model = fit_quality_classifier(packed, read_corpus_table(spark, sf_dir, "labels"), SITE_LEVELS)
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    model = fit_quality_classifier(packed, labels, SITE_LEVELS, good_and_harmless())
     return classify_quality(packed, model).where("kept").select("document.*")
 
 

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import lists_as_rows
 
 
-def verdicts(labels: DataFrame, column: str) -> DataFrame:
+def good_and_harmless() -> Column:
+    """The label that ``quality`` gives, except that a ``toxic`` document is never good."""
+    return F.expr("boolean(quality) AND boolean(toxic) IS NOT TRUE")
+
+
+def verdicts(labels: DataFrame, label: Column | str) -> DataFrame:
     """``(doc_id, good)``, once per id. Null ids and labels are ignored; in a conflict 0 wins."""
-    known = labels.select("doc_id", F.col(column).cast("boolean").alias("good")).dropna()
-    return known.groupBy("doc_id").agg(F.min("good").alias("good"))
+    known = labels.select("doc_id", label).toDF("doc_id", "good").dropna()
+    return known.groupBy("doc_id").agg(F.min(F.col("good").cast("boolean")).alias("good"))
 
 
 def feature_matrix(sampled: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,10 @@
 """A quality classifier that also knows how good each site usually is.
 
-A logistic model turns a text into evidence, the log of a likelihood ratio. Its prior is the share
-of good documents on the document's own path. That share is shrunk towards the share of the host,
-and the host's towards that of the corpus. How strongly is estimated from how much sites really
-differ (empirical Bayes in a beta-binomial model), so that a sparse site inherits from above.
+A logistic model turns a text's statistics, vocabulary and marker words into evidence, the log of
+a likelihood ratio. Its prior is the share of good documents on the document's own path. That share
+is shrunk towards the share of the host, and the host's towards that of the corpus. How strongly is
+estimated from how much sites really differ (empirical Bayes in a beta-binomial model), so that a
+sparse site inherits from above.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from rxlattice.llm.arrays import rows_as_lists
 from rxlattice.llm.frames import annotate, attach, sample
 from rxlattice.llm.labels import feature_matrix, verdicts
+from rxlattice.llm.marker_words import Markers, learn_markers
 from rxlattice.llm.text_statistics import N_RATIOS, measure
 from rxlattice.llm.words import Words
 from rxlattice.scratch import Store, materialize, working_tables
 
-_N_STATISTICS = N_RATIOS + 1
+_N_STATISTICS = N_RATIOS + 3
 _WORD_BUCKETS = 256
 _N_FEATURES = _N_STATISTICS + _WORD_BUCKETS
 _FITTING_BLOCK_ROWS = 2048
@@ -34,11 +36,19 @@ _EVIDENCE_STEP = 0.25
 
 
 @dataclass(frozen=True)
-class QualityClassifier:
-    """The text model, and ``site_quality`` for the sites of each level and for the corpus."""
+class TextModel:
+    """The marker words, and the linear function from a text's features to its evidence."""
 
+    markers: Markers
     weights: np.ndarray
     offset: float
+
+
+@dataclass(frozen=True)
+class QualityClassifier:
+    """The text model, and ``site_quality`` for the sites of each level and for the corpus."""
+
+    text_model: TextModel
     levels: Sequence[Column | str]
     sites: Sequence[DataFrame]
     corpus_quality: float
@@ -54,26 +64,32 @@ def fit_quality_classifier(
     docs: DataFrame,
     labels: DataFrame,
     levels: Sequence[Column | str],
-    label: str = "quality",
+    label: Column | str = "quality",
     max_training_rows: int = 20_000,
+    max_markers: int = 2**16,
     n_iterations: int = 2,
 ) -> QualityClassifier:
     """Fit the text model on at most ``max_training_rows`` labelled rows, and the sites on all rows.
 
-    ``labels`` has ``doc_id`` and a 0/1 column ``label``. ``levels`` go from wide to narrow, such
-    as :func:`url_levels`; null is a site like any other. A document without a label counts for
-    its site by its probability of being good, which each iteration refines; one without words
-    does not count. Unless both labels occur, texts give no evidence.
+    ``labels`` has ``doc_id`` and a 0/1 column or condition ``label``. The model keeps up to
+    ``max_markers`` marker words of those rows. Unless both labels occur, texts give no evidence.
+
+    ``levels`` go from wide to narrow, such as :func:`url_levels`; null is a site like any other.
+    A document without a label counts for its site by its probability of being good, which each
+    iteration refines; one without words does not count.
     """
     names = [f"site_{depth}" for depth in range(len(levels))]
     with working_tables() as store:
         known = store(verdicts(labels, label).join(docs.select("doc_id").distinct(), "doc_id"))
-        features, good = _training_sample(docs, known, max_training_rows)
+        chosen = store(sample(known, known.count(), max_training_rows, "doc_id"))
+        labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        markers = learn_markers(labelled, max_markers)
+        features, good = _training_matrix(labelled, markers, max_training_rows)
         corpus_quality = (good.sum() + 1) / (len(good) + 2)
-        weights, offset = _fit_evidence(features, good)
+        text_model = TextModel(markers, *_fit_evidence(features, good))
 
         placed = docs.select("doc_id", "text", *map(Column.alias, _site_keys(levels), names))
-        judged = _with_evidence(placed, weights, offset).where("evidence IS NOT NULL")
+        judged = _with_evidence(placed, text_model).where("evidence IS NOT NULL")
         graded = (F.round(F.col("evidence") / _EVIDENCE_STEP) * _EVIDENCE_STEP).alias("evidence")
         cells = store(judged.join(known, "doc_id", "left").groupBy(*names, "good", graded).count())
 
@@ -82,7 +98,7 @@ def fit_quality_classifier(
             keep = materialize if iteration == n_iterations else store
             corpus_quality, sites = _estimate_sites(with_prior, names, store, keep)
             with_prior = attach(cells, sites[-1], {"site": F.col(names[-1])})
-    return QualityClassifier(weights, offset, levels, sites, corpus_quality)
+    return QualityClassifier(text_model, levels, sites, corpus_quality)
 
 
 def classify_quality(
@@ -101,7 +117,7 @@ def classify_quality(
         packed = attach(packed, sites, {"site": F.col("keys")[depth]})
         packed = packed.withColumn("prior", F.coalesce("site_quality", "prior"))
     placed = packed.select(F.col("row").withField("site_quality", F.col("prior")).alias("row"))
-    judged = _with_evidence(placed.select("row.*"), model.weights, model.offset)
+    judged = _with_evidence(placed.select("row.*"), model.text_model)
     kept = F.isnotnull("evidence") & (_posterior() >= threshold)
     return judged.withColumns({"quality": _posterior(), "kept": kept})
 
@@ -111,22 +127,28 @@ def _site_keys(levels: Sequence[Column | str]) -> list[Column]:
     return [F.xxhash64(*parts[: depth + 1]) for depth in range(len(parts))]
 
 
-def _features(words: Words) -> np.ndarray:
-    """The rule ratios, the shortness of the text, and the root of each word bucket's share."""
+def _features(words: Words, n_markers: np.ndarray) -> np.ndarray:
+    """The rule ratios, shortness, the density of markers, and the root of each bucket's share.
+
+    One marker may be chance, so their density is also given without the first. It levels off
+    above one word in a hundred.
+    """
     hashes, n_words = words.hashes(), np.maximum(words.counts, 1)[:, None]
     cells = words.text_of * _WORD_BUCKETS + (hashes % _WORD_BUCKETS).astype(np.int64)
     buckets = np.bincount(cells, minlength=len(n_words) * _WORD_BUCKETS).reshape(len(n_words), -1)
-    columns = measure(words, hashes)[1], n_words**-0.5, np.sqrt(buckets / n_words)
+    density = np.tanh(100 * np.maximum(n_markers[:, None] - [0, 1], 0) / n_words)
+    columns = measure(words, hashes)[1], n_words**-0.5, density, np.sqrt(buckets / n_words)
     return np.hstack(columns, dtype=np.float32)
 
 
-def _training_sample(docs: DataFrame, known: DataFrame, max_rows: int) -> tuple[np.ndarray, ...]:
-    def describe(texts: pa.Array) -> dict:
-        return {"features": rows_as_lists(_features(Words(texts)))}
+def _training_matrix(
+    labelled: DataFrame, markers: Markers, max_rows: int
+) -> tuple[np.ndarray, np.ndarray]:
+    def describe(texts: pa.Array, good: pa.Array) -> dict:
+        n_markers = markers.count(texts, np.asarray(good))
+        return {"features": rows_as_lists(_features(Words(texts), n_markers))}
 
-    chosen = F.broadcast(sample(known, known.count(), max_rows, "doc_id"))
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
-    described = annotate(labelled, describe, "features ARRAY<FLOAT>", "text")
+    described = annotate(labelled, describe, "features ARRAY<FLOAT>", "text", "good")
     # An id may stand on any number of rows, so the bound is applied again.
     bounded = described.drop("text").orderBy("doc_id", "features").limit(max_rows)
     return feature_matrix(bounded, _N_FEATURES)
@@ -155,10 +177,11 @@ def _fit_evidence(features: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, f
     return weights, float(coefficients[-1] - mean @ weights - np.log(good.sum() / (~good).sum()))
 
 
-def _with_evidence(docs: DataFrame, weights: np.ndarray, offset: float) -> DataFrame:
+def _with_evidence(docs: DataFrame, model: TextModel) -> DataFrame:
     def judge(texts: pa.Array) -> dict:
         words = Words(texts)
-        return {"evidence": pa.array(_features(words) @ weights + offset, mask=words.counts == 0)}
+        evidence = _features(words, model.markers.count(texts)) @ model.weights + model.offset
+        return {"evidence": pa.array(evidence, mask=words.counts == 0)}
 
     return annotate(docs, judge, "evidence DOUBLE", "text")
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlattice.llm.html_text import extract_text
+from rxlattice.llm.labels import good_and_harmless
 from rxlattice.llm.language_model import score_documents, train_language_model
 from rxlattice.llm.mixing import cyclic_weights, plan_mix
 from rxlattice.llm.near_dedup import Similarity, group_near_duplicates
@@ -91,9 +92,10 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its site's prior, its text's evidence, and whether it is probably good."""
+    """Per document, its site's prior, its evidence, and whether it is good and not toxic."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = fit_quality_classifier(docs, read_corpus_table(spark, data_dir, "labels"), SITE_LEVELS)
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = fit_quality_classifier(docs, labels, SITE_LEVELS, good_and_harmless())
     judged = classify_quality(docs, model)
     return judged.select("doc_id", "site_quality", "evidence", "quality", "kept")
 
