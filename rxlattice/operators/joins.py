@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,15 @@ def lookup_stored(
     The table is measured. Up to ``MAX_BROADCAST_BYTES`` it is broadcast, which spares wide
     ``rows`` a shuffle; beyond that, or if the session forbids broadcasts, both sides are shuffled.
     """
-    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if forbidden or (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) > MAX_BROADCAST_BYTES:
-        return rows.join(stored.hint("merge"), on, how)
-    return rows.join(F.broadcast(stored), on, how)
+    strategy = "broadcast" if fits_broadcast(stored, row_bytes) else "merge"
+    return rows.join(stored.hint(strategy), on, how)
+
+
+def fits_broadcast(stored: DataFrame, row_bytes: Column | int) -> bool:
+    """Whether the session allows broadcasts and the table is within ``MAX_BROADCAST_BYTES``."""
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return (stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def join_salted(rows: DataFrame, others: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -52,12 +58,37 @@ def join_salted(rows: DataFrame, others: DataFrame, key: str, how: str = "inner"
     twice. Their rows are dealt out to several tasks and their partners copied to each. An inner
     join does so for the hot keys of both sides. The key must have the same type on both.
     """
-    sides, salts = [rows, others], []
-    hot_keys = [_hot_keys(side, key) for side in (sides if how == "inner" else sides[:1])]
-    for own, (hashes, n_salts) in enumerate(hot_keys):
+    sides = [rows, others]
+    return _salted(sides, sides if how == "inner" else sides[:1], key, how, ["*"])
+
+
+def lookup_salted(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    census: DataFrame | None = None,
+    deal_by: Sequence[str] = ("*",),
+) -> DataFrame:
+    """Like :func:`join_salted`, for a table with few rows for each key, which is read only once.
+
+    Hot keys are looked for in ``census``, by default in ``rows``. Any cheaper table with about the
+    same shares of keys will do, since it shapes the work and never the result. Rows of a hot key
+    that agree on the columns of ``deal_by`` stay together.
+    """
+    return _salted([rows, per_key], [rows if census is None else census], key, how, deal_by)
+
+
+def _salted(
+    sides: list[DataFrame], censuses: list[DataFrame], key: str, how: str, deal_by: Sequence[str]
+) -> DataFrame:
+    sides, salts = sides.copy(), []
+    for own, census in enumerate(censuses):
+        hashes, n_salts = _hot_keys(census, key)
         if hashes:
-            salt, is_hot = f"_salt_{own}", F.xxhash64(key).isin(hashes)
-            dealt = F.when(is_hot, F.pmod(F.hash("*"), n_salts)).otherwise(0)
+            salt, is_hot = f"_salt_{own}_{key}", F.xxhash64(key).isin(hashes)
+            dealt = F.when(is_hot, F.pmod(F.hash(*deal_by), n_salts)).otherwise(0)
             copies = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
             sides[own] = sides[own].select("*", dealt.alias(salt))
             sides[1 - own] = sides[1 - own].withColumn(salt, F.explode(copies))

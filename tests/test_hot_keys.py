@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rxlattice.analytics import quality
 from rxlattice.models import recommendation, title_groups
 from rxlattice.operators import similarity_join
-from rxlattice.operators.joins import join_salted
+from rxlattice.operators.joins import join_salted, lookup_salted
 from tests.support import RESOLVED_DICTIONARY, rows
 
 
@@ -41,6 +41,17 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert rows(join_salted(left, right, "key", how)) == rows(left.join(right, "key", how))
 
 
+@pytest.mark.parametrize(("n_counted", "is_spread"), [(1500, True), (0, False)])
+def test_a_census_shapes_the_work_and_not_the_result(spark, n_counted, is_spread):
+    left = spark.range(4000).selectExpr("if(id < 2000, 0, nullif(id, 3000)) AS key", "id AS a")
+    right = spark.range(3500).selectExpr("id AS key", "-id AS b")
+    census = left.where(F.col("a") < n_counted)
+    joined = lookup_salted(left, right, "key", "left", census=census, deal_by=["a"])
+    assert rows(joined) == rows(left.join(right, "key", "left"))
+    places = joined.select("key", F.spark_partition_id()).collect()
+    assert (len({task for key, task in places if key == 0}) > 4) == is_spread
+
+
 def test_a_word_in_every_title(spark, frame, tasks_by_key):
     publications = spark.range(3000).selectExpr(
         "'s' source", "id line_no", "if(id > 0, 'the', 'alpha') title", "DATE'2019' received_at"
