@@ -19,6 +19,8 @@ from rxlattice.llm.words import Words
 
 # A marker is in at least this many bad texts for each good one, counting one imagined good text.
 _MIN_ODDS = 4
+# Where bad texts are common, words reach that by chance, so they must also beat the usual odds.
+_MIN_LIFT = 12
 
 # Every ASCII character but the letters and digits parts words.
 _PLAIN_BYTES = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
@@ -26,11 +28,12 @@ _PLAIN_BYTES = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in ra
 
 @dataclass(frozen=True)
 class Markers:
-    """The hashes of words, and in how many different bad and good texts each was seen."""
+    """Word hashes, how many different bad and good texts hold each, and the odds of a marker."""
 
     words: np.ndarray
     n_bad: np.ndarray
     n_good: np.ndarray
+    min_odds: float
 
     def count(self, texts: pa.Array, good: np.ndarray | None = None) -> np.ndarray:
         """How many words of each text are markers, whatever their case and punctuation.
@@ -44,19 +47,21 @@ class Markers:
         n_bad, n_good = self.n_bad[place], self.n_good[place]
         if good is not None:
             n_bad, n_good = n_bad - ~good[text], n_good - good[text]
-        return np.bincount(text[n_bad >= _MIN_ODDS * (n_good + 1)], minlength=len(texts))
+        return np.bincount(text[n_bad >= self.min_odds * (n_good + 1)], minlength=len(texts))
 
 
 def learn_markers(labelled: DataFrame, max_markers: int) -> Markers:
     """Count the words of ``(text, good)``, copies once, and keep the best attested markers."""
+    usual_odds = labelled.selectExpr("count_if(NOT good) / (count_if(good) + 1)").first()[0]
+    min_odds = max(_MIN_ODDS, _MIN_LIFT * usual_odds)
     distinct = labelled.select("text", "good").distinct()
     by_chunk = expand(distinct, _tally, "word BIGINT, n_bad BIGINT, n_good BIGINT")
     sums = (F.sum(name).alias(name) for name in ("n_bad", "n_good"))
     # Words that one good text keeps from being markers are needed when that text is left out.
-    telling = F.col("n_bad") >= _MIN_ODDS * F.greatest("n_good", F.lit(1))
+    telling = F.col("n_bad") >= min_odds * F.greatest("n_good", F.lit(1))
     found = by_chunk.groupBy("word").agg(*sums).where(telling)
     best = found.orderBy(F.desc("n_bad"), "word").limit(max_markers).toArrow()
-    return Markers(*(column.to_numpy() for column in best.columns))
+    return Markers(*(column.to_numpy() for column in best.columns), min_odds)
 
 
 def _tally(texts: pa.Array, good: pa.Array) -> dict:

@@ -6,6 +6,7 @@ import string
 
 DOCUMENTS = "doc_id BIGINT, text STRING"
 LABELS = "doc_id BIGINT, quality INT"
+FULL_LABELS = f"{LABELS}, toxic INT"
 
 ODD_TEXTS = [
     None,
@@ -53,6 +54,14 @@ def junk(seed, n_words):
     return ["### ".join(words), "!! ".join(words).upper(), " | ".join(words)][seed % 3]
 
 
+def insulting(seed, n_words):
+    """Prose in which about one word in fifty is one of six insults, all made up for the tests."""
+    rng, words = random.Random(seed), prose(seed, n_words).split()
+    for place in rng.sample(range(n_words), 2 + n_words // 70):
+        words[place] = rng.choice(["glumph", "snarb", "dworp", "klub", "frizk", "plonk"])
+    return " ".join(words)
+
+
 def edited(text, seed, n_edits):
     """The text with some words replaced by new ones."""
     words = text.split()

@@ -3,7 +3,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from rxlattice.scratch import materialize
-from tests.llm.corpus import CLASHING_NAMES, LABELS, edited, junk, prose
+from tests.llm.corpus import CLASHING_NAMES, FULL_LABELS, edited, insulting, junk, prose
 
 TABLE = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -11,12 +11,14 @@ TABLE = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 def test_each_stage_takes_effect(spark, frame, tmp_path, piece_model):
     texts = {n: (prose if n < 60 else junk)(n, 40 + 30 * (n % 11)) for n in range(90)}
     texts |= {90: texts[0], 91: edited(texts[1], 0, 1), 92: None, 93: "", None: prose(94, 20_000)}
+    texts |= {n: insulting(n, 40 + 30 * (n % 11)) for n in range(100, 140)}
     # The address is made up.
     texts[2] += " someone@example.org"
     records = [(n, text, None, "rare" if n in (2, 3) else None, None) for n, text in texts.items()]
     docs = frame(TABLE, [*records, records[5]])
     docs = docs.select("*", *(F.lit("own").alias(name) for name in CLASHING_NAMES))
-    labels = frame(LABELS, [(n, int(n < 60)) for n in range(0, 90, 2)])
+    labelled = [*range(0, 90, 2), *range(100, 140, 2)]
+    labels = frame(FULL_LABELS, [(n, int(not 60 <= n < 90), int(n >= 100)) for n in labelled])
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 
     columns, outputs = docs.dtypes, []
@@ -37,5 +39,5 @@ def test_each_stage_takes_effect(spark, frame, tmp_path, piece_model):
 
 def test_empty_tables(spark, frame, tmp_path):
     frame(TABLE, []).write.parquet(f"{tmp_path}/documents.parquet")
-    frame(LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
+    frame(FULL_LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids").collect() == []

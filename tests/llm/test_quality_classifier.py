@@ -1,7 +1,11 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from rxlattice.llm.labels import good_and_harmless, verdicts
+from rxlattice.llm.marker_words import learn_markers
 from rxlattice.llm.quality_classifier import classify_quality, fit_quality_classifier, url_levels
-from tests.llm.corpus import LABELS, junk, prose
+from tests.llm.corpus import FULL_LABELS, LABELS, ODD_TEXTS, insulting, junk, prose
 from tests.support import rows
 
 PAGES = "doc_id BIGINT, text STRING, url STRING"
@@ -16,6 +20,32 @@ def test_held_out_junk_goes_and_clean_text_stays(frame):
     assert judged[200:] == [(n, n % 5 > 0) for n in range(200, 400)]
 
 
+def test_held_out_insults_go_and_clean_text_stays(frame):
+    kinds = [prose, prose, prose, junk, insulting]
+    pages = frame(PAGES, [(n, kinds[n % 5](n, 40 + 7 * (n % 61)), None) for n in range(600)])
+    labels = frame(FULL_LABELS, [(n, int(n % 5 != 3), int(n % 5 == 4)) for n in range(300)])
+    model = fit_quality_classifier(pages, labels, ["url"], good_and_harmless())
+    judged = rows(classify_quality(pages, model), "doc_id", "kept")
+    assert judged[300:] == [(n, n % 5 < 3) for n in range(300, 600)]
+
+
+def test_a_toxic_label_overrules_and_a_null_one_does_not(frame):
+    labels = [(1, 1, 0), (2, 1, 1), (3, 1, None), (4, None, 1), (5, None, 0), (6, 0, None)]
+    judged = verdicts(frame(FULL_LABELS, labels), good_and_harmless())
+    assert rows(judged) == [(1, True), (2, False), (3, True), (4, False), (6, False)]
+
+
+def test_a_marker_needs_four_different_bad_texts_besides_the_judged_one(frame):
+    # The insults are made up.
+    bad = ["a glumph", "a GLUMPH!", "a (glumph) glumph", "glumph, a", *["a snarb"] * 9]
+    good = [*ODD_TEXTS, *(f"a {n}" for n in range(40))]
+    labelled = [(text, text in good) for text in bad + good]
+    markers = learn_markers(frame("text STRING, good BOOLEAN", labelled), 100)
+    texts = pa.array(["left out glumph", "Glumph.glumph a snarb", None, "", "glumphs"])[1:]
+    assert markers.count(texts).tolist() == [2, 0, 0, 0]
+    assert markers.count(pa.array(bad[:1]), np.array([False])).tolist() == [0]
+
+
 def test_sites_decide_where_texts_tell_nothing(frame, without_broadcasts):
     sites = [
         *((f"good{host}.test/{path}", 30, 28) for host in range(4) for path in "ab"),

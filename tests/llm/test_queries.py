@@ -32,9 +32,15 @@ def test_agrees_with_sql(spark, data_dir, name):
     assert_same_rows(getattr(queries, name)(spark, data_dir).collect(), expected)
 
 
-@pytest.mark.parametrize("query", [queries.quality_rules, queries.quality_scores])
-def test_quality_verdicts_follow_the_labels(spark, data_dir, query):
-    kept = dict(rows(query(spark, data_dir), "doc_id", "kept"))
+def test_the_classifier_keeps_what_is_labelled_good_and_not_toxic(spark, data_dir):
+    kept = dict(rows(queries.quality_scores(spark, data_dir), "doc_id", "kept"))
+    labels = read_columns(data_dir, "labels", "doc_id", "quality", "toxic")
+    n_right = sum(kept[doc_id] == (good and not toxic) for doc_id, good, toxic in labels)
+    assert n_right >= 0.98 * len(labels)
+
+
+def test_the_rules_follow_the_quality_labels(spark, data_dir):
+    kept = dict(rows(queries.quality_rules(spark, data_dir), "doc_id", "kept"))
     labels = read_columns(data_dir, "labels", "doc_id", "quality")
     assert sum(kept[doc_id] == good for doc_id, good in labels) >= 0.95 * len(labels)
 
