@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import borders, lists_as_rows, unite
-from rxlattice.llm.frames import expand, growing
+from rxlattice.llm.frames import census_of, expand, growing
 from rxlattice.llm.shingles import N_TOKENS
-from rxlattice.operators.joins import lookup
+from rxlattice.operators.joins import lookup_salted
 from rxlattice.scratch import Store
 
 _N_BRANCHES = 2
@@ -58,12 +58,13 @@ def candidate_links(
     while True:
         children = store(_branch(members, n_places))
         tallies = children.groupBy("node").agg(F.count("*").alias("size"), leader)
-        placed = store(lookup(children, growing(tallies.where("size > 1")), "node"))
+        shared = growing(tallies.where("size > 1"))
+        placed = store(lookup_salted(children, shared, "node", census=census_of(children)))
         leaves.append(placed.where(f"size <= {leaf_rows}"))
         large = placed.where(f"size > {leaf_rows}")
         if large.isEmpty():
             break
-        crowds = large.join(sets.toDF("leader", "leading"), "leader").join(sets, "set")
+        crowds = lookup_salted(large, sets.toDF("leader", "leading"), "leader").join(sets, "set")
         agreement = F.expr("size(filter(signature, (token, place) -> token = leading[place]))")
         crowds = store(crowds.withColumn("close", agreement >= min_agreement).drop("leading"))
         links.append(crowds.where("close").selectExpr("set AS a", "leader AS b"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from rxlattice.functions.columns import named
 from rxlattice.llm.arrays import run_starts
+from rxlattice.operators.joins import fits_broadcast, lookup_salted
 
 # A function from Arrow arrays, one for each input column, to the output columns by name.
 Compute = Callable[..., Mapping[str, object]]
@@ -41,22 +42,41 @@ def growing(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
-def attach(
-    docs: DataFrame, stored: DataFrame, key: Mapping[str, Column] | None = None, how: str = "left"
-) -> DataFrame:
-    """Add the other columns of a materialized table that has at most one row for each key.
+def census_of(stored: DataFrame) -> DataFrame:
+    """Enough of a long table of hashes to tell which of them are hot in a join."""
+    return stored.sample(1 / 16, seed=0)
+
+
+def attach(docs: DataFrame, stored: DataFrame, how: str = "left") -> DataFrame:
+    """Add the other columns of a materialized table that has at most one row for each ``KEY``.
 
-    ``key`` maps the table's key columns to their values in ``docs`` and defaults to ``KEY``.
-    Those values are computed before the join, so texts are shuffled only if they are used later.
+    The key is computed before the join, so texts are shuffled only if they are used later.
     """
-    if key is None:
-        key, stored = dict(zip(KEY, document_key())), growing(stored)
     box = unused_name(docs, stored)
-    own = {f"{box}{name}": value for name, value in key.items()}
-    same_key = [F.col(box)[name] == F.col(own_name) for name, own_name in zip(key, own)]
-    joined = docs.withColumns(own).join(stored.select(F.struct("*").alias(box)), same_key, how)
-    added = {name: F.col(box)[name] for name in stored.columns if name not in key}
-    return joined.withColumns(added).drop(box, *own)
+    own = {f"{box}{name}": value for name, value in zip(KEY, document_key())}
+    same_key = [F.col(box)[name] == F.col(own_name) for name, own_name in zip(KEY, own)]
+    boxed = growing(stored).select(F.struct("*").alias(box))
+    added = {name: F.col(box)[name] for name in stored.columns if name not in KEY}
+    return docs.withColumns(own).join(boxed, same_key, how).withColumns(added).drop(box, *own)
+
+
+def attach_by_group(
+    rows: DataFrame, stored: DataFrame, group: Column, deal_by: Sequence[str]
+) -> DataFrame:
+    """Add the few numbers that a materialized table holds for each value in its first column.
+
+    ``group`` is that value for one of ``rows``. The table is measured, and broadcast if it is
+    small. Otherwise a large group is spread over tasks by the columns of ``deal_by``.
+    """
+    key, *names = stored.columns
+    box = unused_name(rows, stored)
+    own = f"{box}{key}"
+    keyed, boxed = rows.withColumn(own, group), stored.select(key, F.struct(*names)).toDF(own, box)
+    if fits_broadcast(stored, 64 + F.octet_length(F.col(key).cast("string"))):
+        joined = keyed.join(F.broadcast(boxed), own, "left")
+    else:
+        joined = lookup_salted(keyed, growing(boxed), own, "left", deal_by=deal_by)
+    return joined.withColumns({name: F.col(box)[name] for name in names}).drop(box, own)
 
 
 def sample(df: DataFrame, n_rows: int, max_rows: int, *identity: str) -> DataFrame:

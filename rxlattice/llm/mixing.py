@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlattice.llm.frames import attach, unused_name
+from rxlattice.llm.frames import attach_by_group, unused_name
 from rxlattice.llm.words import WORD_PATTERN
 from rxlattice.operators.ordering import number_rows
 from rxlattice.scratch import Store, materialize, working_tables
@@ -63,7 +63,7 @@ def plan_mix(
         rule = F.struct("epochs", F.coalesce("threshold", F.lit(0)).alias("threshold"))
         plans = targets.join(thresholds, "key", "left")
         plans = materialize(plans.select("key", "source_size", "target", rule.alias("n_copies")))
-    planned = attach(docs, plans, {"key": _source_key()})
+    planned = attach_by_group(docs, plans, _source_key(), ["doc_id", "text"])
     n_copies = F.col("n_copies.epochs") + (draw < F.col("n_copies.threshold")).cast("int")
     return planned.withColumns({"size": size, "n_copies": n_copies.cast("int")})
 
@@ -102,7 +102,7 @@ def _thresholds(draws: DataFrame, budgets: DataFrame, store: Store) -> DataFrame
     through = F.sum("size").over(Window.partitionBy("key").orderBy("bucket"))
     found = []
     for shift in reversed(range(0, _HASH_BITS, _BUCKET_BITS)):
-        inside = draws.join(ranges, "key")
+        inside = attach_by_group(draws, ranges, F.col("key"), ["draw"])
         histogram = (
             inside.where("draw BETWEEN low AND high")
             .groupBy("key", "budget", F.shiftright("draw", shift).alias("bucket"))

@@ -17,10 +17,18 @@ from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import rows_as_lists, unite
 from rxlattice.llm.chosen_path import candidate_links
-from rxlattice.llm.frames import KEY, annotate, attach, document_key, expand, growing
+from rxlattice.llm.frames import (
+    KEY,
+    annotate,
+    attach,
+    attach_by_group,
+    document_key,
+    expand,
+    growing,
+)
 from rxlattice.llm.shingles import fingerprints, overlaps, shingle_sets, signatures
 from rxlattice.operators.components import connected_components
-from rxlattice.operators.joins import lookup
+from rxlattice.operators.joins import lookup_salted
 from rxlattice.operators.ordering import top_per_group
 from rxlattice.scratch import Store, materialize, working_tables
 
@@ -83,14 +91,15 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         texts = docs.select(*document_key(), "text").join(growing(suspects), KEY)
         texts = store(texts.select("set", "cluster", "text").distinct())
 
-        placed = _with_component(suspects, _confirm(texts, similarity, store))
+        confirmed = _confirm(texts, similarity, store)
+        placed = _with_component(suspects, confirmed)
         identity = F.struct(*KEY, "doc_id")
         firsts = placed.groupBy("component").agg(F.min(identity).alias("first"))
-        linked = lookup(placed, growing(firsts), "component").select("set", "first")
-        by_set = sets.join(growing(linked), "set", "left")
+        linked = lookup_salted(placed, growing(firsts), "component", census=confirmed)
+        by_set = sets.join(growing(linked.select("set", "first")), "set", "left")
         by_set = by_set.select("fingerprint", F.coalesce("first", identity).alias("first"))
         documents = rows.groupBy(*KEY, "doc_id", "fingerprint", "n_shingles").count()
-        documents = documents.join(growing(by_set), "fingerprint", "left")
+        documents = lookup_salted(documents, growing(by_set), "fingerprint", "left", census=rows)
         return materialize(
             documents.selectExpr(
                 *KEY,
@@ -133,7 +142,7 @@ def _confirm(texts: DataFrame, similarity: Similarity, store: Store) -> DataFram
     time. Any link that is still missing has an end outside the cluster's largest component, so
     only those strays have to meet every block.
     """
-    blocks = _in_blocks(texts, similarity)
+    blocks = _in_blocks(texts, similarity, store)
     partners = F.expr("if(block = 0, sequence(0, n_blocks - 1), array(block))")
     tiles = blocks.withColumn("tile", F.explode(partners))
     components = _connect(_link_tiles(tiles, similarity), store)
@@ -144,14 +153,15 @@ def _confirm(texts: DataFrame, similarity: Similarity, store: Store) -> DataFram
     placed = _with_component(unmet, components)
     sizes = placed.groupBy("cluster", "component").count()
     largest = sizes.groupBy("cluster").agg(F.max(F.struct("count", "component")).alias("largest"))
-    strays = lookup(placed, largest.select("largest.component"), "component", "anti")
-    strays = store(strays.select(*texts.columns))
+    placed = attach_by_group(placed, store(largest), F.col("cluster"), ["set"])
+    strays = store(placed.where("component <> largest.component").select(*texts.columns))
     if strays.isEmpty():
         return components
-    strays = _in_blocks(strays, similarity)
+    strays = _in_blocks(strays, similarity, store)
 
     def meeting(own: DataFrame, others: DataFrame, tile: str) -> DataFrame:
-        met = lookup(own, others.selectExpr("cluster", "block AS partner").distinct(), "cluster")
+        partners = others.selectExpr("cluster", "block AS partner").distinct()
+        met = lookup_salted(own, partners, "cluster", deal_by=["set"])
         return met.selectExpr("set", "cluster", "text", f"{tile} AS tile")
 
     tiles = meeting(strays, unmet, "array(block, partner)")
@@ -159,13 +169,13 @@ def _confirm(texts: DataFrame, similarity: Similarity, store: Store) -> DataFram
     return _connect(_link_tiles(tiles, similarity).union(components), store)
 
 
-def _in_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _in_blocks(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Add ``n_blocks`` for each cluster, and deal its sets out to a ``block``."""
     by_rows = F.count("*") / similarity.block_rows
     by_bytes = F.sum(F.least(F.octet_length("text") / similarity.block_bytes, F.lit(0.5)))
     n_blocks = F.ceil(F.greatest(by_rows, by_bytes)).alias("n_blocks")
-    crowds = materialize(texts.groupBy("cluster").agg(n_blocks).where("n_blocks > 1"))
-    sized = texts.join(crowds, "cluster", "left").fillna(1, "n_blocks")
+    crowds = store(texts.groupBy("cluster").agg(n_blocks).where("n_blocks > 1"))
+    sized = attach_by_group(texts, crowds, F.col("cluster"), ["set"]).fillna(1, "n_blocks")
     return sized.withColumn("block", F.pmod(F.xxhash64("set"), F.col("n_blocks")))
 
 

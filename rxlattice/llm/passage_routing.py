@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import enumerate_groups, run_starts
-from rxlattice.llm.frames import expand, growing
+from rxlattice.llm.frames import census_of, expand, growing
 from rxlattice.llm.words import Words, sequence_hashes
-from rxlattice.operators.joins import lookup
+from rxlattice.operators.joins import lookup_salted
 from rxlattice.scratch import Store, working_tables
 
 _RUNS = "text STRING, id BIGINT, digest BIGINT, start BIGINT, owner BIGINT"
@@ -41,12 +41,14 @@ def route_passages(passages: DataFrame, window: int, anchor_words: int, store: S
             )
         )
         tallies = anchors.groupBy("anchor").agg(F.min("id").alias("owner"), F.count("*").alias("n"))
+        repeated = growing(tallies.where("n > 1"))
         routes = keep(
-            lookup(anchors, growing(tallies.where("n > 1")), "anchor")
+            lookup_salted(anchors, repeated, "anchor", census=census_of(anchors))
             .groupBy("passage")
             .agg(F.collect_set(F.struct("anchor", "owner")).alias("routes"))
         )
-        routed = passages.join(growing(routes), "passage").drop("passage")
+        # A passage has anchors in proportion to its length, so they weigh it without its text.
+        routed = lookup_salted(passages, growing(routes), "passage", census=anchors).drop("passage")
         return store(expand(routed, partial(_cut_runs, window, anchor_words), _RUNS))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rxlattice.llm.frames import KEY, annotate, attach, document_key, unused_name
 from rxlattice.llm.pii_mentions import BASE_KINDS, find_mentions
-from rxlattice.operators.joins import lookup
+from rxlattice.operators.joins import lookup_salted
 from rxlattice.scratch import Store, materialize, working_tables
 
 _MENTIONS = (
@@ -136,7 +136,7 @@ def _trusted_patterns(
 def _vouched_for(edges: DataFrame, patterns: DataFrame) -> DataFrame:
     """Each value of a trusted pattern, with the kind and confidence of its best one."""
     best = F.min(F.struct(-F.col("confidence"), "kind", "confidence")).alias("best")
-    by_instance = lookup(edges, patterns, "pattern").groupBy("instance").agg(best)
+    by_instance = lookup_salted(edges, patterns, "pattern").groupBy("instance").agg(best)
     return by_instance.select("instance", "best.kind", "best.confidence")
 
 
@@ -144,7 +144,7 @@ def _spans_by_document(mentions: DataFrame, accepted: DataFrame) -> DataFrame:
     seeds = mentions.where("kind IS NOT NULL").withColumns(
         {"base": F.col("kind").isin(*BASE_KINDS), "confidence": F.lit(1.0)}
     )
-    discovered = mentions.where("kind IS NULL").drop("kind").join(accepted, "instance")
+    discovered = lookup_salted(mentions.where("kind IS NULL").drop("kind"), accepted, "instance")
     found = seeds.unionByName(discovered.withColumn("base", F.lit(False)))
     span = F.struct("start", "end", "kind", "base", "confidence").alias("span")
     placed = F.struct("start", F.array_position(F.lit(list(BASE_KINDS)), F.col("kind")), span)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import rows_as_lists
-from rxlattice.llm.frames import annotate, attach, sample
+from rxlattice.llm.frames import annotate, attach_by_group, sample
 from rxlattice.llm.labels import feature_matrix, verdicts
 from rxlattice.llm.marker_words import Markers, learn_markers
 from rxlattice.llm.text_statistics import N_RATIOS, measure
@@ -97,7 +97,7 @@ def fit_quality_classifier(
         for iteration in range(1, n_iterations + 1):
             keep = materialize if iteration == n_iterations else store
             corpus_quality, sites = _estimate_sites(with_prior, names, store, keep)
-            with_prior = attach(cells, sites[-1], {"site": F.col(names[-1])})
+            with_prior = attach_by_group(cells, sites[-1], F.col(names[-1]), ["evidence"])
     return QualityClassifier(text_model, levels, sites, corpus_quality)
 
 
@@ -114,7 +114,7 @@ def classify_quality(
     keys, prior = F.array(*_site_keys(model.levels)), F.lit(model.corpus_quality)
     packed = docs.select(F.struct("*"), keys, prior).toDF("row", "keys", "prior")
     for depth, sites in enumerate(model.sites):
-        packed = attach(packed, sites, {"site": F.col("keys")[depth]})
+        packed = attach_by_group(packed, sites, F.col("keys")[depth], ["row.doc_id", "row.text"])
         packed = packed.withColumn("prior", F.coalesce("site_quality", "prior"))
     placed = packed.select(F.col("row").withField("site_quality", F.col("prior")).alias("row"))
     judged = _with_evidence(placed.select("row.*"), model.text_model)
@@ -205,7 +205,7 @@ def _estimate_sites(
     for depth, name in enumerate(names):
         groups = tallies.groupBy(*names[: depth + 1]).agg(*sums)
         if sites:
-            groups = attach(groups, sites[-1], {"site": F.col(names[depth - 1])})
+            groups = attach_by_group(groups, sites[-1], F.col(names[depth - 1]), [name])
         else:
             groups = groups.withColumn("site_quality", F.lit(corpus_quality))
         strength = _prior_strength(groups)

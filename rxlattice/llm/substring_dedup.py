@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.llm.arrays import covered, run_starts, true_runs
-from rxlattice.llm.frames import KEY, annotate, attach, chunks, document_key, per_group
+from rxlattice.llm.frames import (
+    KEY,
+    annotate,
+    attach,
+    attach_by_group,
+    chunks,
+    document_key,
+    per_group,
+)
 from rxlattice.llm.passage_routing import route_passages
 from rxlattice.llm.suffix_automaton import Automaton, build_automaton, matching_statistics
 from rxlattice.llm.words import Words
@@ -139,7 +147,7 @@ def _match_by_shuffle(
     runs = runs.withColumn("shard", _shard(n_bytes, sharding))
     n_parts = F.ceil(_bytes() / sharding.stream_bytes).alias("n_parts")
     busy = store(runs.groupBy("shard").agg(n_parts).where("n_parts > 1"))
-    runs = runs.join(busy, "shard", "left").fillna(1, "n_parts")
+    runs = attach_by_group(runs, busy, F.col("shard"), ["id", "start"]).fillna(1, "n_parts")
     parts = "if(id = owner, sequence(0, n_parts - 1), array(pmod(xxhash64(id, start), n_parts)))"
     dealt = runs.withColumn("part", F.explode(F.expr(parts))).distinct().groupBy("shard", "part")
     return per_group(dealt, partial(_match_shard, min_words, sharding), _OUTCOME)
