@@ -21,6 +21,8 @@ from rxlattice.llm.words import Words
 _MIN_ODDS = 4
 # Where bad texts are common, words reach that by chance, so they must also beat the usual odds.
 _MIN_LIFT = 12
+# With few labels, most true markers reach only a part of those odds. They count in lower grades.
+GRADES = (1, 0.75, 0.5)
 
 # Every ASCII character but the letters and digits parts words.
 _PLAIN_BYTES = np.array([b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)], np.uint8)
@@ -36,7 +38,7 @@ class Markers:
     min_odds: float
 
     def count(self, texts: pa.Array, good: np.ndarray | None = None) -> np.ndarray:
-        """How many words of each text are markers, whatever their case and punctuation.
+        """For each text and grade, how many words reach it, whatever their case and punctuation.
 
         For texts that the markers were learned from, give their labels. Each is then judged by
         the other texts alone, so that its count is like that of an unseen text.
@@ -47,7 +49,8 @@ class Markers:
         n_bad, n_good = self.n_bad[place], self.n_good[place]
         if good is not None:
             n_bad, n_good = n_bad - ~good[text], n_good - good[text]
-        return np.bincount(text[n_bad >= self.min_odds * (n_good + 1)], minlength=len(texts))
+        reached = (text[n_bad >= grade * self.min_odds * (n_good + 1)] for grade in GRADES)
+        return np.column_stack([np.bincount(hits, minlength=len(texts)) for hits in reached])
 
 
 def learn_markers(labelled: DataFrame, max_markers: int) -> Markers:
@@ -58,7 +61,7 @@ def learn_markers(labelled: DataFrame, max_markers: int) -> Markers:
     by_chunk = expand(distinct, _tally, "word BIGINT, n_bad BIGINT, n_good BIGINT")
     sums = (F.sum(name).alias(name) for name in ("n_bad", "n_good"))
     # Words that one good text keeps from being markers are needed when that text is left out.
-    telling = F.col("n_bad") >= min_odds * F.greatest("n_good", F.lit(1))
+    telling = F.col("n_bad") >= min(GRADES) * min_odds * F.greatest("n_good", F.lit(1))
     found = by_chunk.groupBy("word").agg(*sums).where(telling)
     best = found.orderBy(F.desc("n_bad"), "word").limit(max_markers).toArrow()
     return Markers(*(column.to_numpy() for column in best.columns), min_odds)

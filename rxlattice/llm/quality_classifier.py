@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from rxlattice.llm.arrays import rows_as_lists
 from rxlattice.llm.frames import annotate, attach_by_group, sample
 from rxlattice.llm.labels import feature_matrix, verdicts
-from rxlattice.llm.marker_words import Markers, learn_markers
+from rxlattice.llm.marker_words import GRADES, Markers, learn_markers
 from rxlattice.llm.text_statistics import N_RATIOS, measure
 from rxlattice.llm.words import Words
 from rxlattice.scratch import Store, materialize, working_tables
 
-_N_STATISTICS = N_RATIOS + 3
+_N_STATISTICS = N_RATIOS + len(GRADES) + 2
 _WORD_BUCKETS = 256
 _N_FEATURES = _N_STATISTICS + _WORD_BUCKETS
 _FITTING_BLOCK_ROWS = 2048
@@ -130,13 +130,14 @@ def _site_keys(levels: Sequence[Column | str]) -> list[Column]:
 def _features(words: Words, n_markers: np.ndarray) -> np.ndarray:
     """The rule ratios, shortness, the density of markers, and the root of each bucket's share.
 
-    One marker may be chance, so their density is also given without the first. It levels off
+    One marker may be chance, so the best grade is also given without the first. Densities level off
     above one word in a hundred.
     """
     hashes, n_words = words.hashes(), np.maximum(words.counts, 1)[:, None]
     cells = words.text_of * _WORD_BUCKETS + (hashes % _WORD_BUCKETS).astype(np.int64)
     buckets = np.bincount(cells, minlength=len(n_words) * _WORD_BUCKETS).reshape(len(n_words), -1)
-    density = np.tanh(100 * np.maximum(n_markers[:, None] - [0, 1], 0) / n_words)
+    beyond_first = np.maximum(n_markers[:, :1] - 1, 0)
+    density = np.tanh(100 * np.hstack([n_markers, beyond_first]) / n_words)
     columns = measure(words, hashes)[1], n_words**-0.5, density, np.sqrt(buckets / n_words)
     return np.hstack(columns, dtype=np.float32)
 

@@ -42,8 +42,8 @@ def test_a_marker_needs_four_different_bad_texts_besides_the_judged_one(frame):
     labelled = [(text, text in good) for text in bad + good]
     markers = learn_markers(frame("text STRING, good BOOLEAN", labelled), 100)
     texts = pa.array(["left out glumph", "Glumph.glumph a snarb", None, "", "glumphs"])[1:]
-    assert markers.count(texts).tolist() == [2, 0, 0, 0]
-    assert markers.count(pa.array(bad[:1]), np.array([False])).tolist() == [0]
+    assert markers.count(texts).tolist() == [[2, 2, 2], *[[0, 0, 0]] * 3]
+    assert markers.count(pa.array(bad[:1]), np.array([False])).tolist() == [[0, 1, 1]]
 
 
 def test_sites_decide_where_texts_tell_nothing(frame, without_broadcasts):
