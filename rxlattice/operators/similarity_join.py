@@ -7,6 +7,10 @@ compared. Combinations stay selective where single words do not, as in titles wr
 templates. See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008), and
 Wang et al., "Local Similarity Search for Unstructured Text" (2016).
 
+Signatures far outweigh the sets, so a set is shuffled once for each word that can open a signature,
+and the combinations are spelled out where it arrives. A bitmap of its words rules out chance
+meetings there; see Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins" (2017).
+
 That is exact, but long sets have too many combinations. They are signed with MinHash bands
 instead, which miss a pair at the threshold once in 100,000 times. All candidates are verified.
 """
@@ -14,14 +18,18 @@ instead, which miss a pair at the threshold once in 100,000 times. All candidate
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlattice.functions.identifiers import fingerprint
-from rxlattice.operators.joins import join_salted
+from rxlattice.operators.joins import join_salted, lookup_salted
 from rxlattice.scratch import materialize
+from rxlattice.session import defaults
 
 # Words per signature for left sets up to each size, chosen to keep the combinations few.
 _SIGNATURE_WORDS = ((29, 3), (54, 2))
@@ -35,6 +43,15 @@ _MISS_CHANCE = 1e-5
 # No more words than this get a frequency, which is broadcast; all others count as rare.
 _MAX_COMMON_WORDS = 1_000_000
 
+# Sets with this many words in all have few enough signatures for one task to sort in memory.
+_WORDS_PER_TASK = 1_000_000
+
+# In larger files Parquet gives up its dictionary of words, and spells each of them out.
+_SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": "100000"}
+
+# Sides that are partitioned by one of their join keys are then joined where they lie.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """``(left_id, right_id, similarity)`` for all pairs that reach ``threshold``.
@@ -49,14 +66,13 @@ def jaccard_join(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         right.select("id", "words", F.lit(False))
     )
     ordered = sides.withColumn("words", F.sort_array("words"))
-    rows = materialize(ordered.withColumn("set", fingerprint("words")))
-    sets = materialize(
-        rows.where(F.size("words") > 0)
-        .select("is_left", "set", "words")
-        .distinct()
-        .withColumn("set_no", F.monotonically_increasing_id())
-    )
-    candidates = _short_candidates(sets, share).union(_long_candidates(sets, share))
+    # Sets that get the same number by chance only share their candidates, which are verified.
+    numbered = ordered.withColumn("set_no", F.xxhash64("words"))
+    with defaults(left.sparkSession, _SMALL_FILES):
+        filled = materialize(numbered).where(F.size("words") > 0)
+    candidates = _short_candidates(filled, share).union(_long_candidates(filled, share))
+    rows = materialize(_rows_of(candidates, filled).withColumn("set", fingerprint("words")))
+    sets = rows.drop("id").distinct()
 
     n_shared = F.size(F.array_intersect("left_words", "right_words"))
     similarity = n_shared / (F.size("left_words") + F.size("right_words") - n_shared)
@@ -92,67 +108,141 @@ def _signature_length(left_size: Column, share: Fraction) -> Column:
     return F.least(F.coalesce(*by_size), _at_least(share, left_size))
 
 
-def _rarest_words(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Each set's ``size`` and ``prefix``: the hashes of as many rare words as signatures use."""
-    members = sets.select("is_left", "set_no", F.explode("words").alias("word"))
-    members = members.withColumn("word", F.xxhash64("word"))
-    n_members = sets.agg(F.sum(F.size("words"))).first()[0] or 0
-    common = members.groupBy("word").count().where(F.col("count") > n_members / _MAX_COMMON_WORDS)
+def _common_words(sets: DataFrame, n_members: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words that get a frequency and their counts, from rare to common."""
+    members = sets.select(F.explode("words").alias("word"))
+    counts = members.groupBy(F.hash("word").alias("hash")).count()
+    common = counts.where(F.col("count") > n_members / _MAX_COMMON_WORDS).toArrow()
+    common = common.sort_by([("count", "ascending"), ("hash", "ascending")])
+    return common["hash"].to_numpy(), common["count"].to_numpy()
 
-    rarity = F.struct(F.coalesce("count", F.lit(0)), "word")
-    size = F.size("words")
-    prefix = F.slice("words", 1, size - _at_least(share, size) + _LONGEST_SIGNATURE)
-    return (
-        members.join(F.broadcast(common), "word", "left")
-        .groupBy("is_left", "set_no")
-        .agg(F.sort_array(F.collect_list(rarity))["word"].alias("words"))
-        .select("is_left", "set_no", size.alias("size"), prefix.alias("prefix"))
+
+def _rarest_words(sets: DataFrame, common: np.ndarray, share: Fraction) -> DataFrame:
+    """Each set's ``size``, ``bitmap`` and ``prefix``, the ranks of the words that signatures use.
+
+    A word's rank is its place in ``common``, or else a negative number made from its hash. Each
+    word flips one bit, so two bitmaps differ in no more bits than their sets do in words.
+    """
+    by_hash = np.argsort(common).astype(np.int32)
+    vocabulary = sets.sparkSession.sparkContext.broadcast((common[by_hash], by_hash))
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, known_ranks = vocabulary.value
+        for batch in batches:
+            hashes, sizes = batch["hashes"].flatten().to_numpy(), batch["size"].to_numpy()
+            places = np.searchsorted(known, hashes)
+            found = places < len(known)
+            found[found] = known[places[found]] == hashes[found]
+            ranks = np.minimum(hashes, ~hashes)
+            ranks[found] = known_ranks[places[found]]
+
+            offsets = np.append(0, np.cumsum(sizes))
+            order = np.argsort((np.repeat(np.arange(len(sizes)), sizes) << 32) + ranks)
+            bitmaps = np.bitwise_xor.reduceat(1 << (hashes.astype(np.int64) & 63), offsets[:-1])
+            yield (
+                batch.drop_columns("hashes")
+                .append_column("bitmap", pa.array(bitmaps))
+                .append_column("prefix", pa.ListArray.from_arrays(offsets, ranks[order]))
+            )
+
+    hashed = sets.selectExpr(
+        "is_left", "set_no", "size(words) AS size", "transform(words, w -> hash(w)) AS hashes"
     )
+    schema = "is_left BOOLEAN, set_no BIGINT, size INT, bitmap BIGINT, prefix ARRAY<INT>"
+    size = F.col("size")
+    prefix = F.slice("prefix", 1, size - _at_least(share, size) + _LONGEST_SIGNATURE)
+    return hashed.mapInArrow(rank, schema).withColumn("prefix", prefix)
 
 
-def _signatures(prefixes: DataFrame, share: Fraction) -> DataFrame:
-    """One row per ``signature`` of a set, with the number of rarer words that it ``skipped``."""
-    size, length, skipped = F.col("size"), F.col("length"), F.col("skipped")
+def _with_lengths(prefixes: DataFrame, share: Fraction) -> DataFrame:
+    """One row for each ``length`` of signature that a set needs."""
+    size = F.col("size")
     # The left set's size decides the length, so a right set signs for every size it could match.
     largest_partner = F.floor(size.cast("bigint") * share.denominator / share.numerator).cast("int")
     left_sizes = F.when(F.col("is_left"), F.array(size)).otherwise(
         F.sequence(_at_least(share, size), F.least(largest_partner, F.lit(_LARGEST_SHORT_SET)))
     )
     lengths = F.array_distinct(F.transform(left_sizes, lambda n: _signature_length(n, share)))
-    signed = prefixes.select(
+    return prefixes.withColumn("length", F.explode(lengths)).where("length <= size")
+
+
+def _may_skip(share: Fraction) -> Column:
+    size = F.col("size")
+    return size - F.greatest(_at_least(share, size), "length")
+
+
+def _openings(prefixes: DataFrame, share: Fraction) -> DataFrame:
+    """One row per ``opening`` word of a set's signatures, with the ``rest`` of its prefix."""
+    return (
+        prefixes.withColumn("skipped", F.explode(F.sequence(F.lit(0), _may_skip(share))))
+        .selectExpr("*", "prefix[skipped] AS opening", "slice(prefix, skipped + 2, size) AS rest")
+        .drop("prefix")
+    )
+
+
+def _signatures(openings: DataFrame, share: Fraction) -> DataFrame:
+    """A ``key`` for each signature of a set, with the number of rarer words that it ``skipped``."""
+    size, skipped = F.col("size"), F.col("skipped")
+    signed = openings.select(
         "*",
-        F.explode(lengths).alias("length"),
-        F.lit(0).alias("skipped"),
-        F.lit(0).cast("bigint").alias("signature"),
-    ).where(length <= size)
-    may_skip = size - F.greatest(_at_least(share, size), length)
-    for taken in range(_LONGEST_SIGNATURE):
-        takes_another = length > taken
-        choices = F.sequence(skipped, F.when(takes_another, may_skip).otherwise(skipped))
-        word = F.when(takes_another, F.col("prefix")[skipped + taken])
+        F.col("opening").alias("signature"),
+        (skipped + 1).alias("rest_start"),
+        _may_skip(share).alias("may_skip"),
+        (size - _at_least(2 * share / (1 + share), size)).alias("smaller_may_skip"),
+    )
+    for taken in range(1, _LONGEST_SIGNATURE):
+        takes_another = F.col("length") > taken
+        choices = F.sequence(skipped, F.when(takes_another, F.col("may_skip")).otherwise(skipped))
+        word = F.when(takes_another, F.col("rest")[skipped + taken - F.col("rest_start")])
         signed = signed.withColumn("skipped", F.explode(choices))
         signed = signed.withColumn("signature", F.xxhash64("signature", word))
-    return signed
+    # The smaller set of a pair may skip fewer words. Lanes keep two signatures from meeting
+    # when both skipped more than that; those are the ones made of the commonest words.
+    early = skipped <= F.col("smaller_may_skip")
+    lanes = F.when(F.col("is_left"), F.array(early)).otherwise(
+        F.when(early, F.lit([True, False])).otherwise(F.lit([True]))
+    )
+    signed = signed.withColumn("lane", F.explode(lanes))
+    return signed.withColumn("key", F.xxhash64("signature", "lane"))
 
 
 def _short_candidates(sets: DataFrame, share: Fraction) -> DataFrame:
     """Pairs with a short left set that share a signature and can still reach the threshold."""
+    spark = sets.sparkSession
     largest = F.when(F.col("is_left"), _LARGEST_SHORT_SET).otherwise(_LARGEST_SHORT_SET // share)
-    prefixes = materialize(_rarest_words(sets.where(F.size("words") <= largest), share))
-    # The smaller set of a pair may skip fewer words. Lanes keep two signatures from meeting
-    # when both skipped more than that; those are the ones made of the commonest words.
-    size = F.col("size")
-    early = F.col("skipped") <= size - _at_least(2 * share / (1 + share), size)
-    lanes = F.when(F.col("is_left"), F.array(early)).otherwise(
-        F.when(early, F.lit([True, False])).otherwise(F.lit([True]))
+    sets = sets.where(F.size("words") <= largest)
+    n_sets, n_members = sets.selectExpr("count(*)", "coalesce(sum(size(words)), 0)").first()
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_partitions, math.ceil(n_members / _WORDS_PER_TASK))
+    common, counts = _common_words(sets, n_members)
+    prefixes = materialize(_with_lengths(_rarest_words(sets, common, share), share))
+    openings = _openings(prefixes, share)
+
+    # A word in over half of a partition's fair share of the sets would crowd one task. The
+    # signatures that it opens are spelled out first and shuffled one by one.
+    is_hot = F.col("opening") >= int((counts <= n_sets / n_partitions / 2).sum())
+    hot = _signatures(materialize(openings.where(is_hot).distinct()), share)
+    placed = _signatures(openings.where(~is_hot).repartition(n_tasks, "opening").distinct(), share)
+    bounds = "size", "skipped", "bitmap"
+    left, right = _by_side(placed, "opening", "key", "set_no", *bounds)
+    same_key = F.expr("left_opening = right_opening AND left_key = right_key")
+    pairs = _within_reach(left.join(right.hint("merge"), same_key), share).union(
+        _within_reach(_meetings(hot, *bounds), share)
     )
-    signed = _signatures(prefixes, share).withColumn("lane", F.explode(lanes))
-    keyed = signed.withColumn("key", F.xxhash64("signature", "lane"))
+    with defaults(spark, _JOIN_IN_PLACE):
+        return materialize(pairs.distinct())
 
-    most_shared = F.expr("least(left_size - left_skipped, right_size - right_skipped)")
-    needed = _at_least(share / (1 + share), F.col("left_size") + F.col("right_size"))
-    met = _meetings(keyed, "size", "skipped").where(most_shared >= needed)
-    return met.select("left_set_no", "right_set_no").distinct()
+
+def _within_reach(met: DataFrame, share: Fraction) -> DataFrame:
+    """The pairs that neither their skipped words nor their bitmaps keep below the threshold."""
+    sizes = F.col("left_size") + F.col("right_size")
+    most_shared = F.least(
+        F.expr("left_size - left_skipped"),
+        F.expr("right_size - right_skipped"),
+        (sizes - F.expr("bit_count(left_bitmap ^ right_bitmap)")) / 2,
+    )
+    needed = _at_least(share / (1 + share), sizes)
+    return met.where(most_shared >= needed).select("left_set_no", "right_set_no")
 
 
 def _long_candidates(sets: DataFrame, share: Fraction) -> DataFrame:
@@ -166,13 +256,25 @@ def _long_candidates(sets: DataFrame, share: Fraction) -> DataFrame:
     smallest = F.when(F.col("is_left"), size).otherwise(math.ceil(size * share))
     keyed = materialize(
         sets.where(F.size("words") >= smallest)
+        .select("is_left", "set_no", "words")
+        .distinct()
+        .repartition(sets.sparkSession.sparkContext.defaultParallelism)
         .selectExpr("*", f"explode(sequence(1, {n_bands})) AS band")
         .selectExpr("is_left", "set_no", f"xxhash64({', '.join(minima)}) AS key")
     )
-    return _meetings(keyed).select("left_set_no", "right_set_no").distinct()
+    return materialize(_meetings(keyed).select("left_set_no", "right_set_no").distinct())
 
 
 def _meetings(keyed: DataFrame, *columns: str) -> DataFrame:
     """The left and right sets that have a ``key`` in common."""
     left, right = _by_side(keyed, "key", "set_no", *columns)
     return join_salted(left, right.withColumnRenamed("right_key", "left_key"), "left_key")
+
+
+def _rows_of(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows whose set is in some candidate pair."""
+    numbers = candidates.select(F.explode(F.array("left_set_no", "right_set_no")).alias("set_no"))
+    # As one text, words take half the room in a shuffle; a hash join spares sorting them.
+    packed = rows.withColumn("words", F.to_json("words"))
+    found = lookup_salted(packed, numbers.distinct().hint("shuffle_hash"), "set_no")
+    return found.withColumn("words", F.from_json("words", rows.schema["words"].dataType))
