@@ -9,6 +9,7 @@ words of titles with a small weight.
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -24,6 +25,9 @@ _STOCK_WEIGHT = 0.01
 # A word is judged as if this many further pairs of its uses had met only by chance.
 _PAIR_SMOOTHING = 20
 
+# A small collection is fitted from this many random starts, of which the likeliest is kept.
+_STARTS = 3
+
 
 def title_topics(
     mentions: DataFrame,
@@ -53,8 +57,18 @@ def title_topics(
 
     documents = _documents(cells, n_buckets)
     lda = LDA(k=n_topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
-    model = lda.fit(documents)
-    topics = [topic.termIndices for topic in sorted(model.describeTopics(n_top_words).collect())]
+    if cells.agg(F.sum("value")).first()[0] >= n_buckets / n_topics:
+        buckets, model = range(n_buckets), lda.fit(documents)
+    else:
+        # The prior gives every bucket a weight of 1 / n_topics. Where that outweighs the words,
+        # two themes fit into one topic as well as into two, so empty buckets are left out.
+        buckets = sorted(row.bucket for row in cells.select("bucket").distinct().collect())
+        in_use = VectorSlicer(inputCol="hashed", outputCol="features", indices=buckets)
+        documents = in_use.transform(documents.withColumnRenamed("features", "hashed"))
+        fits = (lda.fit(documents, {lda.seed: seed + start}) for start in range(_STARTS))
+        model = max(fits, key=lambda fit: fit.logLikelihood(documents))
+    described = sorted(model.describeTopics(n_top_words).collect())
+    topics = [[buckets[term] for term in topic.termIndices] for topic in described]
 
     mix = vector_to_array(F.col("topicDistribution"))
     shares = model.transform(documents).select("*", F.posexplode(mix).alias("topic", "share"))
